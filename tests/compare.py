@@ -3,10 +3,24 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from railgauge.definitions import sql_definition
+
+
+def by_definition(name: str, data_dir: str, select: str = "SELECT * FROM result") -> pa.Table:
+    """What DuckDB makes of a SQL definition, or of a further `select` over its `result`."""
+    with duckdb.connect() as database:
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            database.read_parquet(str(files)).create_view(table.stem)
+        statement = f"WITH result AS ({sql_definition(name)}) {select}"
+        return database.sql(statement).to_arrow_table()
+
 
 def records(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples. Instants become UTC datetimes without a zone."""

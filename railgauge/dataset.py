@@ -15,6 +15,7 @@ from railgauge.operators.envelopes import open_snapshots, with_known_time, witho
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.sources import schemas
 from railgauge.sources.feeds import DISRUPTIONS, FEEDS, FORECAST, Feed, line_status_with
+from railgauge.sources.streams import stream_parquet
 
 # Default clock for reading stored forecasts. It is fixed so that results can be reproduced.
 HISTORY_AS_OF = datetime(2025, 1, 1, tzinfo=UTC)
@@ -54,6 +55,11 @@ class Dataset:
             return opened
         return opened.where(F.col("ingested_at") < instant_literal(self.known_before))
 
+    def snapshot_stream(self, feed: Feed) -> DataFrame:
+        """A feed's opened envelopes as a stream that follows the files of its table."""
+        schema = schemas.snapshots(feed.records_type)
+        return open_snapshots(stream_parquet(self.spark, self.path(feed.snapshot_table), schema))
+
     def deliveries(self) -> DataFrame:
         """Every delivered snapshot of the three feeds, without its records."""
         return arrivals.deliveries({feed: self.snapshots(feed) for feed in FEEDS})
@@ -77,7 +83,8 @@ class Dataset:
 
     def distinct_weather_rows(self) -> DataFrame:
         """Silver weather rows, one per snapshot and position."""
-        return self._weather_rows(without_redeliveries(self.snapshots(FORECAST)))
+        as_of = instant_literal(self.as_of)
+        return weather.distinct_weather_rows(self.snapshots(FORECAST), as_of, self.rules)
 
     def weather_hours(self) -> DataFrame:
         """The latest weather per city and UTC hour."""

@@ -32,9 +32,12 @@ def json_array_size(text: Column) -> Column:
 def parse_json_object(text: Column, schema: str) -> Column:
     """The declared fields of one JSON object, or null if the text is anything else.
 
-    Unknown fields are ignored. Missing fields and fields of another type are null.
+    Unknown fields are ignored. Missing fields and fields of another type are null. A text that
+    fits the schema is parsed once; only the others are looked at again to tell the two faults apart.
     """
-    return F.when(is_json_object(text), F.from_json(text, schema, _STANDARD_JSON))
+    well_typed = _read_single_value(text, f"struct<{schema}>", lambda value: value)
+    partly_typed = F.when(is_json_object(text), F.from_json(text, schema, _STANDARD_JSON))
+    return F.coalesce(well_typed, partly_typed)
 
 
 def variant_string(value: Column) -> Column:

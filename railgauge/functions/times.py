@@ -51,8 +51,8 @@ def to_instant(wall_clock: Column, zone: str) -> Column:
 
     A time skipped by a clock change counts as one hour later, a repeated one as the earlier.
     """
-    seconds = (wall_clock - _epoch_wall_clock()).cast("bigint")
-    return F.to_utc_timestamp(F.timestamp_seconds(seconds), zone)
+    as_if_utc = F.timestamp_seconds(F.unix_timestamp(wall_clock))
+    return F.to_utc_timestamp(as_if_utc, zone)
 
 
 def to_wall_clock(instant: Column | str, zone: str) -> Column:
@@ -98,8 +98,5 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def _utc_wall_clock(instant: Column | str) -> Column:
-    return _epoch_wall_clock() + F.unix_seconds(instant).cast("interval second")
-
-
-def _epoch_wall_clock() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return epoch + F.unix_seconds(instant).cast("interval second")

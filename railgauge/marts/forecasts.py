@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from railgauge.dataset import Dataset
 from railgauge.functions.times import add_hours, hour_number
 from railgauge.operators.envelopes import with_known_time
-from railgauge.operators.rows import stack_by_name
+from railgauge.operators.rows import latest_per_key, stack_by_name
 from railgauge.operators.status import CITY_HOUR
 from railgauge.operators.weather import FORECAST_ORDER
 
@@ -55,23 +55,25 @@ def errors_by_lead(
 def heavy_rain_skill(
     forecasts: DataFrame, archive: DataFrame, leads: Sequence[int] = (1, 6, 24)
 ) -> DataFrame:
-    """Per city and lead, how the latest forecast at least that old foresaw heavy rain."""
-    usable = forecasts.where("precipitation_mm IS NOT NULL").where(
-        F.col("ingested_at") <= add_hours("hour_utc", -min(leads))
+    """Per city and lead, how the latest forecast at least that old foresaw heavy rain.
+
+    Each forecast is filed under the longest lead it is old enough for, so one ranking serves all
+    leads: a lead takes the winner of the youngest such group that it may use.
+    """
+    old_enough = (
+        F.when(F.col("ingested_at") <= add_hours("hour_utc", -lead), lead)
+        for lead in sorted(leads, reverse=True)
     )
-    version = F.struct(*FORECAST_ORDER, "is_heavy_rain")
-    latest = usable.groupBy("hour_utc", "city_id").agg(
-        *(
-            F.max(F.when(F.col("ingested_at") <= add_hours("hour_utc", -lead), version)).alias(
-                f"lead_{lead}"
-            )
-            for lead in leads
-        )
+    usable = forecasts.withColumn("age", F.coalesce(*old_enough)).where(
+        "age IS NOT NULL AND precipitation_mm IS NOT NULL"
     )
+    flags = (f"min_by(is_heavy_rain, age) FILTER (WHERE age >= {n}) AS lead_{n}" for n in leads)
+    winners = latest_per_key(usable, [*CITY_HOUR, "age"], FORECAST_ORDER)
+    latest = winners.groupBy(*CITY_HOUR).agg(*map(F.expr, flags))
     truth = archive.where("precipitation_mm IS NOT NULL").selectExpr(
         *CITY_HOUR, "is_heavy_rain AS happened"
     )
-    per_lead = {lead: {"foreseen": F.col(f"lead_{lead}.is_heavy_rain")} for lead in leads}
+    per_lead = {lead: {"foreseen": F.col(f"lead_{lead}")} for lead in leads}
     hours = stack_by_name(
         truth.join(latest, CITY_HOUR, "left"), ["city_id", "happened"], "lead_hours", per_lead
     )
@@ -82,7 +84,9 @@ def heavy_rain_skill(
         F.expr("count_if(NOT happened AND NOT foreseen) AS correct_negatives"),
         F.expr("count_if(foreseen IS NULL) AS unforecast"),
     )
-    return outcomes.selectExpr("*", "try_divide(hits, hits + misses + false_alarms) AS threat_score")
+    return outcomes.withColumn(
+        "threat_score", F.expr("try_divide(hits, hits + misses + false_alarms)")
+    )
 
 
 def trace_revisions(forecasts: DataFrame) -> DataFrame:
@@ -90,7 +94,7 @@ def trace_revisions(forecasts: DataFrame) -> DataFrame:
 
     Both windows and the final aggregation share one shuffle and one sort.
     """
-    in_order = Window.partitionBy("hour_utc", "city_id").orderBy(*FORECAST_ORDER)
+    in_order = Window.partitionBy(*CITY_HOUR).orderBy(*FORECAST_ORDER)
     versions = (
         with_known_time(forecasts)
         .where("precipitation_mm IS NOT NULL")

@@ -17,7 +17,13 @@ CITY_HOUR = ["city_id", "hour_utc"]
 CITY_DAY = ["city_id", "partition_date"]
 
 KEPT = "kept"
-STATUS_DROP_OUTCOMES = ("no_records", "no_statuses", "null_line_id", "null_severity", "bad_severity")
+STATUS_DROP_OUTCOMES = (
+    "no_records",
+    "no_statuses",
+    "null_line_id",
+    "null_severity",
+    "bad_severity",
+)
 
 _INTEGER_SHAPE = r"^ *[+-]?\d+ *\z"
 
@@ -62,6 +68,13 @@ def status_rows(envelopes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return kept_statuses(status_items(envelopes), rules)
 
 
+def kept_severities(records: Column) -> Column:
+    """The severities of the `status_rows` of one envelope, as an array and without flattening."""
+    lines = F.filter(records, lambda line: F.isnotnull(line.id) & F.isnotnull(line.lineStatuses))
+    texts = F.flatten(lines.lineStatuses).statusSeverity
+    return F.array_compact(F.transform(texts, parse_severity))
+
+
 def line_hours(statuses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per line and UTC hour: its worst status in the latest snapshot that lists it.
 

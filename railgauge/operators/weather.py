@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.functions.times import parse_wall_clock, to_instant, utc_date, utc_hour
-from railgauge.operators.envelopes import with_known_time
+from railgauge.operators.envelopes import with_known_time, without_redeliveries
 from railgauge.operators.rows import latest_per_key, with_costly_column
 from railgauge.operators.status import CITY_HOUR, KEPT
 from railgauge.rules import DEFAULT_RULES, Rules
@@ -32,39 +32,38 @@ def has_all_arrays() -> Column:
     return reduce(operator.and_, (hourly_array(field.name).isNotNull() for field in required))
 
 
-def hourly_entries(replies: DataFrame, zone: str) -> DataFrame:
-    """Pair the arrays of `records.hourly` by `position`: one row per listed time.
+def with_arrays_as_columns(replies: DataFrame) -> DataFrame:
+    """Replace `records` by one array column per variable, so that unused ones are pruned."""
+    arrays = {field.column: hourly_array(field.name) for field in HOURLY_FIELDS}
+    return replies.withColumns(arrays).drop("records")
+
+
+def hourly_entries(arrays: DataFrame, zone: str) -> DataFrame:
+    """Pair the array columns by `position`: one row per listed time.
 
     A measure is null where its array is null or too short. `observation_time` is the wall clock
     as written, `observed_at` its instant and `hour_utc` the start of that hour; all three are
     null for a malformed time. A reply without times leaves one row whose position is null.
     """
-    arrays = replies.withColumns(
-        {field.column: hourly_array(field.name) for field in HOURLY_FIELDS}
-    ).drop("records")
     entries = arrays.select("*", F.posexplode_outer(TIME_FIELD.column).alias("position", "time"))
-    paired = entries.withColumns(
-        {
-            field.column: F.get(field.column, "position")
-            for field in (*WEATHER_FIELDS, HUMIDITY_FIELD)
-        }
-    ).drop(TIME_FIELD.column)
-    timed = with_costly_column(paired, "observation_time", parse_wall_clock(F.col("time")))
+    measures = [field.column for field in (*WEATHER_FIELDS, HUMIDITY_FIELD)]
+    paired = entries.withColumns({name: F.get(name, "position") for name in measures})
+    timed = with_costly_column(
+        paired.drop(TIME_FIELD.column), "observation_time", parse_wall_clock(F.col("time"))
+    )
     placed = with_costly_column(timed, "observed_at", to_instant(F.col("observation_time"), zone))
     return placed.withColumn("hour_utc", utc_hour("observed_at")).drop("time")
 
 
-def weather_items(
-    envelopes: DataFrame, as_of: Column, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def weather_items(envelopes: DataFrame, as_of: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Everything in opened forecasts, one row each, with the `outcome` that cleaning gives it.
 
     An item is a listed hour, or a whole forecast that lacks an array or lists no hours. `as_of`
     may differ from row to row; hours after it are dropped as future ones.
     """
-    checked = envelopes.withColumns(
-        {"is_complete": has_all_arrays(), "records": F.when(has_all_arrays(), F.col("records"))}
-    )
+    arrays = with_arrays_as_columns(envelopes.withColumn("is_complete", has_all_arrays()))
+    usable_times = F.when(F.col("is_complete"), F.col(TIME_FIELD.column))
+    entries = hourly_entries(arrays.withColumn(TIME_FIELD.column, usable_times), rules.local_zone)
     outcome = (
         F.when(~F.col("is_complete"), "missing_array")
         .when(F.col("position").isNull(), "no_hours")
@@ -72,7 +71,6 @@ def weather_items(
         .when(F.col("observed_at") <= as_of, KEPT)
         .otherwise("future_hour")
     )
-    entries = hourly_entries(checked, rules.local_zone)
     return entries.withColumn("outcome", outcome).drop("is_complete")
 
 
@@ -85,9 +83,15 @@ def weather_rows(
     envelopes: DataFrame, as_of: Column | None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Silver weather rows of opened forecasts, up to `as_of` or, without one, all of them."""
-    entries = hourly_entries(envelopes.where(has_all_arrays()), rules.local_zone)
-    is_due = F.isnotnull("observed_at") if as_of is None else F.col("observed_at") <= as_of
-    return _with_features(entries.where(is_due), rules)
+    return _due_hours(with_arrays_as_columns(envelopes.where(has_all_arrays())), as_of, rules)
+
+
+def distinct_weather_rows(
+    envelopes: DataFrame, as_of: Column | None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """`weather_rows` of one copy of each snapshot. Only the arrays in use are shuffled for that."""
+    arrays = with_arrays_as_columns(envelopes.where(has_all_arrays()))
+    return _due_hours(without_redeliveries(arrays), as_of, rules)
 
 
 def without_superseded_forecasts(envelopes: DataFrame) -> DataFrame:
@@ -114,7 +118,7 @@ def forecasts_before_hour(rows: DataFrame) -> DataFrame:
 
 def archive_entries(answers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The hours of archive answers that lie on the local days which were asked for."""
-    entries = hourly_entries(answers, rules.local_zone)
+    entries = hourly_entries(with_arrays_as_columns(answers), rules.local_zone)
     local_date = F.col("observation_time").cast("date")
     return entries.where(local_date.between(F.col("start_date"), F.col("end_date"))).withColumns(
         {
@@ -129,6 +133,11 @@ def latest_archive(entries: DataFrame) -> DataFrame:
     return latest_per_key(entries, CITY_HOUR, ARCHIVE_ORDER)
 
 
+def _due_hours(arrays: DataFrame, as_of: Column | None, rules: Rules) -> DataFrame:
+    is_due = F.isnotnull("observed_at") if as_of is None else F.col("observed_at") <= as_of
+    return _with_features(hourly_entries(arrays, rules.local_zone).where(is_due), rules)
+
+
 def _with_features(entries: DataFrame, rules: Rules) -> DataFrame:
     return entries.withColumns(
         {

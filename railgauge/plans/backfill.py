@@ -20,6 +20,7 @@ from railgauge.operators.notices import notice_rows
 from railgauge.operators.status import status_rows
 from railgauge.operators.weather import weather_rows
 from railgauge.rules import DEFAULT_RULES, Rules
+from railgauge.session import run_side_by_side
 from railgauge.sources.feeds import DISRUPTIONS, FORECAST, LINE_STATUS
 from railgauge.storage.scratch import scratch_path
 from railgauge.storage.silver import SilverZone
@@ -55,12 +56,13 @@ def backfill_notices(snapshots: DataFrame, silver_root: str, days: DateRange) ->
     """Replace `days` of the silver notice table and of its quarantine of unusable raw text."""
     silver = SilverZone(snapshots.sparkSession, silver_root)
     table, quarantine = silver.notices, silver.notice_quarantine
-    rows = notice_rows(table.cluster(without_redeliveries(filed_on(snapshots, days)))).persist()
-    try:
-        table.replace_days(days, rows)
-        quarantine.replace_days(days, quarantine.cluster(rows.where("NOT is_valid")))
-    finally:
-        rows.unpersist()
+    filed = filed_on(snapshots, days)
+    unusable = notice_rows(filed).where("NOT is_valid").dropDuplicates(["snapshot_id", "position"])
+    run_side_by_side(
+        silver.spark,
+        lambda: table.replace_days(days, notice_rows(table.cluster(without_redeliveries(filed)))),
+        lambda: quarantine.replace_days(days, quarantine.cluster(unusable)),
+    )
     return _report(table, days)
 
 

@@ -18,7 +18,7 @@ from railgauge.operators.status import STATUS_DROP_OUTCOMES, kept_statuses, stat
 from railgauge.operators.weather import WEATHER_DROP_OUTCOMES, kept_weather, weather_items
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.sources.bronze import read_bronze
-from railgauge.sources.feeds import FORECAST, LINE_STATUS
+from railgauge.sources.feeds import FORECAST, LINE_STATUS, Feed
 from railgauge.storage.scratch import scratch_path
 from railgauge.storage.silver import SilverZone
 from railgauge.storage.tables import DailyTable
@@ -47,11 +47,12 @@ def load_status(
     silver_root: str,
     days: DateRange,
     rules: Rules = DEFAULT_RULES,
+    feed: Feed = LINE_STATUS,
 ) -> LoadReport:
     """Replace `days` of the silver status table from bronze. Other days stay as they are."""
     table = SilverZone(spark, silver_root).status
-    documents = table.cluster(read_bronze(spark, bronze_root, [LINE_STATUS], days))
-    items = status_items(open_documents(documents, LINE_STATUS))
+    documents = table.cluster(read_bronze(spark, bronze_root, [feed], days))
+    items = status_items(open_documents(documents, feed))
     return _store(table, days, items, lambda rows: kept_statuses(rows, rules), STATUS_DROP_OUTCOMES)
 
 
@@ -62,6 +63,7 @@ def load_weather(
     days: DateRange,
     as_of: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
+    feed: Feed = FORECAST,
 ) -> LoadReport:
     """Replace `days` of the silver weather table from bronze, leaving out hours after `as_of`.
 
@@ -69,8 +71,8 @@ def load_weather(
     """
     clock = instant_literal(as_of or datetime.now(UTC))
     table = SilverZone(spark, silver_root).weather
-    documents = table.cluster(read_bronze(spark, bronze_root, [FORECAST], days))
-    items = weather_items(open_documents(documents, FORECAST), clock, rules)
+    documents = table.cluster(read_bronze(spark, bronze_root, [feed], days))
+    items = weather_items(open_documents(documents, feed), clock, rules)
     return _store(table, days, items, lambda rows: kept_weather(rows, rules), WEATHER_DROP_OUTCOMES)
 
 

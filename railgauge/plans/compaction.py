@@ -21,7 +21,7 @@ def compact_weather(spark: SparkSession, silver_root: str, days: DateRange) -> N
     Rows never move between days. A stop during the rewrite loses nothing, and compacting again
     changes nothing.
     """
-    key = ["hour_utc", "city_id", "partition_date"]
+    key = ["city_id", "hour_utc", "partition_date"]
     table = SilverZone(spark, silver_root).weather
     table.rewrite_days(days, lambda rows: latest_per_key(rows, key, FORECAST_ORDER))
 

@@ -12,20 +12,17 @@ from railgauge.functions.times import instant_literal
 from railgauge.operators.envelopes import with_known_time
 from railgauge.operators.status import LINE
 from railgauge.storage.scratch import scratch_path
-from railgauge.storage.tables import PartitionedTable
-
-# A batch from a few cities rewrites only their buckets. Changing this needs a rebuild.
-CITY_BUCKETS = 16
+from railgauge.storage.tables import CityBucketTable
 
 _SCHEMA = """
     city_id bigint, line_id string, first_seen timestamp, last_seen timestamp, snapshot_id bigint,
-    severity int, is_disrupted boolean, reasons array<string>, city_bucket int
+    severity int, is_disrupted boolean, reasons array<string>
 """
 _STATE = ["last_seen", "snapshot_id", "severity", "is_disrupted", "reasons"]
 
 
-def current_status_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, _SCHEMA, ["city_bucket"])
+def current_status_table(spark: SparkSession, path: str) -> CityBucketTable:
+    return CityBucketTable(spark, path, _SCHEMA)
 
 
 def line_states(statuses: DataFrame) -> DataFrame:
@@ -55,9 +52,8 @@ def merge_line_status(statuses: DataFrame, table_path: str) -> None:
     The merge keeps the earliest `first_seen` and the newest state, so batches may come in any
     order or twice, and an older snapshot that arrives late replaces nothing.
     """
-    bucket = F.pmod(F.hash("city_id"), F.lit(CITY_BUCKETS))
-    states = line_states(statuses).withColumn("city_bucket", bucket)
-    current_status_table(statuses.sparkSession, table_path).upsert(states, _combine_states)
+    table = current_status_table(statuses.sparkSession, table_path)
+    table.upsert(table.with_bucket(line_states(statuses)), _combine_states)
 
 
 def current_line_status_merge(

@@ -15,7 +15,7 @@ from railgauge.operators.status import CITY_DAY
 from railgauge.plans.bronze_to_silver import LoadReport, load_status, load_weather
 from railgauge.plans.landing import land_feeds
 from railgauge.rules import DEFAULT_RULES, Rules
-from railgauge.session import map_concurrently
+from railgauge.session import run_side_by_side
 from railgauge.sources.bronze import read_bronze
 from railgauge.sources.feeds import FEEDS
 from railgauge.storage.scratch import scratch_path
@@ -39,11 +39,12 @@ def ingest_responses(
     if not days.is_bounded:
         return {}
     land_feeds(responses, bronze_root)
-    loads = {
-        "status": lambda: load_status(spark, bronze_root, silver_root, days, rules),
-        "weather": lambda: load_weather(spark, bronze_root, silver_root, days, as_of, rules),
-    }
-    return dict(zip(loads, map_concurrently(spark, lambda load: load(), loads.values())))
+    status, weather = run_side_by_side(
+        spark,
+        lambda: load_status(spark, bronze_root, silver_root, days, rules),
+        lambda: load_weather(spark, bronze_root, silver_root, days, as_of, rules),
+    )
+    return {"status": status, "weather": weather}
 
 
 def responses_to_silver(
@@ -54,14 +55,11 @@ def responses_to_silver(
     silver = SilverZone(spark, scratch_path(spark, "silver"))
     ingest_responses(Dataset(spark, data_dir).api_responses(), bronze_root, silver.root, as_of)
 
-    envelopes = read_bronze(spark, bronze_root, FEEDS, ALL_DAYS)
-    statuses, weather = silver.status.read(), silver.weather.read()
-    stored = union_all(
-        [
-            envelopes.selectExpr(*CITY_DAY, "true AS envelopes"),
-            statuses.selectExpr(*CITY_DAY, "true AS status_rows", "is_disrupted AS disrupted_rows"),
-            weather.selectExpr(*CITY_DAY, "true AS weather_rows", "is_heavy_rain AS heavy_rain_rows"),
-        ]
-    )
+    flags = [
+        (read_bronze(spark, bronze_root, FEEDS, ALL_DAYS), ["true AS envelopes"]),
+        (silver.status.read(), ["true AS status_rows", "is_disrupted AS disrupted_rows"]),
+        (silver.weather.read(), ["true AS weather_rows", "is_heavy_rain AS heavy_rain_rows"]),
+    ]
+    stored = union_all(rows.selectExpr(*CITY_DAY, *counted) for rows, counted in flags)
     counts = [F.count_if(name).alias(name) for name in stored.columns if name not in CITY_DAY]
     return stored.groupBy(*CITY_DAY).agg(*counts)

@@ -23,7 +23,7 @@ from railgauge.operators.series import fill_missing_hours
 from railgauge.operators.status import CITY_DAY, CITY_HOUR, status_rows
 from railgauge.operators.weather import weather_rows
 from railgauge.rules import DEFAULT_RULES, Rules
-from railgauge.session import map_concurrently
+from railgauge.session import run_side_by_side
 from railgauge.sources.bronze import read_bronze
 from railgauge.sources.feeds import FEEDS, FORECAST, LINE_STATUS, PREFIXES, Feed
 from railgauge.storage.scratch import scratch_path
@@ -73,26 +73,19 @@ def run_gated_transforms(
         in_time = candidates.where("landed_at <= last_run_at").drop("hour_utc")
         return open_documents(in_time, feed)
 
-    def replace_due_days(load: tuple[DailyTable, DataFrame]) -> None:
-        table, rows = load
-        table.rewrite_days(
-            days,
-            lambda stored: stored.join(due, CITY_DAY, "left_anti").unionByName(
-                rows.select(*stored.columns)
-            ),
-        )
-
-    loads = [
-        (silver.status, status_rows(landed_in_time(LINE_STATUS), rules)),
-        (silver.weather, weather_rows(landed_in_time(FORECAST), F.col("last_run_at"), rules)),
-    ]
-    map_concurrently(spark, replace_due_days, loads)
+    statuses = status_rows(landed_in_time(LINE_STATUS), rules)
+    weather = weather_rows(landed_in_time(FORECAST), F.col("last_run_at"), rules)
+    run_side_by_side(
+        spark,
+        lambda: _replace_city_days(silver.status, days, due, statuses),
+        lambda: _replace_city_days(silver.weather, days, due, weather),
+    )
     log.info("skipped hours and their missing feeds are in %s", silver.gate_log.folder.path)
     return report
 
 
 def check_hours(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """For each hour from a city's first file to its last, the feeds with no file by the deadline."""
+    """For each hour from a city's first file to its last, the feeds that missed the deadline."""
     in_time = F.col("landed_at") <= rules.deadline(F.col("hour_utc"))
     arrived = files.groupBy(*CITY_HOUR).agg(
         F.count("*").alias("files"),
@@ -123,6 +116,16 @@ def gated_hourly_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return state
 
 
+def _replace_city_days(
+    table: DailyTable, days: DateRange, city_days: DataFrame, rows: DataFrame
+) -> None:
+    def with_new_rows(stored: DataFrame) -> DataFrame:
+        untouched = stored.join(city_days, CITY_DAY, "left_anti")
+        return untouched.unionByName(rows.select(*stored.columns))
+
+    table.rewrite_days(days, with_new_rows)
+
+
 def _daily_runs(hours: DataFrame, rules: Rules) -> DataFrame:
     last_ready_hour = F.max(F.when(F.col("is_ready"), F.col("hour_utc")))
     return (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,22 +12,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# No result depends on these, nor on the session's time zone or on ANSI mode.
+RECOMMENDED_SETTINGS = {
+    # Envelopes grow up to fifty-fold when flattened, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "128k",
+    # Spark's default timestamp encoding has no statistics, so filters on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(app_name: str = "railgauge") -> SparkSession:
-    """The active session or a new one. Master, memory and storage access come from Spark's conf.
+    """The active session or a new one. Master, memory and storage access come from Spark's conf."""
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+
 
-    No result depends on the session's time zone or on ANSI mode, so neither is set here.
-    """
-    return SparkSession.builder.appName(app_name).getOrCreate()
+def run_side_by_side[R](spark: SparkSession, *actions: Callable[[], R]) -> list[R]:
+    """Run a few independent Spark actions at once, so that one's last tasks idle no executors."""
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
 
 
 def map_concurrently[T, R](
     spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
 ) -> list[R]:
-    """Run a few independent Spark actions side by side, so one's last tasks idle no executors."""
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in futures]
+    """`run_side_by_side` for one action applied to each of a few items."""
+    return run_side_by_side(spark, *(partial(action, item) for item in items))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

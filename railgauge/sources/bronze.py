@@ -1,20 +1,22 @@
 """Readers of the bronze zone.
 
-A bronze root holds its documents in one of three layouts, told apart by looking at it:
+A bronze root holds its documents in one of these layouts, told apart by looking at it:
 
 * **hour files**: `<root>/<prefix>/year=/month=/day=/hour=/part-*`, one envelope per line and many
   cities per file. Landing writes this layout, as it needs the fewest files.
-* **city trees**: `<root>/city_id=<id>/<object key>`, one envelope per file on any number of
-  lines, as a fetcher that uploads each reply by itself leaves them.
-* **file table**: a root named `*.parquet` with one row per stored file, which is how a tree of
-  small files is archived.
+* **loose files**: `<root>/city_id=<id>/<object key>`, one envelope per file on any number of
+  lines, as a fetcher that uploads each reply by itself leaves them. An installation with a single
+  city may leave out the city folder, and may mix such files with hour files.
+* **file table**: a root named `*.parquet` with one row per stored file, which is how loose files
+  are archived.
 
-All three give the same *documents*: `city_id`, `object_key`, `landed_at` and `body`.
+All give the same *documents*: `city_id`, `object_key`, `landed_at`, `body` and `partition_date`.
 """
 
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -27,29 +29,57 @@ from railgauge.functions.object_keys import day_folder, key_date
 from railgauge.operators.envelopes import with_envelope_header
 from railgauge.sources import schemas
 from railgauge.sources.feeds import Feed
+from railgauge.sources.streams import stream_parquet
 from railgauge.storage.folder import Folder
 
 DOCUMENT_COLUMNS = ("city_id", "object_key", "landed_at", "body")
+# The `city_id` of loose files that lie in no city folder.
+ONLY_CITY = 0
+
+_CITY_FOLDERS = "city_id=*"
+_LOOSE_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
+_HOUR_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "part-*.txt*"}
 
 
 def read_bronze(
     spark: SparkSession, bronze_root: str, feeds: Sequence[Feed], days: DateRange
 ) -> DataFrame:
-    """The documents of some feeds and days, with `partition_date`.
+    """The documents of some feeds and days.
 
     Only those days' folders are listed and read. A day without files gives no rows.
     """
     root = Folder(spark, bronze_root)
-    if root.name.endswith(".parquet"):
+    if _is_file_table(root):
         documents = _read_file_table(root, feeds, days)
-    elif root.holds("city_id=*"):
-        documents = _read_city_trees(root, feeds, days)
     else:
-        documents = _read_hour_files(root, feeds, days)
-    return in_day_folders(documents, feeds).where(days.holds_date(F.col("partition_date")))
+        documents = _read_folders(root, feeds, days)
+    return _in_day_folders(documents, feeds).where(days.holds_date(F.col("partition_date")))
+
+
+def stream_bronze(spark: SparkSession, bronze_root: str, feed: Feed) -> DataFrame:
+    """A feed's documents as a stream, from a file table or from loose files.
+
+    Hour files are not followed: landing rewrites them, which a stream would take for new files.
+    """
+    root = Folder(spark, bronze_root)
+    if _is_file_table(root):
+        documents = stream_parquet(spark, root.path, schemas.BRONZE_FILES)
+    else:
+        files = spark.readStream.text(f"{_tree_of(root).path}/{feed.prefix}/*", **_LOOSE_FILES)
+        documents = _loose_documents(files, [feed])
+    return _in_day_folders(documents, [feed])
+
+
+def _is_file_table(root: Folder) -> bool:
+    return root.name.endswith(".parquet")
+
 
+def _tree_of(root: Folder) -> Folder:
+    """The pattern of the folders that object keys start from."""
+    return root / _CITY_FOLDERS if root.holds(_CITY_FOLDERS) else root
 
-def in_day_folders(documents: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+
+def _in_day_folders(documents: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Keep the JSON files one folder below a day of the feeds, and add that `partition_date`."""
     day = key_date(F.col("object_key"), [feed.prefix for feed in feeds])
     dated = documents.select(*DOCUMENT_COLUMNS, day.alias("partition_date"))
@@ -67,27 +97,29 @@ def _read_file_table(root: Folder, feeds: Sequence[Feed], days: DateRange) -> Da
     return files.where(reduce(operator.or_, map(key_range, feeds)))
 
 
-def _read_city_trees(root: Folder, feeds: Sequence[Feed], days: DateRange) -> DataFrame:
-    folders = _day_folders(root, [f"city_id=*/{feed.prefix}" for feed in feeds], days)
-    files = root.spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
-    path, city_and_key = F.col("_metadata.file_path"), r".*/city_id=(-?\d+)/(.*)"
+def _read_folders(root: Folder, feeds: Sequence[Feed], days: DateRange) -> DataFrame:
+    if days.is_bounded:
+        patterns = [day_folder(feed.prefix, day) for feed in feeds for day in days]
+    else:
+        patterns = [f"{feed.prefix}/year=*" for feed in feeds]
+    tree = _tree_of(root)
+    folders = [(tree / pattern).path for pattern in patterns if tree.holds(pattern)]
+
+    loose = _loose_documents(root.spark.read.text(folders, **_LOOSE_FILES), feeds)
+    if tree is not root:
+        return loose
+    lines = with_envelope_header(root.spark.read.text(folders, **_HOUR_FILES).toDF("body"))
+    packed = lines.withColumnRenamed("fetched_at", "landed_at").select(*DOCUMENT_COLUMNS)
+    return packed.unionByName(loose)
+
+
+def _loose_documents(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    prefixes = "|".join(re.escape(feed.prefix) for feed in feeds)
+    path, layout = F.col("_metadata.file_path"), rf"(?:/city_id=(-?\d+))?/((?:{prefixes})/year=.*)"
+    city = F.regexp_extract(path, layout, 1).try_cast("bigint")
     return files.select(
-        F.regexp_extract(path, city_and_key, 1).try_cast("bigint").alias("city_id"),
-        F.regexp_extract(path, city_and_key, 2).alias("object_key"),
+        F.coalesce(city, F.lit(ONLY_CITY)).alias("city_id"),
+        F.regexp_extract(path, layout, 2).alias("object_key"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),
     )
-
-
-def _read_hour_files(root: Folder, feeds: Sequence[Feed], days: DateRange) -> DataFrame:
-    folders = _day_folders(root, [feed.prefix for feed in feeds], days)
-    lines = root.spark.read.text(folders, recursiveFileLookup=True)
-    return with_envelope_header(lines.toDF("body")).withColumnRenamed("fetched_at", "landed_at")
-
-
-def _day_folders(root: Folder, prefixes: Sequence[str], days: DateRange) -> list[str]:
-    if days.is_bounded:
-        patterns = [day_folder(prefix, day) for prefix in prefixes for day in days]
-    else:
-        patterns = [f"{prefix}/year=*" for prefix in prefixes]
-    return [(root / pattern).path for pattern in patterns if root.holds(pattern)]

@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 from railgauge.storage.folder import Folder
 
 MAX_ROWS_PER_FILE = 5_000_000
+# Changing this needs a rebuild of every `CityBucketTable`.
+CITY_BUCKETS = 16
 
 _PENDING = "_pending"
 _COMPLETE_MARKER = "_COMPLETE"
@@ -132,6 +134,16 @@ class PartitionedTable:
                 staged.write_text(_PUBLISHED_MARKER)
 
 
+class CityBucketTable(PartitionedTable):
+    """A Parquet table of current states. A batch from a few cities rewrites only their buckets."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        super().__init__(spark, path, f"{schema}, city_bucket int", ["city_bucket"])
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("city_bucket", F.pmod(F.hash("city_id"), F.lit(CITY_BUCKETS)))
+
+
 class DailyTable(PartitionedTable):
     """A Parquet table partitioned by `partition_date`."""
 

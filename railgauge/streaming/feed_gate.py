@@ -14,7 +14,7 @@ from railgauge.operators.rows import union_all
 from railgauge.operators.status import CITY_HOUR
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.sources.feeds import FEEDS, Feed
-from railgauge.streaming.job import BatchLog, StreamJob, stream_snapshots
+from railgauge.streaming.job import BatchLog, StreamJob
 
 _HOUR_KEY = [*CITY_HOUR, "partition_date"]
 _ARRIVALS = """
@@ -55,7 +55,7 @@ def start_feed_gate(
 def stream_feed_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours signalled as ready while streaming all three snapshot tables."""
     job, dataset = StreamJob.in_scratch(spark), Dataset(spark, data_dir)
-    streams = {feed: stream_snapshots(dataset, feed) for feed in FEEDS}
+    streams = {feed: dataset.snapshot_stream(feed) for feed in FEEDS}
     start_feed_gate(streams, job).awaitTermination()
     return ready_signals(job).entries()
 

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: their file sources, output folder and trigger."""
+"""What all streaming jobs share: their output folder, their trigger and ways to store rows."""
 
 from __future__ import annotations
 
@@ -9,16 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from railgauge.dataset import Dataset
-from railgauge.operators.envelopes import open_snapshots
-from railgauge.sources import schemas
-from railgauge.sources.feeds import Feed
 from railgauge.storage.scratch import scratch_path
 from railgauge.storage.tables import DailyTable, PartitionedTable
 
 
 class BatchLog(PartitionedTable):
-    """An append-only table with a partition per micro-batch, so a replay overwrites its own rows."""
+    """An append-only table with a partition per micro-batch, which a replay overwrites."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         super().__init__(spark, path, f"{schema}, batch_id bigint", ["batch_id"])
@@ -72,23 +68,3 @@ class StreamJob:
         else:
             writer = writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.root}/checkpoints/{name}").start()
-
-
-def stream_table(
-    spark: SparkSession, path: str, schema: str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow a Parquet table, taking its files oldest first."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    # A file source takes a folder or a glob. As a glob, the path may also name a single file.
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}/{{{name}}}")
-
-
-def stream_snapshots(
-    dataset: Dataset, feed: Feed, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """A feed's opened envelopes as a stream."""
-    path, schema = dataset.path(feed.snapshot_table), schemas.snapshots(feed.records_type)
-    return open_snapshots(stream_table(dataset.spark, path, schema, max_files_per_batch))

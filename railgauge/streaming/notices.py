@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from railgauge.dataset import Dataset
 from railgauge.operators.notices import notice_rows
 from railgauge.sources.feeds import DISRUPTIONS
-from railgauge.streaming.job import BatchLog, StreamJob, stream_snapshots
+from railgauge.streaming.job import BatchLog, StreamJob
+from railgauge.streaming.sightings import first_sightings
 
 _PUBLISHED_SCHEMA = """
     city_id bigint, notice_id string, snapshot_id bigint, landed_at timestamp, category string,
@@ -21,35 +22,22 @@ def published_notices(job: StreamJob) -> BatchLog:
     return job.batch_log("published_notices", _PUBLISHED_SCHEMA)
 
 
-def first_arrivals(notices: DataFrame) -> DataFrame:
-    """From a stream of notice rows, each notice as it first arrived. Needs update mode.
-
-    `dropDuplicates` would keep any of a batch's copies and send all of them to one task. This
-    aggregation keeps the earliest and combines copies where they are read. In a stream
-    `current_timestamp` identifies the batch, so a notice is new while it was seen in only one.
-    """
-    arrival = "struct(landed_at, snapshot_id, position, category, description)"
-    seen = (
-        notices.where("is_valid")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("city_id", "notice_id")
-        .agg(
-            F.expr(f"min({arrival}) AS first"),
-            F.expr("min(batch_time) = max(batch_time) AS is_new"),
-        )
-    )
-    return seen.where("is_new").select("city_id", "notice_id", "first.*").drop("position")
+def new_notices(notices: DataFrame) -> DataFrame:
+    """From a stream of notice rows, each valid notice as it first arrived."""
+    earliest = "min(struct(landed_at, snapshot_id, position, category, description)) AS first"
+    key = ["city_id", "notice_id"]
+    return first_sightings(notices.where("is_valid"), key, F.expr(earliest)).select(*key, "first.*")
 
 
 def start_notice_publishing(snapshots: DataFrame, job: StreamJob) -> StreamingQuery:
     """Append each new notice once. The known notices are part of the checkpoint."""
     log = published_notices(job)
-    return job.start_batches(first_arrivals(notice_rows(snapshots)), log.name, log.append)
+    return job.start_batches(new_notices(notice_rows(snapshots)), log.name, log.append)
 
 
 def stream_new_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices published while streaming all disruption snapshots."""
     job = StreamJob.in_scratch(spark)
-    snapshots = stream_snapshots(Dataset(spark, data_dir), DISRUPTIONS)
+    snapshots = Dataset(spark, data_dir).snapshot_stream(DISRUPTIONS)
     start_notice_publishing(snapshots, job).awaitTermination()
     return published_notices(job).entries()

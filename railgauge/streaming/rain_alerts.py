@@ -15,7 +15,7 @@ from railgauge.operators.weather import weather_rows
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.sources.feeds import FORECAST, line_status_with
 from railgauge.storage.tables import DailyTable
-from railgauge.streaming.job import StreamJob, stream_snapshots
+from railgauge.streaming.job import StreamJob
 
 # Evidence has this shape too: a row is either a disrupted line or, without a line, a city's rain.
 _ALERTS_SCHEMA = """
@@ -58,8 +58,8 @@ def start_rain_alerts(
 def stream_rain_disruption_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rain alerts that stand after streaming all status and weather snapshots."""
     job, dataset = StreamJob.in_scratch(spark), Dataset(spark, data_dir)
-    statuses = stream_snapshots(dataset, line_status_with([]))
-    start_rain_alerts(statuses, stream_snapshots(dataset, FORECAST), job).awaitTermination()
+    statuses = dataset.snapshot_stream(line_status_with([]))
+    start_rain_alerts(statuses, dataset.snapshot_stream(FORECAST), job).awaitTermination()
     return rain_alerts_table(job).read().drop("partition_date")
 
 

@@ -13,13 +13,12 @@ from railgauge.operators.envelopes import open_documents
 from railgauge.operators.status import status_rows
 from railgauge.operators.weather import latest_weather, weather_rows, without_superseded_forecasts
 from railgauge.rules import DEFAULT_RULES, Rules
-from railgauge.sources import schemas
-from railgauge.sources.bronze import in_day_folders
+from railgauge.sources.bronze import stream_bronze
 from railgauge.sources.feeds import FORECAST, LINE_STATUS
 from railgauge.storage.gold import WEATHER_HOURS_SCHEMA
 from railgauge.storage.silver import STATUS_SCHEMA
 from railgauge.storage.tables import DailyTable
-from railgauge.streaming.job import StreamJob, stream_snapshots, stream_table
+from railgauge.streaming.job import StreamJob
 
 _CORRUPT_FILES_SCHEMA = """
     city_id bigint, object_key string, landed_at timestamp, body string, partition_date date
@@ -39,13 +38,13 @@ def weather_hours_table(job: StreamJob) -> DailyTable:
 
 
 def start_status_append(
-    files: DataFrame, job: StreamJob, rules: Rules = DEFAULT_RULES
+    documents: DataFrame, job: StreamJob, rules: Rules = DEFAULT_RULES
 ) -> list[StreamingQuery]:
     """Append the rows of each arriving line-status file to silver, and keep corrupt files apart.
 
-    A file goes to the day in its key, however late it is. Neither query shuffles or holds state.
+    `documents` come from `stream_bronze`. A file goes to the day in its key, however late it is.
+    Neither query shuffles or holds state.
     """
-    documents = in_day_folders(files, [LINE_STATUS])
     rows = status_rows(open_documents(documents, LINE_STATUS), rules)
     corrupt = documents.where(~is_json_object(F.col("body")))
     return [
@@ -74,8 +73,8 @@ def start_weather_upsert(
 def stream_status_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver status table after streaming all of `bronze_files` into it."""
     job = StreamJob.in_scratch(spark)
-    files = stream_table(spark, Dataset(spark, data_dir).path("bronze_files"), schemas.BRONZE_FILES)
-    for query in start_status_append(files, job):
+    documents = stream_bronze(spark, Dataset(spark, data_dir).path("bronze_files"), LINE_STATUS)
+    for query in start_status_append(documents, job):
         query.awaitTermination()
     return status_table(job).read().drop("snapshot_id")
 
@@ -83,6 +82,6 @@ def stream_status_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest weather per city and hour after streaming all forecast snapshots."""
     job = StreamJob.in_scratch(spark)
-    snapshots = stream_snapshots(Dataset(spark, data_dir), FORECAST)
+    snapshots = Dataset(spark, data_dir).snapshot_stream(FORECAST)
     start_weather_upsert(snapshots, job).awaitTermination()
     return weather_hours_table(job).read().drop("position", "partition_date")

@@ -1,101 +1,127 @@
-"""Alerts for lines that become disrupted or recover."""
+"""Alerts for lines that become disrupted or recover.
 
-from __future__ import annotations
+A *reading* is a line's least severity in one snapshot. Readings are taken in order of arrival,
+and one that is not newer than all before it (a repeat, a rerun or an overtaken snapshot) is
+ignored. So a line's state at any point is its *leader*: the first reading to arrive with the
+newest time so far. Readings are structs that sort the leader first, which makes the state a
+running minimum that Spark can compute in pieces.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from railgauge.dataset import Dataset
 from railgauge.functions.times import utc_date
-from railgauge.operators.envelopes import with_known_time
+from railgauge.operators.envelopes import with_known_time, without_redeliveries
+from railgauge.operators.rows import union_all
 from railgauge.operators.status import LINE, status_rows
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.sources.feeds import line_status_with
-from railgauge.storage.tables import DailyTable
-from railgauge.streaming.job import StreamJob, stream_snapshots
+from railgauge.storage.tables import CityBucketTable
+from railgauge.streaming.job import BatchLog, StreamJob
 
 _ALERTS_SCHEMA = """
     city_id bigint, line_id string, ingested_at timestamp, snapshot_id bigint, alert string,
-    severity int, previous_severity int, partition_date date
-"""
-# Times cross into Python as epoch microseconds, which no time zone can shift.
-_CHANGES_SCHEMA = """
-    city_id bigint, line_id string, time bigint, snapshot_id bigint, is_disrupted boolean,
     severity int, previous_severity int
 """
-_STATE_SCHEMA = "time bigint, severity int, is_disrupted boolean"
-
-
-def alerts_table(job: StreamJob) -> DailyTable:
-    return job.daily_table("status_alerts", _ALERTS_SCHEMA)
-
-
-def status_changes(statuses: DataFrame) -> DataFrame:
-    """From a stream of silver rows, the readings that turn a line disrupted or back to normal.
+_LEADERS_SCHEMA = """
+    city_id bigint, line_id string,
+    reading struct<
+        age: bigint, batch_id: bigint, landed_at: timestamp, snapshot_id: bigint, severity: int
+    >
+"""
 
-    Readings are taken in order of landing. One that is not newer than all before it (a repeat, a
-    rerun or an overtaken snapshot) is ignored. The state is the last accepted reading of each line.
-    """
 
-    def follow_line(
-        line: tuple[int, str], chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        last_time, last_severity, was_disrupted = state.getOption or (-(2**63), None, False)
-
-        # A reading overtaken within part of a batch is overtaken in all of it, so each chunk is
-        # thinned as it comes and only candidates are held.
-        accepted = None
-        for chunk in chunks:
-            arrived = pd.concat([accepted, chunk]).sort_values(["landed", "snapshot_id", "severity"])
-            newest_before = arrived["time"].cummax().shift(fill_value=last_time)
-            accepted = arrived[(arrived["time"] > newest_before) & (arrived["time"] > last_time)]
-        if accepted.empty:
-            return
-
-        state.update(tuple(accepted[name].iloc[-1].item() for name in state_fields))
-        previous = accepted["severity"].astype("Int32").shift(fill_value=last_severity)
-        flips = accepted["is_disrupted"] != accepted["is_disrupted"].shift(fill_value=was_disrupted)
-        yield accepted.assign(previous_severity=previous)[flips].drop(columns="landed")
-
-    state_fields = ("time", "severity", "is_disrupted")
-    readings = with_known_time(statuses).selectExpr(
-        *LINE,
-        "unix_micros(landed_at) AS landed",
-        "unix_micros(ingested_at) AS time",
-        "snapshot_id",
-        "is_disrupted",
-        "severity",
-    )
-    changes = readings.groupBy(*LINE).applyInPandasWithState(
-        follow_line, _CHANGES_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return changes.selectExpr(
-        *LINE,
-        "timestamp_micros(time) AS ingested_at",
-        "snapshot_id",
-        "if(is_disrupted, 'disrupted', 'recovered') AS alert",
-        "severity",
-        "previous_severity",
-    )
+def status_alerts(job: StreamJob) -> BatchLog:
+    return job.batch_log("status_alerts", _ALERTS_SCHEMA)
 
 
 def start_status_alerts(
     snapshots: DataFrame, job: StreamJob, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Append each alert once. The lines' states are part of the checkpoint."""
-    alerts = status_changes(status_rows(snapshots, rules))
-    dated = alerts.withColumn("partition_date", utc_date("ingested_at"))
-    return job.start_appending(dated, alerts_table(job))
+    """Append each alert once. Lines start as not disrupted and are never forgotten.
+
+    The leaders are stored beside the alerts, each line's latest batch apart from those before it,
+    so a replayed batch starts from the same state as it did the first time.
+    """
+    alerts = status_alerts(job)
+    leaders = CityBucketTable(job.spark, job.path("line_leaders"), _LEADERS_SCHEMA)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        statuses = status_rows(without_redeliveries(with_known_time(batch)), rules)
+        readings = _readings(statuses, batch_id)
+        daily = _leaders(readings, *LINE, "day").persist()
+        is_earlier = (F.col("reading.batch_id") < batch_id).alias("is_earlier")
+        try:
+            known = leaders.upsert(
+                leaders.with_bucket(daily.drop("day")),
+                lambda *parts: _leaders(union_all(parts), *LINE, "city_bucket", is_earlier),
+            )
+            compared = _with_previous(readings, daily, known.where(is_earlier))
+            alerts.append(_changes(compared, rules), batch_id)
+        finally:
+            daily.unpersist()
+
+    return job.start_batches(snapshots, alerts.name, store)
 
 
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised while streaming all status snapshots."""
     job = StreamJob.in_scratch(spark)
-    snapshots = stream_snapshots(Dataset(spark, data_dir), line_status_with([]))
+    snapshots = Dataset(spark, data_dir).snapshot_stream(line_status_with([]))
     start_status_alerts(snapshots, job).awaitTermination()
-    return alerts_table(job).read().drop("partition_date")
+    return status_alerts(job).entries()
+
+
+def _readings(statuses: DataFrame, batch_id: int) -> DataFrame:
+    """One row per status. All but the worst of a snapshot follow it and so count as repeats."""
+    reading = f"""
+        struct(
+            -unix_micros(ingested_at) AS age,
+            {batch_id}L AS batch_id,
+            landed_at,
+            snapshot_id,
+            severity
+        ) AS reading
+    """
+    return statuses.select(*LINE, utc_date("landed_at").alias("day"), F.expr(reading))
+
+
+def _leaders(readings: DataFrame, *key) -> DataFrame:
+    return readings.groupBy(*key).agg(F.min("reading").alias("reading"))
+
+
+def _with_previous(readings: DataFrame, daily: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add the leader that stood when each reading arrived, as `previous`.
+
+    Days of arrival are scanned apart, so no task sees more than a day of a line. Each starts from
+    the leader of the `earlier` batches and of the days before it.
+    """
+
+    def leader_before(key: list[str], *order: str):
+        window = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.min("reading").over(window)
+
+    carried = union_all([earlier, daily]).select(
+        *LINE, "day", leader_before(LINE, "day").alias("carried")
+    )
+    arrival = ["reading.landed_at", "reading.snapshot_id", "reading.severity"]
+    previous = F.least("carried", leader_before([*LINE, "day"], *arrival))
+    return readings.join(carried, [*LINE, "day"]).withColumn("previous", previous)
+
+
+def _changes(compared: DataFrame, rules: Rules) -> DataFrame:
+    is_disrupted = rules.is_disrupted(F.col("reading.severity"))
+    was_disrupted = rules.is_disrupted(F.col("previous.severity"))
+    accepted = compared.where("previous IS NULL OR reading.age < previous.age")
+    return accepted.where(is_disrupted != was_disrupted).select(
+        *LINE,
+        F.expr("timestamp_micros(-reading.age) AS ingested_at"),
+        "reading.snapshot_id",
+        F.when(is_disrupted, "disrupted").otherwise("recovered").alias("alert"),
+        "reading.severity",
+        F.col("previous.severity").alias("previous_severity"),
+    )

@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railgauge.dataset import Dataset
 from railgauge.functions.times import utc_date
-from railgauge.operators.status import status_rows
+from railgauge.operators.rows import with_costly_column
+from railgauge.operators.status import kept_severities
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.sources.feeds import line_status_with
 from railgauge.storage.tables import DailyTable
-from railgauge.streaming.job import BatchLog, StreamJob, stream_snapshots
+from railgauge.streaming.job import BatchLog, StreamJob
+from railgauge.streaming.sightings import first_sightings
 
 _WINDOW_KEY = ["city_id", "window_start", "window_end", "partition_date"]
 _WINDOWS_SCHEMA = """
@@ -45,19 +47,15 @@ def start_disruption_windows(
     `ingested_at` cannot push a watermark past the others.
     """
     table, set_aside = windows_table(job), set_aside_log(job)
-    first_deliveries = (
-        snapshots.select("snapshot_id", "city_id", "landed_at", "ingested_at", "records")
-        .withWatermark("landed_at", max_disorder)
-        .dropDuplicates(["snapshot_id", "landed_at"])
-        .withColumn("cause", _cause_to_set_aside(rules))
-    )
+    tallies = _tally_snapshots(snapshots, rules).withWatermark("landed_at", max_disorder)
+    first_deliveries = first_sightings(tallies, tallies.columns)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             unusable = batch.where("cause IS NOT NULL").groupBy("cause")
             set_aside.append(unusable.agg(F.count("*").alias("snapshots")), batch_id)
-            counts = _count_windows(status_rows(batch.where("cause IS NULL"), rules), window_hours)
+            counts = _count_windows(batch.where("cause IS NULL AND statuses > 0"), window_hours)
             table.upsert(counts.selectExpr("*", f"bigint({batch_id}) AS last_batch_id"), _add_once)
         finally:
             batch.unpersist()
@@ -68,23 +66,38 @@ def start_disruption_windows(
 def stream_disruption_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-hour windows of each city after streaming all status snapshots."""
     job = StreamJob.in_scratch(spark)
-    snapshots = stream_snapshots(Dataset(spark, data_dir), line_status_with([]))
+    snapshots = Dataset(spark, data_dir).snapshot_stream(line_status_with([]))
     start_disruption_windows(snapshots, job).awaitTermination()
     return windows_table(job).read().drop("last_batch_id", "partition_date")
 
 
-def _cause_to_set_aside(rules: Rules) -> Column:
+def _tally_snapshots(snapshots: DataFrame, rules: Rules) -> DataFrame:
+    """Three numbers per snapshot, so that neither records nor statuses are ever shuffled."""
     is_overdue = F.col("landed_at") > rules.deadline("ingested_at")
-    return F.when(F.isnull("ingested_at"), "unreadable_time").when(is_overdue, "overdue")
+    cause = F.when(F.isnull("ingested_at"), "unreadable_time").when(is_overdue, "overdue")
+    return with_costly_column(snapshots, "severities", kept_severities(F.col("records"))).select(
+        "snapshot_id",
+        "city_id",
+        "landed_at",
+        "ingested_at",
+        cause.alias("cause"),
+        F.array_size("severities").alias("statuses"),
+        F.array_size(F.filter("severities", rules.is_disrupted)).alias("disrupted_statuses"),
+        F.array_min("severities").alias("worst_severity"),
+    )
+
 
+def _totals() -> list[Column]:
+    return [
+        F.expr("sum(statuses) AS statuses"),
+        F.expr("sum(disrupted_statuses) AS disrupted_statuses"),
+        F.expr("min(worst_severity) AS worst_severity"),
+    ]
 
-def _count_windows(statuses: DataFrame, window_hours: int) -> DataFrame:
+
+def _count_windows(tallies: DataFrame, window_hours: int) -> DataFrame:
     window = F.window("ingested_at", f"{window_hours} hours", "1 hour")
-    counts = statuses.groupBy("city_id", window).agg(
-        F.expr("count(*) AS statuses"),
-        F.expr("count_if(is_disrupted) AS disrupted_statuses"),
-        F.expr("min(severity) AS worst_severity"),
-    )
+    counts = tallies.groupBy("city_id", window).agg(*_totals())
     return counts.withColumns(
         {
             "window_start": F.col("window.start"),
@@ -97,13 +110,5 @@ def _count_windows(statuses: DataFrame, window_hours: int) -> DataFrame:
 def _add_once(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Add a batch's counts, except to windows that say they already include this batch."""
     fresh = incoming.join(stored, [*_WINDOW_KEY, "last_batch_id"], "left_anti")
-    return (
-        stored.unionByName(fresh)
-        .groupBy(*_WINDOW_KEY)
-        .agg(
-            F.expr("sum(statuses) AS statuses"),
-            F.expr("sum(disrupted_statuses) AS disrupted_statuses"),
-            F.expr("min(worst_severity) AS worst_severity"),
-            F.expr("max(last_batch_id) AS last_batch_id"),
-        )
-    )
+    windows = stored.unionByName(fresh).groupBy(*_WINDOW_KEY)
+    return windows.agg(*_totals(), F.expr("max(last_batch_id) AS last_batch_id"))

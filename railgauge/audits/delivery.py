@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railgauge.dataset import Dataset
+from railgauge.functions.quantiles import percentiles
 from railgauge.functions.times import hour_from_number, hour_number, seconds_between, utc_date
 from railgauge.operators.arrivals import ARRIVAL_COLUMNS, complete_at, first_arrivals
 from railgauge.operators.envelopes import reply_size, with_known_time
@@ -15,9 +16,6 @@ from railgauge.operators.status import CITY_HOUR
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.sources.feeds import DISRUPTIONS, FORECAST, LINE_STATUS
 
-# Bounds the rank error of a quantile at 1 / accuracy, with a summary of fixed size per group.
-QUANTILE_ACCURACY = 1000
-
 _COUNT_COLUMNS = {
     LINE_STATUS: "status_count",
     DISRUPTIONS: "disruption_count",
@@ -111,20 +109,11 @@ def summarise_delays(deliveries: DataFrame) -> DataFrame:
     """Per feed and day, approximate quantiles of the seconds from scheduled time to landing."""
     delay = seconds_between("ingested_at", "landed_at")
     days = with_known_time(deliveries).groupBy("feed", "partition_date")
-    summary = days.agg(
+    return days.agg(
         F.count("*").alias("deliveries"),
-        F.percentile_approx(delay, [0.5, 0.95, 0.99], QUANTILE_ACCURACY).alias("quantiles"),
+        *percentiles(delay, [50, 95, 99], "_seconds"),
         F.max(delay).alias("max_seconds"),
     )
-    return summary.selectExpr(
-        "feed",
-        "partition_date",
-        "deliveries",
-        "quantiles[0] AS p50_seconds",
-        "quantiles[1] AS p95_seconds",
-        "quantiles[2] AS p99_seconds",
-        "max_seconds",
-    )
 
 
 def fetch_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,9 @@ def all_queries() -> dict[str, Query]:
     return queries
 
 
-def purpose(query: Query) -> str:
-    return inspect.getdoc(query).partition("\n")[0]
+def purpose(function: Callable) -> str:
+    """The first line of a function's docstring."""
+    return inspect.getdoc(function).partition("\n")[0]
 
 
 def _is_query(member: object) -> bool:

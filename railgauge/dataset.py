@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from railgauge.functions.times import instant_literal
 from railgauge.operators import arrivals, joins, notices, status, weather
-from railgauge.operators.envelopes import open_snapshots, with_known_time, without_redeliveries
+from railgauge.operators.envelopes import open_snapshots, with_known_time
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.sources import schemas
 from railgauge.sources.feeds import DISRUPTIONS, FEEDS, FORECAST, Feed, line_status_with
@@ -73,9 +73,8 @@ class Dataset:
         return status.line_hours(self.status_rows(["mode_name"]), self.rules)
 
     def notices(self) -> DataFrame:
-        """The valid notices of each distinct snapshot whose time is known."""
-        snapshots = without_redeliveries(with_known_time(self.snapshots(DISRUPTIONS)))
-        return notices.notice_rows(snapshots).where("is_valid")
+        """The valid notices of the snapshots whose time is known, redeliveries included."""
+        return notices.notice_rows(with_known_time(self.snapshots(DISRUPTIONS))).where("is_valid")
 
     def weather_rows(self) -> DataFrame:
         """Silver weather rows, those of redelivered snapshots included."""

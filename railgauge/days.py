@@ -25,6 +25,14 @@ class DateRange:
     def of_day(cls, day: date) -> DateRange:
         return cls(day, day)
 
+    @classmethod
+    def parse(cls, text: str) -> DateRange:
+        """Read `2024-04-12`, `2024-04-12..2024-04-17`, a range with an end left out, or `..`."""
+        start, dots, end = text.partition("..")
+        if not dots:
+            return cls.of_day(date.fromisoformat(start))
+        return cls(*(date.fromisoformat(day) if day else None for day in (start, end)))
+
     @property
     def is_bounded(self) -> bool:
         return self.start is not None and self.end is not None

@@ -1 +1 @@
-"""Column expressions for times, JSON text and bronze object keys. All of them run in the JVM."""
+"""Column expressions for times, JSON text, object keys and quantiles. All run in the JVM."""

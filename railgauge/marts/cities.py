@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.dataset import Dataset
+from railgauge.operators.rows import union_all
 from railgauge.operators.series import trailing_sum
 from railgauge.operators.status import CITY_HOUR, city_hours, disruption_counts, disruption_rate
 from railgauge.rules import DEFAULT_RULES, Rules
@@ -14,7 +15,10 @@ WEEKDAYS = ("sun", "mon", "tue", "wed", "thu", "fri", "sat")
 
 
 def roll_up(line_hours: DataFrame) -> DataFrame:
-    """Disruption totals per line, mode, city and overall. `level` tells a null mode from a total."""
+    """Disruption totals per line, mode, city and overall. `level` tells a null mode from a total.
+
+    A blank row, which counts for nothing, makes the overall total appear even without line-hours.
+    """
     level = """
         CASE WHEN grouping(city_id) = 1 THEN 'all'
              WHEN grouping(mode_name) = 1 THEN 'city'
@@ -22,10 +26,17 @@ def roll_up(line_hours: DataFrame) -> DataFrame:
              ELSE 'line' END AS level
     """
     groups = ["city_id", "mode_name", "line_id"]
-    totals = line_hours.rollup(*groups).agg(
-        F.expr(level),
-        *disruption_counts(),
-        F.expr("count(DISTINCT if(is_disrupted, hour_utc, NULL)) AS affected_hours"),
+    blank = line_hours.sparkSession.range(1, numPartitions=1).drop("id")
+    totals = (
+        union_all([line_hours, blank])
+        .rollup(*groups)
+        .agg(
+            F.expr(level),
+            F.expr("count(hour_utc) AS line_hours"),
+            F.expr("count_if(is_disrupted) AS disrupted_hours"),
+            F.expr("count(DISTINCT if(is_disrupted, hour_utc, NULL)) AS affected_hours"),
+        )
+        .where("line_hours > 0 OR level = 'all'")
     )
     rate = disruption_rate().alias("disruption_rate")
     return totals.select("level", *groups, "line_hours", "disrupted_hours", rate, "affected_hours")
@@ -52,13 +63,14 @@ def score_spikes(
     The variance is taken from integer sums, so a constant baseline is recognised exactly.
     """
     hours = city_hours(line_hours).selectExpr(*CITY_HOUR, "disrupted_hours AS disrupted_lines")
-    terms = {"n": "1", "total": "disrupted_lines", "squares": "disrupted_lines * disrupted_lines"}
+    lines = F.col("disrupted_lines")
+    terms = {"n": F.lit(1), "total": lines, "squares": lines * lines}
     sums = hours.withColumns(
-        {name: trailing_sum(F.expr(sql), ["city_id"], baseline_hours) for name, sql in terms.items()}
+        {name: trailing_sum(term, ["city_id"], baseline_hours) for name, term in terms.items()}
     )
     mean = F.try_divide("total", "n")
     deviation = F.expr("sqrt(try_divide(n * squares - total * total, n * (n - 1)))")
-    z_score = F.try_divide(F.col("disrupted_lines") - mean, deviation)
+    z_score = F.try_divide(lines - mean, deviation)
     return sums.select(
         *CITY_HOUR,
         "disrupted_lines",

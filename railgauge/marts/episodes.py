@@ -11,7 +11,7 @@ from railgauge.operators.status import LINE
 
 
 def find_episodes(line_hours: DataFrame) -> DataFrame:
-    """One row per episode. A good hour ends it as `recovered`; so does an absent one, but unseen."""
+    """One row per episode. A good hour ends it as `recovered`; an absent one ends it unseen."""
     followed = line_hours.withColumn("next_severity", at_adjacent_hour("severity", LINE, 1))
     runs = with_run_id(followed.where("is_disrupted"), LINE).groupBy(*LINE, "run_id")
     return runs.agg(
@@ -36,6 +36,26 @@ def recovery_curve(episodes: DataFrame) -> DataFrame:
     ).withColumn("still_disrupted", survival)
 
 
+def failure_intervals(line_hours: DataFrame) -> DataFrame:
+    """Per line, the mean hours of good service until a disruption, and of disruption until recovery.
+
+    Each is the hours spent in a state over the changes out of it. Only hours whose successor was
+    seen count, so gaps in the feed neither end nor lengthen anything.
+    """
+    followed = line_hours.withColumn("then_disrupted", at_adjacent_hour("is_disrupted", LINE, 1))
+    lines = followed.where("then_disrupted IS NOT NULL").groupBy(*LINE)
+    return lines.agg(
+        F.expr("count_if(NOT is_disrupted) AS good_hours"),
+        F.expr("count_if(NOT is_disrupted AND then_disrupted) AS failures"),
+        F.expr("count_if(is_disrupted) AS disrupted_hours"),
+        F.expr("count_if(is_disrupted AND NOT then_disrupted) AS recoveries"),
+    ).selectExpr(
+        "*",
+        "try_divide(good_hours, failures) AS mean_hours_to_failure",
+        "try_divide(disrupted_hours, recoveries) AS mean_hours_to_recovery",
+    )
+
+
 def disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's disruption episodes, with start, length and worst severity."""
     return find_episodes(Dataset(spark, data_dir).line_hours())
@@ -44,3 +64,8 @@ def disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def episode_recovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a disruption is to outlast each number of hours, allowing for unseen ends."""
     return recovery_curve(disruption_episodes(spark, data_dir))
+
+
+def line_failure_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each line runs between disruptions, and how long it takes to recover."""
+    return failure_intervals(Dataset(spark, data_dir).line_hours())

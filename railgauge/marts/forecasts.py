@@ -17,12 +17,11 @@ from railgauge.operators.envelopes import with_known_time
 from railgauge.operators.rows import latest_per_key, stack_by_name
 from railgauge.operators.status import CITY_HOUR
 from railgauge.operators.weather import FORECAST_ORDER
-
-VERIFIED_MEASURES = ("temperature_c", "precipitation_mm", "wind_speed_kmh")
+from railgauge.sources.schemas import MAIN_MEASURES
 
 
 def errors_by_lead(
-    forecasts: DataFrame, archive: DataFrame, measures: Sequence[str] = VERIFIED_MEASURES
+    forecasts: DataFrame, archive: DataFrame, measures: Sequence[str] = MAIN_MEASURES
 ) -> DataFrame:
     """Per measure and hours ahead: the bias, mean absolute and root mean squared forecast error."""
     lead = (hour_number("hour_utc") - hour_number("ingested_at")).cast("int")

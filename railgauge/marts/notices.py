@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railgauge.dataset import Dataset
-from railgauge.functions.times import utc_hour
-from railgauge.operators.status import LINE_HOUR
+from railgauge.functions.times import add_hours, hour_number, utc_hour
+from railgauge.marts.episodes import find_episodes
+from railgauge.operators.status import LINE, LINE_HOUR
 from railgauge.sources.feeds import DISRUPTIONS
 
 
@@ -33,15 +34,14 @@ def lifecycles(notices: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def covered_line_hours(notices: DataFrame) -> DataFrame:
-    """Per city, line and UTC hour, the number of distinct `notices` that name the line."""
-    mentions = notices.select(
+def mentions(notices: DataFrame) -> DataFrame:
+    """One row per notice, line that it names and UTC hour in which a snapshot listed it."""
+    return notices.select(
         "city_id",
         F.explode("affected_lines").alias("line_id"),
         utc_hour("ingested_at").alias("hour_utc"),
         "notice_id",
-    )
-    return mentions.groupBy(*LINE_HOUR).agg(F.count_distinct("notice_id").alias("notices"))
+    ).distinct()
 
 
 def reconcile(line_hours: DataFrame, notices: DataFrame) -> DataFrame:
@@ -51,13 +51,35 @@ def reconcile(line_hours: DataFrame, notices: DataFrame) -> DataFrame:
              WHEN is_disrupted THEN 'both'
              ELSE 'notice_only' END AS agreement
     """
+    covered = mentions(notices).groupBy(*LINE_HOUR).agg(F.count("*").alias("notices"))
     return (
-        line_hours.join(covered_line_hours(notices), LINE_HOUR, "full")
+        line_hours.join(covered, LINE_HOUR, "full")
         .where("is_disrupted OR notices IS NOT NULL")
         .selectExpr(*LINE_HOUR, agreement, "severity", "coalesce(notices, 0) AS notices")
     )
 
 
+def lead_times(episodes: DataFrame, notices: DataFrame) -> DataFrame:
+    """Per episode, the oldest notice naming the line during it, and how many hours it came before.
+
+    `lead_hours` is negative if riders were told only after the start, and null if they never were.
+    """
+    announced = F.min("hour_utc").over(Window.partitionBy(*LINE, "notice_id"))
+    in_force = mentions(notices).withColumn(
+        "notice", F.struct(announced.alias("announced"), "notice_id")
+    )
+    episode_hours = F.expr("explode(sequence(0, duration_hours - 1))")
+    matched = (
+        episodes.withColumn("offset", episode_hours)
+        .withColumn("hour_utc", add_hours("start_hour", F.col("offset")))
+        .join(in_force, LINE_HOUR, "left")
+    )
+    episode = [*LINE, "start_hour", "duration_hours"]
+    oldest = matched.groupBy(*episode).agg(F.min("notice").alias("notice"))
+    lead = hour_number("start_hour") - hour_number("notice.announced")
+    return oldest.select(*episode, "notice.notice_id", lead.alias("lead_hours"))
+
+
 def notice_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each notice once, with its lifetime, rewordings and last text."""
     dataset = Dataset(spark, data_dir)
@@ -68,3 +90,9 @@ def notice_status_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     """Disrupted line-hours without a notice, notices without a disruption, and those with both."""
     dataset = Dataset(spark, data_dir)
     return reconcile(dataset.line_hours(), dataset.notices())
+
+
+def notice_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long before or after its start each disruption was announced, if at all."""
+    dataset = Dataset(spark, data_dir)
+    return lead_times(find_episodes(dataset.line_hours()), dataset.notices())

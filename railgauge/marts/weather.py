@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.dataset import Dataset
+from railgauge.functions.quantiles import percentiles
 from railgauge.functions.times import hour_number
 from railgauge.operators.series import fill_missing_hours, in_hour_order
 from railgauge.operators.status import CITY_HOUR
 from railgauge.rules import DEFAULT_RULES, Rules
-from railgauge.sources.schemas import CONTINUOUS_MEASURES
+from railgauge.sources.schemas import CONTINUOUS_MEASURES, MAIN_MEASURES
 
-# Bounds the rank error of a quantile at 1 / accuracy, with a summary of fixed size per group.
-QUANTILE_ACCURACY = 1000
 
 
 def fill_gaps(weather_hours: DataFrame, max_span_hours: int = 6) -> DataFrame:
@@ -22,7 +21,7 @@ def fill_gaps(weather_hours: DataFrame, max_span_hours: int = 6) -> DataFrame:
     A hole is interpolated if the values around it are at most `max_span_hours` apart. Rain is too
     patchy for that and is left as it is.
     """
-    measures = weather_hours.select(*CITY_HOUR, "temperature_c", "wind_speed_kmh", "precipitation_mm")
+    measures = weather_hours.select(*CITY_HOUR, *MAIN_MEASURES)
     series = fill_missing_hours(measures, ["city_id"]).withColumns(
         {
             "temperature_estimate": _interpolated("temperature_c", max_span_hours),
@@ -62,34 +61,18 @@ def profile_measures(weather_rows: DataFrame) -> DataFrame:
     All measures are summarised in one pass and only the summaries are unpivoted.
     """
 
-    def statistics(measure: str) -> dict[str, str]:
-        return {
-            "value_count": f"count({measure})",
-            "null_count": f"count(*) - count({measure})",
-            "min_value": f"min({measure})",
-            "max_value": f"max({measure})",
-            "quantiles": (
-                f"percentile_approx({measure}, array(0.05, 0.5, 0.95, 0.99), {QUANTILE_ACCURACY})"
-            ),
-        }
-
     def summary(measure: str) -> Column:
-        fields = ", ".join(f"{sql} AS {name}" for name, sql in statistics(measure).items())
-        return F.expr(f"struct({fields}) AS {measure}")
+        return F.struct(
+            F.count(measure).alias("value_count"),
+            F.count_if(F.isnull(measure)).alias("null_count"),
+            F.min(measure).alias("min_value"),
+            *percentiles(measure, [5, 50, 95, 99]),
+            F.max(measure).alias("max_value"),
+        ).alias(measure)
 
     cities = weather_rows.groupBy("city_id").agg(*map(summary, CONTINUOUS_MEASURES))
-    return cities.unpivot("city_id", None, "measure", "summary").selectExpr(
-        "city_id",
-        "measure",
-        "summary.value_count",
-        "summary.null_count",
-        "summary.min_value",
-        "summary.quantiles[0] AS p05",
-        "summary.quantiles[1] AS p50",
-        "summary.quantiles[2] AS p95",
-        "summary.quantiles[3] AS p99",
-        "summary.max_value",
-    )
+    summaries = cities.unpivot("city_id", None, "measure", "summary")
+    return summaries.select("city_id", "measure", "summary.*")
 
 
 def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +93,8 @@ def weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def _interpolated(measure: str, max_span_hours: int) -> Column:
     """The straight line between the nearest known values before and after a row."""
     series, hour = in_hour_order(["city_id"]), hour_number("hour_utc")
-    known = F.when(F.isnotnull(measure), F.struct(hour.alias("hour"), F.col(measure).alias("value")))
+    point = F.struct(hour.alias("hour"), F.col(measure).alias("value"))
+    known = F.when(F.isnotnull(measure), point)
     before = F.last(known, ignorenulls=True).over(series.rowsBetween(-max_span_hours, -1))
     after = F.first(known, ignorenulls=True).over(series.rowsBetween(1, max_span_hours))
     span = after["hour"] - before["hour"]

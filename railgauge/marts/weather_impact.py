@@ -1,4 +1,4 @@
-"""Does the weather disrupt the lines? Four views of the question."""
+"""Does the weather disrupt the lines? Five views of the question."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ from railgauge.sources.schemas import CONTINUOUS_MEASURES
 
 
 def rates_by_conditions(status_weather: DataFrame) -> DataFrame:
-    """Each line's disruption rate by peak hour and heavy rain, also relative to its overall rate."""
+    """Each line's disruption rate by peak hour and heavy rain, also relative to its usual rate."""
     cells = status_weather.where("has_weather").groupBy(*LINE, "is_peak_hour", "is_heavy_rain")
     line = Window.partitionBy(*LINE)
     overall = F.sum("disrupted_hours").over(line) / F.sum("line_hours").over(line)
@@ -33,6 +33,30 @@ def rates_by_conditions(status_weather: DataFrame) -> DataFrame:
     )
 
 
+def excess_in_rain(status_weather: DataFrame) -> DataFrame:
+    """Per city, the disrupted hours in heavy rain against those expected without it.
+
+    Wet hours are compared only with dry ones of the same line and peak flag, so neither fragile
+    lines nor rush hours pass for an effect of rain. `risk_ratio` is the Mantel-Haenszel estimate.
+    """
+    strata = status_weather.groupBy(*LINE, "is_peak_hour").agg(
+        F.expr("count_if(is_heavy_rain) AS wet"),
+        F.expr("count_if(is_heavy_rain AND is_disrupted) AS wet_disrupted"),
+        F.expr("count_if(NOT is_heavy_rain) AS dry"),
+        F.expr("count_if(NOT is_heavy_rain AND is_disrupted) AS dry_disrupted"),
+    )
+    expected = "sum(wet * dry_disrupted / dry)"
+    weighted = "sum(wet_disrupted * dry / (wet + dry)), sum(dry_disrupted * wet / (wet + dry))"
+    cities = strata.where("wet > 0 AND dry > 0").groupBy("city_id")
+    return cities.agg(
+        F.expr("sum(wet) AS wet_line_hours"),
+        F.expr("sum(wet_disrupted) AS disrupted_hours"),
+        F.expr(f"{expected} AS expected_hours"),
+        F.expr(f"sum(wet_disrupted) - {expected} AS excess_hours"),
+        F.expr(f"try_divide({weighted}) AS risk_ratio"),
+    )
+
+
 def rain_spell_impact(
     line_hours: DataFrame, weather_hours: DataFrame, margin_hours: int = 3
 ) -> DataFrame:
@@ -136,6 +160,11 @@ def disruption_rate_by_conditions(spark: SparkSession, data_dir: str) -> DataFra
     return rates_by_conditions(Dataset(spark, data_dir).status_weather())
 
 
+def rain_attributable_disruption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each city's disrupted line-hours heavy rain accounts for."""
+    return excess_in_rain(Dataset(spark, data_dir).status_weather())
+
+
 def heavy_rain_spell_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each spell of heavy rain did to its city's disruption rate."""
     dataset = Dataset(spark, data_dir)

@@ -20,7 +20,9 @@ METRICS_FILE = "metrics.json"
 _LEAST_PROBABILITY = 1e-15
 
 
-def classification_quality(scored: DataFrame, score: str = "probability") -> dict[str, float | None]:
+def classification_quality(
+    scored: DataFrame, score: str = "probability"
+) -> dict[str, float | None]:
     """The `rows`, `auc` and `log_loss` of a score from 0 to 1 against the boolean `label`.
 
     One aggregation into `SCORE_BINS` bins replaces a sort of all rows; scores in a bin count as
@@ -46,6 +48,16 @@ def classification_quality(scored: DataFrame, score: str = "probability") -> dic
     }
 
 
+def calibration(scored: DataFrame, bands: int = 20) -> DataFrame:
+    """Per equally wide band of `probability`, its mean next to how often the `label` came true."""
+    band = F.expr(f"least(int(probability * {bands}), {bands - 1})")
+    return scored.groupBy((band / bands).alias("from_probability")).agg(
+        F.expr("count(*) AS line_hours"),
+        F.expr("avg(probability) AS mean_probability"),
+        F.expr("avg(int(label)) AS disruption_rate"),
+    )
+
+
 def report_metrics(spark: SparkSession, model_path: str, metrics: Mapping[str, object]) -> None:
     """Log a model's test figures and store them in its folder."""
     log.info("test figures of %s: %s", model_path, metrics)

@@ -13,11 +13,11 @@ from railgauge.days import ALL_DAYS
 from railgauge.functions.times import add_hours, instant_literal, utc_date
 from railgauge.operators.joins import with_forecast
 from railgauge.operators.series import at_adjacent_hour, trailing_sum
-from railgauge.operators.status import CITY_HOUR, LINE, city_hours, disruption_rate
+from railgauge.operators.status import CITY_HOUR, LINE, LINE_HOUR, city_hours, disruption_rate
 from railgauge.operators.weather import forecasts_before_hour
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.storage.gold import GoldZone
-from railgauge.storage.scratch import scratch_path
+from railgauge.storage.scratch import materialize, scratch_path
 
 # Features by the factor that they stand for. Bends and steps let a linear model follow effects
 # that only set in at gales, frost or fog; rain is clamped because the feed has impossible values.
@@ -61,7 +61,9 @@ def point_in_time_features(
         {"previous_severity": at_adjacent_hour("severity", LINE, -1), "line_rate_24h": recent_rate}
     )
     city_before = city_hours(line_hours).select(
-        "city_id", add_hours("hour_utc", 1).alias("hour_utc"), disruption_rate().alias("city_rate_1h")
+        "city_id",
+        add_hours("hour_utc", 1).alias("hour_utc"),
+        disruption_rate().alias("city_rate_1h"),
     )
     known = with_forecast(history, forecasts_before_hour(weather_rows))
     return known.join(city_before, CITY_HOUR, "left").withColumns(
@@ -74,14 +76,22 @@ def point_in_time_features(
     )
 
 
-def build_feature_table(dataset: Dataset, gold_root: str, cut: datetime) -> DataFrame:
-    """Replace the stored feature table and return it."""
-    table = GoldZone(dataset.spark, gold_root).features
-    rows = point_in_time_features(dataset.line_hours(), dataset.weather_rows(), cut, dataset.rules)
+def build_feature_table(
+    line_hours: DataFrame,
+    weather_rows: DataFrame,
+    gold_root: str,
+    cut: datetime,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Replace the stored feature table and return it. `line_hours` are read twice."""
+    table = GoldZone(line_hours.sparkSession, gold_root).features
+    rows = point_in_time_features(line_hours, weather_rows, cut, rules)
     table.replace_days(ALL_DAYS, table.cluster(rows))
     return table.read().drop("partition_date")
 
 
 def disruption_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled line-hour table for predicting disruptions, built over all snapshots."""
-    return build_feature_table(Dataset(spark, data_dir), scratch_path(spark, "gold"), HISTORY_CUT)
+    dataset, gold_root = Dataset(spark, data_dir), scratch_path(spark, "gold")
+    hours = materialize(dataset.line_hours().select(*LINE_HOUR, "severity", "is_disrupted"), "hours")
+    return build_feature_table(hours, dataset.weather_rows(), gold_root, HISTORY_CUT)

@@ -14,10 +14,10 @@ from railgauge.models.linear import fit_log_odds
 from railgauge.operators.status import CITY_HOUR, city_hours, summed_disruption_counts
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.session import map_concurrently, small_frame
+from railgauge.sources.schemas import MAIN_MEASURES
 from railgauge.storage.scratch import materialize
 
-BACKTEST_TERMS = ("temperature_c", "precipitation_mm", "wind_speed_kmh")
-ODDS_TERMS = (*BACKTEST_TERMS, "visibility_km", "is_peak_hour")
+ODDS_TERMS = (*MAIN_MEASURES, "visibility_km", "is_peak_hour")
 
 _ODDS_SCHEMA = "term string, coefficient double, training_rows bigint"
 _BACKTEST_SCHEMA = """
@@ -56,7 +56,7 @@ def backtest(line_hours: DataFrame, weather_hours: DataFrame, blocks: int = 5) -
     spark = line_hours.sparkSession
     matches = city_hours(line_hours).join(weather_hours, CITY_HOUR)
     columns = [hour_number("hour_utc").alias("hour"), "line_hours", "disrupted_hours"]
-    hours = materialize(matches.select(*columns, *BACKTEST_TERMS).dropna(), "backtest")
+    hours = materialize(matches.select(*columns, *MAIN_MEASURES).dropna(), "backtest")
     first, last = hours.agg(F.min("hour"), F.max("hour")).first()
     if first is None:
         return small_frame(spark, [], _BACKTEST_SCHEMA)
@@ -66,7 +66,7 @@ def backtest(line_hours: DataFrame, weather_hours: DataFrame, blocks: int = 5) -
     def run_fold(fold: int) -> tuple[int, int, int, float, float]:
         train_rows = sum(total.line_hours for total in totals if total.block < fold)
         rate = sum(total.disrupted_hours for total in totals if total.block < fold) / train_rows
-        model = fit_log_odds(counts.where(f"block < {fold}"), BACKTEST_TERMS)
+        model = fit_log_odds(counts.where(f"block < {fold}"), MAIN_MEASURES)
         scores = counts.where(f"block = {fold}").agg(
             F.sum("line_hours"), _brier(model.probability()), _brier(F.lit(rate))
         )

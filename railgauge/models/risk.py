@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from railgauge.dataset import HISTORY_CUT, Dataset
 from railgauge.functions.times import SECONDS_PER_HOUR, add_hours, instant_literal, seconds_between
-from railgauge.models.evaluation import classification_quality, report_metrics
+from railgauge.models.evaluation import calibration, classification_quality, report_metrics
 from railgauge.models.features import WEATHER_FACTORS, features_of
 from railgauge.models.linear import LinearModel, fit_classifier
 from railgauge.operators.status import LINE, LINE_HOUR, disruption_counts
@@ -81,7 +81,7 @@ class RiskModel:
 def train_risk_model(
     status_weather: DataFrame, cut: datetime, model_path: str
 ) -> tuple[RiskModel, DataFrame]:
-    """Fit on the hours before `cut`, save the model with its test figures, and return the test rows."""
+    """Fit on the hours before `cut` and save the model with its figures on the test rows after."""
     rows = materialize(status_weather, "status-weather")
     is_training = F.col("hour_utc") < instant_literal(cut)
     model = RiskModel.fit(rows.where(is_training))
@@ -117,27 +117,37 @@ def score_forecast(
 
 def disruption_weather_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the risk model; the label and predicted probability of every test line-hour."""
-    rows = Dataset(spark, data_dir).status_weather()
-    model, test = train_risk_model(rows, HISTORY_CUT, scratch_path(spark, "risk-model"))
+    model, test = _train_on_history(Dataset(spark, data_dir))
     return model.score(test).select(*LINE_HOUR, "label", "probability")
 
 
 def disruption_model_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the risk model; for every test line-hour, what raised and what lowered its risk."""
-    rows = Dataset(spark, data_dir).status_weather()
-    model, test = train_risk_model(rows, HISTORY_CUT, scratch_path(spark, "risk-model"))
+    model, test = _train_on_history(Dataset(spark, data_dir))
     return model.explain(test)
 
 
+def disruption_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the risk model; whether test line-hours are disrupted as often as it predicts."""
+    model, test = _train_on_history(Dataset(spark, data_dir))
+    return calibration(model.score(test))
+
+
 def disruption_forecast_scoring(
     spark: SparkSession, data_dir: str, clock: datetime = HISTORY_CUT
 ) -> DataFrame:
     """Train on all that was known at `clock`, then score the hours ahead with the saved model."""
-    known, model_path = Dataset(spark, data_dir, known_before=clock), scratch_path(spark, "risk-model")
+    known = Dataset(spark, data_dir, known_before=clock)
+    model_path = scratch_path(spark, "risk-model")
     RiskModel.fit(materialize(known.status_weather(), "status-weather")).save(model_path)
     return score_forecast(known, model_path, scratch_path(spark, "risk-scores"), clock)
 
 
+def _train_on_history(dataset: Dataset) -> tuple[RiskModel, DataFrame]:
+    model_path = scratch_path(dataset.spark, "risk-model")
+    return train_risk_model(dataset.status_weather(), HISTORY_CUT, model_path)
+
+
 def _line_records(line_hours: DataFrame) -> DataFrame:
     """Each line's log odds of disruption, shrunk towards those of all lines."""
     overall = line_hours.selectExpr("(count_if(is_disrupted) + 1) / (count(*) + 2)").scalar()

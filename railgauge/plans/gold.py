@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.dataset import Dataset
-from railgauge.days import ALL_DAYS
+from railgauge.days import ALL_DAYS, DateRange
 from railgauge.functions.times import utc_date
 from railgauge.operators.envelopes import with_known_time
 from railgauge.operators.status import (
@@ -19,7 +19,7 @@ from railgauge.operators.status import (
 )
 from railgauge.operators.weather import FORECAST_ORDER, latest_weather
 from railgauge.rules import DEFAULT_RULES, Rules
-from railgauge.session import map_concurrently
+from railgauge.session import run_side_by_side
 from railgauge.sources.schemas import WEATHER_MEASURES
 from railgauge.storage.gold import GoldZone
 from railgauge.storage.scratch import scratch_path
@@ -30,23 +30,30 @@ WEATHER_VIEW = "stg_weather_hourly"
 
 
 def build_gold(
-    statuses: DataFrame, weather: DataFrame, gold_root: str, rules: Rules = DEFAULT_RULES
+    statuses: DataFrame,
+    weather: DataFrame,
+    gold_root: str,
+    days: DateRange = ALL_DAYS,
+    rules: Rules = DEFAULT_RULES,
 ) -> None:
-    """Rebuild every gold layer from the two silver tables, in dependency order.
+    """Rebuild `days` of every gold layer from the two silver tables, in dependency order.
 
-    Each layer replaces its whole table from the layer below, so a restart ends in the same tables.
-    The staging views stay registered in the session for ad hoc SQL.
+    Each layer replaces its days from the layer below, so a restart ends in the same tables. A
+    silver row may describe another day than it was filed on, so rows are chosen by their own time
+    and Parquet's statistics skip the rest. The staging views stay registered for ad hoc SQL.
     """
     spark = statuses.sparkSession
     gold = GoldZone(spark, gold_root)
     register_staging_views(statuses, weather)
-    intermediates = [
-        (gold.line_hours, line_hours(spark.table(STATUS_VIEW), rules)),
-        (gold.weather_hours, latest_weather(spark.table(WEATHER_VIEW))),
-    ]
-    map_concurrently(spark, _store_hourly, intermediates)
-    mart = city_days(gold.line_hours.read(), gold.weather_hours.read())
-    gold.city_daily.replace_days(ALL_DAYS, gold.city_daily.cluster(mart))
+    due_statuses = spark.table(STATUS_VIEW).where(days.holds_instant(F.col("ingested_at")))
+    due_weather = spark.table(WEATHER_VIEW).where(days.holds_instant(F.col("hour_utc")))
+    run_side_by_side(
+        spark,
+        lambda: _store_hours(gold.line_hours, days, line_hours(due_statuses, rules)),
+        lambda: _store_hours(gold.weather_hours, days, latest_weather(due_weather)),
+    )
+    mart = city_days(gold.line_hours.read_days(days), gold.weather_hours.read_days(days))
+    gold.city_daily.replace_days(days, gold.city_daily.cluster(mart))
 
 
 def register_staging_views(statuses: DataFrame, weather: DataFrame) -> None:
@@ -85,7 +92,6 @@ def gold_city_daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.city_daily.read().withColumnRenamed("partition_date", "utc_date")
 
 
-def _store_hourly(model: tuple[DailyTable, DataFrame]) -> None:
-    table, hours = model
+def _store_hours(table: DailyTable, days: DateRange, hours: DataFrame) -> None:
     dated = hours.withColumn("partition_date", utc_date("hour_utc"))
-    table.replace_days(ALL_DAYS, table.cluster(dated))
+    table.replace_days(days, table.cluster(dated))

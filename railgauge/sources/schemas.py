@@ -47,6 +47,8 @@ HOURLY_FIELDS = (TIME_FIELD, *WEATHER_FIELDS, HUMIDITY_FIELD)
 
 WEATHER_MEASURES = tuple(field.column for field in WEATHER_FIELDS)
 CONTINUOUS_MEASURES = tuple(field.column for field in WEATHER_FIELDS if field.type == "double")
+# The measures that forecasts are verified on and that the simplest models use.
+MAIN_MEASURES = ("temperature_c", "precipitation_mm", "wind_speed_kmh")
 
 NOTICE_RECORDS = "array<string>"
 WEATHER_RECORDS = "struct<hourly: struct<{}>>".format(

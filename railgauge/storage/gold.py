@@ -63,5 +63,9 @@ class GoldZone:
         """Labelled line-hours with what was known before each."""
         return self._table("features/line_hours", FEATURES_SCHEMA)
 
+    def mart_path(self, name: str) -> str:
+        """Where a mart that is replaced as a whole is stored."""
+        return f"{self.root}/marts/{name}"
+
     def _table(self, name: str, schema: str) -> DailyTable:
         return DailyTable(self.spark, f"{self.root}/{name}", schema)

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from railgauge.storage.scratch import scratch_path
 from railgauge.storage.tables import DailyTable, PartitionedTable
 
+_POLL_SECONDS = 5
+
 
 class BatchLog(PartitionedTable):
     """An append-only table with a partition per micro-batch, which a replay overwrites."""
@@ -62,6 +64,19 @@ class StreamJob:
         """Hand each micro-batch to `store`, which must bear being given the same batch twice."""
         return self._start(rows.writeStream.outputMode("update").foreachBatch(store), name)
 
+    def wait_for(self, *queries: StreamingQuery) -> None:
+        """Return when all queries have stopped. If one fails, stop the others and raise."""
+        try:
+            while active := [query for query in queries if query.isActive]:
+                active[0].awaitTermination(timeout=_POLL_SECONDS)
+                if any(query.exception() for query in queries):
+                    break
+        finally:
+            for query in queries:
+                query.stop()
+        for query in queries:
+            query.awaitTermination()
+
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         if self.trigger_interval:
             writer = writer.trigger(processingTime=self.trigger_interval)

@@ -74,8 +74,7 @@ def stream_status_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver status table after streaming all of `bronze_files` into it."""
     job = StreamJob.in_scratch(spark)
     documents = stream_bronze(spark, Dataset(spark, data_dir).path("bronze_files"), LINE_STATUS)
-    for query in start_status_append(documents, job):
-        query.awaitTermination()
+    job.wait_for(*start_status_append(documents, job))
     return status_table(job).read().drop("snapshot_id")
 
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railgauge.definitions import sql_definition
+from railgauge.session import small_frame
 
 
 def by_definition(name: str, data_dir: str, select: str = "SELECT * FROM result") -> pa.Table:
@@ -29,6 +32,15 @@ def records(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return in_order(zip(*values, strict=True))
 
 
+def evaluate(
+    spark: SparkSession, expression: Callable[[Column], Column], values: Iterable, kind="string"
+) -> list:
+    """A column expression applied to each of some values, in their order."""
+    rows = small_frame(spark, enumerate(values), f"position int, value {kind}")
+    results = rows.select("position", expression(F.col("value")).alias("result"))
+    return [result for _, result in records(results)]
+
+
 def in_order(rows) -> list[tuple]:
     """Sort rows that may hold nulls. Floats come last in the key, as they may differ a little."""
     rows = list(rows)

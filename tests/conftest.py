@@ -6,15 +6,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from railgauge.session import RECOMMENDED_SETTINGS
+from tests.awkward import write_awkward_dataset
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory):
     """A local session in a zone far from UTC and London, so that any reliance on it shows."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -26,15 +30,30 @@ def spark(tmp_path_factory: pytest.TempPathFactory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def small_data() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
 @pytest.fixture(scope="session")
-def small_data(data_root: Path) -> str:
-    return str(data_root / "sf0.001")
+def medium_data() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def medium_data(data_root: Path) -> str:
-    return str(data_root / "sf0.01")
+def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def bronze(tmp_path: Path) -> str:
+    return str(tmp_path / "bronze")
+
+
+@pytest.fixture
+def silver(tmp_path: Path) -> str:
+    return str(tmp_path / "silver")
+
+
+@pytest.fixture
+def gold(tmp_path: Path) -> str:
+    return str(tmp_path / "gold")

@@ -1,4 +1,4 @@
-"""Approximate quantiles from summaries of a fixed size, which tasks build and Spark merges."""
+"""Approximate quantiles from KLL sketches of a bounded size, which tasks build and Spark merges."""
 
 from __future__ import annotations
 
@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quantile is one of the values, and its rank is off by at most this share of them.
-RANK_ERROR = 0.001
+# A sketch keeps about three times this many values. A quantile is one of them, and 99 times in 100
+# its rank is off by under 0.1 percent. Groups smaller than this get exact quantiles.
+SKETCH_SIZE = 4096
 
 
 def percentiles(value: Column | str, percents: Sequence[int], suffix: str = "") -> list[Column]:
-    """Aggregates named like `p05`. They share one summary, so they never decrease."""
-    shares = [percent / 100 for percent in percents]
-    summary = F.percentile_approx(value, shares, round(1 / RANK_ERROR))
-    return [summary[i].alias(f"p{percent:02d}{suffix}") for i, percent in enumerate(percents)]
+    """Aggregates named like `p05`, null without values. They share a sketch and never decrease."""
+    sketch, has_values = F.kll_sketch_agg_double(value, SKETCH_SIZE), F.count(value) > 0
+
+    def quantile(percent: int) -> Column:
+        return F.when(has_values, F.kll_sketch_get_quantile_double(sketch, F.lit(percent / 100)))
+
+    return [quantile(percent).alias(f"p{percent:02d}{suffix}") for percent in percents]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.dataset import Dataset
-from railgauge.days import ALL_DAYS, DateRange
+from railgauge.days import ALL_DAYS, Days
 from railgauge.functions.times import utc_hour, week_start
 from railgauge.operators.envelopes import with_known_time
 from railgauge.operators.rows import union_all
@@ -46,7 +46,7 @@ def common_reasons(statuses: DataFrame, min_percent: float = 1) -> DataFrame:
     )
 
 
-def store_message_sketches(statuses: DataFrame, gold_root: str, days: DateRange) -> None:
+def store_message_sketches(statuses: DataFrame, gold_root: str, days: Days) -> None:
     """Store one HyperLogLog sketch per day of its messages: a line together with a reason."""
     table = GoldZone(statuses.sparkSession, gold_root).message_sketches
     rows = explained_disruptions(statuses).where(days.holds_date(F.col("partition_date")))
@@ -83,15 +83,7 @@ def terms_by_rain(statuses: DataFrame, weather_hours: DataFrame, min_cases: int
         .distinct()
         .join(weather_hours.select(*CITY_HOUR, "is_heavy_rain"), CITY_HOUR)
     )
-    term = F.explode(F.array_append(terms_of("reason"), _EVERY_CASE)).alias("term")
-    cases = wordings.select(*LINE_HOUR, "is_heavy_rain", term).distinct().groupBy("term")
-    counts = materialize(
-        cases.agg(
-            F.expr("count_if(is_heavy_rain) AS wet_cases"),
-            F.expr("count_if(NOT is_heavy_rain) AS dry_cases"),
-        ),
-        "term-counts",
-    )
+    counts = materialize(_count_cases(materialize(wordings, "wordings")), "term-counts")
     size, is_total = F.expr("wet_cases + dry_cases"), F.col("term") == _EVERY_CASE
     wet_share = F.col("wet_cases") / size
     overall = counts.where(is_total).select(wet_share).scalar()
@@ -115,3 +107,26 @@ def reason_terms_in_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words in disruption reasons that are typical of hours with heavy rain."""
     dataset = Dataset(spark, data_dir)
     return terms_by_rain(dataset.status_rows(["reason"]), dataset.weather_hours())
+
+
+def _count_cases(wordings: DataFrame) -> DataFrame:
+    """Per term, the wet and the dry cases that have it in any of their wordings.
+
+    Most cases have one wording, which recurs hour after hour. Those are pooled, so that the text
+    is split once. Only cases with several wordings stay apart, to count a shared word once.
+    """
+    reworded = wordings.groupBy(*LINE_HOUR).count().where("count > 1")
+    named = reworded.select(*LINE_HOUR, F.struct(*LINE_HOUR).alias("reworded_case"))
+    return (
+        wordings.join(named, LINE_HOUR, "left")
+        .groupBy("reworded_case", "is_heavy_rain", "reason")
+        .agg(F.expr("count(*) AS cases"))
+        .withColumn("term", F.explode(F.array_append(terms_of("reason"), _EVERY_CASE)))
+        .groupBy("reworded_case", "is_heavy_rain", "term")
+        .agg(F.expr("if(reworded_case IS NULL, sum(cases), 1) AS cases"))
+        .groupBy("term")
+        .agg(
+            F.expr("sum(if(is_heavy_rain, cases, 0)) AS wet_cases"),
+            F.expr("sum(if(is_heavy_rain, 0, cases)) AS dry_cases"),
+        )
+    )

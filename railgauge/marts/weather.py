@@ -7,34 +7,28 @@ from pyspark.sql import functions as F
 
 from railgauge.dataset import Dataset
 from railgauge.functions.quantiles import percentiles
-from railgauge.functions.times import hour_number
-from railgauge.operators.series import fill_missing_hours, in_hour_order
+from railgauge.operators.series import fill_missing_hours, interpolate
 from railgauge.operators.status import CITY_HOUR
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.sources.schemas import CONTINUOUS_MEASURES, MAIN_MEASURES
 
 
-
 def fill_gaps(weather_hours: DataFrame, max_span_hours: int = 6) -> DataFrame:
-    """One row for every hour of each city's span, with short holes in temperature and wind bridged.
+    """A row for every hour of each city's span, with short holes in temperature and wind bridged.
 
     A hole is interpolated if the values around it are at most `max_span_hours` apart. Rain is too
     patchy for that and is left as it is.
     """
-    measures = weather_hours.select(*CITY_HOUR, *MAIN_MEASURES)
-    series = fill_missing_hours(measures, ["city_id"]).withColumns(
-        {
-            "temperature_estimate": _interpolated("temperature_c", max_span_hours),
-            "wind_estimate": _interpolated("wind_speed_kmh", max_span_hours),
-        }
-    )
-    return series.selectExpr(
+    series = fill_missing_hours(weather_hours.select(*CITY_HOUR, *MAIN_MEASURES), ["city_id"])
+    series = interpolate(series, ["city_id"], "temperature_c", "temperature_filled", max_span_hours)
+    series = interpolate(series, ["city_id"], "wind_speed_kmh", "wind_filled", max_span_hours)
+    return series.select(
         *CITY_HOUR,
         "has_row",
-        "coalesce(temperature_c, temperature_estimate) AS temperature_c",
-        "temperature_c IS NULL AND temperature_estimate IS NOT NULL AS temperature_filled",
-        "coalesce(wind_speed_kmh, wind_estimate) AS wind_speed_kmh",
-        "wind_speed_kmh IS NULL AND wind_estimate IS NOT NULL AS wind_filled",
+        "temperature_c",
+        "temperature_filled",
+        "wind_speed_kmh",
+        "wind_filled",
         "precipitation_mm",
     )
 
@@ -88,15 +82,3 @@ def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of every silver weather measure per city, for setting thresholds."""
     return profile_measures(Dataset(spark, data_dir).weather_rows())
-
-
-def _interpolated(measure: str, max_span_hours: int) -> Column:
-    """The straight line between the nearest known values before and after a row."""
-    series, hour = in_hour_order(["city_id"]), hour_number("hour_utc")
-    point = F.struct(hour.alias("hour"), F.col(measure).alias("value"))
-    known = F.when(F.isnotnull(measure), point)
-    before = F.last(known, ignorenulls=True).over(series.rowsBetween(-max_span_hours, -1))
-    after = F.first(known, ignorenulls=True).over(series.rowsBetween(1, max_span_hours))
-    span = after["hour"] - before["hour"]
-    rise = (after["value"] - before["value"]) * (hour - before["hour"]) / span
-    return F.when(span <= max_span_hours, before["value"] + rise)

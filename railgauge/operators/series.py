@@ -79,3 +79,27 @@ def fill_missing_hours(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         has_row.alias("has_row"),
         *(F.when(has_row, F.col(name)).alias(name) for name in values),
     )
+
+
+def interpolate(
+    rows: DataFrame, key: Sequence[str], column: str, flag: str, max_span_hours: int
+) -> DataFrame:
+    """Fill the nulls of a column from the straight line between the nearest values around them.
+
+    A null stays if those are more than `max_span_hours` apart. The new `flag` marks filled rows.
+    """
+    hour, series = hour_number("hour_utc"), in_hour_order(key)
+    point = F.struct(hour.alias("hour"), F.col(column).alias("value"))
+    nearest = {
+        "before": F.last("known", ignorenulls=True).over(series.rowsBetween(-max_span_hours, -1)),
+        "after": F.first("known", ignorenulls=True).over(series.rowsBetween(1, max_span_hours)),
+    }
+    span, elapsed = F.expr("after.hour - before.hour"), hour - F.col("before.hour")
+    on_line = F.col("before.value") + F.expr("after.value - before.value") * elapsed / span
+    is_filled = F.isnull(column) & F.coalesce(span <= max_span_hours, F.lit(False))
+    return (
+        rows.withColumn("known", F.when(F.isnotnull(column), point))
+        .withColumns(nearest)
+        .withColumns({column: F.when(is_filled, on_line).otherwise(F.col(column)), flag: is_filled})
+        .drop("known", *nearest)
+    )

@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 
 # No result depends on these, nor on the session's time zone or on ANSI mode.
 RECOMMENDED_SETTINGS = {
-    # Envelopes grow up to fifty-fold when flattened, so even small files are worth splitting.
+    # Envelopes grow up to fifty-fold when flattened, so even a few of them are worth a task.
     "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Spark's default timestamp encoding has no statistics, so filters on time could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows the building of plans.

@@ -8,6 +8,7 @@ import pytest
 
 from railgauge.audits.delivery import landing_delay_quantiles
 from railgauge.days import ALL_DAYS
+from railgauge.functions.quantiles import percentiles
 from railgauge.marts.reasons import distinct_reasons_estimate, store_message_sketches
 from railgauge.marts.weather import weather_quantiles
 from railgauge.sources.schemas import CONTINUOUS_MEASURES
@@ -33,11 +34,13 @@ def assert_quantiles(values: list[float], estimates: dict[float, float]) -> None
 def test_landing_delays_have_the_ranks_they_claim(spark, data_dir):
     delays = defaultdict(list)
     deliveries = by_definition("snapshot_deliveries", data_dir)
-    for *day, ingested, landed in records(deliveries, "feed", "partition_date", "ingested_at", "landed_at"):
+    columns = ["feed", "partition_date", "ingested_at", "landed_at"]
+    for *day, ingested, landed in records(deliveries, *columns):
         if ingested:
             delays[tuple(day)].append((landed - ingested).total_seconds())
 
-    for feed, day, count, p50, p95, p99, longest in records(landing_delay_quantiles(spark, data_dir)):
+    estimates = records(landing_delay_quantiles(spark, data_dir))
+    for feed, day, count, p50, p95, p99, longest in estimates:
         values = delays.pop((feed, day))
         assert (count, longest) == (len(values), max(values))
         assert_quantiles(values, {0.5: p50, 0.95: p95, 0.99: p99})
@@ -50,7 +53,8 @@ def test_weather_quantiles_have_the_ranks_they_claim(spark, data_dir):
         for city, value in zip(rows["city_id"].to_pylist(), rows[measure].to_pylist(), strict=True):
             measured[city, measure].append(value)
 
-    for city, measure, count, nulls, least, *quantiles, greatest in records(weather_quantiles(spark, data_dir)):
+    estimates = records(weather_quantiles(spark, data_dir))
+    for city, measure, count, nulls, least, *quantiles, greatest in estimates:
         listed = measured.pop((city, measure))
         values = [value for value in listed if value is not None]
         assert (count, nulls) == (len(values), len(listed) - len(values))
@@ -60,10 +64,19 @@ def test_weather_quantiles_have_the_ranks_they_claim(spark, data_dir):
     assert not measured
 
 
+def test_quantiles_stay_close_when_many_sketches_are_merged(spark):
+    size = 2_000_000
+    values = spark.range(size, numPartitions=50).selectExpr(f"id / {size} AS value")
+    (estimates,) = records(values.agg(*percentiles("value", [5, 50, 99])))
+    assert estimates == pytest.approx((0.05, 0.5, 0.99), abs=RANK_TOLERANCE)
+    assert records(values.where("value < 0").agg(*percentiles("value", [50]))) == [(None,)]
+
+
 def test_message_estimates_are_close_in_every_period(spark, data_dir):
     explained = "SELECT * FROM result WHERE is_disrupted AND reason IS NOT NULL"
     statuses = by_definition("status_silver_backfill", data_dir, explained)
-    rows, periods = records(statuses, "partition_date", "city_id", "line_id", "reason"), defaultdict(list)
+    rows = records(statuses, "partition_date", "city_id", "line_id", "reason")
+    periods = defaultdict(list)
     for day, *message in rows:
         monday = day - timedelta(days=day.weekday())
         for period in (("day", day), ("week", monday), ("all", rows[0][0])):

@@ -94,7 +94,9 @@ def _typed_paths(body: Column) -> Column:
         while pending:
             path, values = pending.pop()
             kinds = set(map(type, values))
-            found.update((path, type_names[kind]) for kind in kinds)
+            # A JSON escape can spell half a character, which UTF-8 cannot hold.
+            storable = path.encode(errors="replace").decode()
+            found.update((storable, type_names[kind]) for kind in kinds)
             if list in kinds:
                 pending.append((f"{path}[]", [x for v in values if type(v) is list for x in v]))
             if dict in kinds:

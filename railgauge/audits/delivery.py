@@ -1,20 +1,28 @@
-"""Did the feeds arrive, and when? Retries, readiness, gaps and landing delays."""
+"""Did the feeds arrive, and when? Retries, readiness, gaps, freshness and landing delays."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railgauge.dataset import Dataset
 from railgauge.functions.quantiles import percentiles
-from railgauge.functions.times import hour_from_number, hour_number, seconds_between, utc_date
+from railgauge.functions.times import (
+    hour_from_number,
+    hour_number,
+    instant_literal,
+    seconds_between,
+    utc_date,
+)
 from railgauge.operators.arrivals import ARRIVAL_COLUMNS, complete_at, first_arrivals
 from railgauge.operators.envelopes import reply_size, with_known_time
 from railgauge.operators.rows import stack_by_name
 from railgauge.operators.series import fill_missing_hours, in_hour_order
 from railgauge.operators.status import CITY_HOUR
 from railgauge.rules import DEFAULT_RULES, Rules
-from railgauge.sources.feeds import DISRUPTIONS, FORECAST, LINE_STATUS
+from railgauge.sources.feeds import DISRUPTIONS, FEEDS, FORECAST, LINE_STATUS
 
 _COUNT_COLUMNS = {
     LINE_STATUS: "status_count",
@@ -105,6 +113,29 @@ def find_gaps(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def check_freshness(
+    deliveries: DataFrame,
+    now: datetime | None = None,
+    stale_hours: int = 2,
+    silent_hours: int = 24,
+) -> DataFrame:
+    """Per city and feed, how many hours its newest snapshot is behind: fresh, stale or silent.
+
+    Gaps and readiness end with a city's last snapshot, so only this shows a city that has stopped
+    altogether. Without `now`, the newest hour of any city and feed stands for the present.
+    """
+    latest = deliveries.groupBy("city_id").pivot("feed", [feed.name for feed in FEEDS])
+    feeds = latest.agg(F.max("hour_utc")).unpivot("city_id", None, "feed", "last_hour")
+    present = instant_literal(now) if now else deliveries.select(F.max("hour_utc")).scalar()
+    state = f"""
+        CASE WHEN hours_behind < {stale_hours} THEN 'fresh'
+             WHEN hours_behind < {silent_hours} THEN 'stale'
+             ELSE 'silent' END AS state
+    """
+    behind = hour_number(present) - hour_number("last_hour")
+    return feeds.withColumn("hours_behind", behind).selectExpr("*", state)
+
+
 def summarise_delays(deliveries: DataFrame) -> DataFrame:
     """Per feed and day, approximate quantiles of the seconds from scheduled time to landing."""
     delay = seconds_between("ingested_at", "landed_at")
@@ -131,6 +162,11 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_gaps(Dataset(spark, data_dir).deliveries())
 
 
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feeds of each city that have fallen behind the others or stopped."""
+    return check_freshness(Dataset(spark, data_dir).deliveries())
+
+
 def landing_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late snapshots land, which the scheduled time in their envelopes hides."""
     return summarise_delays(Dataset(spark, data_dir).deliveries())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.dataset import Dataset
-from railgauge.days import ALL_DAYS, DateRange
+from railgauge.days import ALL_DAYS, Days
 from railgauge.operators.envelopes import filed_on
 from railgauge.operators.rows import stack_by_name, union_all
 from railgauge.operators.status import CITY_DAY, KEPT, status_items
@@ -44,7 +44,7 @@ def check_record_counts(snapshots: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
-def audit_rejects(snapshots: DataFrame, silver_root: str, days: DateRange) -> DataFrame:
+def audit_rejects(snapshots: DataFrame, silver_root: str, days: Days) -> DataFrame:
     """Quarantine what the status transform drops on `days`, and count all items by outcome."""
     quarantine = SilverZone(snapshots.sparkSession, silver_root).status_quarantine
     items = status_items(filed_on(snapshots, days))

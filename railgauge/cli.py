@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from railgauge.catalog import all_queries, purpose
 from railgauge.commands import COMMANDS, STREAMS
 from railgauge.days import DateRange
+from railgauge.plans.marts import MARTS
 from railgauge.session import get_session
 
 SHOWN_ROWS = 50
@@ -48,6 +49,9 @@ OPTIONS = {
     "cut": {"type": instant, "help": "train on the hours before this time, test on the rest"},
     "clock": {"type": instant, "help": "score from this time on, using only what was known then"},
     "every": {"help": 'interval such as "1 minute"; without it, catch up and stop'},
+    "batch_files": {"type": int, "help": "new files per micro-batch (default: all)"},
+    "known_at_fetch": {"action": "store_true", "help": "leave out hours that were only forecast"},
+    "only": {"nargs": "+", "choices": MARTS, "metavar": "MART", "help": "default: all"},
     "job": {"choices": STREAMS},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "see the queries command"},
 }
@@ -81,8 +85,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _add_command(commands, command: Callable) -> None:
-    summary = purpose(command)
-    parser = commands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
+    name, summary = command.__name__.replace("_", "-"), purpose(command)
+    parser = commands.add_parser(name, help=summary, description=summary)
     parser.set_defaults(command=command)
     _spark, *parameters = inspect.signature(command).parameters.values()
     for parameter in parameters:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +25,13 @@ from railgauge.plans.compaction import compact_weather
 from railgauge.plans.current_status import merge_line_status
 from railgauge.plans.end_to_end import ingest_responses
 from railgauge.plans.gate import run_gated_transforms
-from railgauge.plans.gold import build_gold
+from railgauge.plans.gold import update_gold
 from railgauge.plans.landing import land_feeds
-from railgauge.plans.marts import publish_marts
+from railgauge.plans.marts import MARTS, publish_marts
 from railgauge.plans.restate import restate_late_days
 from railgauge.sources.bronze import stream_bronze
 from railgauge.sources.feeds import DISRUPTIONS, FEEDS, FORECAST, LINE_STATUS, line_status_with
+from railgauge.sources.schemas import FORECAST_DAYS
 from railgauge.storage.gold import GoldZone
 from railgauge.storage.silver import SilverZone
 from railgauge.streaming.feed_gate import start_feed_gate
@@ -46,7 +49,9 @@ STREAMS = {
     "weather": lambda follow, job: start_weather_upsert(follow(FORECAST), job),
     "windows": lambda follow, job: start_disruption_windows(follow(_SEVERITIES), job),
     "status-alerts": lambda follow, job: start_status_alerts(follow(_SEVERITIES), job),
-    "rain-alerts": lambda follow, job: start_rain_alerts(follow(_SEVERITIES), follow(FORECAST), job),
+    "rain-alerts": lambda follow, job: start_rain_alerts(
+        follow(_SEVERITIES), follow(FORECAST), job
+    ),
     "notices": lambda follow, job: start_notice_publishing(follow(DISRUPTIONS), job),
     "feed-gate": lambda follow, job: start_feed_gate({feed: follow(feed) for feed in FEEDS}, job),
 }
@@ -73,10 +78,13 @@ def load_weather(
     days: DateRange,
     as_of: datetime | None = None,
     prefix: str = FORECAST.prefix,
+    known_at_fetch: bool = False,
 ) -> bronze_to_silver.LoadReport:
     """Replace days of the silver weather table from bronze JSON."""
     feed = replace(FORECAST, prefix=prefix)
-    return bronze_to_silver.load_weather(spark, bronze, silver, days, as_of, feed=feed)
+    return bronze_to_silver.load_weather(
+        spark, bronze, silver, days, as_of, feed=feed, known_at_fetch=known_at_fetch
+    )
 
 
 def gate(spark: SparkSession, bronze: str, silver: str, days: DateRange) -> DataFrame:
@@ -87,7 +95,7 @@ def gate(spark: SparkSession, bronze: str, silver: str, days: DateRange) -> Data
 def ingest(
     spark: SparkSession, data: str, bronze: str, silver: str, as_of: datetime | None = None
 ) -> dict:
-    """Land `api_responses` and load the days they span into silver."""
+    """Land `api_responses` and load the days they fall on into silver."""
     return ingest_responses(Dataset(spark, data).api_responses(), bronze, silver, as_of)
 
 
@@ -129,10 +137,9 @@ def check(spark: SparkSession, silver: str, days: DateRange = ALL_DAYS) -> DataF
     return check_silver(zone.status.read_days(days), zone.weather.read_days(days))
 
 
-def refresh_gold(spark: SparkSession, silver: str, gold: str, days: DateRange = ALL_DAYS) -> None:
-    """Rebuild days of gold's hourly tables and daily city mart from silver."""
-    zone = SilverZone(spark, silver)
-    build_gold(zone.status.read(), zone.weather.read(), gold, days)
+def refresh_gold(spark: SparkSession, silver: str, gold: str, days: DateRange = ALL_DAYS) -> list:
+    """Bring gold up to date with the silver days that have changed, and list the days rebuilt."""
+    return sorted(update_gold(spark, silver, gold, days))
 
 
 def merge_current(spark: SparkSession, silver: str, gold: str, days: DateRange) -> None:
@@ -141,9 +148,9 @@ def merge_current(spark: SparkSession, silver: str, gold: str, days: DateRange)
     merge_line_status(statuses, GoldZone(spark, gold).mart_path("current_line_status"))
 
 
-def marts(spark: SparkSession, gold: str) -> list:
-    """Replace the marts that are built from gold's hourly tables."""
-    return publish_marts(spark, gold)
+def marts(spark: SparkSession, silver: str, gold: str, only: Sequence[str] = tuple(MARTS)) -> list:
+    """Replace the marts under the gold root."""
+    return publish_marts(spark, silver, gold, only)
 
 
 def train_risk(spark: SparkSession, gold: str, model: str, cut: datetime) -> None:
@@ -165,21 +172,37 @@ def train_duration(spark: SparkSession, gold: str, model: str, cut: datetime) ->
     train_duration_model(episodes, zone.weather_hours.read(), cut, model)
 
 
-def score_risk(spark: SparkSession, data: str, model: str, out: str, clock: datetime) -> None:
+def score_risk(spark: SparkSession, silver: str, model: str, out: str, clock: datetime) -> None:
     """Store each line's risk for the forecast hours ahead, using a saved risk model."""
-    score_forecast(Dataset(spark, data), model, out, clock)
+    zone, today = SilverZone(spark, silver), clock.astimezone(UTC).date()
+    recent = DateRange(today - timedelta(days=FORECAST_DAYS), today)
+    score_forecast(zone.status.read_days(recent), zone.weather.read_days(recent), model, out, clock)
 
 
-def stream_silver(spark: SparkSession, bronze: str, out: str, every: str | None = None) -> None:
+def stream_silver(
+    spark: SparkSession,
+    bronze: str,
+    out: str,
+    every: str | None = None,
+    batch_files: int | None = None,
+) -> None:
     """Append line-status files to a silver table as they land."""
     job = StreamJob(spark, out, every)
-    job.wait_for(*start_status_append(stream_bronze(spark, bronze, LINE_STATUS), job))
+    job.wait_for(*start_status_append(stream_bronze(spark, bronze, LINE_STATUS, batch_files), job))
 
 
-def stream(spark: SparkSession, job: str, data: str, out: str, every: str | None = None) -> None:
+def stream(
+    spark: SparkSession,
+    job: str,
+    data: str,
+    out: str,
+    every: str | None = None,
+    batch_files: int | None = None,
+) -> None:
     """Start or resume a streaming job on the snapshot tables."""
     folder = StreamJob(spark, out, every)
-    folder.wait_for(STREAMS[job](Dataset(spark, data).snapshot_stream, folder))
+    follow = partial(Dataset(spark, data).snapshot_stream, batch_files=batch_files)
+    folder.wait_for(STREAMS[job](follow, folder))
 
 
 def query(spark: SparkSession, name: str, data: str, out: str | None = None) -> DataFrame | None:

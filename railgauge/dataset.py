@@ -55,10 +55,10 @@ class Dataset:
             return opened
         return opened.where(F.col("ingested_at") < instant_literal(self.known_before))
 
-    def snapshot_stream(self, feed: Feed) -> DataFrame:
+    def snapshot_stream(self, feed: Feed, batch_files: int | None = None) -> DataFrame:
         """A feed's opened envelopes as a stream that follows the files of its table."""
-        schema = schemas.snapshots(feed.records_type)
-        return open_snapshots(stream_parquet(self.spark, self.path(feed.snapshot_table), schema))
+        path, schema = self.path(feed.snapshot_table), schemas.snapshots(feed.records_type)
+        return open_snapshots(stream_parquet(self.spark, path, schema, batch_files))
 
     def deliveries(self) -> DataFrame:
         """Every delivered snapshot of the three feeds, without its records."""

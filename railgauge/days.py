@@ -1,4 +1,4 @@
-"""The range of UTC days that a batch job reads and replaces."""
+"""The UTC days that a batch job reads and replaces: a range, or any set of them."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railgauge.functions.times import utc_date
+
 
 @dataclass(frozen=True)
 class DateRange:
@@ -37,6 +39,10 @@ class DateRange:
     def is_bounded(self) -> bool:
         return self.start is not None and self.end is not None
 
+    @property
+    def span(self) -> DateRange:
+        return self
+
     def __contains__(self, day: date) -> bool:
         return (self.start or date.min) <= day <= (self.end or date.max)
 
@@ -59,6 +65,27 @@ class DateRange:
         return _within(instant, instant, first, last)
 
 
+class DaySet(frozenset[date]):
+    """Days that need not be adjacent, such as today and the few that late snapshots belong to."""
+
+    @classmethod
+    def found_in(cls, rows: DataFrame, day: Column | str = "partition_date") -> DaySet:
+        return cls(found for (found,) in rows.select(day).distinct().collect())
+
+    @property
+    def span(self) -> DateRange:
+        """A range that holds all of the days."""
+        return DateRange(min(self, default=None), max(self, default=None))
+
+    def holds_date(self, day: Column) -> Column:
+        return day.isin(sorted(self))
+
+    def holds_instant(self, instant: Column) -> Column:
+        return self.span.holds_instant(instant) & self.holds_date(utc_date(instant))
+
+
+type Days = DateRange | DaySet
+
 ALL_DAYS = DateRange()
 
 

@@ -3,6 +3,7 @@
 Spark's JSON functions stop at the end of the first value and accept single quotes and NaN. A
 feed's reply is only trusted if the *whole* text is one standard JSON value, so the checks here
 embed the text in a frame and require the parser to reach the frame's end with one value read.
+That catches cut-off, doubled and non-JSON replies, but not a text crafted to imitate the frame.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def parse_json_object(text: Column, schema: str) -> Column:
     """The declared fields of one JSON object, or null if the text is anything else.
 
     Unknown fields are ignored. Missing fields and fields of another type are null. A text that
-    fits the schema is parsed once; only the others are looked at again to tell the two faults apart.
+    fits the schema is parsed once; only the others are read again, to tell the two faults apart.
     """
     well_typed = _read_single_value(text, f"struct<{schema}>", lambda value: value)
     partly_typed = F.when(is_json_object(text), F.from_json(text, schema, _STANDARD_JSON))

@@ -78,6 +78,12 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def hours_of_day(day: Column | str) -> Column:
+    """The starts of the 24 hours of a UTC date, as an array."""
+    midnight = F.unix_date(day).cast("bigint") * 24
+    return F.transform(F.sequence(midnight, midnight + 23), hour_from_number)
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.trunc(day, "week")

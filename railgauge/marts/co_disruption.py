@@ -65,12 +65,13 @@ def shared_hours(
             "least(stop, other_stop) - hour AS overlap",
         )
     )
-    pairs = overlaps.groupBy("city_id", F.expr("a.line_id AS line_a"), F.expr("b.line_id AS line_b"))
-    return pairs.agg(
+    pair = ["city_id", F.expr("a.line_id AS line_a"), F.expr("b.line_id AS line_b")]
+    pairs = overlaps.groupBy(*pair).agg(
         F.expr("sum(overlap) AS both_hours"),
         F.expr("max(a.hours) AS a_hours"),
         F.expr("max(b.hours) AS b_hours"),
-    ).withColumn("jaccard", F.expr("both_hours / (a_hours + b_hours - both_hours)"))
+    )
+    return pairs.withColumn("jaccard", F.expr("both_hours / (a_hours + b_hours - both_hours)"))
 
 
 def group_lines(
@@ -78,8 +79,8 @@ def group_lines(
 ) -> DataFrame:
     """Give every line the least id and the size of the group it is linked to, through any chain."""
     pairs = shared_hours(find_episodes(line_hours), min_line_hours=min_shared_hours)
-    links = pairs.where((F.col("both_hours") >= min_shared_hours) & (F.col("jaccard") >= min_jaccard))
-    edges = links.selectExpr(
+    is_link = (F.col("both_hours") >= min_shared_hours) & (F.col("jaccard") >= min_jaccard)
+    edges = pairs.where(is_link).selectExpr(
         "struct(city_id, line_a AS line_id) AS a", "struct(city_id, line_b AS line_id) AS b"
     )
     members = connected_components(edges).select("node.*", "component")

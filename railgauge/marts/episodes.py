@@ -37,7 +37,7 @@ def recovery_curve(episodes: DataFrame) -> DataFrame:
 
 
 def failure_intervals(line_hours: DataFrame) -> DataFrame:
-    """Per line, the mean hours of good service until a disruption, and of disruption until recovery.
+    """Per line, the mean hours from recovery to disruption, and from disruption to recovery.
 
     Each is the hours spent in a state over the changes out of it. Only hours whose successor was
     seen count, so gaps in the feed neither end nor lengthen anything.

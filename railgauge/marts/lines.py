@@ -1,4 +1,4 @@
-"""Lines over time: their names, their reliability and the weekly worst.
+"""Lines over time: their spans, their names, their reliability and the weekly worst.
 
 Names and reliability look at every reading, not one per hour, and a line may be polled without
 limit. Their windows are therefore partitioned by day as well as by line.
@@ -10,9 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railgauge.dataset import Dataset
-from railgauge.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, utc_date, week_start
+from railgauge.functions.times import (
+    MICROS_PER_SECOND,
+    SECONDS_PER_DAY,
+    add_hours,
+    utc_date,
+    week_start,
+)
 from railgauge.operators.envelopes import with_known_time
 from railgauge.operators.status import LINE, disruption_counts
+from railgauge.storage.scratch import materialize
 
 _MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
@@ -98,6 +105,29 @@ def worst_lines(line_hours: DataFrame, places: int = 3) -> DataFrame:
     )
 
 
+def service_spans(line_hours: DataFrame, absent_hours: int = 48) -> DataFrame:
+    """Per line, the hours it was listed in, and whether it `opened` or `retired` on the way.
+
+    A line counts as such if its city reported statuses for at least `absent_hours` before its
+    first hour, or after its last. Totals over the whole history mislead for these lines.
+    """
+    lines = line_hours.groupBy(*LINE).agg(
+        F.expr("min(hour_utc) AS first_hour"),
+        F.expr("max(hour_utc) AS last_hour"),
+        F.expr("count(*) AS listed_hours"),
+    )
+    spans = materialize(lines, "line-spans")
+    cities = spans.groupBy("city_id").agg(
+        add_hours(F.min("first_hour"), absent_hours).alias("opened_from"),
+        add_hours(F.max("last_hour"), -absent_hours).alias("retired_until"),
+    )
+    return spans.join(cities, "city_id").selectExpr(
+        *lines.columns,
+        "first_hour >= opened_from AS opened",
+        "last_hour <= retired_until AS retired",
+    )
+
+
 def line_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's renames and mode changes, with the time each version was valid."""
     return name_versions(Dataset(spark, data_dir).status_rows(["line_name", "mode_name"]))
@@ -108,6 +138,11 @@ def line_daily_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_reliability(Dataset(spark, data_dir).status_rows([]))
 
 
+def line_service_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each line was in the feed, and which lines were opened or retired."""
+    return service_spans(Dataset(spark, data_dir).line_hours())
+
+
 def worst_lines_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's three most disrupted lines per week."""
     return worst_lines(Dataset(spark, data_dir).line_hours())

@@ -29,7 +29,9 @@ _CORRECTED_SQUARED_ERROR = """
 """
 
 
-def fit_temperature_corrections(forecasts: DataFrame, archive: DataFrame, cut: datetime) -> DataFrame:
+def fit_temperature_corrections(
+    forecasts: DataFrame, archive: DataFrame, cut: datetime
+) -> DataFrame:
     """Per city, the least-squares line through the hours before `cut`, and its error on the rest.
 
     Both follow from a few moments of each split, so all cities are fitted and tested in a single

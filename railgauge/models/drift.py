@@ -43,10 +43,10 @@ def weekly_drift(weather_hours: DataFrame, cut: datetime) -> DataFrame:
         .groupBy("measure", "week_start")
         .agg(F.count("*").alias("hours"), F.expr(f"array({shares}) AS shares"))
     )
-    training = F.expr("max(if(week_start IS NULL, shares, NULL))").over(Window.partitionBy("measure"))
+    training = F.expr("max(if(week_start IS NULL, shares, NULL))")
     terms = "zip_with(shares, training, (now, before) -> (now - before) * ln(now / before))"
     return (
-        periods.withColumn("training", training)
+        periods.withColumn("training", training.over(Window.partitionBy("measure")))
         .where("week_start IS NOT NULL")
         .selectExpr(
             "measure",

@@ -46,7 +46,8 @@ def train_duration_model(
     test = examples.where(F.col("start_hour") >= instant_literal(cut))
 
     # One step per code, since severities are ordered but not evenly spaced.
-    steps = {f"below_{code}": f"first_severity < {code}" for code in range(1, rules.normal_severity)}
+    codes = range(1, rules.normal_severity)
+    steps = {f"below_{code}": f"first_severity < {code}" for code in codes}
     model = fit_regression(train, {**steps, **features_of(WEATHER_FACTORS)}, PENALTY)
     model.save(episodes.sparkSession, model_path)
 

@@ -93,5 +93,6 @@ def build_feature_table(
 def disruption_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled line-hour table for predicting disruptions, built over all snapshots."""
     dataset, gold_root = Dataset(spark, data_dir), scratch_path(spark, "gold")
-    hours = materialize(dataset.line_hours().select(*LINE_HOUR, "severity", "is_disrupted"), "hours")
+    labelled = dataset.line_hours().select(*LINE_HOUR, "severity", "is_disrupted")
+    hours = materialize(labelled, "line-hours")
     return build_feature_table(hours, dataset.weather_rows(), gold_root, HISTORY_CUT)

@@ -81,7 +81,9 @@ def fit_log_odds(counts: DataFrame, terms: Iterable[str]) -> LinearModel:
     return _fit(rates, features, dict.fromkeys(features, 0.0), estimator)
 
 
-def _fit_centred(train: DataFrame, features: Mapping[str, str], estimator: Estimator) -> LinearModel:
+def _fit_centred(
+    train: DataFrame, features: Mapping[str, str], estimator: Estimator
+) -> LinearModel:
     """Centre the features on their training means.
 
     Two average rows labelled 0 and 1 are added, so that an empty or one-sided history still gives

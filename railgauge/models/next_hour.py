@@ -58,7 +58,8 @@ def train_next_hour_model(
     penalty = choose_penalty(train)
     model = fit_classifier(train, FEATURES, penalty)
     model.save(features.sparkSession, model_path)
-    scored = test.select(*LINE_HOUR, "label", "persistence", model.probability().alias("probability"))
+    probability = model.probability().alias("probability")
+    scored = test.select(*LINE_HOUR, "label", "persistence", probability)
     metrics = {
         "penalty": penalty,
         "model": classification_quality(scored),

@@ -36,7 +36,8 @@ def weather_odds(
             "is_peak_hour": rules.calendar(rules.local_time("hour_utc"))["is_peak_hour"],
         }
     )
-    counts = materialize(terms.select(*ODDS_TERMS, "line_hours", "disrupted_hours").dropna(), "odds")
+    complete = terms.select(*ODDS_TERMS, "line_hours", "disrupted_hours").dropna()
+    counts = materialize(complete, "odds")
     training_rows = counts.agg(F.sum("line_hours")).first()[0] or 0
     coefficients = dict.fromkeys(("intercept", *ODDS_TERMS))
     if training_rows:

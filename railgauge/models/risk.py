@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,8 @@ from railgauge.models.evaluation import calibration, classification_quality, rep
 from railgauge.models.features import WEATHER_FACTORS, features_of
 from railgauge.models.linear import LinearModel, fit_classifier
 from railgauge.operators.status import LINE, LINE_HOUR, disruption_counts
+from railgauge.operators.weather import latest_weather
+from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.storage.scratch import materialize, scratch_path
 
 RISK_FACTORS = {
@@ -92,27 +94,32 @@ def train_risk_model(
 
 
 def score_forecast(
-    dataset: Dataset, model_path: str, scores_path: str, clock: datetime
+    statuses: DataFrame,
+    weather: DataFrame,
+    model_path: str,
+    scores_path: str,
+    clock: datetime,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store the risk of each active line for the forecast hours from `clock` on, and return it.
 
-    Only snapshots ingested before the clock are used, and a line is active if it had a status in
-    the 24 hours before. Each clock has its own folder, which a rerun replaces.
+    Only silver rows ingested before the clock are used, and a line is active if it had a status
+    in the 24 hours before. Each clock has its own folder, which a rerun replaces.
     """
-    known, now = replace(dataset, known_before=clock), instant_literal(clock)
-    lines = known.line_hours().where(F.col("hour_utc") >= add_hours(now, -24))
+    spark, now = statuses.sparkSession, instant_literal(clock)
+    is_known = F.col("ingested_at") < now
+    active = statuses.where(is_known & (F.col("ingested_at") >= add_hours(now, -24)))
     hours_ahead = (
-        known.weather_hours()
-        .where(F.col("hour_utc") >= now)
-        .withColumns(known.rules.calendar(known.rules.local_time("hour_utc")))
+        latest_weather(weather.where(is_known & (F.col("hour_utc") >= now)))
+        .withColumns(rules.calendar(rules.local_time("hour_utc")))
         .withColumn("lead_hours", (seconds_between(now, "hour_utc") / SECONDS_PER_HOUR).cast("int"))
     )
-    upcoming = lines.select(*LINE).distinct().join(hours_ahead, "city_id")
-    scored = RiskModel.load(dataset.spark, model_path).score(upcoming)
+    upcoming = active.select(*LINE).distinct().join(hours_ahead, "city_id")
+    scored = RiskModel.load(spark, model_path).score(upcoming)
     scores = scored.select(*LINE_HOUR, "lead_hours", "precipitation_mm", "probability")
     path = f"{scores_path}/clock={clock.astimezone(UTC):%Y%m%dT%H%M%SZ}"
     scores.write.parquet(path, mode="overwrite")
-    return dataset.spark.read.schema(scores.schema).parquet(path)
+    return spark.read.schema(scores.schema).parquet(path)
 
 
 def disruption_weather_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,9 +145,10 @@ def disruption_forecast_scoring(
 ) -> DataFrame:
     """Train on all that was known at `clock`, then score the hours ahead with the saved model."""
     known = Dataset(spark, data_dir, known_before=clock)
-    model_path = scratch_path(spark, "risk-model")
+    model_path, scores_path = scratch_path(spark, "risk-model"), scratch_path(spark, "risk-scores")
     RiskModel.fit(materialize(known.status_weather(), "status-weather")).save(model_path)
-    return score_forecast(known, model_path, scratch_path(spark, "risk-scores"), clock)
+    statuses, weather = known.status_rows([]), known.weather_hours()
+    return score_forecast(statuses, weather, model_path, scores_path, clock)
 
 
 def _train_on_history(dataset: Dataset) -> tuple[RiskModel, DataFrame]:

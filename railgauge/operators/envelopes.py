@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.days import DateRange
+from railgauge.days import Days
 from railgauge.functions.json_text import (
     is_json_object,
     json_array_size,
@@ -102,7 +102,7 @@ def open_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def filed_on(snapshots: DataFrame, days: DateRange) -> DataFrame:
+def filed_on(snapshots: DataFrame, days: Days) -> DataFrame:
     """Filter on the stored `folder_hour`, not the derived date, so that the scan skips the rest."""
     return snapshots.where(days.holds_instant(F.col("folder_hour")))
 

@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.dataset import Dataset
-from railgauge.days import ALL_DAYS, DateRange
+from railgauge.days import ALL_DAYS, Days
 from railgauge.functions.times import instant_literal
 from railgauge.operators.envelopes import filed_on, without_redeliveries
 from railgauge.operators.notices import notice_rows
@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 
 def backfill_status(
-    snapshots: DataFrame, silver_root: str, days: DateRange, rules: Rules = DEFAULT_RULES
+    snapshots: DataFrame, silver_root: str, days: Days, rules: Rules = DEFAULT_RULES
 ) -> dict[date, int]:
     """Replace `days` of the silver status table and return the rows stored per day."""
     table = SilverZone(snapshots.sparkSession, silver_root).status
@@ -41,7 +41,7 @@ def backfill_status(
 def backfill_weather(
     snapshots: DataFrame,
     silver_root: str,
-    days: DateRange,
+    days: Days,
     as_of: datetime,
     rules: Rules = DEFAULT_RULES,
 ) -> dict[date, int]:
@@ -52,7 +52,7 @@ def backfill_weather(
     return _report(table, days)
 
 
-def backfill_notices(snapshots: DataFrame, silver_root: str, days: DateRange) -> dict[date, int]:
+def backfill_notices(snapshots: DataFrame, silver_root: str, days: Days) -> dict[date, int]:
     """Replace `days` of the silver notice table and of its quarantine of unusable raw text."""
     silver = SilverZone(snapshots.sparkSession, silver_root)
     table, quarantine = silver.notices, silver.notice_quarantine
@@ -88,7 +88,7 @@ def disruptions_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.notices.read()
 
 
-def _report(table: DailyTable, days: DateRange) -> dict[date, int]:
+def _report(table: DailyTable, days: Days) -> dict[date, int]:
     rows_per_day = table.rows_per_day(days)
     for day, rows in rows_per_day.items():
         log.info("wrote %d rows to %s for %s", rows, table.folder.path, day)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.dataset import Dataset
-from railgauge.days import ALL_DAYS, DateRange
+from railgauge.days import ALL_DAYS, Days
 from railgauge.functions.times import instant_literal
 from railgauge.operators.envelopes import open_documents
 from railgauge.operators.status import STATUS_DROP_OUTCOMES, kept_statuses, status_items
@@ -45,7 +45,7 @@ def load_status(
     spark: SparkSession,
     bronze_root: str,
     silver_root: str,
-    days: DateRange,
+    days: Days,
     rules: Rules = DEFAULT_RULES,
     feed: Feed = LINE_STATUS,
 ) -> LoadReport:
@@ -60,16 +60,21 @@ def load_weather(
     spark: SparkSession,
     bronze_root: str,
     silver_root: str,
-    days: DateRange,
+    days: Days,
     as_of: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
     feed: Feed = FORECAST,
+    known_at_fetch: bool = False,
 ) -> LoadReport:
     """Replace `days` of the silver weather table from bronze, leaving out hours after `as_of`.
 
     `as_of` defaults to the start of the run. It is read once, so retried tasks keep the same rows.
+    A later rerun lets in hours that were only forecast when they were fetched. With
+    `known_at_fetch` it does not: an hour must also have begun by its snapshot's own time.
     """
     clock = instant_literal(as_of or datetime.now(UTC))
+    if known_at_fetch:
+        clock = F.when(F.isnotnull("ingested_at"), F.least(clock, "ingested_at"))
     table = SilverZone(spark, silver_root).weather
     documents = table.cluster(read_bronze(spark, bronze_root, [feed], days))
     items = weather_items(open_documents(documents, feed), clock, rules)
@@ -94,7 +99,7 @@ def weather_bronze_to_silver(
 
 def _store(
     table: DailyTable,
-    days: DateRange,
+    days: Days,
     items: DataFrame,
     keep: Callable[[DataFrame], DataFrame],
     drop_outcomes: Sequence[str],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.dataset import Dataset
-from railgauge.days import ALL_DAYS, DateRange
+from railgauge.days import ALL_DAYS, Days
 from railgauge.operators.rows import latest_per_key
 from railgauge.operators.weather import FORECAST_ORDER
 from railgauge.plans.backfill import backfill_weather
@@ -15,7 +15,7 @@ from railgauge.storage.scratch import materialize, scratch_path
 from railgauge.storage.silver import SilverZone
 
 
-def compact_weather(spark: SparkSession, silver_root: str, days: DateRange) -> None:
+def compact_weather(spark: SparkSession, silver_root: str, days: Days) -> None:
     """Keep one row per day, city and hour, the latest, and rewrite each day in few files.
 
     Rows never move between days. A stop during the rewrite loses nothing, and compacting again

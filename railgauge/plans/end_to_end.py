@@ -1,4 +1,4 @@
-"""The whole chain in one call: fetched replies to bronze JSON, and bronze to both silver tables."""
+"""The whole chain in one call: fetched replies to bronze JSON, and on to both silver tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.dataset import Dataset
-from railgauge.days import ALL_DAYS, DateRange
+from railgauge.days import ALL_DAYS, DaySet
 from railgauge.functions.times import utc_date
 from railgauge.operators.rows import union_all
 from railgauge.operators.status import CITY_DAY
@@ -29,14 +29,13 @@ def ingest_responses(
     as_of: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> dict[str, LoadReport]:
-    """Land `responses`, then rebuild the silver days they span from the files in bronze.
+    """Land `responses`, then rebuild the silver days they fall on from the files in bronze.
 
     Every stage replaces its own output, so after a stop at any point the call can be repeated.
     """
     spark = responses.sparkSession
-    day = utc_date("scheduled_at")
-    days = DateRange(*responses.agg(F.min(day), F.max(day)).first())
-    if not days.is_bounded:
+    days = DaySet.found_in(responses, utc_date("scheduled_at"))
+    if not days:
         return {}
     land_feeds(responses, bronze_root)
     status, weather = run_side_by_side(

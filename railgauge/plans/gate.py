@@ -9,17 +9,18 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.dataset import Dataset
-from railgauge.days import ALL_DAYS, DateRange
+from railgauge.days import ALL_DAYS, Days
 from railgauge.functions.object_keys import key_hour
-from railgauge.functions.times import utc_date
+from railgauge.functions.times import hours_of_day, instant_literal
 from railgauge.operators.envelopes import open_documents
 from railgauge.operators.rows import with_costly_column
-from railgauge.operators.series import fill_missing_hours
 from railgauge.operators.status import CITY_DAY, CITY_HOUR, status_rows
 from railgauge.operators.weather import weather_rows
 from railgauge.rules import DEFAULT_RULES, Rules
@@ -37,71 +38,88 @@ log = logging.getLogger(__name__)
 class GateReport:
     """The gate's decisions, read from its stored log."""
 
-    # Per city and day with files: `ready_hours` and the last one's deadline, `last_run_at`.
-    runs: DataFrame
-    # Per city and hour that was not ready: its `missing_feeds`.
-    skipped_hours: DataFrame
+    hours: DataFrame
+
+    @property
+    def runs(self) -> DataFrame:
+        """Per city and day with files: `ready_hours` and the last one's deadline, `last_run_at`."""
+        return self.hours.groupBy(*CITY_DAY).agg(
+            F.count_if("is_ready").cast("int").alias("ready_hours"),
+            F.max("last_run_at").alias("last_run_at"),
+        )
+
+    @property
+    def skipped_hours(self) -> DataFrame:
+        """Per city and hour that was not ready: its `missing_feeds`."""
+        return self.hours.where("NOT is_ready").select(*CITY_HOUR, "missing_feeds")
 
 
 def run_gated_transforms(
     spark: SparkSession,
     bronze_root: str,
     silver_root: str,
-    days: DateRange,
+    days: Days,
+    now: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> GateReport:
     """Check the feeds of `days` and rebuild both silver tables for each city-day with a ready hour.
 
     Other city-days keep their rows. Both writes depend on bronze alone, so a retry after a stop
-    between them ends in the same tables.
+    between them ends in the same tables. `now` only decides which empty hours are reported yet.
     """
-    silver = SilverZone(spark, silver_root)
-    documents = read_bronze(spark, bronze_root, FEEDS, days)
-    hour = key_hour(F.col("object_key"), PREFIXES)
-    files = with_costly_column(documents, "hour_utc", hour).where("hour_utc IS NOT NULL")
 
-    silver.gate_log.replace_days(days, silver.gate_log.cluster(check_hours(files, rules)))
+    def hourly_files(*feeds: Feed) -> DataFrame:
+        documents = read_bronze(spark, bronze_root, feeds, days)
+        hour = key_hour(F.col("object_key"), PREFIXES)
+        return with_costly_column(documents, "hour_utc", hour).where("hour_utc IS NOT NULL")
+
+    silver = SilverZone(spark, silver_root)
+    checked = check_hours(hourly_files(*FEEDS), now or datetime.now(UTC), rules)
+    silver.gate_log.replace_days(days, silver.gate_log.cluster(checked))
     hours = silver.gate_log.read_days(days)
-    report = GateReport(
-        runs=_daily_runs(hours, rules),
-        skipped_hours=hours.where("NOT is_ready").select(*CITY_HOUR, "missing_feeds"),
-    )
-    due = report.runs.where("ready_hours > 0").select(*CITY_DAY, "last_run_at")
+    due = hours.where("last_run_at IS NOT NULL")
 
     def landed_in_time(feed: Feed) -> DataFrame:
-        candidates = files.where(F.col("object_key").startswith(feed.prefix)).join(due, CITY_DAY)
-        in_time = candidates.where("landed_at <= last_run_at").drop("hour_utc")
-        return open_documents(in_time, feed)
-
-    statuses = status_rows(landed_in_time(LINE_STATUS), rules)
-    weather = weather_rows(landed_in_time(FORECAST), F.col("last_run_at"), rules)
-    run_side_by_side(
-        spark,
-        lambda: _replace_city_days(silver.status, days, due, statuses),
-        lambda: _replace_city_days(silver.weather, days, due, weather),
-    )
+        files = hourly_files(feed).join(due.select(*CITY_HOUR, "last_run_at"), CITY_HOUR)
+        return open_documents(files.where("landed_at <= last_run_at").drop("hour_utc"), feed)
+
+    def load_status() -> None:
+        rows = status_rows(landed_in_time(LINE_STATUS), rules)
+        _replace_city_days(silver.status, days, due, rows)
+
+    def load_weather() -> None:
+        rows = weather_rows(landed_in_time(FORECAST), F.col("last_run_at"), rules)
+        _replace_city_days(silver.weather, days, due, rows)
+
+    run_side_by_side(spark, load_status, load_weather)
     log.info("skipped hours and their missing feeds are in %s", silver.gate_log.folder.path)
-    return report
-
-
-def check_hours(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """For each hour from a city's first file to its last, the feeds that missed the deadline."""
-    in_time = F.col("landed_at") <= rules.deadline(F.col("hour_utc"))
-    arrived = files.groupBy(*CITY_HOUR).agg(
-        F.count("*").alias("files"),
-        *(
-            F.bool_or(in_time & F.col("object_key").startswith(feed.prefix)).alias(feed.name)
-            for feed in FEEDS
-        ),
+    return GateReport(hours)
+
+
+def check_hours(files: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For each hour of the days on which a city has files, the feeds that missed the deadline.
+
+    Hours after a day's last file are listed once their deadline has passed, so an outage that is
+    still going on shows. A city's day is reduced to at most 24 hours per feed before the shuffle.
+    """
+    hour = F.col("hour_utc")
+    in_time = F.col("landed_at") <= rules.deadline(hour)
+    punctual_hours = [
+        F.collect_set(F.when(in_time & F.col("object_key").startswith(feed.prefix), hour))
+        for feed in FEEDS
+    ]
+    city_days = files.groupBy(*CITY_DAY).agg(
+        *(hours.alias(feed.name) for feed, hours in zip(FEEDS, punctual_hours, strict=True)),
+        rules.deadline(F.array_max(reduce(F.array_intersect, punctual_hours))).alias("last_run_at"),
+        F.max(hour).alias("last_file_hour"),
     )
-    hours = fill_missing_hours(arrived, ["city_id"]).fillna(0).fillna(False)
-    missing = F.array_compact(F.array(*(F.when(~F.col(feed.name), feed.name) for feed in FEEDS)))
-    return hours.select(
-        *CITY_HOUR,
-        "files",
-        (F.size(missing) == 0).alias("is_ready"),
-        missing.alias("missing_feeds"),
-        utc_date("hour_utc").alias("partition_date"),
+    missing = [F.when(~F.array_contains(feed.name, hour), feed.name) for feed in FEEDS]
+    return (
+        city_days.withColumn("hour_utc", F.explode(hours_of_day("partition_date")))
+        .where((hour <= F.col("last_file_hour")) | (rules.deadline(hour) < instant_literal(now)))
+        .withColumn("missing_feeds", F.array_compact(F.array(*missing)))
+        .withColumn("is_ready", F.array_size("missing_feeds") == 0)
+        .select(*CITY_HOUR, "is_ready", "missing_feeds", "last_run_at", "partition_date")
     )
 
 
@@ -117,22 +135,10 @@ def gated_hourly_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replace_city_days(
-    table: DailyTable, days: DateRange, city_days: DataFrame, rows: DataFrame
+    table: DailyTable, days: Days, city_days: DataFrame, rows: DataFrame
 ) -> None:
     def with_new_rows(stored: DataFrame) -> DataFrame:
         untouched = stored.join(city_days, CITY_DAY, "left_anti")
         return untouched.unionByName(rows.select(*stored.columns))
 
     table.rewrite_days(days, with_new_rows)
-
-
-def _daily_runs(hours: DataFrame, rules: Rules) -> DataFrame:
-    last_ready_hour = F.max(F.when(F.col("is_ready"), F.col("hour_utc")))
-    return (
-        hours.where("files > 0")
-        .groupBy(*CITY_DAY)
-        .agg(
-            F.count_if("is_ready").cast("int").alias("ready_hours"),
-            rules.deadline(last_ready_hour).alias("last_run_at"),
-        )
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.dataset import Dataset
-from railgauge.days import ALL_DAYS, DateRange
+from railgauge.days import ALL_DAYS, Days, DaySet
 from railgauge.functions.times import utc_date
 from railgauge.operators.envelopes import with_known_time
 from railgauge.operators.status import (
@@ -23,24 +23,48 @@ from railgauge.session import run_side_by_side
 from railgauge.sources.schemas import WEATHER_MEASURES
 from railgauge.storage.gold import GoldZone
 from railgauge.storage.scratch import scratch_path
+from railgauge.storage.silver import SilverZone
 from railgauge.storage.tables import DailyTable
 
 STATUS_VIEW = "stg_line_status"
 WEATHER_VIEW = "stg_weather_hourly"
 
 
+def update_gold(
+    spark: SparkSession,
+    silver_root: str,
+    gold_root: str,
+    changed: Days = ALL_DAYS,
+    rules: Rules = DEFAULT_RULES,
+) -> DaySet:
+    """Bring gold up to date with the `changed` silver days, and return the gold days rebuilt.
+
+    A forecast describes tomorrow, and a misfiled snapshot any day at all. Gold therefore notes
+    which silver days each of its days draws on, and reads only those, however long the history.
+    The result equals a full build as long as every change to silver is followed by an update.
+    """
+    silver, sources = SilverZone(spark, silver_root), GoldZone(spark, gold_root).source_days
+    links = _source_days(silver.status.read_days(changed), silver.weather.read_days(changed))
+    sources.upsert(links, lambda stored, incoming: stored.unionByName(incoming).distinct())
+    stale = DaySet.found_in(sources.read().where(changed.holds_date(F.col("silver_day"))))
+    if stale:
+        needed = DaySet.found_in(sources.read_days(stale), "silver_day")
+        statuses, weather = silver.status.read_days(needed), silver.weather.read_days(needed)
+        build_gold(statuses, weather, gold_root, stale, rules)
+    return stale
+
+
 def build_gold(
     statuses: DataFrame,
     weather: DataFrame,
     gold_root: str,
-    days: DateRange = ALL_DAYS,
+    days: Days = ALL_DAYS,
     rules: Rules = DEFAULT_RULES,
 ) -> None:
     """Rebuild `days` of every gold layer from the two silver tables, in dependency order.
 
-    Each layer replaces its days from the layer below, so a restart ends in the same tables. A
-    silver row may describe another day than it was filed on, so rows are chosen by their own time
-    and Parquet's statistics skip the rest. The staging views stay registered for ad hoc SQL.
+    Each layer replaces its days from the layer below, so a restart ends in the same tables. Rows
+    are chosen by the time they describe. The staging views stay registered for ad hoc SQL.
     """
     spark = statuses.sparkSession
     gold = GoldZone(spark, gold_root)
@@ -92,6 +116,15 @@ def gold_city_daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.city_daily.read().withColumnRenamed("partition_date", "utc_date")
 
 
-def _store_hours(table: DailyTable, days: DateRange, hours: DataFrame) -> None:
+def _source_days(statuses: DataFrame, weather: DataFrame) -> DataFrame:
+    def links(rows: DataFrame, time: str) -> DataFrame:
+        return with_known_time(rows).select(
+            F.col("partition_date").alias("silver_day"), utc_date(time).alias("partition_date")
+        )
+
+    return links(statuses, "ingested_at").unionByName(links(weather, "hour_utc")).distinct()
+
+
+def _store_hours(table: DailyTable, days: Days, hours: DataFrame) -> None:
     dated = hours.withColumn("partition_date", utc_date("hour_utc"))
     table.replace_days(days, table.cluster(dated))

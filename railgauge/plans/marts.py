@@ -1,54 +1,131 @@
-"""Publish the marts that need only gold's hourly tables, so that none of them reads silver."""
+"""Publish the marts from the stored silver and gold tables."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railgauge.marts import cities, co_disruption, episodes, lines, severity, weather, weather_impact
+from railgauge.marts.cities import roll_up, score_spikes, week_profile
+from railgauge.marts.co_disruption import group_lines, shared_hours
+from railgauge.marts.episodes import failure_intervals, find_episodes, recovery_curve
+from railgauge.marts.forecasts import errors_by_lead, heavy_rain_skill, trace_revisions
+from railgauge.marts.lines import daily_reliability, name_versions, service_spans, worst_lines
+from railgauge.marts.notices import lead_times, reconcile
+from railgauge.marts.reasons import common_reasons, terms_by_rain
+from railgauge.marts.severity import project_severities, transition_probabilities
+from railgauge.marts.weather import fill_gaps, summarise_days
+from railgauge.marts.weather_impact import (
+    excess_in_rain,
+    lag_correlations,
+    rain_spell_impact,
+    rates_by_band,
+    rates_by_conditions,
+)
+from railgauge.operators.envelopes import with_known_time
 from railgauge.operators.joins import with_weather
 from railgauge.rules import DEFAULT_RULES, Rules
+from railgauge.session import map_concurrently
 from railgauge.storage.gold import GoldZone
+from railgauge.storage.silver import SilverZone
 
 log = logging.getLogger(__name__)
 
 
-def hourly_marts(gold: GoldZone, rules: Rules = DEFAULT_RULES) -> dict[str, Callable[[], DataFrame]]:
-    """How to build each mart from the stored line-hours and weather hours, by its name."""
-    line_hours, weather_hours = gold.line_hours.read(), gold.weather_hours.read()
-    both = (line_hours, weather_hours)
-    status_weather = with_weather(*both, rules)
-    disruptions = episodes.find_episodes(line_hours)
-    return {
-        "status_weather_hourly": lambda: status_weather,
-        "disruption_rollup": lambda: cities.roll_up(line_hours),
-        "disruption_week_profile": lambda: cities.week_profile(line_hours, rules),
-        "disruption_spikes": lambda: cities.score_spikes(line_hours),
-        "disruption_episodes": lambda: disruptions,
-        "episode_recovery_curve": lambda: episodes.recovery_curve(disruptions),
-        "line_failure_intervals": lambda: episodes.failure_intervals(line_hours),
-        "line_co_disruption": lambda: co_disruption.shared_hours(disruptions),
-        "line_disruption_groups": lambda: co_disruption.group_lines(line_hours),
-        "worst_lines_weekly": lambda: lines.worst_lines(line_hours),
-        "severity_transitions": lambda: severity.transition_probabilities(line_hours),
-        "severity_outlook": lambda: severity.project_severities(line_hours),
-        "weather_gap_fill": lambda: weather.fill_gaps(weather_hours),
-        "weather_daily_summary": lambda: weather.summarise_days(weather_hours, rules),
-        "disruption_rate_by_conditions": lambda: weather_impact.rates_by_conditions(status_weather),
-        "rain_attributable_disruption": lambda: weather_impact.excess_in_rain(status_weather),
-        "heavy_rain_spell_impact": lambda: weather_impact.rain_spell_impact(*both),
-        "weather_lag_correlation": lambda: weather_impact.lag_correlations(*both),
-        "disruption_by_weather_band": lambda: weather_impact.rates_by_band(*both),
-    }
-
-
-def publish_marts(spark: SparkSession, gold_root: str, rules: Rules = DEFAULT_RULES) -> list[str]:
-    """Replace each hourly mart under the gold root, and return their paths."""
-    gold, paths = GoldZone(spark, gold_root), []
-    for name, build in hourly_marts(gold, rules).items():
-        paths.append(gold.mart_path(name))
-        build().write.parquet(paths[-1], mode="overwrite")
-        log.info("published %s", paths[-1])
-    return paths
+class MartInputs:
+    """The stored tables that marts are built from. A table is listed when first asked for."""
+
+    def __init__(self, silver: SilverZone, gold: GoldZone, rules: Rules = DEFAULT_RULES) -> None:
+        self.silver = silver
+        self.gold = gold
+        self.rules = rules
+
+    @cached_property
+    def statuses(self) -> DataFrame:
+        return self.silver.status.read()
+
+    @cached_property
+    def notices(self) -> DataFrame:
+        return with_known_time(self.silver.notices.read()).where("is_valid")
+
+    @cached_property
+    def forecasts(self) -> DataFrame:
+        return self.silver.weather.read().dropDuplicates(["snapshot_id", "position"])
+
+    @cached_property
+    def archive(self) -> DataFrame:
+        return self.silver.weather_archive.read()
+
+    @cached_property
+    def line_hours(self) -> DataFrame:
+        return self.gold.line_hours.read()
+
+    @cached_property
+    def weather_hours(self) -> DataFrame:
+        return self.gold.weather_hours.read()
+
+    @cached_property
+    def status_weather(self) -> DataFrame:
+        return with_weather(self.line_hours, self.weather_hours, self.rules)
+
+    @cached_property
+    def episodes(self) -> DataFrame:
+        return find_episodes(self.line_hours)
+
+
+MARTS: dict[str, Callable[[MartInputs], DataFrame]] = {
+    # Lines and cities
+    "disruption_episodes": lambda t: t.episodes,
+    "disruption_rollup": lambda t: roll_up(t.line_hours),
+    "disruption_spikes": lambda t: score_spikes(t.line_hours),
+    "disruption_week_profile": lambda t: week_profile(t.line_hours, t.rules),
+    "episode_recovery_curve": lambda t: recovery_curve(t.episodes),
+    "line_co_disruption": lambda t: shared_hours(t.episodes),
+    "line_daily_reliability": lambda t: daily_reliability(t.statuses),
+    "line_disruption_groups": lambda t: group_lines(t.line_hours),
+    "line_failure_intervals": lambda t: failure_intervals(t.line_hours),
+    "line_name_history": lambda t: name_versions(t.statuses),
+    "line_service_spans": lambda t: service_spans(t.line_hours),
+    "severity_outlook": lambda t: project_severities(t.line_hours),
+    "severity_transitions": lambda t: transition_probabilities(t.line_hours),
+    "worst_lines_weekly": lambda t: worst_lines(t.line_hours),
+    # Notices and reasons
+    "frequent_reasons": lambda t: common_reasons(t.statuses),
+    "notice_lead_times": lambda t: lead_times(t.episodes, t.notices),
+    "notice_status_reconciliation": lambda t: reconcile(t.line_hours, t.notices),
+    "reason_terms_in_rain": lambda t: terms_by_rain(t.statuses, t.weather_hours),
+    # Weather and forecasts
+    "forecast_error_by_lead": lambda t: errors_by_lead(t.forecasts, t.archive),
+    "forecast_revisions": lambda t: trace_revisions(t.forecasts),
+    "heavy_rain_forecast_skill": lambda t: heavy_rain_skill(t.forecasts, t.archive),
+    "weather_daily_summary": lambda t: summarise_days(t.weather_hours, t.rules),
+    "weather_gap_fill": lambda t: fill_gaps(t.weather_hours),
+    # What the weather does to the lines
+    "disruption_by_weather_band": lambda t: rates_by_band(t.line_hours, t.weather_hours),
+    "disruption_rate_by_conditions": lambda t: rates_by_conditions(t.status_weather),
+    "heavy_rain_spell_impact": lambda t: rain_spell_impact(t.line_hours, t.weather_hours),
+    "rain_attributable_disruption": lambda t: excess_in_rain(t.status_weather),
+    "status_weather_hourly": lambda t: t.status_weather,
+    "weather_lag_correlation": lambda t: lag_correlations(t.line_hours, t.weather_hours),
+}
+
+
+def publish_marts(
+    spark: SparkSession,
+    silver_root: str,
+    gold_root: str,
+    names: Iterable[str] = tuple(MARTS),
+    rules: Rules = DEFAULT_RULES,
+) -> list[str]:
+    """Replace the named marts under the gold root, several at a time, and return their paths."""
+    inputs = MartInputs(SilverZone(spark, silver_root), GoldZone(spark, gold_root), rules)
+
+    def publish(name: str) -> str:
+        path = inputs.gold.mart_path(name)
+        MARTS[name](inputs).write.parquet(path, mode="overwrite")
+        log.info("published %s", path)
+        return path
+
+    return map_concurrently(spark, publish, sorted(set(names)))

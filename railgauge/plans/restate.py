@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.dataset import HISTORY_CUT, Dataset
-from railgauge.days import ALL_DAYS, DateRange
+from railgauge.days import ALL_DAYS, DaySet
 from railgauge.functions.times import instant_literal
 from railgauge.operators.envelopes import filed_on
 from railgauge.operators.rows import latest_per_key
@@ -32,17 +32,15 @@ def current_versions(snapshots: DataFrame) -> DataFrame:
 
 def restate_late_days(
     snapshots: DataFrame, silver_root: str, loaded_at: datetime, rules: Rules = DEFAULT_RULES
-) -> set[date]:
+) -> DaySet:
     """Rebuild the days that got a snapshot after `loaded_at`, and return them.
 
     The files of other days are not touched. A restated day that has no rows left is emptied.
     """
-    late = snapshots.where(F.col("landed_at") > instant_literal(loaded_at))
-    days = {day for (day,) in late.select("partition_date").distinct().collect()}
+    days = DaySet.found_in(snapshots.where(F.col("landed_at") > instant_literal(loaded_at)))
     if days:
-        in_span = filed_on(snapshots, DateRange(min(days), max(days)))
-        versions = current_versions(in_span.where(F.col("partition_date").isin(days)))
         table = SilverZone(snapshots.sparkSession, silver_root).status
+        versions = current_versions(filed_on(snapshots, days))
         table.replace_days(days, status_rows(table.cluster(versions), rules))
     log.info("restated %d days in %s", len(days), silver_root)
     return days

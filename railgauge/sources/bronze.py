@@ -24,12 +24,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.days import DateRange
+from railgauge.days import Days
 from railgauge.functions.object_keys import day_folder, key_date
 from railgauge.operators.envelopes import with_envelope_header
 from railgauge.sources import schemas
 from railgauge.sources.feeds import Feed
-from railgauge.sources.streams import stream_parquet
+from railgauge.sources.streams import file_stream_reader, stream_parquet
 from railgauge.storage.folder import Folder
 
 DOCUMENT_COLUMNS = ("city_id", "object_key", "landed_at", "body")
@@ -42,7 +42,7 @@ _HOUR_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "part-*.txt*"}
 
 
 def read_bronze(
-    spark: SparkSession, bronze_root: str, feeds: Sequence[Feed], days: DateRange
+    spark: SparkSession, bronze_root: str, feeds: Sequence[Feed], days: Days
 ) -> DataFrame:
     """The documents of some feeds and days.
 
@@ -56,16 +56,19 @@ def read_bronze(
     return _in_day_folders(documents, feeds).where(days.holds_date(F.col("partition_date")))
 
 
-def stream_bronze(spark: SparkSession, bronze_root: str, feed: Feed) -> DataFrame:
+def stream_bronze(
+    spark: SparkSession, bronze_root: str, feed: Feed, batch_files: int | None = None
+) -> DataFrame:
     """A feed's documents as a stream, from a file table or from loose files.
 
     Hour files are not followed: landing rewrites them, which a stream would take for new files.
     """
     root = Folder(spark, bronze_root)
     if _is_file_table(root):
-        documents = stream_parquet(spark, root.path, schemas.BRONZE_FILES)
+        documents = stream_parquet(spark, root.path, schemas.BRONZE_FILES, batch_files)
     else:
-        files = spark.readStream.text(f"{_tree_of(root).path}/{feed.prefix}/*", **_LOOSE_FILES)
+        reader = file_stream_reader(spark, batch_files)
+        files = reader.text(f"{_tree_of(root).path}/{feed.prefix}/*", **_LOOSE_FILES)
         documents = _loose_documents(files, [feed])
     return _in_day_folders(documents, [feed])
 
@@ -86,19 +89,19 @@ def _in_day_folders(documents: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return dated.where(F.col("partition_date").isNotNull())
 
 
-def _read_file_table(root: Folder, feeds: Sequence[Feed], days: DateRange) -> DataFrame:
+def _read_file_table(root: Folder, feeds: Sequence[Feed], days: Days) -> DataFrame:
     def key_range(feed: Feed) -> Column:
         # Zero-padded keys sort by date, so this range prunes row groups. "0" follows "/".
-        first = day_folder(feed.prefix, days.start or date.min) + "/"
-        last = day_folder(feed.prefix, days.end or date.max) + "0"
+        first = day_folder(feed.prefix, days.span.start or date.min) + "/"
+        last = day_folder(feed.prefix, days.span.end or date.max) + "0"
         return F.col("object_key").between(first, last)
 
     files = root.spark.read.schema(schemas.BRONZE_FILES).parquet(root.path)
     return files.where(reduce(operator.or_, map(key_range, feeds)))
 
 
-def _read_folders(root: Folder, feeds: Sequence[Feed], days: DateRange) -> DataFrame:
-    if days.is_bounded:
+def _read_folders(root: Folder, feeds: Sequence[Feed], days: Days) -> DataFrame:
+    if days.span.is_bounded:
         patterns = [day_folder(feed.prefix, day) for feed in feeds for day in days]
     else:
         patterns = [f"{feed.prefix}/year=*" for feed in feeds]

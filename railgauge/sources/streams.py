@@ -1,12 +1,26 @@
-"""Following stored tables as streams."""
+"""Following stored files as streams."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def file_stream_reader(spark: SparkSession, batch_files: int | None = None) -> DataStreamReader:
+    """A reader that takes all new files in one batch or, with `batch_files`, that many at a time.
+
+    A limit lets a long backlog be committed in steps. Files are then taken oldest first, so jobs
+    that depend on the order of arrival need the files to have been written in that order.
+    """
+    reader = spark.readStream
+    return reader if batch_files is None else reader.option("maxFilesPerTrigger", batch_files)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, batch_files: int | None = None
+) -> DataFrame:
     """The rows of a Parquet file or folder, and of every file that is later added to the folder."""
     # A file source takes a folder or a glob. As a glob, the path may also name a single file.
     parent, _, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).parquet(f"{parent or '.'}/{{{name}}}")
+    reader = file_stream_reader(spark, batch_files).schema(schema)
+    return reader.parquet(f"{parent or '.'}/{{{name}}}")

@@ -21,6 +21,7 @@ CITY_DAILY_SCHEMA = """
     disrupted_hours bigint, disruption_rate double, worst_severity int, weather_hours bigint,
     heavy_rain_hours bigint, max_precipitation_mm double
 """
+SOURCE_DAYS_SCHEMA = "silver_day date, partition_date date"
 MESSAGE_SKETCHES_SCHEMA = "partition_date date, status_rows bigint, sketch binary"
 FEATURES_SCHEMA = """
     city_id bigint, line_id string, hour_utc timestamp, label boolean, temperature_c double,
@@ -48,6 +49,11 @@ class GoldZone:
         """The latest weather per city and hour."""
         return self._table("intermediate/weather_hours", WEATHER_HOURS_SCHEMA)
 
+    @property
+    def source_days(self) -> DailyTable:
+        """For each day, the silver days that have or once had rows about it."""
+        return self._table("intermediate/source_days", SOURCE_DAYS_SCHEMA)
+
     @property
     def city_daily(self) -> DailyTable:
         """Disruption and rain per city and day."""

@@ -41,8 +41,8 @@ NOTICE_QUARANTINE_SCHEMA = """
     snapshot_id bigint, position int, city_id bigint, raw_text string, partition_date date
 """
 GATE_LOG_SCHEMA = """
-    city_id bigint, hour_utc timestamp, files bigint, is_ready boolean,
-    missing_feeds array<string>, partition_date date
+    city_id bigint, hour_utc timestamp, is_ready boolean, missing_feeds array<string>,
+    last_run_at timestamp, partition_date date
 """
 
 

@@ -27,7 +27,7 @@ def by_definition(name: str, data_dir: str, select: str = "SELECT * FROM result"
 
 def records(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples. Instants become UTC datetimes without a zone."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_table(result)
     values = [_without_zone(table[name]).to_pylist() for name in columns or table.column_names]
     return in_order(zip(*values, strict=True))
 
@@ -49,16 +49,20 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[i] is not None, row[i]) for i in positions])
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns in the same order, and the same rows with floats equal to 1e-9."""
-    names = expected.columns if isinstance(expected, DataFrame) else expected.column_names
-    assert actual.columns == names
+    actual, expected = _as_table(actual), _as_table(expected)
+    assert actual.column_names == expected.column_names
     actual_rows, expected_rows = records(actual), records(expected)
     assert len(actual_rows) == len(expected_rows)
     for got, wanted in zip(actual_rows, expected_rows, strict=True):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _is_close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-9)

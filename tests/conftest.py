@@ -8,10 +8,14 @@ from pyspark.sql import SparkSession
 
 from railgauge.session import RECOMMENDED_SETTINGS
 from tests.awkward import write_awkward_dataset
+from tests.samples import TABLE_SCHEMAS, add_file
+
+# Every test job is over before the JVM's optimising compiler could repay its cost.
+SHORT_JOB_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory):
+def spark():
     """A local session in a zone far from UTC and London, so that any reliance on it shows."""
     session = (
         SparkSession.builder.master("local[*]")
@@ -19,9 +23,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", SHORT_JOB_JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -44,6 +48,14 @@ def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
     return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in TABLE_SCHEMAS:
+        add_file(folder, table, [])
+    return str(folder)
+
+
 @pytest.fixture
 def bronze(tmp_path: Path) -> str:
     return str(tmp_path / "bronze")

@@ -97,7 +97,8 @@ def bronze_file(feed: Feed, scheduled: str, records: object, **fields) -> dict:
 
 
 def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[table])))
+    schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[table]))
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def frame(spark: SparkSession, table: str, *rows: Mapping) -> DataFrame:

@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from railgauge.audits.archive import refetch_ranges
+from railgauge.audits.delivery import check_freshness
 from railgauge.audits.weather import suspect_values
 from railgauge.marts.cities import roll_up
 from railgauge.marts.co_disruption import shared_hours
 from railgauge.marts.episodes import find_episodes
+from railgauge.marts.lines import service_spans
 from railgauge.operators.components import connected_components
 from railgauge.operators.ranks import with_weight_below
-from railgauge.operators.series import fill_missing_hours, trailing_sum
+from railgauge.operators.series import fill_missing_hours, interpolate, trailing_sum
 from railgauge.session import small_frame
 from railgauge.sources.schemas import CONTINUOUS_MEASURES
 from tests.compare import records
@@ -59,7 +61,8 @@ def test_weights_below_are_exact_across_slices(spark):
         return sum(weight for kind, value, weight in rows if kind == group and value < limit)
 
     assert records(ranked, "kind", "value", "weight_below", "total_weight") == [
-        (kind, value, weight_up_to(kind, value), weight_up_to(kind, 1000)) for kind, value, _ in rows
+        (kind, value, weight_up_to(kind, value), weight_up_to(kind, 1000))
+        for kind, value, _ in rows
     ]
 
 
@@ -84,12 +87,14 @@ def test_missing_hours_are_filled_across_gaps_of_any_length(spark):
     series = small_frame(spark, rows, "city_id int, hour_utc timestamp, value int")
     filled = records(fill_missing_hours(series, ["city_id"]))
     assert [row[1] for row in filled[:-1]] == [hour(n).replace(tzinfo=None) for n in range(3001)]
-    assert [(city, value) for city, _, has_row, value in filled if has_row] == [(1, 5), (1, 6), (2, None)]
+    originals = [(city, value) for city, _, has_row, value in filled if has_row]
+    assert originals == [(1, 5), (1, 6), (2, None)]
 
 
 def test_trailing_sums_go_by_the_clock_and_not_by_rows(spark):
     hours = [0, 1, 2, 5, 6, 20]
-    series = small_frame(spark, [(1, hour(n), 2**n) for n in hours], "id int, hour_utc timestamp, value int")
+    rows = [(1, hour(n), 2**n) for n in hours]
+    series = small_frame(spark, rows, "id int, hour_utc timestamp, value int")
     sums = series.select("hour_utc", trailing_sum(F.col("value"), ["id"], 4))
     expected = [sum(2**earlier for earlier in hours if n - 4 <= earlier < n) for n in hours]
     assert [total for _, total in records(sums)] == expected
@@ -103,15 +108,45 @@ def test_the_rollup_has_its_overall_row_even_without_line_hours(spark):
 def test_a_lone_spike_is_suspect_but_a_lasting_change_is_not(spark):
     temperatures = {0: 5.0, 1: 20.0, 2: 5.0, 3: 5.0, 4: 20.0, 5: 20.0, 7: -5.0, 8: 20.0, 9: 61.0}
     rows = [(1, hour(n), 0, value, 0.0, 5.0, 9e3, 50.0) for n, value in temperatures.items()]
-    assert records(suspect_values(small_frame(spark, rows, WEATHER_HOURS)), "hour_utc", "fault") == [
+    suspects = suspect_values(small_frame(spark, rows, WEATHER_HOURS))
+    assert records(suspects, "hour_utc", "fault") == [
         (clock("2024-03-01T01:00"), "spike"),
         (clock("2024-03-01T09:00"), "out_of_range"),
     ]
 
 
 def test_refetch_ranges_are_cut_to_the_longest_request(spark):
-    needed = small_frame(spark, [(1, hour(24 * d)) for d in range(7)], "city_id int, hour_utc timestamp")
+    midnights = [(1, hour(24 * day)) for day in range(7)]
+    needed = small_frame(spark, midnights, "city_id int, hour_utc timestamp")
     measured = [(1, hour(24 * 5), 0, *[1.0] * 5), (1, hour(0), 0, None, *[1.0] * 4)]
     ranges = refetch_ranges(needed, small_frame(spark, measured, WEATHER_HOURS), max_days=3)
     days = [(start.day, end.day, hours) for _, start, end, hours in records(ranges)]
     assert days == [(1, 3, 3), (4, 5, 2), (7, 7, 1)]
+
+
+def test_only_holes_between_near_values_are_interpolated(spark):
+    values = [None, 1.0, None, None, 4.0, None, None, None, 8.0, None]
+    rows = [(1, hour(n), value) for n, value in enumerate(values)]
+    series = small_frame(spark, rows, "id int, hour_utc timestamp, value double")
+    filled = records(interpolate(series, ["id"], "value", "is_filled", max_span_hours=3))
+    assert [row[2] for row in filled] == [None, 1, 2, 3, 4, None, None, None, 8, None]
+    assert [n for n, row in enumerate(filled) if row[3]] == [2, 3]
+
+
+def test_a_feed_goes_from_fresh_to_stale_to_silent(spark):
+    rows = [(1, "line_status", hour(0)), (1, "line_status", hour(23)), (1, "forecast", hour(1))]
+    deliveries = small_frame(spark, rows, "city_id int, feed string, hour_utc timestamp")
+
+    def states_at(now: int) -> list[str]:
+        return [state for *_, state in records(check_freshness(deliveries, hour(now)))]
+
+    assert states_at(24) == ["silent", "stale", "fresh"]
+    assert states_at(25) == ["silent", "silent", "stale"]
+
+
+def test_a_line_opens_and_retires_relative_to_its_own_city(spark):
+    spans = {(1, "always"): (0, 99), (1, "new"): (48, 52), (1, "old"): (47, 51), (2, "a"): (60, 61)}
+    rows = [(*line, hour(n), None, 10, False) for line, ends in spans.items() for n in ends]
+    found = service_spans(small_frame(spark, rows, LINE_HOURS))
+    assert records(found.where("opened"), "line_id") == [("new",)]
+    assert records(found.where("retired"), "line_id") == [("old",)]

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from railgauge.audits.bronze import observed_fields
 from railgauge.days import ALL_DAYS, DateRange
 from railgauge.plans.bronze_to_silver import load_status, load_weather
 from railgauge.plans.end_to_end import ingest_responses
@@ -16,7 +17,7 @@ from railgauge.sources.bronze import ONLY_CITY, read_bronze
 from railgauge.sources.feeds import DISRUPTIONS, FEEDS, FORECAST, LINE_STATUS
 from railgauge.storage.silver import SilverZone
 from tests.compare import records
-from tests.faults import Stop, lose_files_and_stop
+from tests.faults import Stop, data_files, lose_files_and_stop
 from tests.samples import (
     add_file,
     bronze_file,
@@ -94,7 +95,8 @@ def test_a_rerun_replaces_its_own_keys_and_leaves_all_others(spark, bronze):
     assert land(*first_run) == [1, 2, 3]
     assert land(*second_run) == [4]
     assert land(*first_run) == [2, 3]
-    assert sorted(envelope["response_id"] for envelope in landed_envelopes(bronze).values()) == [2, 3, 4]
+    stored = landed_envelopes(bronze).values()
+    assert sorted(envelope["response_id"] for envelope in stored) == [2, 3, 4]
 
 
 def status_files() -> list[dict]:
@@ -122,7 +124,8 @@ def test_every_layout_loads_the_same_rows(spark, tmp_path, bronze, silver, layou
     report = load_status(spark, bronze, silver, DateRange.of_day(SATURDAY))
     assert report.rows_per_day == {SATURDAY: 4}
     assert report.corrupt_files == 1
-    assert {reason: n for reason, n in report.dropped.items() if n} == {"bad_severity": 2, "no_statuses": 2}
+    dropped = {reason: items for reason, items in report.dropped.items() if items}
+    assert dropped == {"bad_severity": 2, "no_statuses": 2}
     city = ONLY_CITY if layout == "single city" else 1
     stored = records(SilverZone(spark, silver).status.read(), "city_id", "severity", "ingested_at")
     assert stored == [(city, severity, clock("2024-06-15T09:00")) for severity in (9, 9, 10, 10)]
@@ -136,7 +139,8 @@ def test_only_the_folders_of_the_days_asked_for_are_read(spark, bronze):
 
 def test_a_feed_may_lie_in_another_folder(spark, bronze, silver):
     feed = replace(LINE_STATUS, prefix="metro/status")
-    write_loose_files(bronze, bronze_file(feed, "2024-06-15T09:00", [line("a", 10)]), city_folders=False)
+    file = bronze_file(feed, "2024-06-15T09:00", [line("a", 10)])
+    write_loose_files(bronze, file, city_folders=False)
     assert load_status(spark, bronze, silver, ALL_DAYS, feed=feed).rows == 1
 
 
@@ -151,10 +155,32 @@ def test_a_load_replaces_its_own_days_and_bears_days_without_files(spark, bronze
 
 def test_weather_is_loaded_up_to_now_unless_told_otherwise(spark, bronze, silver):
     times = ["2024-06-15T10:00", "2024-06-15T11:00", "2999-01-01T00:00"]
-    write_loose_files(bronze, bronze_file(FORECAST, "2024-06-15T09:00", hourly(times[0], 3, time=times)))
+    reply = hourly(times[0], 3, time=times)
+    write_loose_files(bronze, bronze_file(FORECAST, "2024-06-15T09:00", reply))
     assert load_weather(spark, bronze, silver, ALL_DAYS).rows == 2
     report = load_weather(spark, bronze, silver, ALL_DAYS, as_of=utc("2024-06-15T09:00"))
     assert (report.rows, report.dropped["future_hour"]) == (1, 2)
+    assert load_weather(spark, bronze, silver, ALL_DAYS, known_at_fetch=True) == report
+
+
+def test_ingesting_reloads_only_the_days_that_the_replies_fall_on(spark, bronze, silver):
+    def ingest(*days: int) -> list[int]:
+        replies = [response(d, LINE_STATUS, f"2024-06-{d}T09:00", [line("a", 10)]) for d in days]
+        reports = ingest_responses(frame(spark, "api_responses", *replies), bronze, silver)
+        return [day.day for day in reports["status"].rows_per_day]
+
+    table = SilverZone(spark, silver).status
+    assert ingest(15) == [15]
+    saturday_files = data_files(table, SATURDAY)
+    assert ingest(14, 16) == [14, 16]
+    assert data_files(table, SATURDAY) == saturday_files
+
+
+def test_a_field_name_that_is_no_valid_text_does_not_stop_the_drift_report(spark):
+    # A made-up body whose field name is half of a surrogate pair.
+    file = bronze_file(FORECAST, "2024-06-15T09:00", None, body='{"a\\ud800": [null]}')
+    fields = observed_fields(frame(spark, "bronze_files", file))
+    assert records(fields, "path", "json_type") == [("a?", "array"), ("a?[]", "null")]
 
 
 def test_the_chain_can_be_restarted_after_a_stop_between_its_stages(spark, bronze, silver):
@@ -191,19 +217,22 @@ def test_the_gate_skips_incomplete_hours_and_can_be_retried(spark, tmp_path, sil
     bronze = add_file(tmp_path, "bronze_files", files)
     with pytest.raises(Stop), lose_files_and_stop(zone.weather):
         run_gated_transforms(spark, bronze, silver, ALL_DAYS)
-    report = run_gated_transforms(spark, bronze, silver, ALL_DAYS)
-
-    assert records(report.skipped_hours) == [
-        (1, clock("2024-06-15T10:00"), ["line_status", "disruptions", "forecast"]),
-        (1, clock("2024-06-15T11:00"), ["line_status", "forecast"]),
-        (2, clock("2024-06-15T09:00"), ["forecast"]),
-    ]
+    report = run_gated_transforms(spark, bronze, silver, ALL_DAYS, now=utc("2024-06-15T13:30"))
+
+    skipped = {(city, time.hour): feeds for city, time, feeds in records(report.skipped_hours)}
+    overdue = [(city, hour) for city in (1, 2) for hour in range(13) if (city, hour) != (1, 9)]
+    assert skipped == {
+        **dict.fromkeys(overdue, ["line_status", "disruptions", "forecast"]),
+        (1, 11): ["line_status", "forecast"],
+        (2, 9): ["forecast"],
+    }
     assert records(zone.status.read(), "city_id", "ingested_at") == [(1, clock("2024-06-15T09:00"))]
     assert records(zone.weather.read().groupBy("city_id").count()) == [(1, 12)]
 
 
 def test_the_gate_keeps_the_rows_of_cities_that_are_not_ready(spark, tmp_path, silver):
-    files = [*hour_of_files("2024-06-15T09:00", city=1), hour_of_files("2024-06-15T09:00", city=2)[0]]
+    nine = "2024-06-15T09:00"
+    files = [*hour_of_files(nine, city=1), hour_of_files(nine, city=2)[0]]
     bronze = add_file(tmp_path, "bronze_files", files)
     load_status(spark, bronze, silver, ALL_DAYS)
     run_gated_transforms(spark, bronze, silver, DateRange.of_day(SATURDAY))

@@ -6,7 +6,7 @@ import pytest
 
 from railgauge.catalog import all_queries
 from railgauge.cli import main
-from railgauge.plans.marts import hourly_marts
+from railgauge.plans.marts import MARTS
 from railgauge.storage.gold import GoldZone
 from tests.compare import assert_same_rows, by_definition
 
@@ -20,6 +20,7 @@ def zones(spark, awkward_data, tmp_path_factory) -> dict[str, Path]:
     """Silver and gold, built from the stored snapshots."""
     root = tmp_path_factory.mktemp("zones")
     run("backfill-silver", data=awkward_data, silver=root / "silver", days="..")
+    run("load-archive", data=awkward_data, silver=root / "silver", days="..")
     run("refresh-gold", silver=root / "silver", gold=root / "gold")
     return {"silver": root / "silver", "gold": root / "gold"}
 
@@ -38,16 +39,18 @@ def test_replies_are_landed_and_loaded_by_day(spark, awkward_data, bronze, silve
 
 
 def test_marts_from_stored_gold_equal_their_definitions(spark, awkward_data, zones):
-    run("marts", gold=zones["gold"])
+    run("marts", **zones)
     gold = GoldZone(spark, str(zones["gold"]))
-    for name in hourly_marts(gold):
-        assert_same_rows(spark.read.parquet(gold.mart_path(name)), by_definition(name, awkward_data))
+    for name in MARTS:
+        stored = spark.read.parquet(gold.mart_path(name))
+        assert_same_rows(stored, by_definition(name, awkward_data))
 
 
 def test_current_statuses_are_merged_from_silver(spark, awkward_data, zones):
     run("merge-current", **zones, days="..")
-    stored = spark.read.parquet(str(zones["gold"] / "marts/current_line_status")).drop("city_bucket")
-    assert_same_rows(stored, by_definition("current_line_status_merge", awkward_data))
+    stored = spark.read.parquet(str(zones["gold"] / "marts/current_line_status"))
+    expected = by_definition("current_line_status_merge", awkward_data)
+    assert_same_rows(stored.drop("city_bucket"), expected)
 
 
 def test_models_are_trained_from_gold_and_applied(spark, awkward_data, zones, tmp_path):
@@ -56,8 +59,9 @@ def test_models_are_trained_from_gold_and_applied(spark, awkward_data, zones, tm
     run("train-duration", gold=zones["gold"], model=tmp_path / "duration", cut=cut)
     run("train-next-hour", **zones, model=tmp_path / "next-hour", cut=cut)
     assert len(list(tmp_path.glob("*/metrics.json"))) == 3
-    run("score-risk", data=awkward_data, model=tmp_path / "risk", out=tmp_path / "scores", clock=cut)
-    assert spark.read.parquet(str(tmp_path / "scores")).where("probability > 0").count()
+    scores = str(tmp_path / "scores")
+    run("score-risk", silver=zones["silver"], model=tmp_path / "risk", out=scores, clock=cut)
+    assert spark.read.parquet(scores).where("probability > 0").count()
 
 
 def test_a_query_is_stored_in_a_new_folder(spark, awkward_data, tmp_path):

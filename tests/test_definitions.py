@@ -1,5 +1,8 @@
 """Each Spark job against the plain SQL statement of what it computes."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from railgauge.catalog import all_queries
@@ -7,10 +10,32 @@ from railgauge.definitions import has_sql_definition
 from tests.compare import assert_same_rows, by_definition
 
 DEFINED = [name for name in all_queries() if has_sql_definition(name)]
+UNDEFINED = [name for name in all_queries() if name not in DEFINED]
+
+
+@pytest.fixture(scope="module", params=["small_data", "awkward_data", "empty_data"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> dict[str, Future[pa.Table]]:
+    """The queries of the selected tests, run side by side as each leaves most cores idle."""
+
+    def run(name: str) -> pa.Table:
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    names = {test.callspec.params["name"] for test in selected}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
 
 
-@pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_gives_the_rows_of_its_definition(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_same_rows(all_queries()[name](spark, data_dir), by_definition(name, data_dir))
+def test_query_gives_the_rows_of_its_definition(results, data_dir, name):
+    assert_same_rows(results[name].result(), by_definition(name, data_dir))
+
+
+@pytest.mark.parametrize("name", UNDEFINED)
+def test_model_or_estimate_runs_on_little_or_no_data(results, name):
+    assert results[name].result().num_columns

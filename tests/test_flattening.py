@@ -40,12 +40,14 @@ RAGGED_FORECAST = hourly(
 def test_a_severity_is_a_32_bit_integer_between_spaces(spark):
     good = {"10": 10, " +7 ": 7, "-0": 0, "007": 7, "2147483647": 2147483647}
     bad = [None, "", " ", "ten", "9.0", "1e1", "1 0", "\t9", "9\n", "٩", "2147483648"]
-    assert evaluate(spark, status.parse_severity, [*good, *bad]) == [*good.values(), *[None] * len(bad)]
+    parsed = evaluate(spark, status.parse_severity, [*good, *bad])
+    assert parsed == [*good.values(), *[None] * len(bad)]
 
 
 def test_statuses_need_a_line_id_and_a_severity(spark):
     envelopes = opened(spark, LINE_STATUS, snapshot(1, "2024-06-15T01:00", MIXED_LINES))
-    assert records(status.status_rows(envelopes), "line_id", "severity", "reason", "is_disrupted") == [
+    rows = status.status_rows(envelopes)
+    assert records(rows, "line_id", "severity", "reason", "is_disrupted") == [
         ("a", 9, "works", True),
         ("a", 10, "works", False),
         ("f", 18, None, False),
@@ -54,8 +56,8 @@ def test_statuses_need_a_line_id_and_a_severity(spark):
 
 def test_every_dropped_item_has_one_reason(spark):
     snapshots = [snapshot(n, "2024-06-15T01:00", r) for n, r in enumerate([MIXED_LINES, [], None])]
-    outcomes = status.status_items(opened(spark, LINE_STATUS, *snapshots)).groupBy("outcome").count()
-    assert dict(records(outcomes)) == {
+    items = status.status_items(opened(spark, LINE_STATUS, *snapshots))
+    assert dict(records(items.groupBy("outcome").count())) == {
         "kept": 3,
         "no_records": 2,
         "no_statuses": 3,
@@ -73,12 +75,13 @@ def test_severities_of_an_envelope_are_those_of_its_rows(spark, awkward_data):
 
 
 def test_an_hour_takes_the_worst_status_of_the_latest_snapshot_that_lists_the_line(spark):
+    listed_twice = [line("a", "20", modeName="tram"), line("a", "10", modeName=None)]
     envelopes = opened(
         spark,
         LINE_STATUS,
         snapshot(9, "2024-06-15T01:00", [line("a", "1"), line("b", "2")]),
         snapshot(-5, "2024-06-15T01:30", [line("a", "3")]),
-        snapshot(4, "2024-06-15T01:30", [line("a", "20", modeName="tram"), line("a", "10", modeName=None)]),
+        snapshot(4, "2024-06-15T01:30", listed_twice),
         snapshot(7, "2024-06-15T01:45", [line("a", "0")], ingested_at="junk"),
     )
     hours = status.line_hours(status.status_rows(envelopes))
@@ -113,7 +116,8 @@ def test_hours_are_compared_with_the_clock_in_the_zone_of_the_feed(spark):
 
 
 def test_a_forecast_without_one_of_its_measures_gives_nothing(spark):
-    replies = [hourly("2024-06-15", 2, visibility=None), hourly("2024-06-15", 0), None, RAGGED_FORECAST]
+    incomplete = hourly("2024-06-15", 2, visibility=None)
+    replies = [incomplete, hourly("2024-06-15", 0), None, RAGGED_FORECAST]
     envelopes = opened(spark, FORECAST, *(snapshot(1, "2024-06-15T09:00", r) for r in replies))
     items = weather.weather_items(envelopes, F.col("ingested_at"))
     assert dict(records(items.groupBy("outcome").count())) == {

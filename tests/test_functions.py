@@ -43,7 +43,13 @@ def test_instants_need_a_full_time_and_an_offset(spark):
 
 
 def test_wall_clocks_need_exactly_minutes(spark):
-    unreadable = [None, "2024-06-15T09:00:00", "2024-06-15T9:00", " 2024-06-15T09:00", "2024-06-31T09:00"]
+    unreadable = [
+        None,
+        "2024-06-15T09:00:00",
+        "2024-06-15T9:00",
+        " 2024-06-15T09:00",
+        "2024-06-31T09:00",
+    ]
     cases = {"2024-03-31T01:30": clock("2024-03-31T01:30")}
     assert_maps(spark, times.parse_wall_clock, cases | dict.fromkeys(unreadable))
 
@@ -70,7 +76,8 @@ def test_hours_and_dates_are_those_of_utc(spark):
 
 
 def test_instants_are_written_as_python_writes_them(spark):
-    instants = [utc("2024-06-15T09:00"), utc("2024-06-15T09:00:00.000250"), utc("1969-01-01T00:00:00.5")]
+    texts = ["2024-06-15T09:00", "2024-06-15T09:00:00.000250", "1969-01-01T00:00:00.5"]
+    instants = [utc(text) for text in texts]
     written = evaluate(spark, times.format_instant, instants, "timestamp")
     assert written == [instant.isoformat() for instant in instants]
 
@@ -82,7 +89,8 @@ def test_a_time_without_a_zone_is_refused():
 
 def test_peak_hours_include_both_ends_on_every_day(spark):
     peak = ["07:00", "09:59", "17:00", "19:59"]
-    cases = {f"2024-06-16T{time}": time in peak for time in [*peak, "06:59", "10:00", "16:59", "20:00"]}
+    off_peak = ["06:59", "10:00", "16:59", "20:00"]
+    cases = {f"2024-06-16T{time}": time in peak for time in peak + off_peak}
 
     def is_peak(text):
         return DEFAULT_RULES.calendar(times.parse_wall_clock(text))["is_peak_hour"]
@@ -91,12 +99,14 @@ def test_peak_hours_include_both_ends_on_every_day(spark):
 
 
 def test_thresholds_are_strict_and_null_is_false(spark):
-    assert_maps(spark, DEFAULT_RULES.is_disrupted, {9: True, 10: False, 18: False, None: False}, "int")
+    severities = {9: True, 10: False, 18: False, None: False}
+    assert_maps(spark, DEFAULT_RULES.is_disrupted, severities, "int")
     assert_maps(spark, DEFAULT_RULES.is_heavy_rain, {5.0: False, 5.1: True, None: False}, "double")
 
 
 # Deliberately broken JSON, made up for the tests.
-NOT_JSON = [None, "", " ", "{", "{} x", "{}{}", "{},{}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', "{}]"]
+NOT_ONE_VALUE = [None, "", " ", "{", "{} x", "{}{}", "{},{}", "{}]"]
+NOT_JSON = [*NOT_ONE_VALUE, "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
 
 
 def test_only_one_whole_standard_object_is_an_object(spark):
@@ -146,7 +156,8 @@ def test_a_key_has_a_date_only_one_folder_below_a_real_day(spark):
         "feed/year=2024/month=02/day=30/hour=05/x.json",
     ]
     dated = dict.fromkeys([f"{day}/hour=05/x.json", f"{day}/any/x.json"], date(2024, 3, 1))
-    assert_maps(spark, lambda key: object_keys.key_date(key, ["feed"]), dated | dict.fromkeys(strays))
+    cases = dated | dict.fromkeys(strays)
+    assert_maps(spark, lambda key: object_keys.key_date(key, ["feed"]), cases)
 
     hourless = dict.fromkeys([*strays, f"{day}/any/x.json", f"{day}/hour=24/x.json"])
     hours = {f"{day}/hour=05/x.json": clock("2024-03-01T05:00")} | hourless

@@ -12,14 +12,14 @@ from railgauge.plans.archive import load_archive
 from railgauge.plans.backfill import backfill_notices, backfill_status, backfill_weather
 from railgauge.plans.compaction import compact_weather
 from railgauge.plans.current_status import current_status_table, merge_line_status
-from railgauge.plans.gold import STATUS_VIEW, build_gold
+from railgauge.plans.gold import STATUS_VIEW, build_gold, update_gold
 from railgauge.plans.restate import restate_late_days
 from railgauge.sources.feeds import DISRUPTIONS, FORECAST, LINE_STATUS
 from railgauge.storage.gold import GoldZone
 from railgauge.storage.silver import SilverZone
 from tests.compare import assert_same_rows, by_definition, records
 from tests.faults import Stop, data_files, lose_files_and_stop
-from tests.samples import line, opened, snapshot, utc
+from tests.samples import hourly, line, opened, snapshot, utc
 
 SATURDAY, SUNDAY, MONDAY = date(2024, 3, 30), date(2024, 3, 31), date(2024, 4, 1)
 
@@ -45,20 +45,23 @@ def test_backfills_of_adjacent_ranges_add_up_to_the_whole(dataset, zone):
 
 def test_unusable_notices_keep_their_text_in_quarantine(spark, zone):
     delivered = snapshot(1, "2024-03-30T09:00", ['{"id": "n"}', '{"id": 5}', None])
-    assert backfill_notices(opened(spark, DISRUPTIONS, delivered, delivered), zone.root, ALL_DAYS) == {SATURDAY: 3}
-    assert records(zone.notice_quarantine.read(), "position", "raw_text") == [(1, '{"id": 5}'), (2, None)]
+    snapshots = opened(spark, DISRUPTIONS, delivered, delivered)
+    assert backfill_notices(snapshots, zone.root, ALL_DAYS) == {SATURDAY: 3}
+    quarantined = records(zone.notice_quarantine.read(), "position", "raw_text")
+    assert quarantined == [(1, '{"id": 5}'), (2, None)]
 
 
 def test_dropped_statuses_are_quarantined_with_their_snapshot(spark, zone):
-    snapshots = opened(spark, LINE_STATUS, snapshot(8, "2024-03-30T09:00", [line("a", "10", "ten")]))
-    audit_rejects(snapshots, zone.root, ALL_DAYS)
+    delivered = snapshot(8, "2024-03-30T09:00", [line("a", "10", "ten")])
+    audit_rejects(opened(spark, LINE_STATUS, delivered), zone.root, ALL_DAYS)
     stored = records(zone.status_quarantine.read(), "snapshot_id", "outcome", "severity_text")
     assert stored == [(8, "bad_severity", "ten")]
 
 
 def test_restating_rewrites_only_the_touched_days(spark, zone):
     loaded_at, later = utc("2024-04-02"), utc("2024-04-03")
-    first = [snapshot(n, f"{day}T09:00", [line("a", "10")]) for n, day in enumerate([SATURDAY, SUNDAY, MONDAY])]
+    days = [SATURDAY, SUNDAY, MONDAY]
+    first = [snapshot(n, f"{day}T09:00", [line("a", "10")]) for n, day in enumerate(days)]
     reruns = [
         snapshot(11, f"{SATURDAY}T09:00", [], landed_at=later),
         snapshot(12, f"{MONDAY}T09:00", [line("a", "3")], landed_at=later),
@@ -66,10 +69,11 @@ def test_restating_rewrites_only_the_touched_days(spark, zone):
     backfill_status(opened(spark, LINE_STATUS, *first), zone.root, ALL_DAYS)
     sunday_files = data_files(zone.status, SUNDAY)
 
+    snapshots = opened(spark, LINE_STATUS, *first, *reruns)
     for _ in range(2):
-        restated = restate_late_days(opened(spark, LINE_STATUS, *first, *reruns), zone.root, loaded_at)
-        assert restated == {SATURDAY, MONDAY}
-        assert records(zone.status.read(), "partition_date", "severity") == [(SUNDAY, 10), (MONDAY, 3)]
+        assert restate_late_days(snapshots, zone.root, loaded_at) == {SATURDAY, MONDAY}
+        stored = records(zone.status.read(), "partition_date", "severity")
+        assert stored == [(SUNDAY, 10), (MONDAY, 3)]
     assert data_files(zone.status, SUNDAY) == sunday_files
 
 
@@ -115,3 +119,29 @@ def test_gold_built_range_by_range_and_restarted_equals_one_build(spark, dataset
     assert_same_rows(mart, by_definition("gold_city_daily_build", dataset.data_dir))
     assert data_files(zone.line_hours, SATURDAY) == saturday_files
     assert spark.catalog.getTable(STATUS_VIEW).isTemporary
+
+
+def test_updating_gold_follows_rows_to_the_days_they_describe(spark, zone, gold):
+    def reload(day: date, *snapshots: dict) -> set[date]:
+        backfill_status(opened(spark, LINE_STATUS, *snapshots), zone.root, DateRange.of_day(day))
+        return update_gold(spark, zone.root, gold, DateRange.of_day(day))
+
+    def mart() -> list[tuple]:
+        rows = GoldZone(spark, gold).city_daily.read()
+        return records(rows, "partition_date", "worst_severity", "weather_hours")
+
+    forecast = snapshot(1, f"{SATURDAY}T09:00", hourly(f"{SATURDAY}T23:00", 2))
+    backfill_weather(opened(spark, FORECAST, forecast), zone.root, ALL_DAYS, utc("2025-01-01"))
+    on_time = snapshot(1, f"{SATURDAY}T09:00", [line("a", "10")])
+    assert reload(SATURDAY, on_time) == {SATURDAY, SUNDAY}
+
+    misfiled = snapshot(2, f"{SATURDAY}T09:30", [line("a", "3")], folder_hour=utc(f"{MONDAY}"))
+    assert reload(MONDAY, misfiled) == {SATURDAY}
+    assert mart() == [(SATURDAY, 3, 1), (SUNDAY, None, 1)]
+
+    assert reload(MONDAY) == {SATURDAY}
+    assert mart() == [(SATURDAY, 10, 1), (SUNDAY, None, 1)]
+
+    june = date(2024, 6, 1)
+    assert reload(june, snapshot(3, f"{june}T09:00", [line("a", "10")])) == {june}
+    assert all(f"={june}/" in file for file in spark.table(STATUS_VIEW).inputFiles())

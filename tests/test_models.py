@@ -16,7 +16,7 @@ from railgauge.models.evaluation import METRICS_FILE, calibration, classificatio
 from railgauge.models.features import disruption_feature_table
 from railgauge.models.next_hour import train_next_hour_model
 from railgauge.models.regimes import find_regimes
-from railgauge.operators.status import LINE_HOUR
+from railgauge.operators.status import CITY_HOUR, LINE_HOUR
 from railgauge.session import small_frame
 from railgauge.sources.schemas import CONTINUOUS_MEASURES, MAIN_MEASURES
 from railgauge.storage.scratch import materialize
@@ -70,8 +70,9 @@ def test_the_risk_model_ranks_unseen_hours_better_than_chance(spark, trained_ris
     scored = as_pandas(risk.RiskModel.load(spark, path).score(test))
     assert len(scored) == (status_weather.hour_utc >= CUT).sum()
     assert scored.probability.between(0, 1).all()
-    assert auc(scored.label, scored.probability) >= 0.56
-    assert stored_metrics(path)["auc"] == pytest.approx(auc(scored.label, scored.probability), abs=1e-3)
+    exact_auc = auc(scored.label, scored.probability)
+    assert exact_auc >= 0.56
+    assert stored_metrics(path)["auc"] == pytest.approx(exact_auc, abs=1e-3)
 
 
 def test_labels_after_the_cut_do_not_reach_the_risk_model(dataset, trained_risk, tmp_path):
@@ -109,13 +110,15 @@ def test_quality_counts_ties_half_and_bears_one_sided_labels(spark):
     rows = [(True, 0.5), (False, 0.5), (False, 0.25)]
     scored = small_frame(spark, rows, "label boolean, probability double")
     loss = -np.mean(np.log([0.5, 0.5, 0.75]))
-    assert classification_quality(scored) == pytest.approx({"rows": 3, "auc": 0.75, "log_loss": loss})
+    expected = {"rows": 3, "auc": 0.75, "log_loss": loss}
+    assert classification_quality(scored) == pytest.approx(expected)
     assert classification_quality(scored.where("label"))["auc"] is None
 
 
 def test_forecast_scores_cover_active_lines_and_rank_what_came(spark, medium_data, status_weather):
     scores = as_pandas(risk.disruption_forecast_scoring(spark, medium_data))
-    last_day = status_weather[status_weather.hour_utc.between(CUT - pd.Timedelta("1D"), CUT, "left")]
+    day_before = CUT - pd.Timedelta("1D")
+    last_day = status_weather[status_weather.hour_utc.between(day_before, CUT, "left")]
     assert set(zip(scores.city_id, scores.line_id)) <= set(zip(last_day.city_id, last_day.line_id))
     assert (scores.hour_utc == CUT + pd.to_timedelta(scores.lead_hours, "h")).all()
     assert not scores.duplicated(LINE_HOUR).any()
@@ -123,16 +126,20 @@ def test_forecast_scores_cover_active_lines_and_rank_what_came(spark, medium_dat
     assert auc(outcomes.is_disrupted, outcomes.probability) >= 0.54
 
 
-def test_scoring_again_replaces_the_scores_of_that_clock(spark, awkward_data, trained_risk, tmp_path):
-    scoring = (Dataset(spark, awkward_data), trained_risk[0], str(tmp_path / "scores"))
+def test_scoring_a_clock_again_replaces_its_scores(spark, awkward_data, trained_risk, tmp_path):
+    data = Dataset(spark, awkward_data)
+    scoring = (data.status_rows(), data.weather_rows(), trained_risk[0], str(tmp_path / "scores"))
     first = records(risk.score_forecast(*scoring, HISTORY_CUT))
     assert records(risk.score_forecast(*scoring, HISTORY_CUT)) == first
 
-    known = "SELECT * FROM result WHERE ingested_at < TIMESTAMP '2024-03-31'"
-    statuses = records(by_definition("status_silver_backfill", awkward_data, known), "city_id", "line_id")
-    weather = records(by_definition("weather_silver_backfill", awkward_data, known), "city_id", "hour_utc")
+    def known(definition: str, column: str) -> set[tuple]:
+        before_cut = "SELECT * FROM result WHERE ingested_at < TIMESTAMP '2024-03-31'"
+        return set(records(by_definition(definition, awkward_data, before_cut), "city_id", column))
+
+    lines = known("status_silver_backfill", "line_id")
+    weather = known("weather_silver_backfill", "hour_utc")
     hours = {(city, hour) for city, hour in weather if hour >= CUT}
-    expected = {(city, line, hour) for city, line in set(statuses) for other, hour in hours if other == city}
+    expected = {(city, line, hour) for city, line in lines for at, hour in hours if at == city}
     assert [row[:3] for row in first] == sorted(expected)
 
 
@@ -146,14 +153,16 @@ def test_the_next_hour_model_beats_persistence(spark, medium_data, tmp_path):
 
 
 def test_the_duration_model_beats_the_geometric_mean(dataset, tmp_path):
-    path, episodes = str(tmp_path / "duration"), materialize(find_episodes(dataset.line_hours()), "test")
-    predicted = as_pandas(train_duration_model(episodes, dataset.weather_hours(), HISTORY_CUT, path))
+    path, weather = str(tmp_path / "duration"), dataset.weather_hours()
+    episodes = materialize(find_episodes(dataset.line_hours()), "episodes")
+    predicted = as_pandas(train_duration_model(episodes, weather, HISTORY_CUT, path))
     recovered = as_pandas(episodes).query("recovered")
     assert len(predicted) == (recovered.start_hour >= CUT).sum()
     assert (predicted.predicted_hours >= 1).all()
 
     truth = np.log(predicted.duration_hours)
-    baseline = np.mean((truth - np.log(recovered.duration_hours[recovered.end_hour < CUT]).mean()) ** 2)
+    training_mean = np.log(recovered.duration_hours[recovered.end_hour < CUT]).mean()
+    baseline = np.mean((truth - training_mean) ** 2)
     assert np.mean((truth - np.log(predicted.predicted_hours)) ** 2) <= 0.95 * baseline
     assert stored_metrics(path)["baseline_squared_log_error"] == pytest.approx(baseline)
 
@@ -163,7 +172,7 @@ def test_odds_are_those_of_greatest_likelihood(spark, request, data):
     data_dir = request.getfixturevalue(data)
     hours = by_definition("status_weather_hourly", data_dir).to_pandas()
     archive = by_definition("weather_archive_load", data_dir).to_pandas()
-    rows = hours[[*LINE_HOUR, "is_disrupted", "is_peak_hour"]].merge(archive, on=["city_id", "hour_utc"])
+    rows = hours[[*LINE_HOUR, "is_disrupted", "is_peak_hour"]].merge(archive, on=CITY_HOUR)
     rows = rows.assign(visibility_km=rows.visibility_m / 1000).dropna(subset=odds.ODDS_TERMS)
     expected = fit_logistic(rows[list(odds.ODDS_TERMS)], rows.is_disrupted)
 
@@ -174,7 +183,7 @@ def test_odds_are_those_of_greatest_likelihood(spark, request, data):
     assert set(terms.training_rows) == {len(rows)}
 
 
-def test_each_fold_of_the_backtest_learns_from_the_blocks_before_it(spark, medium_data, status_weather):
+def test_each_backtest_fold_learns_from_the_blocks_before_it(spark, medium_data, status_weather):
     measures = list(MAIN_MEASURES)
     rows = status_weather.dropna(subset=measures)
     hour = (rows.hour_utc - rows.hour_utc.min()) // pd.Timedelta("1h")
@@ -185,7 +194,8 @@ def test_each_fold_of_the_backtest_learns_from_the_blocks_before_it(spark, mediu
         intercept, *weights = fit_logistic(train[measures], train.is_disrupted)
         probability = 1 / (1 + np.exp(-intercept - test[measures].to_numpy() @ weights))
         guesses = (probability, train.is_disrupted.mean())
-        return [fold, len(train), len(test), *(np.mean((g - test.is_disrupted) ** 2) for g in guesses)]
+        briers = (np.mean((guess - test.is_disrupted) ** 2) for guess in guesses)
+        return [fold, len(train), len(test), *briers]
 
     found = records(odds.disruption_model_backtest(spark, medium_data))
     np.testing.assert_allclose(found, [fold_scores(fold) for fold in range(1, 5)], rtol=1e-8)
@@ -194,8 +204,9 @@ def test_each_fold_of_the_backtest_learns_from_the_blocks_before_it(spark, mediu
 def test_every_hour_gets_its_nearest_regime(spark, dataset, tmp_path):
     path, measures = str(tmp_path / "centres"), list(CONTINUOUS_MEASURES)
     assigned = as_pandas(find_regimes(dataset.weather_hours(), path))
-    hours = by_definition("weather_hour_latest", dataset.data_dir).to_pandas().dropna(subset=measures)
-    rows = hours.merge(assigned, on=["city_id", "hour_utc"], validate="one_to_one")
+    latest = by_definition("weather_hour_latest", dataset.data_dir).to_pandas()
+    hours = latest.dropna(subset=measures)
+    rows = hours.merge(assigned, on=CITY_HOUR, validate="one_to_one")
     assert len(rows) == len(hours) == len(assigned)
 
     mean, spread = rows[measures].mean(), rows[measures].std(ddof=0)

@@ -71,8 +71,9 @@ def test_a_stop_in_mid_commit_loses_no_rows(table, rows):
 
 
 def test_a_rewrite_that_fails_while_computing_changes_nothing(table):
+    failure = F.raise_error("made-up failure")
     with pytest.raises(Exception, match="made-up failure"):
-        table.rewrite_days(ALL_DAYS, lambda stored: stored.where(F.raise_error("made-up failure").isNull()))
+        table.rewrite_days(ALL_DAYS, lambda stored: stored.where(failure.isNull()))
     table.rewrite_days({TUESDAY}, lambda stored: stored)
     assert table.rows_per_day(ALL_DAYS) == {MONDAY: 2, TUESDAY: 1}
 
@@ -85,7 +86,9 @@ def test_a_small_day_has_one_file_and_a_large_day_several(table, rows, monkeypat
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
-    assert scratch_path(spark, "step").startswith(spark.conf.get("spark.checkpoint.dir"))
+    settings = {"spark.checkpoint.dir": "hdfs:///shared"}
+    cluster = SimpleNamespace(conf=settings, sparkContext=spark.sparkContext)
+    assert scratch_path(cluster, "step").startswith("hdfs:///shared/")
     assert scratch_path(spark, "step") != scratch_path(spark, "step")
 
 

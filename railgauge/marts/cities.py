@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railgauge.dataset import Dataset
 from railgauge.operators.rows import union_all
 from railgauge.operators.series import trailing_sum
-from railgauge.operators.status import CITY_HOUR, city_hours, disruption_counts, disruption_rate
+from railgauge.operators.status import CITY_HOUR, city_hours, disruption_rate
 from railgauge.rules import DEFAULT_RULES, Rules
 
 WEEKDAYS = ("sun", "mon", "tue", "wed", "thu", "fri", "sat")

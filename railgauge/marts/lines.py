@@ -57,14 +57,14 @@ def daily_reliability(statuses: DataFrame, hold_seconds: int = 3600) -> DataFram
         .groupBy(*LINE, F.unix_micros("ingested_at").alias("time"))
         .agg(F.expr("max(snapshot_id) = max(if(is_disrupted, snapshot_id, NULL)) AS is_disrupted"))
     )
-    days_reached = (
-        f"sequence(time DIV {_MICROS_PER_DAY}, (time + {hold} - 1) DIV {_MICROS_PER_DAY})"
+    first_day, last_day = (
+        F.unix_date(utc_date(F.timestamp_micros(F.col("time") + later))) for later in (0, hold - 1)
     )
     next_time = F.lead("time").over(Window.partitionBy(*LINE, "day").orderBy("time"))
     midnight = F.col("day") * _MICROS_PER_DAY
     span_end = F.least(next_time, F.col("time") + hold, midnight + _MICROS_PER_DAY)
     days = (
-        readings.withColumn("day", F.explode(F.expr(days_reached)))
+        readings.withColumn("day", F.explode(F.sequence(first_day, last_day)))
         .withColumn("span", span_end - F.greatest("time", midnight))
         .where("span > 0")
         .groupBy(*LINE, "day")
@@ -74,7 +74,7 @@ def daily_reliability(statuses: DataFrame, hold_seconds: int = 3600) -> DataFram
     good = F.expr("covered - disrupted")
     return days.select(
         *LINE,
-        F.expr("date_from_unix_date(int(day)) AS utc_date"),
+        F.expr("date_from_unix_date(day) AS utc_date"),
         F.expr(f"covered / {MICROS_PER_SECOND} AS covered_seconds"),
         F.expr(f"disrupted / {MICROS_PER_SECOND} AS disrupted_seconds"),
         (good / F.col("covered")).alias("reliability"),

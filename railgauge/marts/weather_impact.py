@@ -104,10 +104,13 @@ def lag_correlations(
     pairs = lagged.join(weather_hours.select(*CITY_HOUR, *CONTINUOUS_MEASURES), CITY_HOUR)
 
     def moments(measure: str) -> Column:
-        # Spark centres these sums as it goes, so a constant side has a spread of exactly 0.
+        # Rounding can leave a constant side a tiny spread, so its extremes tell if it varies.
+        paired_share = f"if({measure} IS NULL, NULL, share)"
         return F.expr(f"""
             struct(
                 count({measure}) AS pairs,
+                min({measure}) < max({measure})
+                    AND min({paired_share}) < max({paired_share}) AS both_vary,
                 regr_sxy(share, {measure}) AS joint,
                 sqrt(regr_sxx(share, {measure}) * regr_syy(share, {measure})) AS spread
             ) AS {measure}
@@ -123,7 +126,7 @@ def lag_correlations(
             "measure",
             "lag_hours",
             "moments.pairs",
-            "try_divide(moments.joint, moments.spread) AS correlation",
+            "if(moments.both_vary, try_divide(moments.joint, moments.spread), NULL) AS correlation",
         )
     )
 

@@ -11,9 +11,11 @@ from railgauge.dataset import HISTORY_CUT, Dataset
 from railgauge.functions.times import instant_literal
 from railgauge.operators.status import CITY_HOUR
 
+# Rounding can leave a constant forecast a tiny variance, so its extremes tell if it varies.
 _MOMENTS = """
     struct(
         count(*) AS pairs,
+        min(forecast) < max(forecast) AS varies,
         avg(forecast) AS mean_forecast,
         avg(measured) AS mean_measured,
         var_pop(forecast) AS var_forecast,
@@ -51,7 +53,7 @@ def fit_temperature_corrections(
         "city_id",
         "coalesce(train.pairs, 0) AS train_pairs",
         "coalesce(test.pairs, 0) AS test_pairs",
-        "try_divide(train.covariance, train.var_forecast) AS slope",
+        "if(train.varies, try_divide(train.covariance, train.var_forecast), NULL) AS slope",
         "train.mean_measured - slope * train.mean_forecast AS intercept",
         "sqrt(test.squared_error) AS raw_rmse",
         f"sqrt(abs({_CORRECTED_SQUARED_ERROR})) AS corrected_rmse",

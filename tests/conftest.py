@@ -10,9 +10,6 @@ from railgauge.session import RECOMMENDED_SETTINGS
 from tests.awkward import write_awkward_dataset
 from tests.samples import TABLE_SCHEMAS, add_file
 
-# Every test job is over before the JVM's optimising compiler could repay its cost.
-SHORT_JOB_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -23,7 +20,6 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", SHORT_JOB_JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
@@ -56,6 +52,14 @@ def empty_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return str(folder)
 
 
+@pytest.fixture
+def many_tasks(spark: SparkSession):
+    """Keep small shuffles spread over several tasks, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def bronze(tmp_path: Path) -> str:
     return str(tmp_path / "bronze")

@@ -47,15 +47,11 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert sorted(members.values(), key=min) == expected
 
 
-def test_weights_below_are_exact_across_slices(spark):
+def test_weights_below_are_exact_across_slices(spark, many_tasks):
     random = Random(1)
     rows = [(group, value, random.randint(1, 9)) for group in "ab" for value in range(-50, 250)]
     counts = small_frame(spark, rows, "kind string, value int, weight bigint")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        ranked = with_weight_below(counts, "kind", "value", "weight")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ranked = with_weight_below(counts, "kind", "value", "weight")
 
     def weight_up_to(group: str, limit: float) -> int:
         return sum(weight for kind, value, weight in rows if kind == group and value < limit)

@@ -13,7 +13,7 @@ from railgauge.operators.envelopes import filed_on
 from railgauge.operators.rows import stack_by_name, union_all
 from railgauge.operators.status import CITY_DAY, KEPT, status_items
 from railgauge.operators.weather import hourly_array
-from railgauge.sources.feeds import DISRUPTIONS, FORECAST, LINE_STATUS, Feed, line_status_with
+from railgauge.sources.feeds import DISRUPTIONS, FORECAST, LINE_STATUS, SEVERITIES, Feed
 from railgauge.sources.schemas import HOURLY_FIELDS
 from railgauge.storage.scratch import scratch_path
 from railgauge.storage.silver import SilverZone
@@ -80,7 +80,7 @@ def profile_arrays(snapshots: DataFrame) -> DataFrame:
 def record_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared against actual record counts of every transit envelope."""
     dataset = Dataset(spark, data_dir)
-    feeds = (line_status_with([]), DISRUPTIONS)
+    feeds = (SEVERITIES, DISRUPTIONS)
     return check_record_counts({feed: dataset.snapshots(feed) for feed in feeds})
 
 

@@ -9,7 +9,7 @@ from railgauge.dataset import Dataset
 from railgauge.operators.envelopes import with_known_time
 from railgauge.operators.status import KEPT, LINE, status_items
 from railgauge.rules import DEFAULT_RULES, Rules
-from railgauge.sources.feeds import line_status_with
+from railgauge.sources.feeds import SEVERITIES
 from railgauge.storage.scratch import materialize
 
 
@@ -64,7 +64,7 @@ def id_variants(statuses: DataFrame) -> DataFrame:
 
 def rerun_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rerun of a status fetch changed, to judge how much restating a day matters."""
-    return compare_reruns(Dataset(spark, data_dir).snapshots(line_status_with([])))
+    return compare_reruns(Dataset(spark, data_dir).snapshots(SEVERITIES))
 
 
 def line_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
-"""The `railgauge` command line."""
+"""The `railgauge` command line. A job prints a table or, for a scheduler to read, JSON."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, is_dataclass
 from datetime import datetime
-from pprint import pprint
 
 from pyspark.sql import DataFrame
 
@@ -81,7 +82,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if isinstance(result, DataFrame):
         result.show(SHOWN_ROWS, truncate=100)
     elif result is not None:
-        pprint(result)
+        print(json.dumps(_with_text_keys(result), default=str, indent=2))
+
+
+def _with_text_keys(report: object) -> object:
+    fields = asdict(report) if is_dataclass(report) else report
+    if not isinstance(fields, dict):
+        return fields
+    return {str(key): _with_text_keys(value) for key, value in fields.items()}
 
 
 def _add_command(commands, command: Callable) -> None:

@@ -24,13 +24,14 @@ from railgauge.plans import archive, backfill, bronze_to_silver
 from railgauge.plans.compaction import compact_weather
 from railgauge.plans.current_status import merge_line_status
 from railgauge.plans.end_to_end import ingest_responses
+from railgauge.plans.feed_health import publish_audits
 from railgauge.plans.gate import run_gated_transforms
 from railgauge.plans.gold import update_gold
 from railgauge.plans.landing import land_feeds
 from railgauge.plans.marts import MARTS, publish_marts
 from railgauge.plans.restate import restate_late_days
 from railgauge.sources.bronze import stream_bronze
-from railgauge.sources.feeds import DISRUPTIONS, FEEDS, FORECAST, LINE_STATUS, line_status_with
+from railgauge.sources.feeds import DISRUPTIONS, FEEDS, FORECAST, LINE_STATUS, SEVERITIES
 from railgauge.sources.schemas import FORECAST_DAYS
 from railgauge.storage.gold import GoldZone
 from railgauge.storage.silver import SilverZone
@@ -42,24 +43,20 @@ from railgauge.streaming.silver import start_status_append, start_weather_upsert
 from railgauge.streaming.status_changes import start_status_alerts
 from railgauge.streaming.windows import start_disruption_windows
 
-_SEVERITIES = line_status_with([])
-
 # How to start each streaming job, given a way to follow a feed and the job's folder.
 STREAMS = {
     "weather": lambda follow, job: start_weather_upsert(follow(FORECAST), job),
-    "windows": lambda follow, job: start_disruption_windows(follow(_SEVERITIES), job),
-    "status-alerts": lambda follow, job: start_status_alerts(follow(_SEVERITIES), job),
-    "rain-alerts": lambda follow, job: start_rain_alerts(
-        follow(_SEVERITIES), follow(FORECAST), job
-    ),
+    "windows": lambda follow, job: start_disruption_windows(follow(SEVERITIES), job),
+    "status-alerts": lambda follow, job: start_status_alerts(follow(SEVERITIES), job),
+    "rain-alerts": lambda follow, job: start_rain_alerts(follow(SEVERITIES), follow(FORECAST), job),
     "notices": lambda follow, job: start_notice_publishing(follow(DISRUPTIONS), job),
     "feed-gate": lambda follow, job: start_feed_gate({feed: follow(feed) for feed in FEEDS}, job),
 }
 
 
-def land(spark: SparkSession, data: str, bronze: str) -> DataFrame:
+def land(spark: SparkSession, data: str, bronze: str, days: DateRange = ALL_DAYS) -> DataFrame:
     """Land the good replies in `api_responses` as bronze envelopes."""
-    landed = land_feeds(Dataset(spark, data).api_responses(), bronze)
+    landed = land_feeds(Dataset(spark, data, days=days).api_responses(), bronze)
     return landed.select("city_id", "object_key", "record_count")
 
 
@@ -93,10 +90,16 @@ def gate(spark: SparkSession, bronze: str, silver: str, days: DateRange) -> Data
 
 
 def ingest(
-    spark: SparkSession, data: str, bronze: str, silver: str, as_of: datetime | None = None
+    spark: SparkSession,
+    data: str,
+    bronze: str,
+    silver: str,
+    days: DateRange = ALL_DAYS,
+    as_of: datetime | None = None,
 ) -> dict:
     """Land `api_responses` and load the days they fall on into silver."""
-    return ingest_responses(Dataset(spark, data).api_responses(), bronze, silver, as_of)
+    responses = Dataset(spark, data, days=days).api_responses()
+    return ingest_responses(responses, bronze, silver, as_of)
 
 
 def backfill_silver(
@@ -131,9 +134,14 @@ def quarantine(spark: SparkSession, data: str, silver: str, days: DateRange) ->
     return audit_rejects(Dataset(spark, data).snapshots(LINE_STATUS), silver, days)
 
 
+def audit(spark: SparkSession, data: str, out: str, days: DateRange = ALL_DAYS) -> list:
+    """Store the reports on whether the feeds arrived and whether their content was sound."""
+    return publish_audits(Dataset(spark, data, days=days), out)
+
+
 def check(spark: SparkSession, silver: str, days: DateRange = ALL_DAYS) -> DataFrame:
     """Run the quality tests on both silver tables."""
-    zone = SilverZone(spark, silver)
+    zone = SilverZone.existing(spark, silver)
     return check_silver(zone.status.read_days(days), zone.weather.read_days(days))
 
 
@@ -144,7 +152,7 @@ def refresh_gold(spark: SparkSession, silver: str, gold: str, days: DateRange =
 
 def merge_current(spark: SparkSession, silver: str, gold: str, days: DateRange) -> None:
     """Merge days of silver into the table of every line's current status."""
-    statuses = SilverZone(spark, silver).status.read_days(days)
+    statuses = SilverZone.existing(spark, silver).status.read_days(days)
     merge_line_status(statuses, GoldZone(spark, gold).mart_path("current_line_status"))
 
 
@@ -155,26 +163,27 @@ def marts(spark: SparkSession, silver: str, gold: str, only: Sequence[str] = tup
 
 def train_risk(spark: SparkSession, gold: str, model: str, cut: datetime) -> None:
     """Fit and save the model of disruption given weather, time and line."""
-    zone = GoldZone(spark, gold)
+    zone = GoldZone.existing(spark, gold)
     train_risk_model(with_weather(zone.line_hours.read(), zone.weather_hours.read()), cut, model)
 
 
 def train_next_hour(spark: SparkSession, silver: str, gold: str, model: str, cut: datetime) -> None:
     """Build the feature table, then fit and save the next-hour model."""
-    hours, forecasts = GoldZone(spark, gold).line_hours, SilverZone(spark, silver).weather
-    train_next_hour_model(build_feature_table(hours.read(), forecasts.read(), gold, cut), model)
+    hours = GoldZone.existing(spark, gold).line_hours.read()
+    forecasts = SilverZone.existing(spark, silver).weather.read()
+    train_next_hour_model(build_feature_table(hours, forecasts, gold, cut), model)
 
 
 def train_duration(spark: SparkSession, gold: str, model: str, cut: datetime) -> None:
     """Fit and save the model of how long a disruption lasts."""
-    zone = GoldZone(spark, gold)
+    zone = GoldZone.existing(spark, gold)
     episodes = find_episodes(zone.line_hours.read())
     train_duration_model(episodes, zone.weather_hours.read(), cut, model)
 
 
 def score_risk(spark: SparkSession, silver: str, model: str, out: str, clock: datetime) -> None:
     """Store each line's risk for the forecast hours ahead, using a saved risk model."""
-    zone, today = SilverZone(spark, silver), clock.astimezone(UTC).date()
+    zone, today = SilverZone.existing(spark, silver), clock.astimezone(UTC).date()
     recent = DateRange(today - timedelta(days=FORECAST_DAYS), today)
     score_forecast(zone.status.read_days(recent), zone.weather.read_days(recent), model, out, clock)
 
@@ -222,6 +231,7 @@ COMMANDS = (
     restate,
     compact,
     quarantine,
+    audit,
     check,
     refresh_gold,
     merge_current,

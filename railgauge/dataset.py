@@ -9,9 +9,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railgauge.days import ALL_DAYS, Days
 from railgauge.functions.times import instant_literal
 from railgauge.operators import arrivals, joins, notices, status, weather
-from railgauge.operators.envelopes import open_snapshots, with_known_time
+from railgauge.operators.envelopes import filed_on, open_snapshots, with_known_time
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.sources import schemas
 from railgauge.sources.feeds import DISRUPTIONS, FEEDS, FORECAST, Feed, line_status_with
@@ -34,15 +35,20 @@ class Dataset:
     as_of: datetime = HISTORY_AS_OF
     # If set, the views see only the snapshots ingested before this instant.
     known_before: datetime | None = None
+    # Requests count for the day they were scheduled on, bronze files for the day they landed on,
+    # and snapshots for the day they were filed under. The archive is always read whole.
+    days: Days = ALL_DAYS
 
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
     def api_responses(self) -> DataFrame:
-        return self._read("api_responses", schemas.API_RESPONSES)
+        responses = self._read("api_responses", schemas.API_RESPONSES)
+        return responses.where(self.days.holds_instant(F.col("scheduled_at")))
 
     def bronze_files(self) -> DataFrame:
-        return self._read("bronze_files", schemas.BRONZE_FILES)
+        files = self._read("bronze_files", schemas.BRONZE_FILES)
+        return files.where(self.days.holds_instant(F.col("landed_at")))
 
     def archive_answers(self) -> DataFrame:
         return self._read("weather_archive", schemas.WEATHER_ARCHIVE)
@@ -50,7 +56,7 @@ class Dataset:
     def snapshots(self, feed: Feed) -> DataFrame:
         """A feed's opened envelopes, redeliveries included."""
         stored = self._read(feed.snapshot_table, schemas.snapshots(feed.records_type))
-        opened = open_snapshots(stored)
+        opened = open_snapshots(filed_on(stored, self.days))
         if self.known_before is None:
             return opened
         return opened.where(F.col("ingested_at") < instant_literal(self.known_before))

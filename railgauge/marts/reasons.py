@@ -12,7 +12,7 @@ from railgauge.operators.envelopes import with_known_time
 from railgauge.operators.rows import union_all
 from railgauge.operators.status import CITY_HOUR, LINE, LINE_HOUR
 from railgauge.storage.gold import GoldZone
-from railgauge.storage.scratch import materialize, scratch_path
+from railgauge.storage.scratch import materialize
 
 # A sketch has 2^14 buckets: at most 16 KB, with a standard error under one percent.
 SKETCH_LOG_BUCKETS = 14
@@ -98,7 +98,7 @@ def frequent_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_reasons_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch every day, then estimate the different disruption messages of each period."""
-    gold = GoldZone(spark, scratch_path(spark, "gold"))
+    gold = GoldZone.in_scratch(spark)
     store_message_sketches(Dataset(spark, data_dir).status_rows(["reason"]), gold.root, ALL_DAYS)
     return estimate_messages(gold.message_sketches.read())
 

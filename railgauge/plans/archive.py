@@ -9,7 +9,6 @@ from railgauge.dataset import Dataset
 from railgauge.days import ALL_DAYS, DateRange
 from railgauge.operators.weather import archive_entries, latest_archive
 from railgauge.rules import DEFAULT_RULES, Rules
-from railgauge.storage.scratch import scratch_path
 from railgauge.storage.silver import SilverZone
 
 
@@ -30,6 +29,6 @@ def load_archive(
 
 def weather_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table that results from loading every answer in `weather_archive`."""
-    silver = SilverZone(spark, scratch_path(spark, "silver"))
+    silver = SilverZone.in_scratch(spark)
     load_archive(Dataset(spark, data_dir).archive_answers(), silver.root, ALL_DAYS)
     return silver.weather_archive.read().drop("fetched_at", "position", "partition_date")

@@ -22,7 +22,6 @@ from railgauge.operators.weather import weather_rows
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.session import run_side_by_side
 from railgauge.sources.feeds import DISRUPTIONS, FORECAST, LINE_STATUS
-from railgauge.storage.scratch import scratch_path
 from railgauge.storage.silver import SilverZone
 from railgauge.storage.tables import DailyTable
 
@@ -68,7 +67,7 @@ def backfill_notices(snapshots: DataFrame, silver_root: str, days: Days) -> dict
 
 def status_silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver status table that results from backfilling every day of `status_snapshots`."""
-    silver = SilverZone(spark, scratch_path(spark, "silver"))
+    silver = SilverZone.in_scratch(spark)
     backfill_status(Dataset(spark, data_dir).snapshots(LINE_STATUS), silver.root, ALL_DAYS)
     return silver.status.read()
 
@@ -76,14 +75,14 @@ def status_silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver weather table that results from backfilling every day of `weather_snapshots`."""
     dataset = Dataset(spark, data_dir)
-    silver = SilverZone(spark, scratch_path(spark, "silver"))
+    silver = SilverZone.in_scratch(spark)
     backfill_weather(dataset.snapshots(FORECAST), silver.root, ALL_DAYS, dataset.as_of)
     return silver.weather.read()
 
 
 def disruptions_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver notice table that results from backfilling every day of `disruption_snapshots`."""
-    silver = SilverZone(spark, scratch_path(spark, "silver"))
+    silver = SilverZone.in_scratch(spark)
     backfill_notices(Dataset(spark, data_dir).snapshots(DISRUPTIONS), silver.root, ALL_DAYS)
     return silver.notices.read()
 

@@ -19,7 +19,6 @@ from railgauge.operators.weather import WEATHER_DROP_OUTCOMES, kept_weather, wea
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.sources.bronze import read_bronze
 from railgauge.sources.feeds import FORECAST, LINE_STATUS, Feed
-from railgauge.storage.scratch import scratch_path
 from railgauge.storage.silver import SilverZone
 from railgauge.storage.tables import DailyTable
 
@@ -83,7 +82,7 @@ def load_weather(
 
 def status_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver status table that results from loading every day of `bronze_files`."""
-    silver = SilverZone(spark, scratch_path(spark, "silver"))
+    silver = SilverZone.in_scratch(spark)
     load_status(spark, Dataset(spark, data_dir).path("bronze_files"), silver.root, ALL_DAYS)
     return silver.status.read().drop("snapshot_id")
 
@@ -92,7 +91,7 @@ def weather_bronze_to_silver(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 4, 17, 12, tzinfo=UTC)
 ) -> DataFrame:
     """The silver weather table that results from loading every day of `bronze_files` at `as_of`."""
-    silver = SilverZone(spark, scratch_path(spark, "silver"))
+    silver = SilverZone.in_scratch(spark)
     load_weather(spark, Dataset(spark, data_dir).path("bronze_files"), silver.root, ALL_DAYS, as_of)
     return silver.weather.read().drop("snapshot_id", "position", "hour_utc")
 

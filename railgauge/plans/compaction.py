@@ -11,7 +11,7 @@ from railgauge.operators.rows import latest_per_key
 from railgauge.operators.weather import FORECAST_ORDER
 from railgauge.plans.backfill import backfill_weather
 from railgauge.sources.feeds import FORECAST
-from railgauge.storage.scratch import materialize, scratch_path
+from railgauge.storage.scratch import materialize
 from railgauge.storage.silver import SilverZone
 
 
@@ -29,7 +29,7 @@ def compact_weather(spark: SparkSession, silver_root: str, days: Days) -> None:
 def silver_dedup_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill and compact all weather days; per day and city, what was and what is stored."""
     dataset = Dataset(spark, data_dir)
-    silver = SilverZone(spark, scratch_path(spark, "silver"))
+    silver = SilverZone.in_scratch(spark)
     key = ["partition_date", "city_id"]
 
     backfill_weather(dataset.snapshots(FORECAST), silver.root, ALL_DAYS, dataset.as_of)

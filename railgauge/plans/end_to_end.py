@@ -34,10 +34,10 @@ def ingest_responses(
     Every stage replaces its own output, so after a stop at any point the call can be repeated.
     """
     spark = responses.sparkSession
+    land_feeds(responses, bronze_root)
     days = DaySet.found_in(responses, utc_date("scheduled_at"))
     if not days:
         return {}
-    land_feeds(responses, bronze_root)
     status, weather = run_side_by_side(
         spark,
         lambda: load_status(spark, bronze_root, silver_root, days, rules),
@@ -51,7 +51,7 @@ def responses_to_silver(
 ) -> DataFrame:
     """Ingest all of `api_responses`; per city and day, what bronze and silver then hold."""
     bronze_root = scratch_path(spark, "bronze")
-    silver = SilverZone(spark, scratch_path(spark, "silver"))
+    silver = SilverZone.in_scratch(spark)
     ingest_responses(Dataset(spark, data_dir).api_responses(), bronze_root, silver.root, as_of)
 
     flags = [

@@ -27,7 +27,6 @@ from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.session import run_side_by_side
 from railgauge.sources.bronze import read_bronze
 from railgauge.sources.feeds import FEEDS, FORECAST, LINE_STATUS, PREFIXES, Feed
-from railgauge.storage.scratch import scratch_path
 from railgauge.storage.silver import SilverZone
 from railgauge.storage.tables import DailyTable
 
@@ -125,7 +124,7 @@ def check_hours(files: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -
 
 def gated_hourly_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate and transform every hour of `bronze_files`; the state each city-day ends in."""
-    silver = SilverZone(spark, scratch_path(spark, "silver"))
+    silver = SilverZone.in_scratch(spark)
     bronze_root = Dataset(spark, data_dir).path("bronze_files")
     state = run_gated_transforms(spark, bronze_root, silver.root, ALL_DAYS).runs
     for name, table in (("status_rows", silver.status), ("weather_rows", silver.weather)):

@@ -22,7 +22,6 @@ from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.session import run_side_by_side
 from railgauge.sources.schemas import WEATHER_MEASURES
 from railgauge.storage.gold import GoldZone
-from railgauge.storage.scratch import scratch_path
 from railgauge.storage.silver import SilverZone
 from railgauge.storage.tables import DailyTable
 
@@ -43,7 +42,8 @@ def update_gold(
     which silver days each of its days draws on, and reads only those, however long the history.
     The result equals a full build as long as every change to silver is followed by an update.
     """
-    silver, sources = SilverZone(spark, silver_root), GoldZone(spark, gold_root).source_days
+    silver = SilverZone.existing(spark, silver_root)
+    sources = GoldZone(spark, gold_root).source_days
     links = _source_days(silver.status.read_days(changed), silver.weather.read_days(changed))
     sources.upsert(links, lambda stored, incoming: stored.unionByName(incoming).distinct())
     stale = DaySet.found_in(sources.read().where(changed.holds_date(F.col("silver_day"))))
@@ -111,7 +111,7 @@ def city_days(status_hours: DataFrame, weather_hours: DataFrame) -> DataFrame:
 def gold_city_daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily city mart that results from building gold over all snapshots."""
     dataset = Dataset(spark, data_dir)
-    gold = GoldZone(spark, scratch_path(spark, "gold"))
+    gold = GoldZone.in_scratch(spark)
     build_gold(dataset.status_rows(["mode_name"]), dataset.weather_rows(), gold.root)
     return gold.city_daily.read().withColumnRenamed("partition_date", "utc_date")
 

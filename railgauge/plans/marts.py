@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterable
 from functools import cached_property
 
@@ -27,12 +26,10 @@ from railgauge.marts.weather_impact import (
 from railgauge.operators.envelopes import with_known_time
 from railgauge.operators.joins import with_weather
 from railgauge.rules import DEFAULT_RULES, Rules
-from railgauge.session import map_concurrently
 from railgauge.storage.gold import GoldZone
+from railgauge.storage.reports import publish
 from railgauge.storage.silver import SilverZone
 
-log = logging.getLogger(__name__)
-
 
 class MartInputs:
     """The stored tables that marts are built from. A table is listed when first asked for."""
@@ -119,13 +116,7 @@ def publish_marts(
     names: Iterable[str] = tuple(MARTS),
     rules: Rules = DEFAULT_RULES,
 ) -> list[str]:
-    """Replace the named marts under the gold root, several at a time, and return their paths."""
-    inputs = MartInputs(SilverZone(spark, silver_root), GoldZone(spark, gold_root), rules)
-
-    def publish(name: str) -> str:
-        path = inputs.gold.mart_path(name)
-        MARTS[name](inputs).write.parquet(path, mode="overwrite")
-        log.info("published %s", path)
-        return path
-
-    return map_concurrently(spark, publish, sorted(set(names)))
+    """Replace the named marts under the gold root, and return their paths."""
+    gold = GoldZone.existing(spark, gold_root)
+    inputs = MartInputs(SilverZone.existing(spark, silver_root), gold, rules)
+    return publish(spark, gold.marts_root, names, lambda name: MARTS[name](inputs))

@@ -18,7 +18,6 @@ from railgauge.plans.backfill import backfill_status
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.session import small_frame
 from railgauge.sources.feeds import LINE_STATUS
-from railgauge.storage.scratch import scratch_path
 from railgauge.storage.silver import SilverZone
 
 log = logging.getLogger(__name__)
@@ -51,7 +50,7 @@ def silver_day_restate(
 ) -> DataFrame:
     """Load silver as bronze stood at `loaded_at`, then restate it; the stored rows of each day."""
     snapshots = Dataset(spark, data_dir).snapshots(LINE_STATUS)
-    silver = SilverZone(spark, scratch_path(spark, "silver"))
+    silver = SilverZone.in_scratch(spark)
     early = snapshots.where(F.col("landed_at") <= instant_literal(loaded_at))
     rows_before = backfill_status(current_versions(early), silver.root, ALL_DAYS)
     restated = restate_late_days(snapshots, silver.root, loaded_at)

@@ -46,9 +46,10 @@ def read_bronze(
 ) -> DataFrame:
     """The documents of some feeds and days.
 
-    Only those days' folders are listed and read. A day without files gives no rows.
+    Only those days' folders are listed and read. A day without files gives no rows, but the root
+    itself must exist.
     """
-    root = Folder(spark, bronze_root)
+    root = Folder(spark, bronze_root).require()
     if _is_file_table(root):
         documents = _read_file_table(root, feeds, days)
     else:

@@ -56,3 +56,7 @@ PREFIXES = tuple(feed.prefix for feed in FEEDS)
 def line_status_with(details: Collection[str]) -> Feed:
     """The line-status feed, declared with only the given detail columns."""
     return replace(LINE_STATUS, records_type=schemas.status_records(details))
+
+
+# The line-status feed for jobs that need only line ids and severities.
+SEVERITIES = line_status_with([])

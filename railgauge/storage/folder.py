@@ -21,6 +21,12 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    def require(self) -> Folder:
+        """Refuse an input that is not there. Read as empty, a mistyped root would empty outputs."""
+        if not self.file_system.exists(self.hadoop_path):
+            raise FileNotFoundError(f"{self.path} does not exist")
+        return self
+
     def holds(self, pattern: str) -> bool:
         """Whether anything below the folder matches a glob pattern."""
         return len(self._matches(pattern)) > 0

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-
 from railgauge.storage.tables import DailyTable
+from railgauge.storage.zone import Zone
 
 LINE_HOURS_SCHEMA = """
     city_id bigint, line_id string, hour_utc timestamp, snapshot_id bigint, ingested_at timestamp,
@@ -32,13 +31,9 @@ FEATURES_SCHEMA = """
 """
 
 
-class GoldZone:
+class GoldZone(Zone):
     """The gold tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root
-
     @property
     def line_hours(self) -> DailyTable:
         """One status per city, line and hour."""
@@ -69,9 +64,10 @@ class GoldZone:
         """Labelled line-hours with what was known before each."""
         return self._table("features/line_hours", FEATURES_SCHEMA)
 
+    @property
+    def marts_root(self) -> str:
+        return f"{self.root}/marts"
+
     def mart_path(self, name: str) -> str:
         """Where a mart that is replaced as a whole is stored."""
-        return f"{self.root}/marts/{name}"
-
-    def _table(self, name: str, schema: str) -> DailyTable:
-        return DailyTable(self.spark, f"{self.root}/{name}", schema)
+        return f"{self.marts_root}/{name}"

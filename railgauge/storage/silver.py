@@ -6,9 +6,8 @@ under today. Only the weather archive is partitioned by the day that its rows de
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-
 from railgauge.storage.tables import DailyTable
+from railgauge.storage.zone import Zone
 
 STATUS_SCHEMA = """
     snapshot_id bigint, city_id bigint, line_id string, line_name string, mode_name string,
@@ -46,13 +45,9 @@ GATE_LOG_SCHEMA = """
 """
 
 
-class SilverZone:
+class SilverZone(Zone):
     """The silver tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root
-
     @property
     def status(self) -> DailyTable:
         """One row per snapshot, line and status."""
@@ -87,6 +82,3 @@ class SilverZone:
     def gate_log(self) -> DailyTable:
         """Per city and hour, whether the transforms could run and which feeds they lacked."""
         return self._table("gate_log", GATE_LOG_SCHEMA)
-
-    def _table(self, name: str, schema: str) -> DailyTable:
-        return DailyTable(self.spark, f"{self.root}/{name}", schema)

@@ -13,7 +13,7 @@ from railgauge.operators.rows import union_all
 from railgauge.operators.status import CITY_HOUR, LINE, LINE_HOUR, status_rows
 from railgauge.operators.weather import weather_rows
 from railgauge.rules import DEFAULT_RULES, Rules
-from railgauge.sources.feeds import FORECAST, line_status_with
+from railgauge.sources.feeds import FORECAST, SEVERITIES
 from railgauge.storage.tables import DailyTable
 from railgauge.streaming.job import StreamJob
 
@@ -58,7 +58,7 @@ def start_rain_alerts(
 def stream_rain_disruption_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rain alerts that stand after streaming all status and weather snapshots."""
     job, dataset = StreamJob.in_scratch(spark), Dataset(spark, data_dir)
-    statuses = dataset.snapshot_stream(line_status_with([]))
+    statuses = dataset.snapshot_stream(SEVERITIES)
     start_rain_alerts(statuses, dataset.snapshot_stream(FORECAST), job).awaitTermination()
     return rain_alerts_table(job).read().drop("partition_date")
 

@@ -19,7 +19,7 @@ from railgauge.operators.envelopes import with_known_time, without_redeliveries
 from railgauge.operators.rows import union_all
 from railgauge.operators.status import LINE, status_rows
 from railgauge.rules import DEFAULT_RULES, Rules
-from railgauge.sources.feeds import line_status_with
+from railgauge.sources.feeds import SEVERITIES
 from railgauge.storage.tables import CityBucketTable
 from railgauge.streaming.job import BatchLog, StreamJob
 
@@ -71,7 +71,7 @@ def start_status_alerts(
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised while streaming all status snapshots."""
     job = StreamJob.in_scratch(spark)
-    snapshots = Dataset(spark, data_dir).snapshot_stream(line_status_with([]))
+    snapshots = Dataset(spark, data_dir).snapshot_stream(SEVERITIES)
     start_status_alerts(snapshots, job).awaitTermination()
     return status_alerts(job).entries()
 

@@ -11,7 +11,7 @@ from railgauge.functions.times import utc_date
 from railgauge.operators.rows import with_costly_column
 from railgauge.operators.status import kept_severities
 from railgauge.rules import DEFAULT_RULES, Rules
-from railgauge.sources.feeds import line_status_with
+from railgauge.sources.feeds import SEVERITIES
 from railgauge.storage.tables import DailyTable
 from railgauge.streaming.job import BatchLog, StreamJob
 from railgauge.streaming.sightings import first_sightings
@@ -66,7 +66,7 @@ def start_disruption_windows(
 def stream_disruption_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-hour windows of each city after streaming all status snapshots."""
     job = StreamJob.in_scratch(spark)
-    snapshots = Dataset(spark, data_dir).snapshot_stream(line_status_with([]))
+    snapshots = Dataset(spark, data_dir).snapshot_stream(SEVERITIES)
     start_disruption_windows(snapshots, job).awaitTermination()
     return windows_table(job).read().drop("last_batch_id", "partition_date")
 

@@ -149,7 +149,9 @@ def test_a_load_replaces_its_own_days_and_bears_days_without_files(spark, bronze
     for days in (ALL_DAYS, DateRange.of_day(SUNDAY)):
         load_status(spark, bronze, silver, days)
     assert load_status(spark, bronze, silver, DateRange.of_day(date(2024, 6, 1))).rows == 0
-    assert load_weather(spark, f"{bronze}/absent", silver, ALL_DAYS).rows == 0
+    assert load_weather(spark, bronze, silver, ALL_DAYS).rows == 0
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        load_status(spark, f"{bronze}/mistyped", silver, ALL_DAYS)
     assert SilverZone(spark, silver).status.rows_per_day(ALL_DAYS) == {SATURDAY: 4, SUNDAY: 1}
 
 

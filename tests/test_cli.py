@@ -1,14 +1,18 @@
 """The pipeline as an operator runs it, from the command line."""
 
+import json
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from railgauge.catalog import all_queries
 from railgauge.cli import main
+from railgauge.definitions import has_sql_definition
+from railgauge.plans.feed_health import AUDITS
 from railgauge.plans.marts import MARTS
 from railgauge.storage.gold import GoldZone
-from tests.compare import assert_same_rows, by_definition
+from tests.compare import assert_same_rows, by_definition, records
 
 
 def run(command: str, **options: object) -> None:
@@ -29,15 +33,29 @@ def test_replies_are_landed_and_loaded_by_day(spark, awkward_data, bronze, silve
     run("land", data=awkward_data, bronze=bronze)
     assert "/year=2024/month=03/" in capsys.readouterr().out
     run("load-status", bronze=bronze, silver=silver, days="2024-03-31")
-    assert "rows_per_day={datetime.date(2024, 3, 31)" in capsys.readouterr().out
+    assert list(json.loads(capsys.readouterr().out)["rows_per_day"]) == ["2024-03-31"]
     run("load-weather", bronze=bronze, silver=silver, days="..", as_of="2024-03-01T00:00Z")
-    assert "rows_per_day={}" in capsys.readouterr().out
+    assert json.loads(capsys.readouterr().out)["rows_per_day"] == {}
     run("gate", bronze=bronze, silver=silver, days="2024-03-30..2024-03-31")
     assert "missing_feeds" in capsys.readouterr().out
     run("check", silver=silver)
     assert "severity_range" in capsys.readouterr().out
 
 
+def test_audits_cover_the_days_asked_for(spark, awkward_data, tmp_path):
+    def stored(name: str):
+        return spark.read.parquet(str(tmp_path / name))
+
+    run("audit", data=awkward_data, out=tmp_path)
+    for name in filter(has_sql_definition, AUDITS):
+        assert_same_rows(stored(name), by_definition(name, awkward_data))
+
+    run("audit", data=awkward_data, out=tmp_path, days="2024-03-31")
+    dated = {"fetch_retry_summary": "run_date", "weather_array_audit": "partition_date"}
+    for name, column in dated.items():
+        assert set(records(stored(name), column)) == {(date(2024, 3, 31),)}
+
+
 def test_marts_from_stored_gold_equal_their_definitions(spark, awkward_data, zones):
     run("marts", **zones)
     gold = GoldZone(spark, str(zones["gold"]))
@@ -46,6 +64,13 @@ def test_marts_from_stored_gold_equal_their_definitions(spark, awkward_data, zon
         assert_same_rows(stored, by_definition(name, awkward_data))
 
 
+@pytest.mark.parametrize("command", ["refresh-gold", "marts"])
+def test_a_mistyped_input_root_does_not_empty_gold(spark, zones, command):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        run(command, silver=zones["silver"] / "mistyped", gold=zones["gold"])
+    assert not GoldZone(spark, str(zones["gold"])).city_daily.read().isEmpty()
+
+
 def test_current_statuses_are_merged_from_silver(spark, awkward_data, zones):
     run("merge-current", **zones, days="..")
     stored = spark.read.parquet(str(zones["gold"] / "marts/current_line_status"))

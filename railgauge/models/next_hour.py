@@ -60,11 +60,12 @@ def train_next_hour_model(
     model.save(features.sparkSession, model_path)
     probability = model.probability().alias("probability")
     scored = test.select(*LINE_HOUR, "label", "persistence", probability)
-    metrics = {
-        "penalty": penalty,
-        "model": classification_quality(scored),
-        "persistence": classification_quality(test, "persistence"),
-    }
+    quality, baseline = map_concurrently(
+        features.sparkSession,
+        lambda score: classification_quality(scored, score),
+        ["probability", "persistence"],
+    )
+    metrics = {"penalty": penalty, "model": quality, "persistence": baseline}
     report_metrics(features.sparkSession, model_path, metrics)
     return scored
 

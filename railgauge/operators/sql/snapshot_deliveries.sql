@@ -6,6 +6,7 @@ SELECT
     date_trunc('hour', timezone('UTC', folder_hour)) AS hour_utc,
     timezone('UTC', folder_hour)::date AS partition_date,
     timezone('UTC', landed_at) AS landed_at,
+    timezone('UTC', folder_hour) AS folder_hour,
     ingested_at AS ingested_at_text,
     CASE
         WHEN regexp_full_match(

@@ -19,11 +19,11 @@ versions AS (
         *,
         landed_at > TIMESTAMP '2024-03-31 00:00:00' AS is_late,
         row_number() OVER (
-            PARTITION BY city_id, hour_utc, ingested_at_text
+            PARTITION BY city_id, folder_hour, ingested_at_text
             ORDER BY landed_at DESC, snapshot_id DESC
         ) = 1 AS in_final_store,
         row_number() OVER (
-            PARTITION BY city_id, hour_utc, ingested_at_text, is_late
+            PARTITION BY city_id, folder_hour, ingested_at_text, is_late
             ORDER BY landed_at DESC, snapshot_id DESC
         ) = 1 AND NOT is_late AS in_first_store
     FROM distinct_snapshots

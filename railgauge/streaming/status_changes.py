@@ -51,9 +51,9 @@ def start_status_alerts(
     leaders = CityBucketTable(job.spark, job.path("line_leaders"), _LEADERS_SCHEMA)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        statuses = status_rows(without_redeliveries(with_known_time(batch)), rules)
-        readings = _readings(statuses, batch_id)
-        daily = _leaders(readings, *LINE, "day").persist()
+        # Copies cannot change a minimum, so only the ordered scan pays for removing them.
+        daily = _leaders(_readings(batch, batch_id), *LINE, "day").persist()
+        readings = _readings(without_redeliveries(batch), batch_id)
         is_earlier = (F.col("reading.batch_id") < batch_id).alias("is_earlier")
         try:
             known = leaders.upsert(
@@ -76,7 +76,7 @@ def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_alerts(job).entries()
 
 
-def _readings(statuses: DataFrame, batch_id: int) -> DataFrame:
+def _readings(snapshots: DataFrame, batch_id: int) -> DataFrame:
     """One row per status. All but the worst of a snapshot follow it and so count as repeats."""
     reading = f"""
         struct(
@@ -87,6 +87,7 @@ def _readings(statuses: DataFrame, batch_id: int) -> DataFrame:
             severity
         ) AS reading
     """
+    statuses = status_rows(with_known_time(snapshots))
     return statuses.select(*LINE, utc_date("landed_at").alias("day"), F.expr(reading))
 
 

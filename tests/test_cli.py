@@ -102,6 +102,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     listed = dict(entry.split(": ", 1) for entry in capsys.readouterr().out.splitlines())
     assert list(listed) == list(all_queries())
     assert all(purpose.endswith(".") for purpose in listed.values())
+    documented = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert [name for name in listed if f"`{name}`" not in documented] == []
 
 
 @pytest.mark.parametrize(

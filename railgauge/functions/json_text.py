@@ -1,66 +1,156 @@
 """Strict checks and parsing of JSON text.
 
 Spark's JSON functions stop at the end of the first value and accept single quotes and NaN. A
-feed's reply is only trusted if the *whole* text is one standard JSON value, so the checks here
-embed the text in a frame and require the parser to reach the frame's end with one value read.
-That catches cut-off, doubled and non-JSON replies, but not a text crafted to imitate the frame.
+feed's reply is only trusted if the *whole* text is one standard JSON value, so the checks here put
+the text in an array, followed by an end marker, and require the array to hold just these two. The
+array's name and the marker are random, so no text can close the array and fake the rest.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
+
+from railgauge.functions.lambdas import computed_once
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
+_TOKEN = f"end_{secrets.token_hex(8)}"
 
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one JSON object. Never null."""
-    return _read_single_value(text, "struct<>", lambda value: value.isNotNull()).eqNullSafe(True)
+    return _single_object(text, StructType()).isNotNull()
 
 
 def json_array_size(text: Column) -> Column:
     """The number of elements, nulls included, if the text is exactly one JSON array; else null."""
-    return _read_single_value(text, "array<string>", F.array_size)
+    elements = _single_value(
+        text, ArrayType(StringType()), f'["{_TOKEN}"]', lambda last: F.get(last, 0) == _TOKEN
+    )
+    return F.array_size(elements)
 
 
-def parse_json_object(text: Column, schema: str) -> Column:
+def parse_json_object(text: Column, schema: str | StructType) -> Column:
     """The declared fields of one JSON object, or null if the text is anything else.
 
-    Unknown fields are ignored. Missing fields and fields of another type are null. A text that
-    fits the schema is parsed once; only the others are read again, to tell the two faults apart.
+    Unknown fields are ignored. A missing or ill-typed value is null and costs nothing else, not
+    even the array that it is in. A string field takes the text of any value, and an integer field
+    a whole number such as 3.0. A text that fits the schema is parsed once; only the others are
+    read again, value by value.
     """
-    well_typed = _read_single_value(text, f"struct<{schema}>", lambda value: value)
-    partly_typed = F.when(is_json_object(text), F.from_json(text, schema, _STANDARD_JSON))
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    well_typed = computed_once(_single_object(text, fields), lambda found: found.dropFields(_TOKEN))
+    untyped = F.from_json(text, _of_variants(fields), _STANDARD_JSON)
+    partly_typed = F.when(is_json_object(text), map_fields(untyped, fields, _field_from_variant))
     return F.coalesce(well_typed, partly_typed)
 
 
+def json_elements(object_text: Column, field: str) -> Column:
+    """The elements of an object's array field as JSON text. A null element is null.
+
+    Read as strings, elements keep their text, except that strings lose their quotes.
+    """
+
+    def read_as(kind: str) -> Column:
+        return F.from_json(object_text, f"{field} array<{kind}>", _STANDARD_JSON)[field]
+
+    def quoted(text: Column, value: Column) -> Column:
+        return F.when(variant_string(value).isNotNull(), F.to_json(value)).otherwise(text)
+
+    return F.zip_with(read_as("string"), F.coalesce(read_as("variant"), F.array()), quoted)
+
+
 def variant_string(value: Column) -> Column:
     """The text of a variant that holds a JSON string; null for numbers, objects and the rest."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def variant_number_text(value: Column) -> Column:
+    """The text of a variant that holds a number, with a point unless it was written without."""
+    kind = F.schema_of_variant(value)
+    return F.when(kind == "BIGINT", value.cast("string")).when(
+        _is_number(kind), value.try_cast("double").cast("string")
+    )
+
+
+def map_fields(
+    struct: Column, fields: StructType, convert: Callable[[Column, StructField], Column]
+) -> Column:
+    """A struct, computed once, with each of its `fields` converted. A null struct stays null."""
+
+    def converted(value: Column) -> Column:
+        parts = (convert(value[field.name], field).alias(field.name) for field in fields)
+        return F.when(value.isNotNull(), F.struct(*parts))
+
+    return computed_once(struct, converted)
+
+
 def on_one_line(valid_json: Column) -> Column:
     """Valid JSON has raw line breaks only between tokens, where a space means the same."""
     return F.regexp_replace(valid_json, r"[\r\n]+", " ")
 
 
-def _read_single_value(text: Column, value_type: str, read: Callable[[Column], Column]) -> Column:
+def _single_object(text: Column, fields: StructType) -> Column:
+    marked = StructType([*fields]).add(_TOKEN, "boolean")
+    return _single_value(text, marked, f'{{"{_TOKEN}":true}}', lambda last: last[_TOKEN])
+
+
+def _single_value(
+    text: Column, kind: DataType, marker: str, is_marker: Callable[[Column], Column]
+) -> Column:
     framed = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"end_of_frame":true}')),
-        f"values array<{value_type}>, end_of_frame boolean, unparsed string",
+        F.concat(F.lit(f'{{"{_TOKEN}":['), text, F.lit(f",{marker}]}}")),
+        StructType().add(_TOKEN, ArrayType(kind)).add("unparsed", "string"),
         _STANDARD_JSON,
     )
 
-    def read_if_whole(frame: Column) -> Column:
-        is_whole = frame["end_of_frame"] & frame["unparsed"].isNull()
-        return F.when(is_whole & (F.array_size(frame["values"]) == 1), read(frame["values"][0]))
+    def first_if_whole(frame: Column) -> Column:
+        values = frame[_TOKEN]
+        is_whole = frame["unparsed"].isNull() & is_marker(F.get(values, 1))
+        return F.when(is_whole, values[0])
+
+    return computed_once(framed, first_if_whole)
+
+
+def _field_from_variant(value: Column, field: StructField) -> Column:
+    return _from_variant(value, field.dataType)
+
+
+def _from_variant(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, VariantType):
+        return value
+    if isinstance(kind, StructType):
+        return map_fields(value.try_cast(_of_variants(kind)), kind, _field_from_variant)
+    if isinstance(kind, ArrayType):
+        elements = value.try_cast("array<variant>")
+        return F.transform(elements, lambda element: _from_variant(element, kind.elementType))
+    if isinstance(kind, StringType):
+        return F.coalesce(variant_number_text(value), value.cast("string"))
+    fits = _is_number(F.schema_of_variant(value))
+    if isinstance(kind, IntegralType):
+        fits &= value.try_cast("double") % 1 == 0
+    return F.when(fits, value.try_cast(kind))
+
+
+def _of_variants(fields: StructType) -> str:
+    return f"struct<{', '.join(f'{name}: variant' for name in fields.names)}>"
+
 
-    # Passing the frame through a lambda parses it once, however many fields are looked at.
-    return F.transform(F.array(framed), read_if_whole)[0]
+def _is_number(variant_kind: Column) -> Column:
+    return variant_kind.isin("BIGINT", "DOUBLE") | variant_kind.startswith("DECIMAL")

@@ -106,7 +106,14 @@ def test_thresholds_are_strict_and_null_is_false(spark):
 
 # Deliberately broken JSON, made up for the tests.
 NOT_ONE_VALUE = [None, "", " ", "{", "{} x", "{}{}", "{},{}", "{}]"]
-NOT_JSON = [*NOT_ONE_VALUE, "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
+CLOSING_AN_OUTER_ARRAY = [
+    '[1]],"x":[2',
+    '{"a": 1}],"x":[1',
+    '{"a": 1}],"more":[{"a": 2}',
+    '{}],"values":[{"a": 1}',
+    '{"a": 1},null],"x":[1',
+]
+NOT_JSON = [*NOT_ONE_VALUE, *CLOSING_AN_OUTER_ARRAY, "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
 
 
 def test_only_one_whole_standard_object_is_an_object(spark):
@@ -127,6 +134,8 @@ def test_a_field_of_the_wrong_type_costs_only_itself(spark):
         '{"a": 1, "b": [2], "c": 3}': {"a": 1, "b": [2]},
         '{"a": {"x": 1}, "b": [2]}': {"a": None, "b": [2]},
         '{"b": "text", "a": 1}': {"a": 1, "b": None},
+        '{"a": 3.0, "b": [1, 2.0, 2.5, "4", true, [5]]}': {"a": 3, "b": [1, 2, *[None] * 4]},
+        '{"a": 1e20, "b": []}': {"a": None, "b": []},
         '{"A": 1}': {"a": None, "b": None},
         '[{"a": 1}]': None,
     }

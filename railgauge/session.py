@@ -43,6 +43,13 @@ def map_concurrently[T, R](
     return run_side_by_side(spark, *(partial(action, item) for item in items))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the inputs of `rows`, from their listings. An unknown size counts as a petabyte."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
+    return min(sum(sizes), 1 << 50)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a report's few rows. Going through Arrow starts no Python workers."""
     declared = StructType.fromDDL(schema)

@@ -20,6 +20,12 @@ CITY_DAILY_SCHEMA = """
     disrupted_hours bigint, disruption_rate double, worst_severity int, weather_hours bigint,
     heavy_rain_hours bigint, max_precipitation_mm double
 """
+LINE_OVERVIEW_SCHEMA = """
+    city_id bigint, line_id string, hour_utc timestamp, severity int, is_disrupted boolean,
+    notice_ids array<string>, agreement string, temperature_c double, precipitation_mm double,
+    wind_speed_kmh double, visibility_m double, weather_code bigint, cloud_cover_pct double,
+    is_heavy_rain boolean, feed_state string, partition_date date
+"""
 SOURCE_DAYS_SCHEMA = "silver_day date, partition_date date"
 MESSAGE_SKETCHES_SCHEMA = "partition_date date, status_rows bigint, sketch binary"
 FEATURES_SCHEMA = """
@@ -54,6 +60,11 @@ class GoldZone(Zone):
         """Disruption and rain per city and day."""
         return self._table("marts/city_daily", CITY_DAILY_SCHEMA)
 
+    @property
+    def line_overview(self) -> DailyTable:
+        """Per line and hour: its status, its notices, the weather and the state of the feeds."""
+        return self._table("marts/line_overview", LINE_OVERVIEW_SCHEMA)
+
     @property
     def message_sketches(self) -> DailyTable:
         """One mergeable summary per silver day of its distinct disruption messages."""

@@ -39,6 +39,10 @@ NOTICES_SCHEMA = """
 NOTICE_QUARANTINE_SCHEMA = """
     snapshot_id bigint, position int, city_id bigint, raw_text string, partition_date date
 """
+ARRIVALS_SCHEMA = """
+    city_id bigint, hour_utc timestamp, status_at timestamp, disruptions_at timestamp,
+    weather_at timestamp, partition_date date
+"""
 GATE_LOG_SCHEMA = """
     city_id bigint, hour_utc timestamp, is_ready boolean, missing_feeds array<string>,
     last_run_at timestamp, partition_date date
@@ -78,6 +82,11 @@ class SilverZone(Zone):
         """The raw text of the notices that could not be used."""
         return self._table("quarantine/notices", NOTICE_QUARANTINE_SCHEMA)
 
+    @property
+    def arrivals(self) -> DailyTable:
+        """Per city and hour, when each feed's first good reply came."""
+        return self._table("feed_arrivals", ARRIVALS_SCHEMA)
+
     @property
     def gate_log(self) -> DailyTable:
         """Per city and hour, whether the transforms could run and which feeds they lacked."""

@@ -4,7 +4,7 @@ Every write is Spark's dynamic partition overwrite, so it replaces the partition
 and no others. That is enough when the rows come from elsewhere: after a stop, run it again. When
 they come from the table itself (upserts, compaction), a stop in mid-commit would lose the only
 copy, so those rows are first written in full under `_pending`, from where the next write can
-finish the job.
+finish the job. Until it has, readers take those partitions from there.
 """
 
 from __future__ import annotations
@@ -13,13 +13,17 @@ import uuid
 from collections.abc import Callable, Container, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from railgauge.days import Days, DaySet
+from railgauge.session import scanned_bytes
 from railgauge.storage.folder import Folder
 
 MAX_ROWS_PER_FILE = 5_000_000
+# The least input that is worth a task, and so a file, of its own when a single day is written.
+MIN_BYTES_PER_TASK = 4 << 20
 # Changing this needs a rebuild of every `CityBucketTable`.
 CITY_BUCKETS = 16
 
@@ -51,7 +55,22 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written has none."""
-        return self._read([self.folder] if self._has_partitions() else [])
+        return self._with_pending(self._read([self.folder] if self.exists() else []))
+
+    def read_partitions(self, partitions: Sequence[Folder]) -> DataFrame:
+        """The rows of some partitions. The files of others are not even listed."""
+        stored = self._read([partition for partition in partitions if partition.holds("*")])
+        names = [partition.path.removeprefix(f"{self.folder.path}/") for partition in partitions]
+        return self._with_pending(stored, lambda rows: rows.where(self._place().isin(names)))
+
+    def partitions_of(self, rows: DataFrame) -> list[Folder]:
+        """The partitions that some rows fall in, whether they are stored or not."""
+        places = rows.select(*self.partition_by).distinct().select(self._place())
+        return [self.folder / place for (place,) in places.collect()]
+
+    def exists(self) -> bool:
+        """Whether any partition was ever written."""
+        return self.folder.holds(f"{self.partition_by[0]}=*")
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows: one task and file if it is small, several if large."""
@@ -70,24 +89,30 @@ class PartitionedTable:
         Other partitions are neither read nor written. Returns the new content of those replaced.
         """
         self._finish_interrupted_rewrites()
-        if not self._has_partitions():
+        if not self.exists():
             self._rewrite([], lambda stored: merge(stored, rows))
             return self.read()
         rows = rows.persist()
         try:
-            touched = self._partitions_of(rows)
+            touched = self.partitions_of(rows)
             self._rewrite(touched, lambda stored: merge(stored, rows))
         finally:
             rows.unpersist()
         return self._read(touched)
 
-    def _has_partitions(self) -> bool:
-        return self.folder.holds(f"{self.partition_by[0]}=*")
-
-    def _partitions_of(self, rows: DataFrame) -> list[Folder]:
+    def _place(self) -> Column:
         levels = [F.concat(F.lit(f"{name}="), F.col(name)) for name in self.partition_by]
-        paths = rows.select(*self.partition_by).distinct().select(F.concat_ws("/", *levels))
-        return [self.folder / path for (path,) in paths.collect()]
+        return F.concat_ws("/", *levels)
+
+    def _with_pending(
+        self, stored: DataFrame, wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Take the partitions that a stopped rewrite may have damaged from its complete copy."""
+        for staged in self._interrupted_rewrites():
+            rows = wanted(self._read_staged(staged))
+            replaced = rows.select(*self.partition_by).distinct()
+            stored = rows.unionByName(stored.join(replaced, list(self.partition_by), "left_anti"))
+        return stored
 
     def _read(self, folders: Sequence[Folder]) -> DataFrame:
         if not folders:
@@ -123,15 +148,20 @@ class PartitionedTable:
         staged.file_system.delete(staged.hadoop_path, True)
 
     def _publish(self, staged: Folder) -> None:
-        self._write(self.cluster(self.spark.read.schema(self.schema).parquet(staged.path)))
+        self._write(self.cluster(self._read_staged(staged)))
 
-    def _finish_interrupted_rewrites(self) -> None:
+    def _read_staged(self, staged: Folder) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(staged.path)
+
+    def _interrupted_rewrites(self) -> list[Folder]:
         pending = self.folder / _PENDING
-        for name in pending.names("*"):
-            staged = pending / name
-            if staged.holds(_COMPLETE_MARKER) and not staged.holds(_PUBLISHED_MARKER):
-                self._publish(staged)
-                staged.write_text(_PUBLISHED_MARKER)
+        copies = (pending / name for name in pending.names("*"))
+        return [c for c in copies if c.holds(_COMPLETE_MARKER) and not c.holds(_PUBLISHED_MARKER)]
+
+    def _finish_interrupted_rewrites(self) -> None:
+        for staged in self._interrupted_rewrites():
+            self._publish(staged)
+            staged.write_text(_PUBLISHED_MARKER)
 
 
 class CityBucketTable(PartitionedTable):
@@ -145,14 +175,30 @@ class CityBucketTable(PartitionedTable):
 
 
 class DailyTable(PartitionedTable):
-    """A Parquet table partitioned by `partition_date`."""
+    """A Parquet table partitioned by `partition_date`, and within a day by any `then_by`."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
-        super().__init__(spark, path, schema, ["partition_date"])
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, *then_by: str
+    ) -> None:
+        super().__init__(spark, path, schema, ["partition_date", *then_by])
 
     def read_days(self, days: Container[date]) -> DataFrame:
         """The rows of some days. The files of other days are not even listed."""
-        return self._read(self._stored(days))
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            due = DaySet(day for day in DaySet.found_in(rows) if day in days)
+            return rows.where(due.holds_date(F.col("partition_date")))
+
+        return self._with_pending(self._read(self._stored(days)), wanted)
+
+    def cluster_days(self, rows: DataFrame, days: Days) -> DataFrame:
+        """`cluster`, except that the rows of a single day stay in the tasks that read them.
+
+        So the usual run shuffles nothing and uses all cores, and a small day still has one file.
+        """
+        if days.span.is_bounded and days.span.start == days.span.end:
+            return rows.coalesce(max(scanned_bytes(rows) // MIN_BYTES_PER_TASK, 1))
+        return self.cluster(rows)
 
     def rows_per_day(self, days: Container[date]) -> dict[date, int]:
         """Row counts from the Parquet footers, which retried tasks cannot distort."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -41,6 +43,12 @@ def evaluate(
     return [result for _, result in records(results)]
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def in_order(rows) -> list[tuple]:
     """Sort rows that may hold nulls. Floats come last in the key, as they may differ a little."""
     rows = list(rows)

@@ -1,8 +1,6 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
-import io
 import re
-from contextlib import redirect_stdout
 from datetime import date
 
 import pytest
@@ -13,6 +11,7 @@ from railgauge.days import DateRange
 from railgauge.operators.envelopes import filed_on
 from railgauge.sources.bronze import read_bronze
 from railgauge.sources.feeds import LINE_STATUS
+from tests.compare import plan_of
 
 ANALYSES = [
     name
@@ -23,12 +22,6 @@ ANALYSES = [
 IN_PYTHON = {"bronze_schema_drift", "severity_outlook"}
 
 
-def plan_of(rows) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 @pytest.fixture
 def dataset(spark, awkward_data) -> Dataset:
     return Dataset(spark, awkward_data)

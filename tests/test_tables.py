@@ -70,6 +70,14 @@ def test_a_stop_in_mid_commit_loses_no_rows(table, rows):
     assert [value for value, _ in records(table.read())] == [1, 2, 3, 5, 6, 7]
 
 
+def test_readers_see_whole_days_after_a_stop_in_mid_commit(table):
+    with pytest.raises(Stop), lose_files_and_stop(table, MONDAY):
+        table.rewrite_days({MONDAY}, lambda stored: stored.where("value = 2"))
+    assert records(table.read()) == [(2, MONDAY), (3, TUESDAY)]
+    assert records(table.read_days({MONDAY})) == [(2, MONDAY)]
+    assert records(table.read_days({TUESDAY})) == [(3, TUESDAY)]
+
+
 def test_a_rewrite_that_fails_while_computing_changes_nothing(table):
     failure = F.raise_error("made-up failure")
     with pytest.raises(Exception, match="made-up failure"):

@@ -1,16 +1,17 @@
 """Readers of the bronze zone.
 
-A bronze root holds its documents in one of these layouts, told apart by looking at it:
+A bronze root is a folder with any mix of the first two of these layouts, or else a file table:
 
 * **hour files**: `<root>/<prefix>/year=/month=/day=/hour=/part-*`, one envelope per line and many
   cities per file. Landing writes this layout, as it needs the fewest files.
 * **loose files**: `<root>/city_id=<id>/<object key>`, one envelope per file on any number of
   lines, as a fetcher that uploads each reply by itself leaves them. An installation with a single
-  city may leave out the city folder, and may mix such files with hour files.
+  city may leave out the city folder.
 * **file table**: a root named `*.parquet` with one row per stored file, which is how loose files
   are archived.
 
-All give the same *documents*: `city_id`, `object_key`, `landed_at`, `body` and `partition_date`.
+All give the same *documents*: `file_id`, `city_id`, `object_key`, `landed_at`, `body` and
+`partition_date`. Only a file table numbers its files; elsewhere `file_id` is a hash.
 """
 
 from __future__ import annotations
@@ -24,21 +25,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.days import Days
+from railgauge.days import ALL_DAYS, Days
 from railgauge.functions.object_keys import day_folder, key_date
 from railgauge.operators.envelopes import with_envelope_header
 from railgauge.sources import schemas
-from railgauge.sources.feeds import Feed
+from railgauge.sources.feeds import FEEDS, Feed
 from railgauge.sources.streams import file_stream_reader, stream_parquet
 from railgauge.storage.folder import Folder
 
-DOCUMENT_COLUMNS = ("city_id", "object_key", "landed_at", "body")
+DOCUMENT_COLUMNS = ("file_id", "city_id", "object_key", "landed_at", "body")
 # The `city_id` of loose files that lie in no city folder.
 ONLY_CITY = 0
 
 _CITY_FOLDERS = "city_id=*"
-_LOOSE_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
-_HOUR_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "part-*.txt*"}
+_HOUR_FILE_NAMES = "part-*.txt*"
+_LOOSE_FILES = {"wholetext": True, "recursiveFileLookup": True}
+_HOUR_FILES = {"recursiveFileLookup": True, "pathGlobFilter": _HOUR_FILE_NAMES}
 
 
 def read_bronze(
@@ -49,12 +51,16 @@ def read_bronze(
     Only those days' folders are listed and read. A day without files gives no rows, but the root
     itself must exist.
     """
+    documents = _in_day_folders(stored_files(spark, bronze_root, feeds, days), feeds)
+    return documents.where(days.holds_date(F.col("partition_date")))
+
+
+def stored_files(
+    spark: SparkSession, bronze_root: str, feeds: Sequence[Feed], days: Days
+) -> DataFrame:
+    """Every file that `read_bronze` has to look at, with strays and perhaps other days' files."""
     root = Folder(spark, bronze_root).require()
-    if _is_file_table(root):
-        documents = _read_file_table(root, feeds, days)
-    else:
-        documents = _read_folders(root, feeds, days)
-    return _in_day_folders(documents, feeds).where(days.holds_date(F.col("partition_date")))
+    return (_read_file_table if _is_file_table(root) else _read_folders)(root, feeds, days)
 
 
 def stream_bronze(
@@ -62,15 +68,20 @@ def stream_bronze(
 ) -> DataFrame:
     """A feed's documents as a stream, from a file table or from loose files.
 
-    Hour files are not followed: landing rewrites them, which a stream would take for new files.
+    A zone with hour files is refused: landing rewrites them, which a stream takes for new files.
     """
     root = Folder(spark, bronze_root)
     if _is_file_table(root):
         documents = stream_parquet(spark, root.path, schemas.BRONZE_FILES, batch_files)
+    elif root.holds(f"{feed.prefix}/year=*/month=*/day=*/hour=*/{_HOUR_FILE_NAMES}"):
+        raise ValueError(
+            f"{root.path} holds landed hour files, which cannot be followed as a stream; "
+            "load them by day, or decode them into snapshot tables and follow those"
+        )
     else:
-        reader = file_stream_reader(spark, batch_files)
-        files = reader.text(f"{_tree_of(root).path}/{feed.prefix}/*", **_LOOSE_FILES)
-        documents = _loose_documents(files, [feed])
+        trees = f"{root.path}/{{{feed.prefix},{_CITY_FOLDERS}/{feed.prefix}}}/*"
+        reader = file_stream_reader(spark, batch_files).option("pathGlobFilter", "*.json")
+        documents = _numbered(_loose_documents(reader.text(trees, **_LOOSE_FILES), [feed]))
     return _in_day_folders(documents, [feed])
 
 
@@ -78,11 +89,6 @@ def _is_file_table(root: Folder) -> bool:
     return root.name.endswith(".parquet")
 
 
-def _tree_of(root: Folder) -> Folder:
-    """The pattern of the folders that object keys start from."""
-    return root / _CITY_FOLDERS if root.holds(_CITY_FOLDERS) else root
-
-
 def _in_day_folders(documents: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Keep the JSON files one folder below a day of the feeds, and add that `partition_date`."""
     day = key_date(F.col("object_key"), [feed.prefix for feed in feeds])
@@ -98,6 +104,8 @@ def _read_file_table(root: Folder, feeds: Sequence[Feed], days: Days) -> DataFra
         return F.col("object_key").between(first, last)
 
     files = root.spark.read.schema(schemas.BRONZE_FILES).parquet(root.path)
+    if days == ALL_DAYS and len(feeds) == len(FEEDS):
+        return files
     return files.where(reduce(operator.or_, map(key_range, feeds)))
 
 
@@ -106,15 +114,15 @@ def _read_folders(root: Folder, feeds: Sequence[Feed], days: Days) -> DataFrame:
         patterns = [day_folder(feed.prefix, day) for feed in feeds for day in days]
     else:
         patterns = [f"{feed.prefix}/year=*" for feed in feeds]
-    tree = _tree_of(root)
-    folders = [(tree / pattern).path for pattern in patterns if tree.holds(pattern)]
-
-    loose = _loose_documents(root.spark.read.text(folders, **_LOOSE_FILES), feeds)
-    if tree is not root:
-        return loose
-    lines = with_envelope_header(root.spark.read.text(folders, **_HOUR_FILES).toDF("body"))
-    packed = lines.withColumnRenamed("fetched_at", "landed_at").select(*DOCUMENT_COLUMNS)
-    return packed.unionByName(loose)
+    shared, by_city = (
+        [(tree / pattern).path for pattern in patterns if tree.holds(pattern)]
+        for tree in (root, root / _CITY_FOLDERS)
+    )
+    files = root.spark.read.text(shared + by_city, **_LOOSE_FILES)
+    loose = files.where(~F.col("_metadata.file_name").like(_HOUR_FILE_NAMES.replace("*", "%")))
+    lines = with_envelope_header(root.spark.read.text(shared, **_HOUR_FILES).toDF("body"))
+    packed = lines.selectExpr("city_id", "object_key", "fetched_at AS landed_at", "body")
+    return _numbered(packed.unionByName(_loose_documents(loose, feeds)))
 
 
 def _loose_documents(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -127,3 +135,8 @@ def _loose_documents(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),
     )
+
+
+def _numbered(documents: DataFrame) -> DataFrame:
+    """A file that is stored anew under its key gets a new id."""
+    return documents.withColumn("file_id", F.xxhash64("city_id", "object_key", "landed_at"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass, replace
+from itertools import permutations
+from typing import NamedTuple
 
 from railgauge.sources import schemas
 
@@ -48,9 +50,33 @@ FORECAST = Feed(
     records_type=schemas.WEATHER_RECORDS,
 )
 
+
+class Feeds(NamedTuple):
+    """The three feeds of an installation, which may keep them in folders of its own choice."""
+
+    line_status: Feed = LINE_STATUS
+    disruptions: Feed = DISRUPTIONS
+    forecast: Feed = FORECAST
+
+    @property
+    def prefixes(self) -> tuple[str, ...]:
+        return tuple(feed.prefix for feed in self)
+
+    def under(self, **prefixes: str) -> Feeds:
+        """The same feeds with some of them, by name, in other bronze folders."""
+        moved = {
+            name: replace(self._asdict()[name], prefix=prefix.strip("/"))
+            for name, prefix in prefixes.items()
+        }
+        feeds = self._replace(**moved)
+        if any(f"{a}/".startswith(f"{b}/") for a, b in permutations(feeds.prefixes, 2)):
+            raise ValueError(f"one of the folders {feeds.prefixes} lies within another")
+        return feeds
+
+
+FEEDS = Feeds()
 TRANSIT_FEEDS = (LINE_STATUS, DISRUPTIONS)
-FEEDS = (*TRANSIT_FEEDS, FORECAST)
-PREFIXES = tuple(feed.prefix for feed in FEEDS)
+PREFIXES = FEEDS.prefixes
 
 
 def line_status_with(details: Collection[str]) -> Feed:

@@ -23,10 +23,11 @@ LINE_FIELDS = (
     Field("name", "line_name", "string"),
     Field("modeName", "mode_name", "string"),
 )
+# Kept as text so that a bad value can be told from a missing one.
+SEVERITY_FIELD = Field("statusSeverity", "severity_text", "string")
 STATUS_FIELDS = (
     Field("id", "status_id", "bigint"),
-    # Kept as text so that a bad value can be told from a missing one.
-    Field("statusSeverity", "severity_text", "string"),
+    SEVERITY_FIELD,
     Field("statusSeverityDescription", "severity_description", "string"),
     Field("reason", "reason", "string"),
 )
@@ -50,9 +51,6 @@ CONTINUOUS_MEASURES = tuple(field.column for field in WEATHER_FIELDS if field.ty
 # The measures that forecasts are verified on and that the simplest models use.
 MAIN_MEASURES = ("temperature_c", "precipitation_mm", "wind_speed_kmh")
 
-# A forecast lists the hours of this many local days, starting with the day it was fetched on.
-FORECAST_DAYS = 2
-
 NOTICE_RECORDS = "array<string>"
 WEATHER_RECORDS = "struct<hourly: struct<{}>>".format(
     ", ".join(f"{field.name}: array<{field.type}>" for field in HOURLY_FIELDS)

@@ -22,5 +22,5 @@ def stream_parquet(
     """The rows of a Parquet file or folder, and of every file that is later added to the folder."""
     # A file source takes a folder or a glob. As a glob, the path may also name a single file.
     parent, _, name = path.rstrip("/").rpartition("/")
-    reader = file_stream_reader(spark, batch_files).schema(schema)
-    return reader.parquet(f"{parent or '.'}/{{{name}}}")
+    reader = file_stream_reader(spark, batch_files).option("recursiveFileLookup", True)
+    return reader.schema(schema).parquet(f"{parent or '.'}/{{{name}}}")

@@ -1,4 +1,4 @@
-"""Lines that fail together: pairs that share disrupted hours, and the groups they form."""
+"""Pairs of lines that share disrupted hours."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from railgauge.dataset import Dataset
 from railgauge.functions.times import hour_number
 from railgauge.marts.episodes import find_episodes
-from railgauge.operators.components import connected_components
 from railgauge.operators.status import LINE
 from railgauge.storage.scratch import materialize
 
@@ -16,15 +15,12 @@ from railgauge.storage.scratch import materialize
 STARTS_PER_SHARD = 64
 
 
-def shared_hours(
-    episodes: DataFrame, min_line_hours: int = 1, starts_per_shard: int = STARTS_PER_SHARD
-) -> DataFrame:
+def shared_hours(episodes: DataFrame, starts_per_shard: int = STARTS_PER_SHARD) -> DataFrame:
     """Per city and pair of lines that were ever disrupted together, the hours they shared.
 
     Lines are never paired on suspicion. Two episodes overlap exactly if one starts while the
     other is running, so starts are joined to running episodes on the hour: each overlap is met
     once, however long it lasts. An hour in which many episodes start is split into shards.
-    Lines with fewer than `min_line_hours` disrupted hours are left out.
     """
     total = F.sum("duration_hours").over(Window.partitionBy(*LINE))
     numbered = episodes.select(
@@ -33,7 +29,7 @@ def shared_hours(
         hour_number("start_hour").alias("start"),
         hour_number("end_hour").alias("stop"),
     )
-    spans = materialize(numbered.where(F.col("line.hours") >= min_line_hours), "episodes")
+    spans = materialize(numbered, "episodes")
 
     shards = spans.groupBy("city_id", F.col("start").alias("hour")).agg(
         F.ceil(F.count("*") / starts_per_shard).alias("shards")
@@ -74,30 +70,6 @@ def shared_hours(
     return pairs.withColumn("jaccard", F.expr("both_hours / (a_hours + b_hours - both_hours)"))
 
 
-def group_lines(
-    line_hours: DataFrame, min_shared_hours: int = 3, min_jaccard: float = 0.25
-) -> DataFrame:
-    """Give every line the least id and the size of the group it is linked to, through any chain."""
-    pairs = shared_hours(find_episodes(line_hours), min_line_hours=min_shared_hours)
-    is_link = (F.col("both_hours") >= min_shared_hours) & (F.col("jaccard") >= min_jaccard)
-    edges = pairs.where(is_link).selectExpr(
-        "struct(city_id, line_a AS line_id) AS a", "struct(city_id, line_b AS line_id) AS b"
-    )
-    members = connected_components(edges).select("node.*", "component")
-    groups = members.groupBy("component").agg(
-        F.expr("min(line_id) AS group_id"), F.expr("count(*) AS group_size")
-    )
-    lines = line_hours.select(*LINE).distinct()
-    return lines.join(members.join(groups, "component"), LINE, "left").selectExpr(
-        *LINE, "coalesce(group_id, line_id) AS group_id", "coalesce(group_size, 1) AS group_size"
-    )
-
-
 def line_co_disruption(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of lines in a city that are disrupted in the same hours."""
     return shared_hours(find_episodes(Dataset(spark, data_dir).line_hours()))
-
-
-def line_disruption_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of lines that fail together, directly or through other lines."""
-    return group_lines(Dataset(spark, data_dir).line_hours())

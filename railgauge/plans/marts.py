@@ -8,9 +8,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.marts.cities import roll_up, score_spikes, week_profile
-from railgauge.marts.co_disruption import group_lines, shared_hours
+from railgauge.marts.co_disruption import shared_hours
 from railgauge.marts.episodes import failure_intervals, find_episodes, recovery_curve
 from railgauge.marts.forecasts import errors_by_lead, heavy_rain_skill, trace_revisions
+from railgauge.marts.line_groups import group_lines
 from railgauge.marts.lines import daily_reliability, name_versions, service_spans, worst_lines
 from railgauge.marts.notices import lead_times, reconcile
 from railgauge.marts.reasons import common_reasons, terms_by_rain

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from railgauge.audits.archive import refetch_ranges
 from railgauge.audits.delivery import check_freshness
 from railgauge.audits.weather import suspect_values
+from railgauge.marts import line_groups
 from railgauge.marts.cities import roll_up
 from railgauge.marts.co_disruption import shared_hours
 from railgauge.marts.episodes import find_episodes
@@ -78,6 +79,45 @@ def test_shared_hours_equal_those_of_all_pairs(spark, starts_per_shard):
     assert {row[:3]: row[3] for row in found} == expected
 
 
+@pytest.mark.parametrize("seed", [3, 4])
+def test_groups_of_lines_equal_those_of_all_pairs(spark, seed):
+    random = Random(seed)
+    lines = {}
+    for city, number in product((1, 2), range(60)):
+        start = random.randrange(150)
+        lines[city, f"{number:02d}"] = set(random.sample(range(start, start + 16), number % 14))
+    lines |= {(1, f"twin {n}"): lines[1, f"{n:02d}"] for n in (2, 3, 13)}
+    groups = {line: {line} for line in lines}
+    for a, b in combinations(lines, 2):
+        shared = len(lines[a] & lines[b])
+        if a[0] == b[0] and shared >= 3 and 4 * shared >= len(lines[a] | lines[b]):
+            groups |= dict.fromkeys(joined := groups[a] | groups[b], joined)
+
+    rows = [(*line, hour(n), None, 5, n >= 0) for line, hours in lines.items() for n in {-1, *hours}]
+    expected = sorted((*line, min(group)[1], len(group)) for line, group in groups.items())
+    assert records(line_groups.group_lines(small_frame(spark, rows, LINE_HOURS))) == expected
+
+
+@pytest.mark.parametrize("own_hour", ["0", "id + 10"])
+def test_lines_that_all_fail_together_are_not_listed_in_pairs(spark, monkeypatch, own_hour):
+    edges = []
+
+    def counting(links):
+        edges.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(line_groups, "connected_components", counting)
+    failing = spark.range(20_000).selectExpr("id", f"explode(array(1, 2, 3, {own_hour})) AS hour")
+    hours = failing.selectExpr(
+        "1L AS city_id",
+        "string(id) AS line_id",
+        "timestamp_seconds(hour * 3600) AS hour_utc",
+        "true AS is_disrupted",
+    )
+    groups = line_groups.group_lines(hours).groupBy("group_id", "group_size").count()
+    assert records(groups) == [("0", 20_000, 20_000)] and sum(edges) <= 3 * 20_000
+
+
 def test_missing_hours_are_filled_across_gaps_of_any_length(spark):
     rows = [(1, hour(0), 5), (1, hour(3000), 6), (2, hour(7), None)]
     series = small_frame(spark, rows, "city_id int, hour_utc timestamp, value int")

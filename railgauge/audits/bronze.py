@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from collections import deque
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,10 +85,34 @@ def _typed_paths(body: Column) -> Column:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
+    def parse_inside_out(text: str) -> object:
+        """Parse each container as it closes, with NaN standing in for those within it."""
+        levels = [([], deque())]
+
+        def close() -> object:
+            parts, inner = levels.pop()
+            flat = "".join(parts)
+            return json.loads(flat, parse_int=float, parse_constant=lambda _: inner.popleft())
+
+        for part in re.split(r'''("(?:[^"\\]|\\.)*+"|[][{}])''', text):
+            if part in ("[", "{"):
+                levels[-1][0].append(" NaN ")
+                levels.append(([], deque()))
+            levels[-1][0].append(part)
+            if part in ("]", "}"):
+                levels[-2][1].append(close())
+        return close()
+
+    def parse(text: str) -> object:
+        try:
+            return json.loads(text, parse_int=float, parse_constant=refuse)
+        except RecursionError:
+            return parse_inside_out(text)
+
     def walk(text: str) -> list[tuple[str, str]]:
         try:
-            root = json.loads(text, parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
+            root = parse(text)
+        except (ValueError, IndexError):
             return []
         if not isinstance(root, dict):
             return []

@@ -16,7 +16,7 @@ from railgauge.functions.times import (
     seconds_between,
     utc_date,
 )
-from railgauge.operators.arrivals import ARRIVAL_COLUMNS, complete_at, first_arrivals
+from railgauge.operators.arrivals import ARRIVAL_COLUMNS, complete_at, feed_state, first_arrivals
 from railgauge.operators.envelopes import reply_size, with_known_time
 from railgauge.operators.rows import stack_by_name
 from railgauge.operators.series import fill_missing_hours, in_hour_order
@@ -65,12 +65,7 @@ def hourly_readiness(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     hours = fill_missing_hours(arrived, ["city_id"]).select(
         *CITY_HOUR, *_COUNT_COLUMNS.values(), complete_at().alias("complete_at")
     )
-    state = (
-        F.when(F.isnull("complete_at"), "missing")
-        .when(F.col("complete_at") <= rules.deadline("hour_utc"), "ready")
-        .otherwise("late")
-    )
-    return hours.fillna(0).withColumn("state", state)
+    return hours.fillna(0).withColumn("state", feed_state(F.col("complete_at"), rules))
 
 
 def find_gaps(deliveries: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.dataset import Dataset
+from railgauge.dataset import HISTORY_AS_OF, Dataset
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,9 @@ def check_silver(statuses: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def silver_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_quality_tests(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """The test results for the silver rows of all snapshots."""
-    dataset = Dataset(spark, data_dir)
+    dataset = Dataset(spark, data_dir, as_of=as_of)
     return check_silver(dataset.status_rows(), dataset.weather_rows())

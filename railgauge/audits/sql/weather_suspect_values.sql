@@ -1,4 +1,4 @@
--- uses: weather_hour_latest
+-- uses: latest_forecast_hours
 WITH limits (measure, lowest, highest, largest_spike) AS (
     VALUES
         ('temperature_c', -60, 60, 8),
@@ -9,7 +9,7 @@ WITH limits (measure, lowest, highest, largest_spike) AS (
 ),
 measured AS (
     SELECT city_id, hour_utc, snapshot_id, measure, value
-    FROM weather_hour_latest
+    FROM latest_forecast_hours
     UNPIVOT (value FOR measure IN (
         temperature_c, precipitation_mm, wind_speed_kmh, visibility_m, cloud_cover_pct
     ))

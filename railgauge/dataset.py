@@ -18,7 +18,7 @@ from railgauge.sources import schemas
 from railgauge.sources.feeds import DISRUPTIONS, FEEDS, FORECAST, Feed, line_status_with
 from railgauge.sources.streams import stream_parquet
 
-# Default clock for reading stored forecasts. It is fixed so that results can be reproduced.
+# The default clock of the queries that rebuild silver weather, fixed so that they can be compared.
 HISTORY_AS_OF = datetime(2025, 1, 1, tzinfo=UTC)
 # Default instant at which history is split: training from test rows, a first load from the next.
 HISTORY_CUT = datetime(2024, 3, 31, tzinfo=UTC)
@@ -31,8 +31,8 @@ class Dataset:
     spark: SparkSession
     data_dir: str
     rules: Rules = DEFAULT_RULES
-    # Forecast hours after this instant are left out.
-    as_of: datetime = HISTORY_AS_OF
+    # If set, forecast hours after this instant are left out.
+    as_of: datetime | None = None
     # If set, the views see only the snapshots ingested before this instant.
     known_before: datetime | None = None
     # Requests count for the day they were scheduled on, bronze files for the day they landed on,
@@ -88,13 +88,16 @@ class Dataset:
 
     def distinct_weather_rows(self) -> DataFrame:
         """Silver weather rows, one per snapshot and position."""
-        as_of = instant_literal(self.as_of)
+        as_of = self.as_of and instant_literal(self.as_of)
         return weather.distinct_weather_rows(self.snapshots(FORECAST), as_of, self.rules)
 
+    def unsuperseded_weather_rows(self) -> DataFrame:
+        """Silver weather rows of only the forecasts that may hold some hour's latest value."""
+        return self._weather_rows(weather.without_superseded_forecasts(self.snapshots(FORECAST)))
+
     def weather_hours(self) -> DataFrame:
         """The latest weather per city and UTC hour."""
-        newest = weather.without_superseded_forecasts(self.snapshots(FORECAST))
-        return weather.latest_weather(self._weather_rows(newest))
+        return weather.latest_weather(self.unsuperseded_weather_rows())
 
     def archive_hours(self) -> DataFrame:
         """The measured weather per city and UTC hour."""
@@ -105,7 +108,8 @@ class Dataset:
         return joins.with_weather(self.line_hours(), self.weather_hours(), self.rules)
 
     def _weather_rows(self, envelopes: DataFrame) -> DataFrame:
-        return weather.weather_rows(envelopes, instant_literal(self.as_of), self.rules)
+        as_of = self.as_of and instant_literal(self.as_of)
+        return weather.weather_rows(envelopes, as_of, self.rules)
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))

@@ -7,11 +7,12 @@ the rows of a heavily polled city are divided among as many keys as there are ho
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railgauge.dataset import Dataset
+from railgauge.dataset import HISTORY_AS_OF, Dataset
 from railgauge.functions.times import add_hours, hour_number
 from railgauge.operators.envelopes import with_known_time
 from railgauge.operators.rows import latest_per_key, stack_by_name
@@ -116,18 +117,24 @@ def trace_revisions(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_error_by_lead(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """Forecast error against the archive, by how many hours ahead the forecast was made."""
-    dataset = Dataset(spark, data_dir)
+    dataset = Dataset(spark, data_dir, as_of=as_of)
     return errors_by_lead(dataset.distinct_weather_rows(), dataset.archive_hours())
 
 
-def heavy_rain_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_rain_forecast_skill(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """How well each city's heavy rain was foreseen 1, 6 and 24 hours ahead."""
-    dataset = Dataset(spark, data_dir)
+    dataset = Dataset(spark, data_dir, as_of=as_of)
     return heavy_rain_skill(dataset.weather_rows(), dataset.archive_hours())
 
 
-def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_revisions(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """How often and how much the rain expected for each hour was revised."""
-    return trace_revisions(Dataset(spark, data_dir).distinct_weather_rows())
+    return trace_revisions(Dataset(spark, data_dir, as_of=as_of).distinct_weather_rows())

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from railgauge.dataset import Dataset
+from railgauge.dataset import HISTORY_AS_OF, Dataset
 from railgauge.operators.joins import with_forecast
 from railgauge.operators.status import CITY_HOUR, LINE_HOUR
 from railgauge.operators.weather import forecasts_before_hour
@@ -16,9 +18,11 @@ def line_hour_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).line_hours()
 
 
-def weather_hour_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_hour_latest(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """One weather row per city and UTC hour. `is_forecast` if the hour had not begun by then."""
-    hours = Dataset(spark, data_dir).weather_hours()
+    hours = Dataset(spark, data_dir, as_of=as_of).weather_hours()
     return hours.selectExpr(
         *CITY_HOUR,
         "snapshot_id",
@@ -29,27 +33,33 @@ def weather_hour_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def status_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_weather_hourly(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """Every line's hourly status with the weather and calendar features of that hour."""
-    return Dataset(spark, data_dir).status_weather()
+    return Dataset(spark, data_dir, as_of=as_of).status_weather()
 
 
-def status_forecast_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_forecast_asof(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """Every line-hour with the forecast known before it began, so a model sees no future."""
-    dataset = Dataset(spark, data_dir)
+    dataset = Dataset(spark, data_dir, as_of=as_of)
     joined = with_forecast(dataset.line_hours(), forecasts_before_hour(dataset.weather_rows()))
     return joined.select(
         *LINE_HOUR, "is_disrupted", "forecast_snapshot_id", "forecast_at", *WEATHER_MEASURES
     )
 
 
-def weather_known_at_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_known_at_fetch(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """The hours that had begun when their snapshot was taken, with humidity.
 
     Judging each row by its own snapshot's time, not by the clock of the run, means that a rerun
     next week does not let in what was only a forecast.
     """
-    rows = Dataset(spark, data_dir).distinct_weather_rows().where("observed_at <= ingested_at")
+    rows = Dataset(spark, data_dir, as_of=as_of).distinct_weather_rows().where("observed_at <= ingested_at")
     return rows.select(
         "snapshot_id",
         "position",

@@ -44,21 +44,27 @@ def mentions(notices: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def reconcile(line_hours: DataFrame, notices: DataFrame) -> DataFrame:
-    """The line-hours that are disrupted, named by a notice or both, and which of these."""
+def with_notices(line_hours: DataFrame, notices: DataFrame) -> DataFrame:
+    """Each line-hour with a status or a notice, its `notice_ids`, and whether the two agree."""
     agreement = """
-        CASE WHEN notices IS NULL THEN 'status_only'
+        CASE WHEN notice_ids IS NULL THEN if(is_disrupted, 'status_only', 'neither')
              WHEN is_disrupted THEN 'both'
-             ELSE 'notice_only' END AS agreement
+             ELSE 'notice_only' END
     """
-    covered = mentions(notices).groupBy(*LINE_HOUR).agg(F.count("*").alias("notices"))
-    return (
-        line_hours.join(covered, LINE_HOUR, "full")
-        .where("is_disrupted OR notices IS NOT NULL")
-        .selectExpr(*LINE_HOUR, agreement, "severity", "coalesce(notices, 0) AS notices")
+    ids = F.sort_array(F.collect_list("notice_id")).alias("notice_ids")
+    covered = mentions(notices).groupBy(*LINE_HOUR).agg(ids)
+    return line_hours.join(covered, LINE_HOUR, "full").withColumns(
+        {"agreement": F.expr(agreement), "notice_ids": F.coalesce("notice_ids", F.array())}
     )
 
 
+def reconcile(line_hours: DataFrame, notices: DataFrame) -> DataFrame:
+    """The line-hours that are disrupted, named by a notice or both, and which of these."""
+    compared = with_notices(line_hours, notices).where("agreement != 'neither'")
+    count = "bigint(size(notice_ids)) AS notices"
+    return compared.selectExpr(*LINE_HOUR, "agreement", "severity", count)
+
+
 def lead_times(episodes: DataFrame, notices: DataFrame) -> DataFrame:
     """Per episode, the oldest notice naming the line during it, and how many hours it came before.
 

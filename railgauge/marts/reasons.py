@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.dataset import Dataset
+from railgauge.dataset import HISTORY_AS_OF, Dataset
 from railgauge.days import ALL_DAYS, Days
 from railgauge.functions.times import utc_hour, week_start
 from railgauge.operators.envelopes import with_known_time
@@ -103,9 +105,11 @@ def distinct_reasons_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_messages(gold.message_sketches.read())
 
 
-def reason_terms_in_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+def reason_terms_in_rain(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """The words in disruption reasons that are typical of hours with heavy rain."""
-    dataset = Dataset(spark, data_dir)
+    dataset = Dataset(spark, data_dir, as_of=as_of)
     return terms_by_rain(dataset.status_rows(["reason"]), dataset.weather_hours())
 
 

@@ -1,4 +1,4 @@
--- uses: status_weather_hourly
+-- uses: status_weather_hourly, latest_forecast_hours
 WITH strata AS (
     SELECT
         city_id,
@@ -6,7 +6,8 @@ WITH strata AS (
         count(*) FILTER (is_heavy_rain AND is_disrupted) AS wet_disrupted,
         count(*) FILTER (NOT is_heavy_rain) AS dry,
         count(*) FILTER (NOT is_heavy_rain AND is_disrupted) AS dry_disrupted
-    FROM status_weather_hourly
+    FROM (SELECT * EXCLUDE (is_heavy_rain) FROM status_weather_hourly)
+    JOIN latest_forecast_hours USING (city_id, hour_utc)
     GROUP BY city_id, line_id, is_peak_hour
     HAVING wet > 0 AND dry > 0
 )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.dataset import Dataset
+from railgauge.dataset import HISTORY_AS_OF, Dataset
 from railgauge.functions.quantiles import percentiles
 from railgauge.operators.series import fill_missing_hours, interpolate
 from railgauge.operators.status import CITY_HOUR
@@ -69,16 +71,22 @@ def profile_measures(weather_rows: DataFrame) -> DataFrame:
     return summaries.select("city_id", "measure", "summary.*")
 
 
-def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_gap_fill(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """An unbroken hourly weather series per city."""
-    return fill_gaps(Dataset(spark, data_dir).weather_hours())
+    return fill_gaps(Dataset(spark, data_dir, as_of=as_of).weather_hours())
 
 
-def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_daily_summary(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """Each city's weather per local day."""
-    return summarise_days(Dataset(spark, data_dir).weather_hours())
+    return summarise_days(Dataset(spark, data_dir, as_of=as_of).weather_hours())
 
 
-def weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_quantiles(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """The spread of every silver weather measure per city, for setting thresholds."""
-    return profile_measures(Dataset(spark, data_dir).weather_rows())
+    return profile_measures(Dataset(spark, data_dir, as_of=as_of).weather_rows())

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railgauge.dataset import Dataset
+from railgauge.dataset import HISTORY_AS_OF, Dataset
 from railgauge.functions.times import add_hours, hour_from_number, hour_number
 from railgauge.operators.ranks import with_weight_below
 from railgauge.operators.series import run_bounds, with_run_id
@@ -158,9 +160,11 @@ def rates_by_band(line_hours: DataFrame, weather_hours: DataFrame, bands: int =
     )
 
 
-def disruption_rate_by_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def disruption_rate_by_conditions(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """Each line's disruption rate in and out of peak hours, with and without heavy rain."""
-    return rates_by_conditions(Dataset(spark, data_dir).status_weather())
+    return rates_by_conditions(Dataset(spark, data_dir, as_of=as_of).status_weather())
 
 
 def rain_attributable_disruption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,19 +172,25 @@ def rain_attributable_disruption(spark: SparkSession, data_dir: str) -> DataFram
     return excess_in_rain(Dataset(spark, data_dir).status_weather())
 
 
-def heavy_rain_spell_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_rain_spell_impact(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """What each spell of heavy rain did to its city's disruption rate."""
-    dataset = Dataset(spark, data_dir)
+    dataset = Dataset(spark, data_dir, as_of=as_of)
     return rain_spell_impact(dataset.line_hours(), dataset.weather_hours())
 
 
-def weather_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_lag_correlation(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """How each city's disruptions follow the weather of zero to six hours earlier."""
-    dataset = Dataset(spark, data_dir)
+    dataset = Dataset(spark, data_dir, as_of=as_of)
     return lag_correlations(dataset.line_hours(), dataset.weather_hours())
 
 
-def disruption_by_weather_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def disruption_by_weather_band(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """How the disruption rate changes across the tenths of each weather measure."""
-    dataset = Dataset(spark, data_dir)
+    dataset = Dataset(spark, data_dir, as_of=as_of)
     return rates_by_band(dataset.line_hours(), dataset.weather_hours())

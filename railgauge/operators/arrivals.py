@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from railgauge.functions.times import utc_hour
 from railgauge.operators.rows import union_all
+from railgauge.operators.series import fill_missing_hours
+from railgauge.operators.status import CITY_HOUR
+from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.sources.feeds import DISRUPTIONS, FORECAST, LINE_STATUS, Feed
 
 ARRIVAL_COLUMNS = {LINE_STATUS: "status_at", DISRUPTIONS: "disruptions_at", FORECAST: "weather_at"}
@@ -37,3 +40,25 @@ def complete_at() -> Column:
     """When the last of the feeds first arrived; null while any is absent."""
     all_arrived = reduce(operator.and_, map(F.isnotnull, ARRIVAL_COLUMNS.values()))
     return F.when(all_arrived, F.greatest(*ARRIVAL_COLUMNS.values()))
+
+
+def feed_state(complete: Column, rules: Rules = DEFAULT_RULES) -> Column:
+    """`ready`, `late` or `missing`, for an hour whose feeds were complete at some time or never."""
+    is_in_time = complete <= rules.deadline("hour_utc")
+    return F.when(complete.isNull(), "missing").when(is_in_time, "ready").otherwise("late")
+
+
+def unready_hours(arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """From a city's first hour to its last: those not ready, with their late and missing feeds."""
+
+    def feeds_where(condition: Callable[[Column], Column]) -> Column:
+        names = (F.when(condition(F.col(at)), feed.name) for feed, at in ARRIVAL_COLUMNS.items())
+        return F.array_compact(F.array(*names))
+
+    hours = fill_missing_hours(arrivals.select(*CITY_HOUR, *ARRIVAL_COLUMNS.values()), ["city_id"])
+    return hours.select(
+        *CITY_HOUR,
+        feed_state(complete_at(), rules).alias("state"),
+        feeds_where(lambda at: at > rules.deadline("hour_utc")).alias("late_feeds"),
+        feeds_where(F.isnull).alias("missing_feeds"),
+    ).where("state != 'ready'")

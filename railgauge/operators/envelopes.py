@@ -13,6 +13,7 @@ from railgauge.days import Days
 from railgauge.functions.json_text import (
     is_json_object,
     json_array_size,
+    json_elements,
     on_one_line,
     parse_json_object,
 )
@@ -20,8 +21,12 @@ from railgauge.functions.object_keys import key_folders, object_key
 from railgauge.functions.times import format_instant, parse_instant, utc_date
 from railgauge.operators.rows import with_costly_column
 from railgauge.sources.feeds import Feed
+from railgauge.sources.schemas import NOTICE_RECORDS
 
 FIRST_HTTP_ERROR = 400
+# A city has one envelope per object key: the one that is greatest in this order.
+ENVELOPE_KEY = ["city_id", "object_key"]
+FETCH_ORDER = ["fetched_at", "response_id"]
 
 # The first four fields say whose envelope a line is, since many cities share a file.
 _HEADER_SCHEMA = """
@@ -42,7 +47,7 @@ def reply_size(expects_list: Column) -> Column:
 
 
 def wrap_replies(responses: DataFrame, feed: Feed) -> DataFrame:
-    """One line of JSON (`body`) per good reply of a feed, with the folders it belongs in.
+    """One line of JSON (`body`) per good reply of a feed, with its key, order and folders.
 
     The reply is embedded as text, so unknown fields and the spelling of numbers survive. The key
     and `ingested_at` come from the scheduled time, which makes a rerun replace the first run.
@@ -65,7 +70,7 @@ def wrap_replies(responses: DataFrame, feed: Feed) -> DataFrame:
     open_header = F.rtrim(F.to_json(header), F.lit("}"))
     line = F.concat(open_header, F.lit(_RECORDS_FIELD), on_one_line(F.col("body")), F.lit("}"))
     folders = [value.alias(level) for level, value in key_folders("object_key").items()]
-    return good.select(line.alias("body"), *folders)
+    return good.select(*ENVELOPE_KEY, *FETCH_ORDER, line.alias("body"), *folders)
 
 
 def with_envelope_header(lines: DataFrame) -> DataFrame:
@@ -77,16 +82,21 @@ def with_envelope_header(lines: DataFrame) -> DataFrame:
 def open_documents(documents: DataFrame, feed: Feed) -> DataFrame:
     """Open bronze documents. `is_corrupt` marks bodies that are not one JSON object.
 
-    A document has no number of its own, so `snapshot_id` is a hash of its city and key.
+    `snapshot_id` is a hash of the document's city and key, and so the same in every layout.
     """
-    schema = f"ingested_at string, records {feed.records_type}"
+    if feed.records_type == NOTICE_RECORDS:
+        schema = "ingested_at string"
+        records = F.when(F.isnotnull("envelope"), json_elements(F.col("body"), "records"))
+    else:
+        schema = f"ingested_at string, records {feed.records_type}"
+        records = F.col("envelope.records")
     parsed = with_costly_column(documents, "envelope", parse_json_object(F.col("body"), schema))
     return parsed.withColumns(
         {
             "snapshot_id": F.xxhash64("city_id", "object_key"),
             "is_corrupt": F.col("envelope").isNull(),
             "ingested_at": parse_instant(F.col("envelope.ingested_at")),
-            "records": F.col("envelope.records"),
+            "records": records,
         }
     ).drop("body", "envelope")
 

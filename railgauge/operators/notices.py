@@ -33,6 +33,11 @@ def notice_rows(envelopes: DataFrame) -> DataFrame:
     ).drop("notice")
 
 
+def with_text_of_invalid(notices: DataFrame) -> DataFrame:
+    """Keep `raw_text` only where the typed columns do not replace it."""
+    return notices.withColumn("raw_text", F.when(~F.col("is_valid"), F.col("raw_text")))
+
+
 def _distinct_strings(values: Column) -> Column:
     strings = F.array_compact(F.transform(values, variant_string))
     return F.coalesce(F.sort_array(F.array_distinct(strings)), F.array())

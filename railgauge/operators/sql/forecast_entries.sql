@@ -35,4 +35,4 @@ SELECT
     END AS observed_at
 FROM entries
 JOIN distinct_snapshots USING (snapshot_id)
-WHERE feed = 'forecast' AND observed_at <= TIMESTAMP '2025-01-01 00:00:00'
+WHERE feed = 'forecast' AND observed_at IS NOT NULL

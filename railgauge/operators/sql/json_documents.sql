@@ -12,4 +12,7 @@ SELECT
 FROM parsed_files
 WHERE partition_date IS NOT NULL
 UNION ALL BY NAME
-SELECT 'responses' AS origin, feed, city_id, partition_date, records FROM landed_envelopes
+SELECT
+    'responses' AS origin, feed, city_id, partition_date, records,
+    timezone('UTC', ingested_at::timestamptz) AS ingested_at
+FROM landed_envelopes

@@ -12,16 +12,17 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railgauge.dataset import Dataset
+from railgauge.dataset import HISTORY_AS_OF, Dataset
 from railgauge.days import ALL_DAYS, Days
 from railgauge.functions.times import instant_literal
 from railgauge.operators.envelopes import filed_on, without_redeliveries
-from railgauge.operators.notices import notice_rows
+from railgauge.operators.notices import notice_rows, with_text_of_invalid
 from railgauge.operators.status import status_rows
 from railgauge.operators.weather import weather_rows
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.session import run_side_by_side
 from railgauge.sources.feeds import DISRUPTIONS, FORECAST, LINE_STATUS
+from railgauge.storage.scratch import materialize
 from railgauge.storage.silver import SilverZone
 from railgauge.storage.tables import DailyTable
 
@@ -33,7 +34,8 @@ def backfill_status(
 ) -> dict[date, int]:
     """Replace `days` of the silver status table and return the rows stored per day."""
     table = SilverZone(snapshots.sparkSession, silver_root).status
-    table.replace_days(days, status_rows(table.cluster(filed_on(snapshots, days)), rules))
+    envelopes = table.cluster_days(filed_on(snapshots, days), days)
+    table.replace_days(days, status_rows(envelopes, rules))
     return _report(table, days)
 
 
@@ -41,28 +43,32 @@ def backfill_weather(
     snapshots: DataFrame,
     silver_root: str,
     days: Days,
-    as_of: datetime,
+    as_of: datetime | None,
     rules: Rules = DEFAULT_RULES,
 ) -> dict[date, int]:
     """Replace `days` of the silver weather table and return the rows stored per day."""
     table = SilverZone(snapshots.sparkSession, silver_root).weather
-    envelopes = table.cluster(filed_on(snapshots, days))
-    table.replace_days(days, weather_rows(envelopes, instant_literal(as_of), rules))
+    envelopes = table.cluster_days(filed_on(snapshots, days), days)
+    table.replace_days(days, weather_rows(envelopes, as_of and instant_literal(as_of), rules))
     return _report(table, days)
 
 
 def backfill_notices(snapshots: DataFrame, silver_root: str, days: Days) -> dict[date, int]:
     """Replace `days` of the silver notice table and of its quarantine of unusable raw text."""
     silver = SilverZone(snapshots.sparkSession, silver_root)
+    store_notices(silver, days, without_redeliveries(filed_on(snapshots, days)))
+    return _report(silver.notices, days)
+
+
+def store_notices(silver: SilverZone, days: Days, envelopes: DataFrame) -> None:
+    """Parse the notices of opened envelopes once, and replace `days` of both tables from that."""
     table, quarantine = silver.notices, silver.notice_quarantine
-    filed = filed_on(snapshots, days)
-    unusable = notice_rows(filed).where("NOT is_valid").dropDuplicates(["snapshot_id", "position"])
+    rows = materialize(with_text_of_invalid(notice_rows(envelopes)), "notices")
     run_side_by_side(
         silver.spark,
-        lambda: table.replace_days(days, notice_rows(table.cluster(without_redeliveries(filed)))),
-        lambda: quarantine.replace_days(days, quarantine.cluster(unusable)),
+        lambda: table.replace_days(days, table.cluster_days(rows, days)),
+        lambda: quarantine.replace_days(days, quarantine.cluster(rows.where("NOT is_valid"))),
     )
-    return _report(table, days)
 
 
 def status_silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +78,13 @@ def status_silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.status.read()
 
 
-def weather_silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_silver_backfill(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """The silver weather table that results from backfilling every day of `weather_snapshots`."""
     dataset = Dataset(spark, data_dir)
     silver = SilverZone.in_scratch(spark)
-    backfill_weather(dataset.snapshots(FORECAST), silver.root, ALL_DAYS, dataset.as_of)
+    backfill_weather(dataset.snapshots(FORECAST), silver.root, ALL_DAYS, as_of)
     return silver.weather.read()
 
 

@@ -1,4 +1,8 @@
-"""Turn days of bronze JSON into the silver status and weather tables."""
+"""Turn days of bronze JSON into the silver status, weather and notice tables.
+
+The JSON is parsed by the tasks that read it. They also write a single day; for a range of days the
+typed envelopes are gathered by day first.
+"""
 
 from __future__ import annotations
 
@@ -16,9 +20,10 @@ from railgauge.functions.times import instant_literal
 from railgauge.operators.envelopes import open_documents
 from railgauge.operators.status import STATUS_DROP_OUTCOMES, kept_statuses, status_items
 from railgauge.operators.weather import WEATHER_DROP_OUTCOMES, kept_weather, weather_items
+from railgauge.plans.backfill import store_notices
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.sources.bronze import read_bronze
-from railgauge.sources.feeds import FORECAST, LINE_STATUS, Feed
+from railgauge.sources.feeds import DISRUPTIONS, FORECAST, LINE_STATUS, Feed
 from railgauge.storage.silver import SilverZone
 from railgauge.storage.tables import DailyTable
 
@@ -50,8 +55,7 @@ def load_status(
 ) -> LoadReport:
     """Replace `days` of the silver status table from bronze. Other days stay as they are."""
     table = SilverZone(spark, silver_root).status
-    documents = table.cluster(read_bronze(spark, bronze_root, [feed], days))
-    items = status_items(open_documents(documents, feed))
+    items = status_items(_envelopes(table, bronze_root, feed, days))
     return _store(table, days, items, lambda rows: kept_statuses(rows, rules), STATUS_DROP_OUTCOMES)
 
 
@@ -75,11 +79,22 @@ def load_weather(
     if known_at_fetch:
         clock = F.when(F.isnotnull("ingested_at"), F.least(clock, "ingested_at"))
     table = SilverZone(spark, silver_root).weather
-    documents = table.cluster(read_bronze(spark, bronze_root, [feed], days))
-    items = weather_items(open_documents(documents, feed), clock, rules)
+    items = weather_items(_envelopes(table, bronze_root, feed, days), clock, rules)
     return _store(table, days, items, lambda rows: kept_weather(rows, rules), WEATHER_DROP_OUTCOMES)
 
 
+def load_notices(
+    spark: SparkSession, bronze_root: str, silver_root: str, days: Days, feed: Feed = DISRUPTIONS
+) -> LoadReport:
+    """Replace `days` of the silver notice table from bronze, and quarantine unusable notices."""
+    silver, observation = SilverZone(spark, silver_root), Observation()
+    envelopes = open_documents(read_bronze(spark, bronze_root, [feed], days), feed)
+    counted = envelopes.observe(observation, F.count_if("is_corrupt").alias("corrupt_files"))
+    store_notices(silver, days, counted)
+    corrupt_files = observation.get.get("corrupt_files", 0)
+    return LoadReport(silver.notices.rows_per_day(days), corrupt_files, dropped={})
+
+
 def status_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver status table that results from loading every day of `bronze_files`."""
     silver = SilverZone.in_scratch(spark)
@@ -96,6 +111,11 @@ def weather_bronze_to_silver(
     return silver.weather.read().drop("snapshot_id", "position", "hour_utc")
 
 
+def _envelopes(table: DailyTable, bronze_root: str, feed: Feed, days: Days) -> DataFrame:
+    documents = read_bronze(table.spark, bronze_root, [feed], days)
+    return table.cluster_days(open_documents(documents, feed), days)
+
+
 def _store(
     table: DailyTable,
     days: Days,

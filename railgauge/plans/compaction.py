@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.dataset import Dataset
+from railgauge.dataset import HISTORY_AS_OF, Dataset
 from railgauge.days import ALL_DAYS, Days
 from railgauge.operators.rows import latest_per_key
 from railgauge.operators.weather import FORECAST_ORDER
@@ -26,13 +28,15 @@ def compact_weather(spark: SparkSession, silver_root: str, days: Days) -> None:
     table.rewrite_days(days, lambda rows: latest_per_key(rows, key, FORECAST_ORDER))
 
 
-def silver_dedup_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_dedup_compaction(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """Backfill and compact all weather days; per day and city, what was and what is stored."""
     dataset = Dataset(spark, data_dir)
     silver = SilverZone.in_scratch(spark)
     key = ["partition_date", "city_id"]
 
-    backfill_weather(dataset.snapshots(FORECAST), silver.root, ALL_DAYS, dataset.as_of)
+    backfill_weather(dataset.snapshots(FORECAST), silver.root, ALL_DAYS, as_of)
     uncompacted = silver.weather.read().groupBy(*key).agg(F.count("*").alias("rows_before"))
     before = materialize(uncompacted, "rows-before")
     compact_weather(spark, silver.root, ALL_DAYS)

@@ -1,4 +1,4 @@
-"""The whole chain in one call: fetched replies to bronze JSON, and on to both silver tables."""
+"""The whole chain in one call: fetched replies to bronze JSON, to silver, and on to gold."""
 
 from __future__ import annotations
 
@@ -9,18 +9,27 @@ from pyspark.sql import functions as F
 
 from railgauge.dataset import Dataset
 from railgauge.days import ALL_DAYS, DaySet
-from railgauge.functions.times import utc_date
+from railgauge.functions.times import utc_date, utc_hour
+from railgauge.marts.notices import with_notices
+from railgauge.operators import arrivals
+from railgauge.operators.envelopes import reply_size, with_known_time
 from railgauge.operators.rows import union_all
-from railgauge.operators.status import CITY_DAY
-from railgauge.plans.bronze_to_silver import LoadReport, load_status, load_weather
+from railgauge.operators.status import CITY_DAY, CITY_HOUR
+from railgauge.plans.bronze_to_silver import LoadReport, load_notices, load_status, load_weather
+from railgauge.plans.gold import update_gold
 from railgauge.plans.landing import land_feeds
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.session import run_side_by_side
 from railgauge.sources.bronze import read_bronze
-from railgauge.sources.feeds import FEEDS
+from railgauge.sources.feeds import FEEDS, FORECAST, Feeds
+from railgauge.sources.schemas import WEATHER_MEASURES
+from railgauge.storage.gold import GoldZone
 from railgauge.storage.scratch import scratch_path
 from railgauge.storage.silver import SilverZone
 
+# The default clock of the queries that ingest a whole dataset.
+INGEST_AS_OF = datetime(2024, 4, 21, tzinfo=UTC)
+
 
 def ingest_responses(
     responses: DataFrame,
@@ -28,31 +37,65 @@ def ingest_responses(
     silver_root: str,
     as_of: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
+    feeds: Feeds = FEEDS,
+    tables: tuple[str, ...] = ("status", "weather", "notices"),
 ) -> dict[str, LoadReport]:
     """Land `responses`, then rebuild the silver days they fall on from the files in bronze.
 
     Every stage replaces its own output, so after a stop at any point the call can be repeated.
     """
     spark = responses.sparkSession
-    land_feeds(responses, bronze_root)
-    days = DaySet.found_in(responses, utc_date("scheduled_at"))
+    land_feeds(responses, bronze_root, feeds)
+    days = _days_of(responses)
     if not days:
         return {}
-    status, weather = run_side_by_side(
+    place = (spark, bronze_root, silver_root, days)
+    loads = {
+        "status": lambda: load_status(*place, rules, feeds.line_status),
+        "weather": lambda: load_weather(*place, as_of, rules, feeds.forecast),
+        "notices": lambda: load_notices(*place, feeds.disruptions),
+    }
+    reports = run_side_by_side(spark, *(loads[table] for table in tables))
+    return dict(zip(tables, reports, strict=True))
+
+
+def ingest_to_gold(
+    responses: DataFrame,
+    bronze_root: str,
+    silver_root: str,
+    gold_root: str,
+    as_of: datetime | None = None,
+    rules: Rules = DEFAULT_RULES,
+    feeds: Feeds = FEEDS,
+) -> DataFrame:
+    """Ingest `responses`, update gold and its line overview, and return the hours not ready.
+
+    Unlike the gate this holds no hour back: the overview marks those whose feeds were late or
+    missing. After a stop at any point the call can be repeated.
+    """
+    spark = responses.sparkSession
+    silver, gold = SilverZone(spark, silver_root), GoldZone(spark, gold_root)
+    run_side_by_side(
         spark,
-        lambda: load_status(spark, bronze_root, silver_root, days, rules),
-        lambda: load_weather(spark, bronze_root, silver_root, days, as_of, rules),
+        lambda: ingest_responses(responses, bronze_root, silver_root, as_of, rules, feeds),
+        lambda: silver.arrivals.upsert(_first_arrivals(responses), _earliest_arrivals),
     )
-    return {"status": status, "weather": weather}
+    if days := _days_of(responses):
+        noticed = with_known_time(silver.notices.read_days(days))
+        stale = update_gold(spark, silver_root, gold_root, days, rules)
+        stale = DaySet(days | stale | DaySet.found_in(noticed, utc_date("ingested_at")))
+        table = gold.line_overview
+        table.replace_days(stale, table.cluster(_overview(silver, gold, stale, rules)))
+    return arrivals.unready_hours(silver.arrivals.read_days(days.span), rules)
 
 
 def responses_to_silver(
-    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 4, 21, tzinfo=UTC)
+    spark: SparkSession, data_dir: str, as_of: datetime | None = INGEST_AS_OF
 ) -> DataFrame:
     """Ingest all of `api_responses`; per city and day, what bronze and silver then hold."""
-    bronze_root = scratch_path(spark, "bronze")
-    silver = SilverZone.in_scratch(spark)
-    ingest_responses(Dataset(spark, data_dir).api_responses(), bronze_root, silver.root, as_of)
+    bronze_root, silver = scratch_path(spark, "bronze"), SilverZone.in_scratch(spark)
+    responses = Dataset(spark, data_dir).api_responses()
+    ingest_responses(responses, bronze_root, silver.root, as_of, tables=("status", "weather"))
 
     flags = [
         (read_bronze(spark, bronze_root, FEEDS, ALL_DAYS), ["true AS envelopes"]),
@@ -62,3 +105,45 @@ def responses_to_silver(
     stored = union_all(rows.selectExpr(*CITY_DAY, *counted) for rows, counted in flags)
     counts = [F.count_if(name).alias(name) for name in stored.columns if name not in CITY_DAY]
     return stored.groupBy(*CITY_DAY).agg(*counts)
+
+
+def responses_to_gold(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = INGEST_AS_OF
+) -> DataFrame:
+    """Take all of `api_responses` to gold; each line-hour's status, notices, weather and feeds."""
+    bronze, silver, gold = (scratch_path(spark, zone) for zone in ("bronze", "silver", "gold"))
+    ingest_to_gold(Dataset(spark, data_dir).api_responses(), bronze, silver, gold, as_of)
+    return GoldZone(spark, gold).line_overview.read().drop("partition_date")
+
+
+def _days_of(responses: DataFrame) -> DaySet:
+    return DaySet.found_in(responses, utc_date("scheduled_at"))
+
+
+def _first_arrivals(responses: DataFrame) -> DataFrame:
+    """Every good reply counts, also one that a rerun has since replaced in bronze."""
+    is_good = reply_size(expects_list=F.col("feed") != FORECAST.name).isNotNull()
+    good = responses.where(F.col("feed").isin([feed.name for feed in FEEDS]) & is_good)
+    hour, day = utc_hour("scheduled_at"), utc_date("scheduled_at")
+    return (
+        good.withColumnRenamed("fetched_at", "landed_at")
+        .groupBy("city_id", hour.alias("hour_utc"), day.alias("partition_date"))
+        .agg(*arrivals.first_arrivals())
+    )
+
+
+def _earliest_arrivals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    earliest = (F.min(name).alias(name) for name in arrivals.ARRIVAL_COLUMNS.values())
+    return stored.unionByName(incoming).groupBy(*CITY_HOUR, "partition_date").agg(*earliest)
+
+
+def _overview(silver: SilverZone, gold: GoldZone, days: DaySet, rules: Rules) -> DataFrame:
+    is_due = F.col("is_valid") & days.holds_instant(F.col("ingested_at"))
+    lines = with_notices(gold.line_hours.read_days(days), silver.notices.read().where(is_due))
+    weather = gold.weather_hours.read_days(days)
+    state = arrivals.feed_state(arrivals.complete_at(), rules)
+    return (
+        lines.join(weather.select(*CITY_HOUR, *WEATHER_MEASURES, "is_heavy_rain"), CITY_HOUR, "left")
+        .join(silver.arrivals.read_days(days).drop("partition_date"), CITY_HOUR, "left")
+        .withColumns({"feed_state": state, "partition_date": utc_date("hour_utc")})
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -41,6 +41,6 @@ AUDITS: dict[str, Callable[[Dataset], DataFrame]] = {
 }
 
 
-def publish_audits(dataset: Dataset, root: str) -> list[str]:
-    """Replace each audit under `root` by that of the dataset's days, and return the paths."""
-    return publish(dataset.spark, root, AUDITS, lambda name: AUDITS[name](dataset))
+def publish_audits(dataset: Dataset, root: str, names: Iterable[str] = tuple(AUDITS)) -> list[str]:
+    """Replace the named audits under `root` by those of the dataset's days; return the paths."""
+    return publish(dataset.spark, root, names, lambda name: AUDITS[name](dataset))

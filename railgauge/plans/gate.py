@@ -1,4 +1,4 @@
-"""Run both silver transforms only for the hours whose three feeds all arrived in time.
+"""Run the silver transforms only for the hours whose three feeds all arrived in time.
 
 Each ready hour rebuilds its city's whole day from the files that had landed by its deadline. A
 day's last ready hour therefore determines its content, and catching up on any number of hours
@@ -8,9 +8,10 @@ and cities takes one pass over each feed.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +21,15 @@ from railgauge.days import ALL_DAYS, Days
 from railgauge.functions.object_keys import key_hour
 from railgauge.functions.times import hours_of_day, instant_literal
 from railgauge.operators.envelopes import open_documents
+from railgauge.operators.notices import notice_rows, with_text_of_invalid
 from railgauge.operators.rows import with_costly_column
 from railgauge.operators.status import CITY_DAY, CITY_HOUR, status_rows
 from railgauge.operators.weather import weather_rows
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.session import run_side_by_side
 from railgauge.sources.bronze import read_bronze
-from railgauge.sources.feeds import FEEDS, FORECAST, LINE_STATUS, PREFIXES, Feed
+from railgauge.sources.feeds import FEEDS, Feed, Feeds
+from railgauge.storage.scratch import materialize
 from railgauge.storage.silver import SilverZone
 from railgauge.storage.tables import DailyTable
 
@@ -60,42 +63,53 @@ def run_gated_transforms(
     days: Days,
     now: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
+    feeds: Feeds = FEEDS,
+    with_notices: bool = True,
 ) -> GateReport:
-    """Check the feeds of `days` and rebuild both silver tables for each city-day with a ready hour.
+    """Check the feeds of `days` and rebuild the silver tables for each city-day with a ready hour.
 
-    Other city-days keep their rows. Both writes depend on bronze alone, so a retry after a stop
+    Other city-days keep their rows. All writes depend on bronze alone, so a retry after a stop
     between them ends in the same tables. `now` only decides which empty hours are reported yet.
     """
 
-    def hourly_files(*feeds: Feed) -> DataFrame:
-        documents = read_bronze(spark, bronze_root, feeds, days)
-        hour = key_hour(F.col("object_key"), PREFIXES)
+    def hourly_files(*wanted: Feed) -> DataFrame:
+        documents = read_bronze(spark, bronze_root, wanted, days)
+        hour = key_hour(F.col("object_key"), feeds.prefixes)
         return with_costly_column(documents, "hour_utc", hour).where("hour_utc IS NOT NULL")
 
     silver = SilverZone(spark, silver_root)
-    checked = check_hours(hourly_files(*FEEDS), now or datetime.now(UTC), rules)
+    checked = check_hours(hourly_files(*feeds), now or datetime.now(UTC), rules, feeds)
     silver.gate_log.replace_days(days, silver.gate_log.cluster(checked))
     hours = silver.gate_log.read_days(days)
     due = hours.where("last_run_at IS NOT NULL")
 
     def landed_in_time(feed: Feed) -> DataFrame:
-        files = hourly_files(feed).join(due.select(*CITY_HOUR, "last_run_at"), CITY_HOUR)
-        return open_documents(files.where("landed_at <= last_run_at").drop("hour_utc"), feed)
+        deadlines = due.select(*CITY_HOUR, "last_run_at")
+        envelopes = open_documents(hourly_files(feed), feed).join(deadlines, CITY_HOUR)
+        return envelopes.where("landed_at <= last_run_at").drop("hour_utc")
 
     def load_status() -> None:
-        rows = status_rows(landed_in_time(LINE_STATUS), rules)
-        _replace_city_days(silver.status, days, due, rows)
+        flatten = partial(status_rows, rules=rules)
+        _replace_city_days(silver.status, days, due, landed_in_time(feeds.line_status), flatten)
 
     def load_weather() -> None:
-        rows = weather_rows(landed_in_time(FORECAST), F.col("last_run_at"), rules)
-        _replace_city_days(silver.weather, days, due, rows)
+        flatten = partial(weather_rows, as_of=F.col("last_run_at"), rules=rules)
+        _replace_city_days(silver.weather, days, due, landed_in_time(feeds.forecast), flatten)
 
-    run_side_by_side(spark, load_status, load_weather)
+    def load_notices() -> None:
+        parsed = with_text_of_invalid(notice_rows(landed_in_time(feeds.disruptions)))
+        rows = materialize(parsed, "notices")
+        _replace_city_days(silver.notices, days, due, rows)
+        _replace_city_days(silver.notice_quarantine, days, due, rows.where("NOT is_valid"))
+
+    run_side_by_side(spark, load_status, load_weather, *([load_notices] if with_notices else []))
     log.info("skipped hours and their missing feeds are in %s", silver.gate_log.folder.path)
     return GateReport(hours)
 
 
-def check_hours(files: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def check_hours(
+    files: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES, feeds: Feeds = FEEDS
+) -> DataFrame:
     """For each hour of the days on which a city has files, the feeds that missed the deadline.
 
     Hours after a day's last file are listed once their deadline has passed, so an outage that is
@@ -104,15 +118,15 @@ def check_hours(files: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -
     hour = F.col("hour_utc")
     in_time = F.col("landed_at") <= rules.deadline(hour)
     punctual_hours = [
-        F.collect_set(F.when(in_time & F.col("object_key").startswith(feed.prefix), hour))
-        for feed in FEEDS
+        F.collect_set(F.when(in_time & F.col("object_key").startswith(f"{prefix}/year="), hour))
+        for prefix in feeds.prefixes
     ]
     city_days = files.groupBy(*CITY_DAY).agg(
-        *(hours.alias(feed.name) for feed, hours in zip(FEEDS, punctual_hours, strict=True)),
+        *(hours.alias(feed.name) for feed, hours in zip(feeds, punctual_hours, strict=True)),
         rules.deadline(F.array_max(reduce(F.array_intersect, punctual_hours))).alias("last_run_at"),
         F.max(hour).alias("last_file_hour"),
     )
-    missing = [F.when(~F.array_contains(feed.name, hour), feed.name) for feed in FEEDS]
+    missing = [F.when(~F.array_contains(feed.name, hour), feed.name) for feed in feeds]
     return (
         city_days.withColumn("hour_utc", F.explode(hours_of_day("partition_date")))
         .where((hour <= F.col("last_file_hour")) | (rules.deadline(hour) < instant_literal(now)))
@@ -126,7 +140,7 @@ def gated_hourly_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate and transform every hour of `bronze_files`; the state each city-day ends in."""
     silver = SilverZone.in_scratch(spark)
     bronze_root = Dataset(spark, data_dir).path("bronze_files")
-    state = run_gated_transforms(spark, bronze_root, silver.root, ALL_DAYS).runs
+    state = run_gated_transforms(spark, bronze_root, silver.root, ALL_DAYS, with_notices=False).runs
     for name, table in (("status_rows", silver.status), ("weather_rows", silver.weather)):
         stored = table.read().groupBy(*CITY_DAY).agg(F.count("*").alias(name))
         state = state.join(stored, CITY_DAY, "left").fillna(0, [name])
@@ -134,10 +148,21 @@ def gated_hourly_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replace_city_days(
-    table: DailyTable, days: Days, city_days: DataFrame, rows: DataFrame
+    table: DailyTable,
+    days: Days,
+    city_days: DataFrame,
+    source: DataFrame,
+    flatten: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
+    """Once ready, a city-day stays so. Usually, then, no stored row is kept and none is staged."""
+
+    def untouched(stored: DataFrame) -> DataFrame:
+        return stored.join(city_days, CITY_DAY, "left_anti")
+
     def with_new_rows(stored: DataFrame) -> DataFrame:
-        untouched = stored.join(city_days, CITY_DAY, "left_anti")
-        return untouched.unionByName(rows.select(*stored.columns))
+        return untouched(stored).unionByName(flatten(source).select(*stored.columns))
 
-    table.rewrite_days(days, with_new_rows)
+    if untouched(table.read_days(days).select(*CITY_DAY).distinct()).isEmpty():
+        table.replace_days(days, flatten(table.cluster_days(source, days)))
+    else:
+        table.rewrite_days(days, with_new_rows)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.dataset import Dataset
+from railgauge.dataset import HISTORY_AS_OF, Dataset
 from railgauge.days import ALL_DAYS, Days, DaySet
 from railgauge.functions.times import utc_date
 from railgauge.operators.envelopes import with_known_time
@@ -68,9 +70,9 @@ def build_gold(
     """
     spark = statuses.sparkSession
     gold = GoldZone(spark, gold_root)
-    register_staging_views(statuses, weather)
-    due_statuses = spark.table(STATUS_VIEW).where(days.holds_instant(F.col("ingested_at")))
-    due_weather = spark.table(WEATHER_VIEW).where(days.holds_instant(F.col("hour_utc")))
+    views = register_staging_views(statuses, weather)
+    due_statuses = views[STATUS_VIEW].where(days.holds_instant(F.col("ingested_at")))
+    due_weather = views[WEATHER_VIEW].where(days.holds_instant(F.col("hour_utc")))
     run_side_by_side(
         spark,
         lambda: _store_hours(gold.line_hours, days, line_hours(due_statuses, rules)),
@@ -80,12 +82,17 @@ def build_gold(
     gold.city_daily.replace_days(days, gold.city_daily.cluster(mart))
 
 
-def register_staging_views(statuses: DataFrame, weather: DataFrame) -> None:
+def register_staging_views(statuses: DataFrame, weather: DataFrame) -> dict[str, DataFrame]:
     """Expose the silver rows that can be placed in time, with the columns that gold uses."""
     status_columns = [*LINE, "snapshot_id", "ingested_at", "mode_name", "severity"]
     weather_columns = [*CITY_HOUR, *FORECAST_ORDER, *WEATHER_MEASURES, "is_heavy_rain"]
-    with_known_time(statuses).select(*status_columns).createOrReplaceTempView(STATUS_VIEW)
-    with_known_time(weather).select(*weather_columns).createOrReplaceTempView(WEATHER_VIEW)
+    views = {
+        STATUS_VIEW: with_known_time(statuses).select(*status_columns),
+        WEATHER_VIEW: with_known_time(weather).select(*weather_columns),
+    }
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return views
 
 
 def city_days(status_hours: DataFrame, weather_hours: DataFrame) -> DataFrame:
@@ -108,11 +115,13 @@ def city_days(status_hours: DataFrame, weather_hours: DataFrame) -> DataFrame:
     return days.withColumn("disruption_rate", disruption_rate())
 
 
-def gold_city_daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_city_daily_build(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """The daily city mart that results from building gold over all snapshots."""
-    dataset = Dataset(spark, data_dir)
+    dataset = Dataset(spark, data_dir, as_of=as_of)
     gold = GoldZone.in_scratch(spark)
-    build_gold(dataset.status_rows(["mode_name"]), dataset.weather_rows(), gold.root)
+    build_gold(dataset.status_rows(["mode_name"]), dataset.unsuperseded_weather_rows(), gold.root)
     return gold.city_daily.read().withColumnRenamed("partition_date", "utc_date")
 
 

@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.dataset import Dataset
-from railgauge.functions.object_keys import FOLDER_LEVELS
-from railgauge.operators.envelopes import with_envelope_header, wrap_replies
+from railgauge.functions.object_keys import FOLDER_LEVELS, key_folders, object_key
+from railgauge.operators.envelopes import (
+    ENVELOPE_KEY,
+    FETCH_ORDER,
+    with_envelope_header,
+    wrap_replies,
+)
 from railgauge.operators.rows import latest_per_key, union_all
 from railgauge.session import map_concurrently
 from railgauge.sources.feeds import FEEDS, FORECAST, TRANSIT_FEEDS, Feed
@@ -24,7 +29,7 @@ def land_feeds(responses: DataFrame, bronze_root: str, feeds: Sequence[Feed] = F
     """Store the good replies of some feeds and return the envelopes written, read back.
 
     A city has one envelope per object key: the reply fetched last, whichever run brought it.
-    Only the hour folders that the replies fall in are rewritten, and other keys in them stay.
+    Only the hour folders in which that changes are written, and other keys in them stay.
     """
     spark = responses.sparkSession
     return union_all(
@@ -56,12 +61,27 @@ def _land_feed(responses: DataFrame, bronze_root: str, feed: Feed) -> DataFrame:
         FOLDER_LEVELS,
         file_format="text",
     )
-    stored = hour_files.upsert(wrap_replies(responses, feed), _keep_last_fetched)
+    envelopes = wrap_replies(responses, feed)
+    if hour_files.exists():
+        folders = key_folders(object_key(F.lit(feed.prefix), "scheduled_at"))
+        hours = hour_files.partitions_of(responses.withColumns(folders))
+        hour_files.upsert(_newer(envelopes, hour_files.read_partitions(hours)), _keep_last_fetched)
+        stored = hour_files.read_partitions(hours)
+    else:
+        stored = hour_files.upsert(envelopes, _keep_last_fetched)
     return with_envelope_header(stored).join(
         responses.select("response_id").distinct(), "response_id", "left_semi"
     )
 
 
+def _newer(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The envelopes that would change the store, so that hours landed before are left alone."""
+    order = F.struct(*FETCH_ORDER)
+    landed = with_envelope_header(stored).select(*ENVELOPE_KEY, order.alias("landed"))
+    compared = incoming.join(landed, ENVELOPE_KEY, "left")
+    return compared.where(F.isnull("landed") | (order > F.col("landed"))).drop("landed")
+
+
 def _keep_last_fetched(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    envelopes = with_envelope_header(stored.unionByName(incoming))
-    return latest_per_key(envelopes, ["city_id", "object_key"], ["fetched_at", "response_id"])
+    envelopes = with_envelope_header(stored).select(*incoming.columns).unionByName(incoming)
+    return latest_per_key(envelopes, ENVELOPE_KEY, FETCH_ORDER)

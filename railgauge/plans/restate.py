@@ -30,17 +30,19 @@ def current_versions(snapshots: DataFrame) -> DataFrame:
 
 
 def restate_late_days(
-    snapshots: DataFrame, silver_root: str, loaded_at: datetime, rules: Rules = DEFAULT_RULES
+    snapshots: DataFrame, silver_root: str, loaded_at: datetime | None, rules: Rules = DEFAULT_RULES
 ) -> DaySet:
     """Rebuild the days that got a snapshot after `loaded_at`, and return them.
 
-    The files of other days are not touched. A restated day that has no rows left is emptied.
+    Without `loaded_at` that is every day: the first load, under the same rule of one version per
+    run. The files of other days are not touched. A restated day that has no rows left is emptied.
     """
-    days = DaySet.found_in(snapshots.where(F.col("landed_at") > instant_literal(loaded_at)))
+    is_new = F.col("landed_at") > instant_literal(loaded_at) if loaded_at else F.lit(True)
+    days = DaySet.found_in(snapshots.where(is_new))
     if days:
         table = SilverZone(snapshots.sparkSession, silver_root).status
         versions = current_versions(filed_on(snapshots, days))
-        table.replace_days(days, status_rows(table.cluster(versions), rules))
+        table.replace_days(days, status_rows(table.cluster_days(versions, days), rules))
     log.info("restated %d days in %s", len(days), silver_root)
     return days
 

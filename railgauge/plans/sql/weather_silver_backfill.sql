@@ -10,3 +10,4 @@ SELECT
     is_heavy_rain,
     partition_date
 FROM forecast_entries
+WHERE observed_at <= TIMESTAMP '2025-01-01 00:00:00'

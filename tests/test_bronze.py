@@ -1,6 +1,7 @@
 """Landing replies in the bronze zone, and loading its layouts into silver."""
 
 import json
+import re
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -15,8 +16,9 @@ from railgauge.plans.gate import run_gated_transforms
 from railgauge.plans.landing import land_feeds
 from railgauge.sources.bronze import ONLY_CITY, read_bronze
 from railgauge.sources.feeds import DISRUPTIONS, FEEDS, FORECAST, LINE_STATUS
+from railgauge.storage import tables
 from railgauge.storage.silver import SilverZone
-from tests.compare import records
+from tests.compare import plan_of, records
 from tests.faults import Stop, data_files, lose_files_and_stop
 from tests.samples import (
     add_file,
@@ -131,6 +133,78 @@ def test_every_layout_loads_the_same_rows(spark, tmp_path, bronze, silver, layou
     assert stored == [(city, severity, clock("2024-06-15T09:00")) for severity in (9, 9, 10, 10)]
 
 
+def test_all_layouts_of_one_root_are_loaded_together(spark, bronze, silver):
+    nine = "2024-06-15T09:00"
+    reply = response(1, LINE_STATUS, nine, [line("landed", 10)])
+    land_feeds(frame(spark, "api_responses", reply), bronze, [LINE_STATUS])
+    write_loose_files(bronze, bronze_file(LINE_STATUS, nine, [line("in city", 10)], city_id=2))
+    write_loose_files(bronze, bronze_file(LINE_STATUS, nine, [line("bare", 10)]), city_folders=False)
+    load_status(spark, bronze, silver, DateRange.of_day(SATURDAY))
+    stored = records(SilverZone(spark, silver).status.read(), "city_id", "line_id")
+    assert stored == [(ONLY_CITY, "bare"), (1, "landed"), (2, "in city")]
+
+
+def test_an_ill_typed_element_costs_only_itself(spark, bronze, silver):
+    # Made-up faults: a number among the lines, and a fraction and a word among the measures.
+    lines = [line("a", 10, "9", 8.0), 5, {"id": 7, "lineStatuses": ["?", {"statusSeverity": 1}]}]
+    forecast = hourly("2024-06-15", 3, weather_code=[1, 3.0, 2.5], temperature_2m=[4, "n/a", 0.1])
+    for feed, reply in ((LINE_STATUS, lines), (FORECAST, forecast)):
+        write_loose_files(bronze, bronze_file(feed, "2024-06-15T09:00", reply))
+    load_status(spark, bronze, silver, ALL_DAYS)
+    load_weather(spark, bronze, silver, ALL_DAYS)
+    zone = SilverZone(spark, silver)
+    assert records(zone.status.read(), "line_id", "severity") == [("7", 1), ("a", 9), ("a", 10)]
+    hours = records(zone.weather.read(), "position", "weather_code", "temperature_c")
+    assert hours == [(0, 1, 4), (1, 3, None), (2, None, 0.1)]
+
+
+@pytest.mark.parametrize(("days", "shuffles"), [(DateRange.of_day(SATURDAY), 0), (ALL_DAYS, 1)])
+def test_raw_json_is_never_shuffled(spark, bronze, silver, monkeypatch, days, shuffles):
+    plans, write = [], tables.PartitionedTable._write
+
+    def noting_plan(table, rows) -> None:
+        plans.append(plan_of(rows))
+        write(table, rows)
+
+    monkeypatch.setattr(tables.PartitionedTable, "_write", noting_plan)
+    write_loose_files(bronze, *status_files())
+    load_status(spark, bronze, silver, days)
+    exchanges = re.findall(r"\(\d+\) Exchange\n.*", plans[0])
+    assert len(exchanges) == shuffles and "body" not in str(exchanges)
+
+
+def test_one_day_gets_one_file_if_small_and_all_cores_if_large(spark, bronze, silver, monkeypatch):
+    def files_after_load() -> int:
+        load_status(spark, bronze, silver, DateRange.of_day(SATURDAY))
+        return len(data_files(SilverZone(spark, silver).status, SATURDAY))
+
+    times = (f"2024-06-15T{hour:02d}:00" for hour in range(24))
+    write_loose_files(bronze, *(bronze_file(LINE_STATUS, at, [line("a", 10)]) for at in times))
+    assert files_after_load() == 1
+    monkeypatch.setattr(tables, "MIN_BYTES_PER_TASK", 100)
+    assert files_after_load() >= min(spark.sparkContext.defaultParallelism, 24) // 2
+
+
+def test_landing_a_day_again_writes_only_its_new_hours(spark, bronze):
+    replies = [response(hour, DISRUPTIONS, f"2024-06-15T{hour}:00", []) for hour in (10, 11)]
+    land_feeds(frame(spark, "api_responses", replies[0]), bronze, [DISRUPTIONS])
+    before = set(Path(bronze).rglob("part-*"))
+    land_feeds(frame(spark, "api_responses", *replies), bronze, [DISRUPTIONS])
+    assert before < set(Path(bronze).rglob("part-*"))
+
+
+def test_fields_are_found_at_any_depth(spark):
+    # Made-up bodies, nested deeper than a recursive parser goes. The last two are not JSON.
+    depth = 12_000
+    deep = '{"a":' + "[" * depth + '{"]": null}, %s' + "]" * depth + "}"
+    bodies = [deep % "1", deep % "NaN", deep[:-1] % "1"]
+    files = [bronze_file(FORECAST, "2024-06-15T09:00", None, body=body) for body in bodies]
+    fields = observed_fields(frame(spark, "bronze_files", *files)).where("json_type != 'array'")
+    inner = "a" + "[]" * depth
+    expected = [(inner, "number", 1), (inner, "object", 1), (f"{inner}.]", "null", 1)]
+    assert records(fields, "path", "json_type", "files") == expected
+
+
 def test_only_the_folders_of_the_days_asked_for_are_read(spark, bronze):
     write_loose_files(bronze, *status_files())
     documents = read_bronze(spark, bronze, [LINE_STATUS], DateRange.of_day(SUNDAY))
@@ -197,7 +271,8 @@ def test_the_chain_can_be_restarted_after_a_stop_between_its_stages(spark, bronz
     with pytest.raises(Stop), lose_files_and_stop(zone.weather):
         ingest_responses(responses, bronze, silver, utc(nine))
     reports = ingest_responses(responses, bronze, silver, utc(nine))
-    assert {name: report.rows for name, report in reports.items()} == {"status": 2, "weather": 11}
+    rows = {"status": 2, "weather": 11, "notices": 0}
+    assert {name: report.rows for name, report in reports.items()} == rows
     assert len(landed_envelopes(bronze)) == 3
 
 

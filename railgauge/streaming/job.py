@@ -47,8 +47,8 @@ class StreamJob:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def daily_table(self, name: str, schema: str) -> DailyTable:
-        return DailyTable(self.spark, self.path(name), schema)
+    def daily_table(self, name: str, schema: str, *then_by: str) -> DailyTable:
+        return DailyTable(self.spark, self.path(name), schema, *then_by)
 
     def batch_log(self, name: str, schema: str) -> BatchLog:
         return BatchLog(self.spark, self.path(name), schema)

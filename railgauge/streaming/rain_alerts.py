@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from railgauge.dataset import Dataset
-from railgauge.functions.times import add_hours, utc_date, utc_hour
+from railgauge.dataset import HISTORY_AS_OF, Dataset
+from railgauge.functions.times import add_hours, instant_literal, utc_date, utc_hour
 from railgauge.operators.envelopes import with_known_time
 from railgauge.operators.rows import union_all
 from railgauge.operators.status import CITY_HOUR, LINE, LINE_HOUR, status_rows
@@ -34,18 +36,18 @@ def start_rain_alerts(
     job: StreamJob,
     hours_after_rain: int = 2,
     rules: Rules = DEFAULT_RULES,
+    as_of: datetime | None = None,
 ) -> StreamingQuery:
     """Keep one alert per line-hour that is disrupted within `hours_after_rain` of heavy rain.
 
     Nothing is dropped for lateness, so a stream-stream join could never release its state. Both
     sides are folded into a daily table of evidence instead, and each batch joins again just the
-    days it changed.
+    days it changed. With an `as_of`, rain after it is left out.
     """
     alerts, evidence = rain_alerts_table(job), job.daily_table("rain_evidence", _ALERTS_SCHEMA)
-    sides = [
-        _disrupted_lines(status_snapshots, rules),
-        _hours_in_rain(weather_snapshots, hours_after_rain, rules),
-    ]
+    clock = as_of and instant_literal(as_of)
+    weather = weather_rows(with_known_time(weather_snapshots), clock, rules)
+    sides = [_disrupted_lines(status_snapshots, rules), _hours_in_rain(weather, hours_after_rain)]
     facts = union_all(sides).withColumn("partition_date", utc_date("hour_utc"))
 
     def store(batch: DataFrame, _batch_id: int) -> None:
@@ -55,11 +57,13 @@ def start_rain_alerts(
     return job.start_batches(facts, alerts.name, store)
 
 
-def stream_rain_disruption_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rain_disruption_alerts(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """The rain alerts that stand after streaming all status and weather snapshots."""
     job, dataset = StreamJob.in_scratch(spark), Dataset(spark, data_dir)
-    statuses = dataset.snapshot_stream(SEVERITIES)
-    start_rain_alerts(statuses, dataset.snapshot_stream(FORECAST), job).awaitTermination()
+    statuses, forecasts = map(dataset.snapshot_stream, (SEVERITIES, FORECAST))
+    start_rain_alerts(statuses, forecasts, job, as_of=as_of).awaitTermination()
     return rain_alerts_table(job).read().drop("partition_date")
 
 
@@ -70,9 +74,8 @@ def _disrupted_lines(snapshots: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _hours_in_rain(snapshots: DataFrame, hours_after: int, rules: Rules) -> DataFrame:
+def _hours_in_rain(rows: DataFrame, hours_after: int) -> DataFrame:
     """The hours covered by rain reports: heavy rain that a snapshot gives for its own hour."""
-    rows = weather_rows(with_known_time(snapshots), as_of=None, rules=rules)
     reports = rows.where(F.col("is_heavy_rain") & (F.col("hour_utc") == utc_hour("ingested_at")))
     return reports.withColumn("delay", F.expr(f"explode(sequence(0, {hours_after}))")).select(
         "city_id",

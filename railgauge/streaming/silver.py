@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from railgauge.dataset import Dataset
+from railgauge.dataset import HISTORY_AS_OF, Dataset
 from railgauge.functions.json_text import is_json_object
-from railgauge.functions.times import utc_date
+from railgauge.functions.times import instant_literal, utc_date
 from railgauge.operators.envelopes import open_documents
 from railgauge.operators.status import status_rows
 from railgauge.operators.weather import latest_weather, weather_rows, without_superseded_forecasts
@@ -54,16 +56,20 @@ def start_status_append(
 
 
 def start_weather_upsert(
-    snapshots: DataFrame, job: StreamJob, rules: Rules = DEFAULT_RULES
+    snapshots: DataFrame,
+    job: StreamJob,
+    rules: Rules = DEFAULT_RULES,
+    as_of: datetime | None = None,
 ) -> StreamingQuery:
-    """Keep the latest weather per city and hour, future hours included.
+    """Keep the latest weather per city and hour: up to `as_of` or, without one, of all hours.
 
     The newer of the stored and the arriving row wins, so order and replays make no difference.
     """
     table = weather_hours_table(job)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        rows = weather_rows(without_superseded_forecasts(batch), as_of=None, rules=rules)
+        clock = as_of and instant_literal(as_of)
+        rows = weather_rows(without_superseded_forecasts(batch), clock, rules)
         hours = rows.withColumn("partition_date", utc_date("hour_utc")).select(*table.schema.names)
         table.upsert(hours, lambda stored, incoming: latest_weather(stored.unionByName(incoming)))
 
@@ -78,9 +84,11 @@ def stream_status_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_table(job).read().drop("snapshot_id")
 
 
-def stream_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weather_upsert(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """The latest weather per city and hour after streaming all forecast snapshots."""
     job = StreamJob.in_scratch(spark)
     snapshots = Dataset(spark, data_dir).snapshot_stream(FORECAST)
-    start_weather_upsert(snapshots, job).awaitTermination()
+    start_weather_upsert(snapshots, job, as_of=as_of).awaitTermination()
     return weather_hours_table(job).read().drop("position", "partition_date")

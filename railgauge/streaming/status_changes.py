@@ -20,7 +20,7 @@ from railgauge.operators.rows import union_all
 from railgauge.operators.status import LINE, status_rows
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.sources.feeds import SEVERITIES
-from railgauge.storage.tables import CityBucketTable
+from railgauge.storage.tables import PartitionedTable
 from railgauge.streaming.job import BatchLog, StreamJob
 
 _ALERTS_SCHEMA = """
@@ -31,7 +31,8 @@ _LEADERS_SCHEMA = """
     city_id bigint, line_id string,
     reading struct<
         age: bigint, batch_id: bigint, landed_at: timestamp, snapshot_id: bigint, severity: int
-    >
+    >,
+    turn int
 """
 
 
@@ -44,26 +45,23 @@ def start_status_alerts(
 ) -> StreamingQuery:
     """Append each alert once. Lines start as not disrupted and are never forgotten.
 
-    The leaders are stored beside the alerts, each line's latest batch apart from those before it,
-    so a replayed batch starts from the same state as it did the first time.
+    A batch reads the leaders that the one before it wrote, and writes its own once, to the other of
+    two partitions. So a replayed batch starts from the same state as it did the first time.
     """
     alerts = status_alerts(job)
-    leaders = CityBucketTable(job.spark, job.path("line_leaders"), _LEADERS_SCHEMA)
+    leaders = PartitionedTable(job.spark, job.path("line_states"), _LEADERS_SCHEMA, ["turn"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # Copies cannot change a minimum, so only the ordered scan pays for removing them.
-        daily = _leaders(_readings(batch, batch_id), *LINE, "day").persist()
-        readings = _readings(without_redeliveries(batch), batch_id)
-        is_earlier = (F.col("reading.batch_id") < batch_id).alias("is_earlier")
+        turn = batch_id % 2
+        earlier = leaders.read().where(F.col("turn") != turn).drop("turn")
+        readings = _readings(without_redeliveries(batch), batch_id).persist()
+        daily = _leaders(readings, *LINE, "day")
         try:
-            known = leaders.upsert(
-                leaders.with_bucket(daily.drop("day")),
-                lambda *parts: _leaders(union_all(parts), *LINE, "city_bucket", is_earlier),
-            )
-            compared = _with_previous(readings, daily, known.where(is_earlier))
-            alerts.append(_changes(compared, rules), batch_id)
+            alerts.append(_changes(_with_previous(readings, daily, earlier), rules), batch_id)
+            current = _leaders(union_all([earlier, daily]), *LINE)
+            leaders.overwrite_partitions(current.withColumn("turn", F.lit(turn)))
         finally:
-            daily.unpersist()
+            readings.unpersist()
 
     return job.start_batches(snapshots, alerts.name, store)
 

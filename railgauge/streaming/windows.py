@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railgauge.dataset import Dataset
+from railgauge.days import DaySet
 from railgauge.functions.times import utc_date
 from railgauge.operators.rows import with_costly_column
 from railgauge.operators.status import kept_severities
@@ -14,13 +15,16 @@ from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.sources.feeds import SEVERITIES
 from railgauge.storage.tables import DailyTable
 from railgauge.streaming.job import BatchLog, StreamJob
-from railgauge.streaming.sightings import first_sightings
 
 _WINDOW_KEY = ["city_id", "window_start", "window_end", "partition_date"]
 _WINDOWS_SCHEMA = """
     city_id bigint, window_start timestamp, window_end timestamp, statuses bigint,
     disrupted_statuses bigint, worst_severity int, last_batch_id bigint, partition_date date
 """
+_TALLIES_SCHEMA = """
+    snapshot_id bigint, city_id bigint, ingested_at timestamp, cause string, statuses int,
+    disrupted_statuses int, worst_severity int, partition_date date, batch_id bigint
+"""
 
 
 def windows_table(job: StreamJob) -> DailyTable:
@@ -33,34 +37,30 @@ def set_aside_log(job: StreamJob) -> BatchLog:
 
 
 def start_disruption_windows(
-    snapshots: DataFrame,
-    job: StreamJob,
-    window_hours: int = 3,
-    max_disorder: str = "1 day",
-    rules: Rules = DEFAULT_RULES,
+    snapshots: DataFrame, job: StreamJob, window_hours: int = 3, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Count each snapshot once into the windows around its `ingested_at`.
 
-    The watermark follows `landed_at`, the order of arrival, and only bounds the memory of which
-    snapshots were seen; files may be out of that order by `max_disorder`. Windows are added up in
-    the table rather than in state, so open windows are visible at once and a snapshot with a wild
-    `ingested_at` cannot push a watermark past the others.
+    There is no watermark, so files may come in any order. Each batch notes its new snapshots in a
+    daily table, and looks for earlier copies only on the days that its own were filed under.
+    Windows are added up in their table rather than in state, so open ones are visible at once.
     """
     table, set_aside = windows_table(job), set_aside_log(job)
-    tallies = _tally_snapshots(snapshots, rules).withWatermark("landed_at", max_disorder)
-    first_deliveries = first_sightings(tallies, tallies.columns)
+    seen = job.daily_table("seen_snapshots", _TALLIES_SCHEMA, "batch_id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            unusable = batch.where("cause IS NOT NULL").groupBy("cause")
-            set_aside.append(unusable.agg(F.count("*").alias("snapshots")), batch_id)
-            counts = _count_windows(batch.where("cause IS NULL AND statuses > 0"), window_hours)
-            table.upsert(counts.selectExpr("*", f"bigint({batch_id}) AS last_batch_id"), _add_once)
-        finally:
-            batch.unpersist()
+        days = DaySet.found_in(batch)
+        earlier = seen.read_days(days).where(F.col("batch_id") < batch_id)
+        unseen = _tally_snapshots(batch, rules).distinct().join(earlier, "snapshot_id", "left_anti")
+        seen.overwrite_partitions(seen.cluster(unseen.withColumn("batch_id", F.lit(batch_id))))
+
+        new = seen.read_days(days).where(F.col("batch_id") == batch_id)
+        unusable = new.where("cause IS NOT NULL").groupBy("cause")
+        set_aside.append(unusable.agg(F.count("*").alias("snapshots")), batch_id)
+        counts = _count_windows(new.where("cause IS NULL AND statuses > 0"), window_hours)
+        table.upsert(counts.selectExpr("*", f"bigint({batch_id}) AS last_batch_id"), _add_once)
 
-    return job.start_batches(first_deliveries, table.name, store)
+    return job.start_batches(snapshots, table.name, store)
 
 
 def stream_disruption_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def _tally_snapshots(snapshots: DataFrame, rules: Rules) -> DataFrame:
     return with_costly_column(snapshots, "severities", kept_severities(F.col("records"))).select(
         "snapshot_id",
         "city_id",
-        "landed_at",
+        "partition_date",
         "ingested_at",
         cause.alias("cause"),
         F.array_size("severities").alias("statuses"),

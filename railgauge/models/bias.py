@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.dataset import HISTORY_CUT, Dataset
+from railgauge.dataset import HISTORY_AS_OF, HISTORY_CUT, Dataset
 from railgauge.functions.times import instant_literal
 from railgauge.operators.status import CITY_HOUR
 
@@ -60,8 +60,10 @@ def fit_temperature_corrections(
     )
 
 
-def forecast_bias_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_bias_correction(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """Each city's temperature correction, and whether it helps on later hours."""
-    dataset = Dataset(spark, data_dir)
+    dataset = Dataset(spark, data_dir, as_of=as_of)
     forecasts, archive = dataset.distinct_weather_rows(), dataset.archive_hours()
     return fit_temperature_corrections(forecasts, archive, HISTORY_CUT)

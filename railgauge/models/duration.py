@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.dataset import HISTORY_CUT, Dataset
+from railgauge.dataset import HISTORY_AS_OF, HISTORY_CUT, Dataset
 from railgauge.functions.times import instant_literal
 from railgauge.marts.episodes import find_episodes
 from railgauge.models.evaluation import report_metrics
@@ -64,8 +64,10 @@ def train_duration_model(
     )
 
 
-def episode_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def episode_duration_model(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """Train the duration model; the true and the predicted length of every test episode."""
-    dataset, model_path = Dataset(spark, data_dir), scratch_path(spark, "duration-model")
+    dataset, model_path = Dataset(spark, data_dir, as_of=as_of), scratch_path(spark, "duration-model")
     episodes = find_episodes(dataset.line_hours())
     return train_duration_model(episodes, dataset.weather_hours(), HISTORY_CUT, model_path)

@@ -6,46 +6,47 @@ import json
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railgauge.operators.ranks import with_weight_below
 from railgauge.storage.folder import Folder
 
 log = logging.getLogger(__name__)
 
-SCORE_BINS = 10_000
 METRICS_FILE = "metrics.json"
 
 # Keeps the loss of a confident miss finite.
 _LEAST_PROBABILITY = 1e-15
 
 
+def log_loss(scored: DataFrame) -> float | None:
+    """The mean surprise of `probability` at the boolean `label`; None without rows."""
+    return scored.agg(F.avg(_loss(F.col("probability")))).first()[0]
+
+
 def classification_quality(
     scored: DataFrame, score: str = "probability"
 ) -> dict[str, float | None]:
-    """The `rows`, `auc` and `log_loss` of a score from 0 to 1 against the boolean `label`.
+    """The `rows`, exact `auc` and `log_loss` of a score from 0 to 1 against the boolean `label`.
 
-    One aggregation into `SCORE_BINS` bins replaces a sort of all rows; scores in a bin count as
-    ties. Figures that the rows cannot give, such as an AUC without both labels, are None.
+    Equal scores count half. Figures that the rows cannot give, such as an AUC without both labels,
+    are None.
     """
-    likelihood = f"greatest(if(label, score, 1 - score), {_LEAST_PROBABILITY})"
-    bins = (
-        scored.selectExpr("label", f"double({score}) AS score")
-        .groupBy(F.expr(f"floor(score * {SCORE_BINS}) AS bin"))
-        .agg(F.count_if("label"), F.expr("count_if(NOT label)"), F.expr(f"-sum(ln({likelihood}))"))
+    value = F.col(score).cast("double")
+    by_score = scored.groupBy(F.lit(0).alias("everything"), value.alias("score")).agg(
+        F.count_if("label").alias("positives"),
+        F.count_if(~F.col("label")).alias("negatives"),
+        F.sum(_loss(value)).alias("loss"),
+    )
+    ranked = with_weight_below(by_score, "everything", "score", "negatives")
+    ordered_pairs = "sum(positives * (weight_below + negatives / 2))"
+    figures = ranked.selectExpr(
+        "coalesce(sum(positives + negatives), 0) AS rows",
+        f"try_divide({ordered_pairs}, double(sum(positives)) * sum(negatives)) AS auc",
+        "sum(loss) / sum(positives + negatives) AS log_loss",
     )
-    positives = negatives = ordered_pairs = loss = 0
-    for _, bin_positives, bin_negatives, bin_loss in sorted(bins.collect()):
-        ordered_pairs += bin_positives * (negatives + bin_negatives / 2)
-        positives += bin_positives
-        negatives += bin_negatives
-        loss += bin_loss
-    rows = positives + negatives
-    return {
-        "rows": rows,
-        "auc": ordered_pairs / (positives * negatives) if positives and negatives else None,
-        "log_loss": loss / rows if rows else None,
-    }
+    return figures.first().asDict()
 
 
 def calibration(scored: DataFrame, bands: int = 20) -> DataFrame:
@@ -62,3 +63,8 @@ def report_metrics(spark: SparkSession, model_path: str, metrics: Mapping[str, o
     """Log a model's test figures and store them in its folder."""
     log.info("test figures of %s: %s", model_path, metrics)
     Folder(spark, model_path).write_text(METRICS_FILE, json.dumps(metrics, indent=2))
+
+
+def _loss(score: Column) -> Column:
+    likelihood = F.when(F.col("label"), score).otherwise(1 - score)
+    return -F.ln(F.greatest(likelihood, F.lit(_LEAST_PROBABILITY)))

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.dataset import HISTORY_CUT, Dataset
+from railgauge.dataset import HISTORY_AS_OF, HISTORY_CUT, Dataset
 from railgauge.days import ALL_DAYS
 from railgauge.functions.times import add_hours, instant_literal, utc_date
 from railgauge.operators.joins import with_forecast
@@ -90,9 +90,11 @@ def build_feature_table(
     return table.read().drop("partition_date")
 
 
-def disruption_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def disruption_feature_table(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """The labelled line-hour table for predicting disruptions, built over all snapshots."""
-    dataset, gold_root = Dataset(spark, data_dir), scratch_path(spark, "gold")
+    dataset, gold_root = Dataset(spark, data_dir, as_of=as_of), scratch_path(spark, "gold")
     labelled = dataset.line_hours().select(*LINE_HOUR, "severity", "is_disrupted")
     hours = materialize(labelled, "line-hours")
     return build_feature_table(hours, dataset.weather_rows(), gold_root, HISTORY_CUT)

@@ -7,7 +7,8 @@ expressions, so scoring stays in generated code and needs neither vectors nor a
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+import math
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Estimator
@@ -17,7 +18,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.operators.rows import union_all
 from railgauge.operators.status import disruption_rate
 from railgauge.storage.folder import Folder
 
@@ -60,13 +60,20 @@ class LinearModel:
 
 
 def fit_classifier(train: DataFrame, features: Mapping[str, str], penalty: float) -> LinearModel:
-    """Logistic regression of the boolean `label`, with an L2 penalty."""
-    return _fit_centred(train, features, LogisticRegression(regParam=penalty, tol=1e-4))
+    """Logistic regression of the boolean `label`, with an L2 penalty.
+
+    Unless both labels occur, the model is constant, at the rate of the rule of succession.
+    """
+
+    def constant(label: float, rows: int) -> float:
+        return math.log((label * rows + 1) / ((1 - label) * rows + 1))
+
+    return _fit_centred(train, features, LogisticRegression(regParam=penalty, tol=1e-4), constant)
 
 
 def fit_regression(train: DataFrame, features: Mapping[str, str], penalty: float) -> LinearModel:
-    """Ridge regression of the numeric `label`."""
-    return _fit_centred(train, features, LinearRegression(regParam=penalty))
+    """Ridge regression of the numeric `label`. It is constant if the label is, and 0 without rows."""
+    return _fit_centred(train, features, LinearRegression(regParam=penalty), lambda label, _: label)
 
 
 def fit_log_odds(counts: DataFrame, terms: Iterable[str]) -> LinearModel:
@@ -82,17 +89,23 @@ def fit_log_odds(counts: DataFrame, terms: Iterable[str]) -> LinearModel:
 
 
 def _fit_centred(
-    train: DataFrame, features: Mapping[str, str], estimator: Estimator
+    train: DataFrame,
+    features: Mapping[str, str],
+    estimator: Estimator,
+    constant: Callable[[float, int], float],
 ) -> LinearModel:
-    """Centre the features on their training means.
+    """Centre the features on their training means, and fit unless there is nothing to learn.
 
-    Two average rows labelled 0 and 1 are added, so that an empty or one-sided history still gives
-    a model, if a vague one.
+    Then `constant` gives the intercept from the only label and the number of rows.
     """
-    means = train.selectExpr(*(f"avg(double({sql})) AS {name}" for name, sql in features.items()))
-    centres = {name: mean or 0.0 for name, mean in means.first().asDict().items()}
-    prior = train.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
-    examples = union_all([train.withColumn("label", F.expr("double(label)")), prior])
+    examples = train.withColumn("label", F.expr("double(label)"))
+    rows, least, greatest, *means = examples.selectExpr(
+        "count(*)", "min(label)", "max(label)", *(f"avg(double({x}))" for x in features.values())
+    ).first()
+    centres = {name: mean or 0.0 for name, mean in zip(features, means, strict=True)}
+    if least == greatest:
+        no_weights = dict.fromkeys(features, 0.0)
+        return LinearModel(dict(features), centres, no_weights, constant(least or 0.0, rows))
     return _fit(examples, dict(features), centres, estimator)
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railgauge.dataset import HISTORY_AS_OF
 from railgauge.functions.times import hour_number
-from railgauge.models.evaluation import classification_quality, report_metrics
+from railgauge.models.evaluation import classification_quality, log_loss, report_metrics
 from railgauge.models.features import WEATHER_FACTORS, disruption_feature_table, features_of
 from railgauge.models.linear import fit_classifier
 from railgauge.operators.status import LINE_HOUR
@@ -40,7 +42,7 @@ def choose_penalty(train: DataFrame, penalties: Sequence[float] = PENALTIES) ->
     def validation_loss(penalty: float) -> float:
         model = fit_classifier(train.where(hour < boundary), FEATURES, penalty)
         scored = train.where(hour >= boundary).withColumn("probability", model.probability())
-        return classification_quality(scored)["log_loss"]
+        return log_loss(scored)
 
     losses = map_concurrently(train.sparkSession, validation_loss, penalties)
     return penalties[losses.index(min(losses))]
@@ -70,7 +72,9 @@ def train_next_hour_model(
     return scored
 
 
-def disruption_next_hour_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def disruption_next_hour_model(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """Train the next-hour model; its probability and the baseline for every test line-hour."""
-    features = disruption_feature_table(spark, data_dir)
+    features = disruption_feature_table(spark, data_dir, as_of)
     return train_next_hour_model(features, scratch_path(spark, "next-hour-model"))

@@ -5,10 +5,12 @@ All lines of a city share an hour's weather, so both work on counts per city and
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.dataset import Dataset
+from railgauge.dataset import HISTORY_AS_OF, Dataset
 from railgauge.functions.times import hour_number
 from railgauge.models.linear import fit_log_odds
 from railgauge.operators.status import CITY_HOUR, city_hours, summed_disruption_counts
@@ -83,9 +85,11 @@ def disruption_weather_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_odds(dataset.line_hours(), dataset.archive_hours())
 
 
-def disruption_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def disruption_model_backtest(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """Whether a weather model beats a constant rate when it is always trained on the past."""
-    dataset = Dataset(spark, data_dir)
+    dataset = Dataset(spark, data_dir, as_of=as_of)
     return backtest(dataset.line_hours(), dataset.weather_hours())
 
 

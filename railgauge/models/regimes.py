@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
-from railgauge.dataset import Dataset
+from railgauge.dataset import HISTORY_AS_OF, Dataset
 from railgauge.operators.status import CITY_HOUR
 from railgauge.session import small_frame
 from railgauge.sources.schemas import CONTINUOUS_MEASURES
@@ -51,9 +53,11 @@ def find_regimes(weather_hours: DataFrame, centres_path: str, regimes: int = 6)
     return nearest.select(*CITY_HOUR, "nearest.regime", "nearest.distance")
 
 
-def weather_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_regimes(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """Every city-hour's kind of weather, out of six, as a compact feature for analyses."""
-    return find_regimes(Dataset(spark, data_dir).weather_hours(), scratch_path(spark, "centres"))
+    return find_regimes(Dataset(spark, data_dir, as_of=as_of).weather_hours(), scratch_path(spark, "centres"))
 
 
 def _distance_to(centre: list[float]) -> str:

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.dataset import HISTORY_CUT, Dataset
+from railgauge.dataset import HISTORY_AS_OF, HISTORY_CUT, Dataset
 from railgauge.functions.times import SECONDS_PER_HOUR, add_hours, instant_literal, seconds_between
 from railgauge.models.evaluation import calibration, classification_quality, report_metrics
 from railgauge.models.features import WEATHER_FACTORS, features_of
@@ -40,20 +40,20 @@ class RiskModel:
     line_records: DataFrame
 
     @classmethod
-    def fit(cls, status_weather: DataFrame) -> RiskModel:
-        """Learn from line-hours with weather. They are read several times, so store them first."""
-        records = materialize(_line_records(status_weather), "line-records")
-        train = status_weather.join(records, LINE).withColumnRenamed("is_disrupted", "label")
-        return cls(fit_classifier(train, features_of(RISK_FACTORS), PENALTY), records)
+    def fit(cls, status_weather: DataFrame, path: str) -> RiskModel:
+        """Learn from stored line-hours with weather, and save under a path that is new."""
+        spark, features = status_weather.sparkSession, features_of(RISK_FACTORS)
+        _line_records(status_weather).write.parquet(f"{path}/lines")
+        records = _stored_records(spark, path)
+        joined = status_weather.join(records, LINE).withColumnRenamed("is_disrupted", "label")
+        train = materialize(joined.drop(*LINE_HOUR, "mode_name", "severity"), "training-rows")
+        classifier = fit_classifier(train, features, PENALTY)
+        classifier.save(spark, path)
+        return cls(classifier, records)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RiskModel:
-        return cls(LinearModel.load(spark, path), spark.read.parquet(f"{path}/lines"))
-
-    def save(self, path: str) -> None:
-        """Save under a new path; an existing model is never overwritten."""
-        self.line_records.write.parquet(f"{path}/lines")
-        self.classifier.save(self.line_records.sparkSession, path)
+        return cls(LinearModel.load(spark, path), _stored_records(spark, path))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `probability` to line-hours with weather and calendar columns, which may be null."""
@@ -86,8 +86,7 @@ def train_risk_model(
     """Fit on the hours before `cut` and save the model with its figures on the test rows after."""
     rows = materialize(status_weather, "status-weather")
     is_training = F.col("hour_utc") < instant_literal(cut)
-    model = RiskModel.fit(rows.where(is_training))
-    model.save(model_path)
+    model = RiskModel.fit(rows.where(is_training), model_path)
     test = rows.where(~is_training).withColumnRenamed("is_disrupted", "label")
     report_metrics(rows.sparkSession, model_path, classification_quality(model.score(test)))
     return model, test
@@ -122,9 +121,11 @@ def score_forecast(
     return spark.read.schema(scores.schema).parquet(path)
 
 
-def disruption_weather_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def disruption_weather_model(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
+) -> DataFrame:
     """Train the risk model; the label and predicted probability of every test line-hour."""
-    model, test = _train_on_history(Dataset(spark, data_dir))
+    model, test = _train_on_history(Dataset(spark, data_dir, as_of=as_of))
     return model.score(test).select(*LINE_HOUR, "label", "probability")
 
 
@@ -141,12 +142,15 @@ def disruption_model_calibration(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def disruption_forecast_scoring(
-    spark: SparkSession, data_dir: str, clock: datetime = HISTORY_CUT
+    spark: SparkSession,
+    data_dir: str,
+    clock: datetime = HISTORY_CUT,
+    as_of: datetime | None = HISTORY_AS_OF,
 ) -> DataFrame:
     """Train on all that was known at `clock`, then score the hours ahead with the saved model."""
-    known = Dataset(spark, data_dir, known_before=clock)
+    known = Dataset(spark, data_dir, as_of=as_of, known_before=clock)
     model_path, scores_path = scratch_path(spark, "risk-model"), scratch_path(spark, "risk-scores")
-    RiskModel.fit(materialize(known.status_weather(), "status-weather")).save(model_path)
+    RiskModel.fit(materialize(known.status_weather(), "status-weather"), model_path)
     statuses, weather = known.status_rows([]), known.weather_hours()
     return score_forecast(statuses, weather, model_path, scores_path, clock)
 
@@ -156,9 +160,14 @@ def _train_on_history(dataset: Dataset) -> tuple[RiskModel, DataFrame]:
     return train_risk_model(dataset.status_weather(), HISTORY_CUT, model_path)
 
 
+def _stored_records(spark: SparkSession, path: str) -> DataFrame:
+    schema = "city_id bigint, line_id string, line_log_odds double"
+    return spark.read.schema(schema).parquet(f"{path}/lines")
+
+
 def _line_records(line_hours: DataFrame) -> DataFrame:
     """Each line's log odds of disruption, shrunk towards those of all lines."""
-    overall = line_hours.selectExpr("(count_if(is_disrupted) + 1) / (count(*) + 2)").scalar()
+    lines = line_hours.groupBy(*LINE).agg(*disruption_counts())
+    overall = lines.selectExpr("(sum(disrupted_hours) + 1) / (sum(line_hours) + 2)").scalar()
     rate = (F.col("disrupted_hours") + PRIOR_HOURS * overall) / (F.col("line_hours") + PRIOR_HOURS)
-    lines = line_hours.groupBy(*LINE).agg(*disruption_counts()).withColumn("rate", rate)
-    return lines.selectExpr(*LINE, "ln(rate / (1 - rate)) AS line_log_odds")
+    return lines.withColumn("rate", rate).selectExpr(*LINE, "ln(rate / (1 - rate)) AS line_log_odds")

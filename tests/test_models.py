@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from railgauge.dataset import HISTORY_CUT, Dataset
 from railgauge.marts.episodes import find_episodes
 from railgauge.models import odds, risk
+from railgauge.models.causes import train_cause_model
 from railgauge.models.duration import train_duration_model
 from railgauge.models.evaluation import METRICS_FILE, calibration, classification_quality
 from railgauge.models.features import disruption_feature_table
+from railgauge.models.linear import fit_classifier, fit_regression
 from railgauge.models.next_hour import train_next_hour_model
 from railgauge.models.regimes import find_regimes
 from railgauge.operators.status import CITY_HOUR, LINE_HOUR
@@ -72,7 +74,7 @@ def test_the_risk_model_ranks_unseen_hours_better_than_chance(spark, trained_ris
     assert scored.probability.between(0, 1).all()
     exact_auc = auc(scored.label, scored.probability)
     assert exact_auc >= 0.56
-    assert stored_metrics(path)["auc"] == pytest.approx(exact_auc, abs=1e-3)
+    assert stored_metrics(path)["auc"] == pytest.approx(exact_auc, abs=1e-12)
 
 
 def test_labels_after_the_cut_do_not_reach_the_risk_model(dataset, trained_risk, tmp_path):
@@ -115,6 +117,47 @@ def test_quality_counts_ties_half_and_bears_one_sided_labels(spark):
     assert classification_quality(scored.where("label"))["auc"] is None
 
 
+def test_the_auc_tells_apart_the_scores_of_rare_events(spark, many_tasks):
+    rows = [(number >= 90, number * 1e-9) for number in range(100)]
+    scored = small_frame(spark, rows, "label boolean, probability double")
+    assert classification_quality(scored)["auc"] == 1
+
+
+def test_a_fit_learns_from_its_rows_alone(spark):
+    def intercept(fit, *rows: tuple) -> float:
+        return fit(small_frame(spark, rows, "x double, label double"), {"x": "x"}, 0.1).intercept
+
+    assert intercept(fit_regression, (1, 10), (3, 14)) == pytest.approx(12)
+    assert intercept(fit_regression, (1, 7), (2, 7)) == 7
+    assert intercept(fit_classifier, (1, 1), (2, 1)) == pytest.approx(np.log(3))
+    assert intercept(fit_regression) == intercept(fit_classifier) == 0
+
+
+def test_causes_of_held_out_reasons_are_named(dataset, tmp_path):
+    path = str(tmp_path / "cause")
+    named = as_pandas(train_cause_model(dataset.notices(), dataset.status_rows(), HISTORY_CUT, path))
+    notices = by_definition("disruptions_to_silver", dataset.data_dir).to_pandas()
+    texts = notices.dropna(subset=["category", "ingested_at"]).groupby("description")
+    later = texts.category.first()[(texts.ingested_at.min() >= CUT) & (texts.category.nunique() == 1)]
+    held_out = named.join(later, on="reason", how="inner")
+    accuracy = (held_out.cause == held_out.category).mean()
+    assert accuracy >= 0.9 and named.cause.notna().all()
+    expected = {"held_out_reasons": len(held_out), "accuracy": accuracy}
+    assert stored_metrics(path) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("known", [[("Ice", "weather"), ("Strike", "staff")], [("", "weather")]])
+def test_causes_ignore_case_and_later_notices(spark, tmp_path, known):
+    earlier = HISTORY_CUT - pd.Timedelta("1s")
+    examples = [*((*pair, earlier) for pair in known), *[("ice", "power", HISTORY_CUT)] * 9]
+    notices = small_frame(spark, examples, "description string, category string, ingested_at timestamp")
+    reasons = [(text, True) for text in ("ice", "ICE", "ICE", "", "new")] + [("fine", False)]
+    statuses = small_frame(spark, reasons, "reason string, is_disrupted boolean")
+    named = records(train_cause_model(notices, statuses, HISTORY_CUT, str(tmp_path / "cause")))
+    assert named[1:3] == [("ICE", 2, "weather"), ("ice", 1, "weather")]
+    assert len(named) == 4 and {cause for *_, cause in named} <= {"weather", "staff"}
+
+
 def test_forecast_scores_cover_active_lines_and_rank_what_came(spark, medium_data, status_weather):
     scores = as_pandas(risk.disruption_forecast_scoring(spark, medium_data))
     day_before = CUT - pd.Timedelta("1D")

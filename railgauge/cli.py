@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, is_dataclass
 from datetime import datetime
 
@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame
 from railgauge.catalog import all_queries, purpose
 from railgauge.commands import COMMANDS, STREAMS
 from railgauge.days import DateRange
+from railgauge.plans.feed_health import AUDITS
 from railgauge.plans.marts import MARTS
+from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.session import get_session
+from railgauge.sources.feeds import FEEDS, Feeds
 
 SHOWN_ROWS = 50
 
@@ -36,6 +39,23 @@ def date_range(text: str) -> DateRange:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def feed_folders(text: str) -> Feeds:
+    """Read `line_status=metro/status,forecast=weather`."""
+    return FEEDS.under(**_assignments(text, FEEDS._fields))
+
+
+def rule_values(text: str) -> Rules:
+    """Read `local_zone=Europe/Paris,heavy_rain_mm=4,peak_hours=7+8+17`."""
+    defaults = asdict(DEFAULT_RULES)
+
+    def typed(name: str, value: str) -> object:
+        kind = type(defaults[name])
+        return tuple(map(int, value.split("+"))) if kind is tuple else kind(value)
+
+    given = _assignments(text, defaults)
+    return Rules(**{name: typed(name, value) for name, value in given.items()})
+
+
 OPTIONS = {
     "data": {"help": "folder of the input tables"},
     "bronze": {"help": "root of the bronze zone"},
@@ -43,16 +63,18 @@ OPTIONS = {
     "gold": {"help": "root of the gold zone"},
     "model": {"help": "folder of the model"},
     "out": {"help": "folder for the output"},
-    "prefix": {"help": "the feed's folder in bronze (default: %(default)s)"},
+    "feeds": {"type": feed_folders, "help": "folders in bronze, as FEED=FOLDER,..."},
+    "rules": {"type": rule_values, "help": "such as local_zone=Europe/Paris,peak_hours=7+8+17"},
     "days": {"type": date_range, "help": "DAY or FIRST..LAST; an end may be left out"},
-    "as_of": {"type": instant, "help": "leave out weather hours after this time (default: now)"},
-    "loaded_at": {"type": instant, "help": "when silver was last loaded"},
+    "as_of": {"type": instant, "help": "leave out weather hours after this time (loads: now)"},
+    "loaded_at": {"type": instant, "help": "time of the last load; leave out for the first"},
     "cut": {"type": instant, "help": "train on the hours before this time, test on the rest"},
     "clock": {"type": instant, "help": "score from this time on, using only what was known then"},
     "every": {"help": 'interval such as "1 minute"; without it, catch up and stop'},
     "batch_files": {"type": int, "help": "new files per micro-batch (default: all)"},
     "known_at_fetch": {"action": "store_true", "help": "leave out hours that were only forecast"},
     "only": {"nargs": "+", "choices": MARTS, "metavar": "MART", "help": "default: all"},
+    "audits": {"nargs": "+", "choices": AUDITS, "metavar": "AUDIT", "help": "default: all"},
     "job": {"choices": STREAMS},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "see the queries command"},
 }
@@ -85,6 +107,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(json.dumps(_with_text_keys(result), default=str, indent=2))
 
 
+def _assignments(text: str, names: Collection[str]) -> dict[str, str]:
+    values = dict(part.partition("=")[::2] for part in text.split(","))
+    if not all(name in names and value for name, value in values.items()):
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE with one of {', '.join(names)}")
+    return values
+
+
 def _with_text_keys(report: object) -> object:
     fields = asdict(report) if is_dataclass(report) else report
     if not isinstance(fields, dict):

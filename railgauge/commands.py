@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Sequence
-from dataclasses import replace
-from datetime import UTC, datetime, timedelta
-from functools import partial
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +14,7 @@ from railgauge.catalog import all_queries
 from railgauge.dataset import Dataset
 from railgauge.days import ALL_DAYS, DateRange
 from railgauge.marts.episodes import find_episodes
+from railgauge.models.causes import train_cause_model
 from railgauge.models.duration import train_duration_model
 from railgauge.models.features import build_feature_table
 from railgauge.models.next_hour import train_next_hour_model
@@ -23,16 +23,17 @@ from railgauge.operators.joins import with_weather
 from railgauge.plans import archive, backfill, bronze_to_silver
 from railgauge.plans.compaction import compact_weather
 from railgauge.plans.current_status import merge_line_status
-from railgauge.plans.end_to_end import ingest_responses
-from railgauge.plans.feed_health import publish_audits
+from railgauge.plans.decoding import DecodeReport, decode_bronze
+from railgauge.plans.end_to_end import ingest_responses, ingest_to_gold
+from railgauge.plans.feed_health import AUDITS, publish_audits
 from railgauge.plans.gate import run_gated_transforms
 from railgauge.plans.gold import update_gold
 from railgauge.plans.landing import land_feeds
 from railgauge.plans.marts import MARTS, publish_marts
 from railgauge.plans.restate import restate_late_days
+from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.sources.bronze import stream_bronze
-from railgauge.sources.feeds import DISRUPTIONS, FEEDS, FORECAST, LINE_STATUS, SEVERITIES
-from railgauge.sources.schemas import FORECAST_DAYS
+from railgauge.sources.feeds import DISRUPTIONS, FEEDS, FORECAST, LINE_STATUS, SEVERITIES, Feeds
 from railgauge.storage.gold import GoldZone
 from railgauge.storage.silver import SilverZone
 from railgauge.streaming.feed_gate import start_feed_gate
@@ -43,29 +44,38 @@ from railgauge.streaming.silver import start_status_append, start_weather_upsert
 from railgauge.streaming.status_changes import start_status_alerts
 from railgauge.streaming.windows import start_disruption_windows
 
-# How to start each streaming job, given a way to follow a feed and the job's folder.
+# Each streaming job: the feeds that it follows, and how to start it on them.
 STREAMS = {
-    "weather": lambda follow, job: start_weather_upsert(follow(FORECAST), job),
-    "windows": lambda follow, job: start_disruption_windows(follow(SEVERITIES), job),
-    "status-alerts": lambda follow, job: start_status_alerts(follow(SEVERITIES), job),
-    "rain-alerts": lambda follow, job: start_rain_alerts(follow(SEVERITIES), follow(FORECAST), job),
-    "notices": lambda follow, job: start_notice_publishing(follow(DISRUPTIONS), job),
-    "feed-gate": lambda follow, job: start_feed_gate({feed: follow(feed) for feed in FEEDS}, job),
+    "weather": ([FORECAST], start_weather_upsert),
+    "windows": ([SEVERITIES], start_disruption_windows),
+    "status-alerts": ([SEVERITIES], start_status_alerts),
+    "rain-alerts": ([SEVERITIES, FORECAST], start_rain_alerts),
+    "notices": ([DISRUPTIONS], lambda notices, job, rules: start_notice_publishing(notices, job)),
+    "feed-gate": (
+        FEEDS,
+        lambda *streams, **rest: start_feed_gate(dict(zip(FEEDS, streams, strict=True)), **rest),
+    ),
 }
 
 
-def land(spark: SparkSession, data: str, bronze: str, days: DateRange = ALL_DAYS) -> DataFrame:
+def land(
+    spark: SparkSession, data: str, bronze: str, days: DateRange = ALL_DAYS, feeds: Feeds = FEEDS
+) -> DataFrame:
     """Land the good replies in `api_responses` as bronze envelopes."""
-    landed = land_feeds(Dataset(spark, data, days=days).api_responses(), bronze)
+    landed = land_feeds(Dataset(spark, data, days=days).api_responses(), bronze, feeds)
     return landed.select("city_id", "object_key", "record_count")
 
 
 def load_status(
-    spark: SparkSession, bronze: str, silver: str, days: DateRange, prefix: str = LINE_STATUS.prefix
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    days: DateRange,
+    feeds: Feeds = FEEDS,
+    rules: Rules = DEFAULT_RULES,
 ) -> bronze_to_silver.LoadReport:
     """Replace days of the silver status table from bronze JSON."""
-    feed = replace(LINE_STATUS, prefix=prefix)
-    return bronze_to_silver.load_status(spark, bronze, silver, days, feed=feed)
+    return bronze_to_silver.load_status(spark, bronze, silver, days, rules, feeds.line_status)
 
 
 def load_weather(
@@ -74,19 +84,33 @@ def load_weather(
     silver: str,
     days: DateRange,
     as_of: datetime | None = None,
-    prefix: str = FORECAST.prefix,
     known_at_fetch: bool = False,
+    feeds: Feeds = FEEDS,
+    rules: Rules = DEFAULT_RULES,
 ) -> bronze_to_silver.LoadReport:
     """Replace days of the silver weather table from bronze JSON."""
-    feed = replace(FORECAST, prefix=prefix)
     return bronze_to_silver.load_weather(
-        spark, bronze, silver, days, as_of, feed=feed, known_at_fetch=known_at_fetch
+        spark, bronze, silver, days, as_of, rules, feeds.forecast, known_at_fetch
     )
 
 
-def gate(spark: SparkSession, bronze: str, silver: str, days: DateRange) -> DataFrame:
-    """Run both loads for the hours whose feeds came in time, and list the hours skipped."""
-    return run_gated_transforms(spark, bronze, silver, days).skipped_hours
+def load_notices(
+    spark: SparkSession, bronze: str, silver: str, days: DateRange, feeds: Feeds = FEEDS
+) -> bronze_to_silver.LoadReport:
+    """Replace days of the silver notice table from bronze JSON."""
+    return bronze_to_silver.load_notices(spark, bronze, silver, days, feeds.disruptions)
+
+
+def gate(
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    days: DateRange,
+    feeds: Feeds = FEEDS,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Run the three loads for the hours whose feeds came in time, and list the hours skipped."""
+    return run_gated_transforms(spark, bronze, silver, days, None, rules, feeds).skipped_hours
 
 
 def ingest(
@@ -94,34 +118,60 @@ def ingest(
     data: str,
     bronze: str,
     silver: str,
+    gold: str | None = None,
     days: DateRange = ALL_DAYS,
     as_of: datetime | None = None,
-) -> dict:
-    """Land `api_responses` and load the days they fall on into silver."""
+    feeds: Feeds = FEEDS,
+    rules: Rules = DEFAULT_RULES,
+) -> dict | DataFrame:
+    """Land `api_responses` and load their days; with a gold root, also list the hours not ready."""
     responses = Dataset(spark, data, days=days).api_responses()
-    return ingest_responses(responses, bronze, silver, as_of)
+    if gold:
+        return ingest_to_gold(responses, bronze, silver, gold, as_of, rules, feeds)
+    return ingest_responses(responses, bronze, silver, as_of, rules, feeds)
+
+
+def decode(
+    spark: SparkSession, bronze: str, out: str, days: DateRange, feeds: Feeds = FEEDS
+) -> DecodeReport:
+    """Replace days of the three snapshot tables from bronze JSON."""
+    return decode_bronze(spark, bronze, out, days, feeds)
 
 
 def backfill_silver(
-    spark: SparkSession, data: str, silver: str, days: DateRange, as_of: datetime | None = None
+    spark: SparkSession,
+    data: str,
+    silver: str,
+    days: DateRange,
+    as_of: datetime | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> dict:
     """Rebuild days of the status, weather and notice tables from stored snapshots."""
     snapshots, clock = Dataset(spark, data).snapshots, as_of or datetime.now(UTC)
     return {
-        "status": backfill.backfill_status(snapshots(LINE_STATUS), silver, days),
-        "weather": backfill.backfill_weather(snapshots(FORECAST), silver, days, clock),
+        "status": backfill.backfill_status(snapshots(LINE_STATUS), silver, days, rules),
+        "weather": backfill.backfill_weather(snapshots(FORECAST), silver, days, clock, rules),
         "notices": backfill.backfill_notices(snapshots(DISRUPTIONS), silver, days),
     }
 
 
-def load_archive(spark: SparkSession, data: str, silver: str, days: DateRange) -> None:
+def load_archive(
+    spark: SparkSession, data: str, silver: str, days: DateRange, rules: Rules = DEFAULT_RULES
+) -> None:
     """Upsert the measured weather of some local days."""
-    archive.load_archive(Dataset(spark, data).archive_answers(), silver, days)
+    archive.load_archive(Dataset(spark, data).archive_answers(), silver, days, rules)
 
 
-def restate(spark: SparkSession, data: str, silver: str, loaded_at: datetime) -> list:
-    """Rebuild the silver status days that got a snapshot after the last load."""
-    return sorted(restate_late_days(Dataset(spark, data).snapshots(LINE_STATUS), silver, loaded_at))
+def restate(
+    spark: SparkSession,
+    data: str,
+    silver: str,
+    loaded_at: datetime | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> list:
+    """Load one version of each status run, for all days or those changed since the last load."""
+    snapshots = Dataset(spark, data).snapshots(LINE_STATUS)
+    return sorted(restate_late_days(snapshots, silver, loaded_at, rules))
 
 
 def compact(spark: SparkSession, silver: str, days: DateRange) -> None:
@@ -134,9 +184,16 @@ def quarantine(spark: SparkSession, data: str, silver: str, days: DateRange) ->
     return audit_rejects(Dataset(spark, data).snapshots(LINE_STATUS), silver, days)
 
 
-def audit(spark: SparkSession, data: str, out: str, days: DateRange = ALL_DAYS) -> list:
+def audit(
+    spark: SparkSession,
+    data: str,
+    out: str,
+    days: DateRange = ALL_DAYS,
+    audits: Sequence[str] = tuple(AUDITS),
+    rules: Rules = DEFAULT_RULES,
+) -> list:
     """Store the reports on whether the feeds arrived and whether their content was sound."""
-    return publish_audits(Dataset(spark, data, days=days), out)
+    return publish_audits(Dataset(spark, data, rules, days=days), out, audits)
 
 
 def check(spark: SparkSession, silver: str, days: DateRange = ALL_DAYS) -> DataFrame:
@@ -145,9 +202,15 @@ def check(spark: SparkSession, silver: str, days: DateRange = ALL_DAYS) -> DataF
     return check_silver(zone.status.read_days(days), zone.weather.read_days(days))
 
 
-def refresh_gold(spark: SparkSession, silver: str, gold: str, days: DateRange = ALL_DAYS) -> list:
+def refresh_gold(
+    spark: SparkSession,
+    silver: str,
+    gold: str,
+    days: DateRange = ALL_DAYS,
+    rules: Rules = DEFAULT_RULES,
+) -> list:
     """Bring gold up to date with the silver days that have changed, and list the days rebuilt."""
-    return sorted(update_gold(spark, silver, gold, days))
+    return sorted(update_gold(spark, silver, gold, days, rules))
 
 
 def merge_current(spark: SparkSession, silver: str, gold: str, days: DateRange) -> None:
@@ -156,36 +219,70 @@ def merge_current(spark: SparkSession, silver: str, gold: str, days: DateRange)
     merge_line_status(statuses, GoldZone(spark, gold).mart_path("current_line_status"))
 
 
-def marts(spark: SparkSession, silver: str, gold: str, only: Sequence[str] = tuple(MARTS)) -> list:
+def marts(
+    spark: SparkSession,
+    silver: str,
+    gold: str,
+    only: Sequence[str] = tuple(MARTS),
+    rules: Rules = DEFAULT_RULES,
+) -> list:
     """Replace the marts under the gold root."""
-    return publish_marts(spark, silver, gold, only)
+    return publish_marts(spark, silver, gold, only, rules)
 
 
-def train_risk(spark: SparkSession, gold: str, model: str, cut: datetime) -> None:
+def train_risk(
+    spark: SparkSession, gold: str, model: str, cut: datetime, rules: Rules = DEFAULT_RULES
+) -> None:
     """Fit and save the model of disruption given weather, time and line."""
     zone = GoldZone.existing(spark, gold)
-    train_risk_model(with_weather(zone.line_hours.read(), zone.weather_hours.read()), cut, model)
+    hours = with_weather(zone.line_hours.read(), zone.weather_hours.read(), rules)
+    train_risk_model(hours, cut, model)
 
 
-def train_next_hour(spark: SparkSession, silver: str, gold: str, model: str, cut: datetime) -> None:
+def train_next_hour(
+    spark: SparkSession,
+    silver: str,
+    gold: str,
+    model: str,
+    cut: datetime,
+    rules: Rules = DEFAULT_RULES,
+) -> None:
     """Build the feature table, then fit and save the next-hour model."""
     hours = GoldZone.existing(spark, gold).line_hours.read()
     forecasts = SilverZone.existing(spark, silver).weather.read()
-    train_next_hour_model(build_feature_table(hours, forecasts, gold, cut), model)
+    train_next_hour_model(build_feature_table(hours, forecasts, gold, cut, rules), model, rules)
 
 
-def train_duration(spark: SparkSession, gold: str, model: str, cut: datetime) -> None:
+def train_duration(
+    spark: SparkSession, gold: str, model: str, cut: datetime, rules: Rules = DEFAULT_RULES
+) -> None:
     """Fit and save the model of how long a disruption lasts."""
     zone = GoldZone.existing(spark, gold)
     episodes = find_episodes(zone.line_hours.read())
-    train_duration_model(episodes, zone.weather_hours.read(), cut, model)
+    train_duration_model(episodes, zone.weather_hours.read(), cut, model, rules)
+
+
+def train_cause(spark: SparkSession, silver: str, model: str, out: str, cut: datetime) -> None:
+    """Fit and save the model of causes, and store the cause of every reason in a new folder."""
+    zone = SilverZone.existing(spark, silver)
+    train_cause_model(zone.notices.read(), zone.status.read(), cut, model).write.parquet(out)
 
 
-def score_risk(spark: SparkSession, silver: str, model: str, out: str, clock: datetime) -> None:
-    """Store each line's risk for the forecast hours ahead, using a saved risk model."""
-    zone, today = SilverZone.existing(spark, silver), clock.astimezone(UTC).date()
-    recent = DateRange(today - timedelta(days=FORECAST_DAYS), today)
-    score_forecast(zone.status.read_days(recent), zone.weather.read_days(recent), model, out, clock)
+def score_risk(
+    spark: SparkSession,
+    silver: str,
+    model: str,
+    out: str,
+    clock: datetime,
+    rules: Rules = DEFAULT_RULES,
+) -> None:
+    """Store each line's risk for the forecast hours ahead, using a saved risk model.
+
+    A snapshot may be filed under any day, so all are offered. The filters on time reach the scans,
+    which skip the other files on their statistics.
+    """
+    zone = SilverZone.existing(spark, silver)
+    score_forecast(zone.status.read(), zone.weather.read(), model, out, clock, rules)
 
 
 def stream_silver(
@@ -194,10 +291,13 @@ def stream_silver(
     out: str,
     every: str | None = None,
     batch_files: int | None = None,
+    feeds: Feeds = FEEDS,
+    rules: Rules = DEFAULT_RULES,
 ) -> None:
     """Append line-status files to a silver table as they land."""
     job = StreamJob(spark, out, every)
-    job.wait_for(*start_status_append(stream_bronze(spark, bronze, LINE_STATUS, batch_files), job))
+    documents = stream_bronze(spark, bronze, feeds.line_status, batch_files)
+    job.wait_for(*start_status_append(documents, job, rules))
 
 
 def stream(
@@ -207,16 +307,21 @@ def stream(
     out: str,
     every: str | None = None,
     batch_files: int | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> None:
     """Start or resume a streaming job on the snapshot tables."""
-    folder = StreamJob(spark, out, every)
-    follow = partial(Dataset(spark, data).snapshot_stream, batch_files=batch_files)
-    folder.wait_for(STREAMS[job](follow, folder))
+    folder, (followed, start) = StreamJob(spark, out, every), STREAMS[job]
+    streams = (Dataset(spark, data).snapshot_stream(feed, batch_files) for feed in followed)
+    folder.wait_for(start(*streams, job=folder, rules=rules))
 
 
-def query(spark: SparkSession, name: str, data: str, out: str | None = None) -> DataFrame | None:
+def query(
+    spark: SparkSession, name: str, data: str, out: str | None = None, as_of: datetime | None = None
+) -> DataFrame | None:
     """Run a query over a whole dataset; show its first rows or store all in a new folder."""
-    result = all_queries()[name](spark, data)
+    run = all_queries()[name]
+    reads_forecasts = "as_of" in inspect.signature(run).parameters
+    result = run(spark, data, as_of=as_of) if reads_forecasts else run(spark, data)
     return result.write.parquet(out) if out else result
 
 
@@ -224,8 +329,10 @@ COMMANDS = (
     land,
     load_status,
     load_weather,
+    load_notices,
     gate,
     ingest,
+    decode,
     backfill_silver,
     load_archive,
     restate,
@@ -239,6 +346,7 @@ COMMANDS = (
     train_risk,
     train_next_hour,
     train_duration,
+    train_cause,
     score_risk,
     stream_silver,
     stream,

@@ -11,8 +11,11 @@ from railgauge.cli import main
 from railgauge.definitions import has_sql_definition
 from railgauge.plans.feed_health import AUDITS
 from railgauge.plans.marts import MARTS
+from railgauge.sources.feeds import FEEDS
 from railgauge.storage.gold import GoldZone
+from railgauge.storage.silver import SilverZone
 from tests.compare import assert_same_rows, by_definition, records
+from tests.samples import add_file, hourly, line, snapshot, utc
 
 
 def run(command: str, **options: object) -> None:
@@ -83,12 +86,45 @@ def test_models_are_trained_from_gold_and_applied(spark, awkward_data, zones, tm
     run("train-risk", gold=zones["gold"], model=tmp_path / "risk", cut=cut)
     run("train-duration", gold=zones["gold"], model=tmp_path / "duration", cut=cut)
     run("train-next-hour", **zones, model=tmp_path / "next-hour", cut=cut)
-    assert len(list(tmp_path.glob("*/metrics.json"))) == 3
+    causes = tmp_path / "causes"
+    run("train-cause", silver=zones["silver"], model=tmp_path / "cause", out=causes, cut=cut)
+    assert len(list(tmp_path.glob("*/metrics.json"))) == 4
     scores = str(tmp_path / "scores")
     run("score-risk", silver=zones["silver"], model=tmp_path / "risk", out=scores, clock=cut)
     assert spark.read.parquet(scores).where("probability > 0").count()
 
 
+def test_scoring_sees_snapshots_filed_under_another_day(spark, zones, tmp_path, silver):
+    evening, filed, cut = "2024-03-30T23:00", utc("2024-02-01"), "2024-03-31T00:00Z"
+    for feed, reply in zip(FEEDS, ([line("a", "10")], [], hourly(evening, 2)), strict=True):
+        add_file(tmp_path, feed.snapshot_table, [snapshot(1, evening, reply, folder_hour=filed)])
+    run("backfill-silver", data=tmp_path, silver=silver, days="..")
+    run("train-risk", gold=zones["gold"], model=tmp_path / "risk", cut=cut)
+    run("score-risk", silver=silver, model=tmp_path / "risk", out=tmp_path / "scores", clock=cut)
+    assert records(spark.read.parquet(str(tmp_path / "scores")), "line_id") == [("a",)]
+
+
+def test_audits_and_queries_have_no_hidden_last_day(spark, tmp_path):
+    forecast = hourly("2031-06-01", 1, precipitation=[-5])
+    add_file(tmp_path, FEEDS.forecast.snapshot_table, [snapshot(1, "2031-06-01", forecast)])
+    run("audit", data=tmp_path, out=tmp_path, audits="weather_suspect_values")
+    run("query", name="weather_hour_latest", data=tmp_path, out=tmp_path / "latest")
+    for name in ("weather_suspect_values", "latest"):
+        assert spark.read.parquet(str(tmp_path / name)).count() == 1
+
+
+def test_a_first_load_and_a_restatement_equal_a_fresh_load(spark, tmp_path, silver):
+    def version(number: int, day: str, landed: str) -> dict:
+        return snapshot(number, day, [line("a", str(number))], landed_at=utc(landed))
+
+    early = [version(1, "2024-06-01", "2024-06-01"), version(2, "2024-06-01", "2024-06-02")]
+    add_file(tmp_path, "status_snapshots", [*early, version(3, "2024-06-03", "2024-06-03")])
+    run("restate", data=tmp_path, silver=silver)
+    add_file(tmp_path, "status_snapshots", [version(4, "2024-06-03", "2024-06-09")])
+    run("restate", data=tmp_path, silver=silver, loaded_at="2024-06-05T00:00Z")
+    assert records(SilverZone(spark, silver).status.read(), "severity") == [(2,), (4,)]
+
+
 def test_a_query_is_stored_in_a_new_folder(spark, awkward_data, tmp_path):
     out = str(tmp_path / "gaps")
     run("query", name="feed_gaps", data=awkward_data, out=out)
@@ -111,6 +147,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     [
         ({"days": "2024-03-31", "as_of": "2024-03-31T12:00"}, "needs Z or an offset"),
         ({"days": "2024-03-31..2024-03-01"}, "before it starts"),
+        ({"days": "..", "rules": "rain=4"}, "one of normal_severity"),
+        ({"days": "..", "feeds": "forecast"}, "expected NAME=VALUE"),
+        ({"days": "..", "feeds": "forecast=transit"}, "invalid feed_folders"),
         ({}, "required: --days"),
     ],
 )

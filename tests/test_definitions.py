@@ -32,8 +32,11 @@ def results(request, spark, data_dir) -> dict[str, Future[pa.Table]]:
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_gives_the_rows_of_its_definition(results, data_dir, name):
-    assert_same_rows(results[name].result(), by_definition(name, data_dir))
+def test_query_gives_the_rows_of_its_definition(results, data_dir, awkward_data, empty_data, name):
+    rows = results[name].result()
+    assert_same_rows(rows, by_definition(name, data_dir))
+    may_find_nothing = name == "weather_suspect_values" and data_dir != awkward_data
+    assert rows.num_rows or may_find_nothing or data_dir == empty_data
 
 
 @pytest.mark.parametrize("name", UNDEFINED)

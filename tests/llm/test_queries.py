@@ -6,8 +6,7 @@ import pytest
 
 from railgauge.definitions import has_sql_definition
 from railgauge.llm import queries
-from tests.compare import assert_same_rows, by_definition, records
-from tests.test_query_plans import plan_of
+from tests.compare import assert_same_rows, by_definition, plan_of, records
 
 COLUMNS = {
     queries.line_quality: "doc_id:bigint n_words:bigint word_chars:bigint n_symbols:bigint "

@@ -8,9 +8,8 @@ import pytest
 
 from railgauge.llm import count_min
 from railgauge.llm.substrings import Layout, remove_repeated_passages
-from tests.compare import in_order, records
+from tests.compare import in_order, plan_of, records
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns, words
-from tests.test_query_plans import plan_of
 
 
 def by_listing_all_windows(rows, window):

@@ -21,7 +21,7 @@ def all_queries() -> dict[str, Query]:
     queries = {}
     for package in (import_module(f"railgauge.{name}") for name in QUERY_PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), _is_query):
+            for name, function in inspect.getmembers(import_module(found.name), is_query):
                 queries.setdefault(name, function)
     return queries
 
@@ -31,7 +31,7 @@ def purpose(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0]
 
 
-def _is_query(member: object) -> bool:
+def is_query(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
     return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]

@@ -9,5 +9,5 @@ from pyspark.sql import functions as F
 
 
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`. Passed through a lambda, the value is computed once however often it is used."""
+    """`use(value)`, through a lambda, which computes the value once however often it is used."""
     return F.transform(F.array(value), use)[0]

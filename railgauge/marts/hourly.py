@@ -59,7 +59,8 @@ def weather_known_at_fetch(
     Judging each row by its own snapshot's time, not by the clock of the run, means that a rerun
     next week does not let in what was only a forecast.
     """
-    rows = Dataset(spark, data_dir, as_of=as_of).distinct_weather_rows().where("observed_at <= ingested_at")
+    dataset = Dataset(spark, data_dir, as_of=as_of)
+    rows = dataset.distinct_weather_rows().where("observed_at <= ingested_at")
     return rows.select(
         "snapshot_id",
         "position",

@@ -11,6 +11,8 @@ the work near that size when many lines fail at once:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def group_lines(
     bridges = linked(_pairs_across_labels(grouped)).select("label_a", "label_b").distinct()
     second = connected_components(bridges.toDF("a", "b"))
 
-    labelled = _relabelled(_relabelled(patterns.withColumn("label", F.col("pattern")), first), second)
+    labelled = reduce(_relabelled, [first, second], patterns.withColumn("label", F.col("pattern")))
     groups = labelled.groupBy("label").agg(
         F.min("pattern.line_id").alias("group_id"), F.sum("lines").alias("group_size")
     )

@@ -49,7 +49,7 @@ def train_cause_model(
     Its accuracy is reported on the reasons that only later notices have, all in one category.
     Without any example there is no model, and every cause is null.
     """
-    labelled = notices.select(F.col("description").alias("text"), "category", "ingested_at").dropna()
+    labelled = notices.selectExpr("description AS text", "category", "ingested_at").dropna()
     is_training = (F.min("ingested_at") < instant_literal(cut)).alias("is_training")
     examples = materialize(labelled.groupBy("text", "category").agg(is_training), "examples")
     training = examples.where("is_training")

@@ -68,6 +68,7 @@ def episode_duration_model(
     spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
 ) -> DataFrame:
     """Train the duration model; the true and the predicted length of every test episode."""
-    dataset, model_path = Dataset(spark, data_dir, as_of=as_of), scratch_path(spark, "duration-model")
+    dataset = Dataset(spark, data_dir, as_of=as_of)
+    model_path = scratch_path(spark, "duration-model")
     episodes = find_episodes(dataset.line_hours())
     return train_duration_model(episodes, dataset.weather_hours(), HISTORY_CUT, model_path)

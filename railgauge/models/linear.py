@@ -72,7 +72,7 @@ def fit_classifier(train: DataFrame, features: Mapping[str, str], penalty: float
 
 
 def fit_regression(train: DataFrame, features: Mapping[str, str], penalty: float) -> LinearModel:
-    """Ridge regression of the numeric `label`. It is constant if the label is, and 0 without rows."""
+    """Ridge regression of the numeric `label`: constant if the label is, and 0 without rows."""
     return _fit_centred(train, features, LinearRegression(regParam=penalty), lambda label, _: label)
 
 

@@ -57,7 +57,8 @@ def weather_regimes(
     spark: SparkSession, data_dir: str, as_of: datetime | None = HISTORY_AS_OF
 ) -> DataFrame:
     """Every city-hour's kind of weather, out of six, as a compact feature for analyses."""
-    return find_regimes(Dataset(spark, data_dir, as_of=as_of).weather_hours(), scratch_path(spark, "centres"))
+    hours = Dataset(spark, data_dir, as_of=as_of).weather_hours()
+    return find_regimes(hours, scratch_path(spark, "centres"))
 
 
 def _distance_to(centre: list[float]) -> str:

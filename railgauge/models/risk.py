@@ -170,4 +170,4 @@ def _line_records(line_hours: DataFrame) -> DataFrame:
     lines = line_hours.groupBy(*LINE).agg(*disruption_counts())
     overall = lines.selectExpr("(sum(disrupted_hours) + 1) / (sum(line_hours) + 2)").scalar()
     rate = (F.col("disrupted_hours") + PRIOR_HOURS * overall) / (F.col("line_hours") + PRIOR_HOURS)
-    return lines.withColumn("rate", rate).selectExpr(*LINE, "ln(rate / (1 - rate)) AS line_log_odds")
+    return lines.select(*LINE, (-F.ln(1 / rate - 1)).alias("line_log_odds"))

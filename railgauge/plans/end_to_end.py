@@ -140,10 +140,10 @@ def _earliest_arrivals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def _overview(silver: SilverZone, gold: GoldZone, days: DaySet, rules: Rules) -> DataFrame:
     is_due = F.col("is_valid") & days.holds_instant(F.col("ingested_at"))
     lines = with_notices(gold.line_hours.read_days(days), silver.notices.read().where(is_due))
-    weather = gold.weather_hours.read_days(days)
+    weather_columns = [*CITY_HOUR, *WEATHER_MEASURES, "is_heavy_rain"]
     state = arrivals.feed_state(arrivals.complete_at(), rules)
     return (
-        lines.join(weather.select(*CITY_HOUR, *WEATHER_MEASURES, "is_heavy_rain"), CITY_HOUR, "left")
+        lines.join(gold.weather_hours.read_days(days).select(weather_columns), CITY_HOUR, "left")
         .join(silver.arrivals.read_days(days).drop("partition_date"), CITY_HOUR, "left")
         .withColumns({"feed_state": state, "partition_date": utc_date("hour_utc")})
     )

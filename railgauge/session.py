@@ -44,7 +44,7 @@ def map_concurrently[T, R](
 
 
 def scanned_bytes(rows: DataFrame) -> int:
-    """The size of the inputs of `rows`, from their listings. An unknown size counts as a petabyte."""
+    """The size of the inputs of `rows`, from their listings; a petabyte if it is unknown."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
     return min(sum(sizes), 1 << 50)

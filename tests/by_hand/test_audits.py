@@ -83,7 +83,9 @@ def test_files_get_the_first_verdict_that_applies(result):
 
 
 def test_a_field_counts_once_per_file_and_type(result):
-    bodies = ['{"r": [{"v": 1}, {"v": 2.5}, {"v": null}], "e": []}', '{"r": [{"v": 3, "V": true}]}', "[]"]
+    bodies = [
+        '{"r": [{"v": 1}, {"v": 2.5}, {"v": null}], "e": []}', '{"r": [{"v": 3, "V": true}]}', "[]"
+    ]
     files = [
         bronze_file(FORECAST, "2024-01-08", None, body=body, landed_at=instant(hour))
         for hour, body in enumerate(bodies)
@@ -188,7 +190,9 @@ def test_a_late_older_snapshot_moves_only_first_seen(result):
 
 def test_compaction_keeps_the_latest_row_of_an_hour_under_each_day(result):
     untimed = {**forecast(23, 23, [50, 50, 0.5]), "ingested_at": None}
-    weather = [forecast(22, 23, [6, 2]), forecast(21, 23, [9, 9]), untimed, forecast(24, 24, [None])]
+    weather = [
+        forecast(22, 23, [6, 2]), forecast(21, 23, [9, 9]), untimed, forecast(24, 24, [None])
+    ]
     columns = "partition_date rows_before rows_after heavy_rain_rows precipitation_mm"
     assert result("silver_dedup_compaction", columns, weather=weather) == [
         (at(0).date(), 7, 3, 1, 8.5),

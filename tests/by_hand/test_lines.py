@@ -137,9 +137,12 @@ def test_a_notice_is_open_while_the_latest_list_has_it(result):
 
 
 def test_notices_and_statuses_agree_by_exact_line_and_hour(result):
-    notices = [taken(0, [notice("n", "a", "c", "B")]), taken(0.5, [notice("n", "a"), notice("m", "a")])]
+    notices = [
+        taken(0, [notice("n", "a", "c", "B")]), taken(0.5, [notice("n", "a"), notice("m", "a")])
+    ]
     tables = {"status": polls(a=[3], b=[9], c=[10], d=[10]), "notices": notices}
-    assert result("notice_status_reconciliation", "line_id agreement severity notices", **tables) == [
+    columns = "line_id agreement severity notices"
+    assert result("notice_status_reconciliation", columns, **tables) == [
         ("B", "notice_only", None, 1),
         ("a", "both", 3, 2),
         ("b", "status_only", 9, 0),

@@ -56,7 +56,9 @@ def test_a_forecast_must_be_older_than_its_hour(result):
 
 
 def test_rates_by_conditions_leave_out_hours_without_weather(result):
-    tables = {"status": polls(8, a=[1, 1, 1, 10, 1], b=[10]), "weather": [forecast(0, 8, [6, 5, 0, 0])]}
+    tables = {
+        "status": polls(8, a=[1, 1, 1, 10, 1], b=[10]), "weather": [forecast(0, 8, [6, 5, 0, 0])]
+    }
     columns = "line_id is_peak_hour is_heavy_rain line_hours disruption_rate relative_rate"
     assert result("disruption_rate_by_conditions", columns, **tables) == [
         ("a", False, False, 2, 0.5, 2 / 3),
@@ -158,7 +160,9 @@ def test_the_correction_is_learnt_before_the_cut_and_tested_after(result):
 
 
 def test_rain_alerts_last_two_hours_beyond_a_report(result):
-    weather = [forecast(1, 1, [9, 20, 20]), forecast(1.5, 1, [0]), forecast(2, 2, [6]), forecast(5, 5, [5])]
+    weather = [
+        forecast(1, 1, [9, 20, 20]), forecast(1.5, 1, [0]), forecast(2, 2, [6]), forecast(5, 5, [5])
+    ]
     status = [*polls(a=[1, 10, 7, 6, 5, 4]), taken(2.5, [line("a", "10")])]
     columns = "hour_utc worst_severity max_precipitation_mm last_rain_hour"
     assert result("stream_rain_disruption_alerts", columns, status=status, weather=weather) == [
@@ -178,16 +182,20 @@ def test_features_look_back_and_later_snapshots_change_none(result):
         ("a", at(24), None, None, 0.5, None, "train"),
         ("a", at(25), 2, 3, 0.5, 0.5, "train"),
     ]
-    assert result("disruption_feature_table", columns, status=status, weather=weather)[:4] == expected
+    tables = {"status": status, "weather": weather}
+    assert result("disruption_feature_table", columns, **tables)[:4] == expected
 
-    later = {"status": [*status, *polls(25, a=[1, 1], b=[1])], "weather": [*weather, forecast(25, 0, [9] * 30)]}
-    assert result("disruption_feature_table", columns, **later)[:4] == expected
+    status += polls(25, a=[1, 1], b=[1])
+    weather.append(forecast(25, 0, [9] * 30))
+    assert result("disruption_feature_table", columns, **tables)[:4] == expected
 
 
 def test_drift_compares_the_bands_of_any_later_week_with_those_of_training(result):
     next_winter = 53 * 168
     weather = [forecast(0, 0, [0, 0]), forecast(next_winter, next_winter, [11, 11])]
-    rows = result("weather_drift", "measure week_start stability_index has_drifted", weather=weather)
+    rows = result(
+        "weather_drift", "measure week_start stability_index has_drifted", weather=weather
+    )
     week = at(next_winter).date()
     assert rows[:2] == [
         ("cloud_cover_pct", week, 0, False),

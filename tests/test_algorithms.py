@@ -93,7 +93,9 @@ def test_groups_of_lines_equal_those_of_all_pairs(spark, seed):
         if a[0] == b[0] and shared >= 3 and 4 * shared >= len(lines[a] | lines[b]):
             groups |= dict.fromkeys(joined := groups[a] | groups[b], joined)
 
-    rows = [(*line, hour(n), None, 5, n >= 0) for line, hours in lines.items() for n in {-1, *hours}]
+    rows = [
+        (*line, hour(n), None, 5, n >= 0) for line, hours in lines.items() for n in {-1, *hours}
+    ]
     expected = sorted((*line, min(group)[1], len(group)) for line, group in groups.items())
     assert records(line_groups.group_lines(small_frame(spark, rows, LINE_HOURS))) == expected
 

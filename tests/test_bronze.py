@@ -138,7 +138,9 @@ def test_all_layouts_of_one_root_are_loaded_together(spark, bronze, silver):
     reply = response(1, LINE_STATUS, nine, [line("landed", 10)])
     land_feeds(frame(spark, "api_responses", reply), bronze, [LINE_STATUS])
     write_loose_files(bronze, bronze_file(LINE_STATUS, nine, [line("in city", 10)], city_id=2))
-    write_loose_files(bronze, bronze_file(LINE_STATUS, nine, [line("bare", 10)]), city_folders=False)
+    write_loose_files(
+        bronze, bronze_file(LINE_STATUS, nine, [line("bare", 10)]), city_folders=False
+    )
     load_status(spark, bronze, silver, DateRange.of_day(SATURDAY))
     stored = records(SilverZone(spark, silver).status.read(), "city_id", "line_id")
     assert stored == [(ONLY_CITY, "bare"), (1, "landed"), (2, "in city")]

@@ -119,7 +119,9 @@ def test_decoding_counts_bad_files_and_replaces_only_its_days(spark, bronze, tmp
 
 def test_decoding_nulls_ill_typed_values_and_nothing_else(spark, tmp_path):
     envelopes = {
-        LINE_STATUS: {"source": 5, "record_count": 3.0, "records": [line("a", 9, "x", True), 1, None]},
+        LINE_STATUS: {
+            "source": 5, "record_count": 3.0, "records": [line("a", 9, "x", True), 1, None]
+        },
         DISRUPTIONS: {"source": "s", "record_count": "2", "records": [{}, None, "text", 4]},
         FORECAST: {"record_count": 1, "records": hourly(NINE, 2, weather_code=[2.0, 2.5])},
     }

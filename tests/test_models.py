@@ -135,10 +135,14 @@ def test_a_fit_learns_from_its_rows_alone(spark):
 
 def test_causes_of_held_out_reasons_are_named(dataset, tmp_path):
     path = str(tmp_path / "cause")
-    named = as_pandas(train_cause_model(dataset.notices(), dataset.status_rows(), HISTORY_CUT, path))
+    named = as_pandas(
+        train_cause_model(dataset.notices(), dataset.status_rows(), HISTORY_CUT, path)
+    )
     notices = by_definition("disruptions_to_silver", dataset.data_dir).to_pandas()
     texts = notices.dropna(subset=["category", "ingested_at"]).groupby("description")
-    later = texts.category.first()[(texts.ingested_at.min() >= CUT) & (texts.category.nunique() == 1)]
+    later = texts.category.first()[
+        (texts.ingested_at.min() >= CUT) & (texts.category.nunique() == 1)
+    ]
     held_out = named.join(later, on="reason", how="inner")
     accuracy = (held_out.cause == held_out.category).mean()
     assert accuracy >= 0.9 and named.cause.notna().all()
@@ -150,7 +154,9 @@ def test_causes_of_held_out_reasons_are_named(dataset, tmp_path):
 def test_causes_ignore_case_and_later_notices(spark, tmp_path, known):
     earlier = HISTORY_CUT - pd.Timedelta("1s")
     examples = [*((*pair, earlier) for pair in known), *[("ice", "power", HISTORY_CUT)] * 9]
-    notices = small_frame(spark, examples, "description string, category string, ingested_at timestamp")
+    notices = small_frame(
+        spark, examples, "description string, category string, ingested_at timestamp"
+    )
     reasons = [(text, True) for text in ("ice", "ICE", "ICE", "", "new")] + [("fine", False)]
     statuses = small_frame(spark, reasons, "reason string, is_disrupted boolean")
     named = records(train_cause_model(notices, statuses, HISTORY_CUT, str(tmp_path / "cause")))

@@ -102,7 +102,9 @@ def linking_edges(
         .where(F.exists("members", is_linked))
         .select("fingerprint", F.filter("members", is_linked).alias("linked"))
     )
-    return verified.mapInArrow(_spanning_forests, "a bigint, b bigint").distinct()
+    # A repeated task may pick other edges, so each task's forests are stored before any shuffle.
+    forests = verified.mapInArrow(_spanning_forests, "a bigint, b bigint")
+    return materialize(forests, "forests").distinct()
 
 
 def _with_keepers(docs: DataFrame, shingle: int, max_distance: int, block_size: int) -> DataFrame:

@@ -43,7 +43,8 @@ def encode(
         for texts in in_slices(batches):
             pieces, pieces_of_text = vocabulary.split(texts)
             ids = substitute(pieces_of_text, merger.encode(pieces))
-            columns = [_pack(ids) if packed else ids.cast(pa.list_(pa.int32())), ids.value_lengths()]
+            stored = _pack(ids) if packed else ids.cast(pa.list_(pa.int32()))
+            columns = [stored, ids.value_lengths()]
             if round_trip:
                 columns.append(_decode(ids, spellings))
             yield pa.StructArray.from_arrays(columns, list(fields))

@@ -85,7 +85,7 @@ class GolayKeys:
             yield keys * len(_LAYOUTS) + number
 
     def _nearby(self, words: np.ndarray) -> np.ndarray:
-        """For a column of words, six indices each: those of all words within one bit, or repeats."""
+        """For each of a column of words, the indices of all words within one bit, padded to six."""
         indices = np.sort(self.decode(words ^ (1 << np.arange(_LENGTH))), axis=1)
         is_repeat = np.diff(indices, axis=1, prepend=-1) == 0
         return np.take_along_axis(indices, np.argsort(is_repeat, axis=1)[:, :6], axis=1)

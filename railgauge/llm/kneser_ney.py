@@ -131,9 +131,10 @@ def class_models(
 
     def model(of_all: float, of_words: np.ndarray, of_pairs: np.ndarray) -> BigramModel:
         lower = word_mass * of_words + freed * of_all * shared
+        lower /= lower.sum()
         direct, backoff = pair_mass * of_pairs, spare * of_words
         context_mass = np.bincount(first, direct, size) + backoff
-        return BigramModel(direct / context_mass[first], backoff / context_mass, lower / lower.sum())
+        return BigramModel(direct / context_mass[first], backoff / context_mass, lower)
 
     toxic = model(background, word_share, pair_share)
     return toxic, model(1 - background, 1 - word_share, 1 - pair_share)

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railgauge.functions.lambdas import computed_once
 from railgauge.llm.documents import (
     attach_findings,
     document_key,
@@ -81,7 +82,7 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """For review: each recurring `template` as text, with its `n_documents` and `first_doc_id`."""
+    """Each recurring `template` as text, with its `n_documents` and `first_doc_id`."""
     lines, templates = _parse(docs, tree)
     wordings = templates.select("template_id", "template").distinct()
     recurring = _recurring(lines, tree).join(wordings, "template_id")
@@ -101,8 +102,7 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     worded = materialize(worded.withColumn("wording_id", F.xxhash64("wording")), "lines")
     templates = materialize(_templates(worded, tree), "templates")
     ids = templates.select("wording_id", "template_id")
-    parsed = lookup(worded.select("document", "line_no", "wording_id"), ids, "wording_id", "document")
-    return parsed, templates
+    return lookup(worded.drop("leaf", "wording"), ids, "wording_id", "document"), templates
 
 
 def _lines_in_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -174,5 +174,4 @@ def _without_lines(text: Column, numbers: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
-    # As the one element of an array the text is split once, and not again for each line.
-    return F.transform(F.array(F.split(text, "\n")), rejoined)[0]
+    return computed_once(F.split(text, "\n"), rejoined)

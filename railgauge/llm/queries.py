@@ -21,7 +21,6 @@ from railgauge.llm.substrings import remove_repeated_passages
 from railgauge.llm.token_counts import count_tokens
 from railgauge.llm.url_filter import ALLOW, BLOCK, judge_urls
 from railgauge.llm.vocabulary import Vocabulary
-from railgauge.session import small_frame
 
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 BENCHMARK_WINDOW = 10
@@ -93,7 +92,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the site list or, where it is silent, by rules mined from it."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    site_list = small_frame(spark, SITE_LIST, "host string, path string, verdict string")
+    entries = F.array(*(F.struct(*map(F.lit, entry)) for entry in SITE_LIST))
+    site_list = spark.tvf.inline(entries).toDF("host", "path", "verdict")
     judged = judge_urls(pages, site_list)
     return judged.select("page_id", "host", "path", "rule", "verdict", "learned_rule")
 
@@ -156,7 +156,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
 
 
 def tokenized(docs: DataFrame) -> DataFrame:
-    """Each row's `doc_id`, `n_tokens`, digests of its ids and their text, and packed `token_ids`."""
+    """Each row's `doc_id`, `n_tokens`, digests of its ids and their text, and the packed ids."""
     return bpe.encode(docs, Vocabulary.load(), packed=True, round_trip=True).select(
         "doc_id",
         "n_tokens",

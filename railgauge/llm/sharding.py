@@ -2,7 +2,7 @@
 
 Best fit is sequential, so it runs on lots: random shares of the groups that one task can hold. It
 leaves at most one bin of a lot half empty or worse, and those bins are packed again together until
-one is left. No task and no driver ever sees all groups.
+one is left. No process ever sees all groups.
 
 The packers read only `group_key` and `size` and carry all other columns along, so give them a
 manifest without the texts unless the shards are to be written.

@@ -152,7 +152,7 @@ class _Block:
         return count_min.block_sketch(self.number, self.high, self.counts, shards)
 
     def candidates(self, estimates: pa.Table) -> pa.Table:
-        """The windows that seem repeated, their least id here, and whether a greater one follows."""
+        """The windows that seem repeated, with their least id here and whether there are more."""
         owners = self._owners[self.words.text_of_word[self.starts]]
         earliest = np.minimum.reduceat(owners, self.firsts)
         columns = {

@@ -97,7 +97,8 @@ def match_site_list(addresses: DataFrame, site_list: DataFrame) -> DataFrame:
         .select("address", F.concat("domain", "path").alias("rule"), "verdict")
         .withColumns({"length": F.length("rule"), "blocks": F.col("verdict") == BLOCK})
     )
-    return latest_per_key(fitting, ["address"], ["length", "blocks", "rule"]).drop("length", "blocks")
+    longest = latest_per_key(fitting, ["address"], ["length", "blocks", "rule"])
+    return longest.drop("length", "blocks")
 
 
 def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:

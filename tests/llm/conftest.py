@@ -24,9 +24,13 @@ def odd_corpus(spark, tmp_path_factory) -> str:
     return write_corpus(
         tmp_path_factory.mktemp("odd-corpus"),
         documents=docs,
-        labels=[(4, 1, 0), (4, 1, 0), (5, None, None), (None, 1, 1), (1, 0, 1), (8, 1, 0), (9, 0, 1)],
+        labels=[
+            (4, 1, 0), (4, 1, 0), (5, None, None), (None, 1, 1), (1, 0, 1), (8, 1, 0), (9, 0, 1)
+        ],
         benchmark=[(1, docs[3][1][40:200]), (2, None), (None, "ONE"), (10, "la " * 12), (10, "la")],
-        pages=[(1, None), (None, "http://a.net/es/"), (2, "no scheme"), (2, "no scheme"), (3, "://")],
+        pages=[
+            (1, None), (None, "http://a.net/es/"), (2, "no scheme"), (2, "no scheme"), (3, "://")
+        ],
     )
 
 

@@ -27,7 +27,8 @@ CLASHING_NAMES = (
     "address", "bin", "block", "clean_text", "content", "count", "Document", "encoded", "finding",
     "fingerprint", "item", "judgement", "kept", "key", "leaf", "line", "lines", "n_tokens",
     "n_words", "piece", "predicted", "row", "salt", "score", "serial", "shard", "shift", "size",
-    "slot", "text_hash", "token_ids", "tokens", "toxic", "verdict", "windows", "words", "a.b", "a b",
+    "slot", "text_hash", "token_ids", "tokens", "toxic", "verdict", "windows", "words",
+    "a.b", "a b",
 )
 
 
@@ -46,7 +47,9 @@ def words(text: str | None) -> list[str]:
 def prose(rng: random.Random, length: int, vocabulary: int = 2000) -> str:
     """One sentence of invented words, the first of the vocabulary far more often than the last."""
     numbers = (int(vocabulary ** rng.random()) for _ in range(length))
-    return " ".join(str(n).translate(str.maketrans("0123456789", "aeioustnré")) for n in numbers) + "."
+    return " ".join(
+        str(n).translate(str.maketrans("0123456789", "aeioustnré")) for n in numbers
+    ) + "."
 
 
 def odd_documents() -> list[tuple[int | None, str | None]]:

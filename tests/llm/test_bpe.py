@@ -63,7 +63,9 @@ def test_packed_ids_decode_to_the_text_beside_other_columns(spark, vocabulary):
 def test_cut_characters_and_unknown_ids_decode_as_in_the_library(spark, vocabulary, tokenizer):
     rng = random.Random(5)
     lists = [[rng.randrange(300) for _ in range(8)] for _ in range(200)] + [[50256, 99999, 64], []]
-    rows = small_frame(spark, enumerate([*lists, None, [None, -1, 64]]), "n int, token_ids array<int>")
+    rows = small_frame(
+        spark, enumerate([*lists, None, [None, -1, 64]]), "n int, token_ids array<int>"
+    )
     expected = [tokenizer.decode(ids, skip_special_tokens=False) for ids in lists] + ["", "a"]
     assert records(decode(rows, vocabulary), "n", "decoded_text") == list(enumerate(expected))
 
@@ -80,9 +82,13 @@ def test_another_kind_of_tokenizer_is_refused():
 
 def test_the_reports_on_the_sample_corpus(spark, medium_data, tokenizer):
     digests, lengths = [], []
-    for doc_id, text in records(queries.read_table(spark, medium_data, "documents"), "doc_id", "text"):
+    for doc_id, text in records(
+        queries.read_table(spark, medium_data, "documents"), "doc_id", "text"
+    ):
         ids = tokenizer.encode(text).ids
-        hashed = (hashlib.sha256(data) for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        hashed = (
+            hashlib.sha256(data) for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode())
+        )
         digests.append((doc_id, len(ids), *(each.hexdigest() for each in hashed)))
         lengths.append((doc_id, len(text.encode()), len(ids), len(ids) > 1024))
     assert records(queries.bpe_round_trip(spark, medium_data)) == digests

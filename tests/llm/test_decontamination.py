@@ -32,7 +32,8 @@ def scanned_matches(docs, items, window, slop):
                     for end in range(start + len(wanted), start + len(wanted) + slop + 1):
                         remaining = iter(found[start:end])
                         if all(word in remaining for word in wanted):
-                            yield doc_id, item_id, item_start, start, end, end - start == len(wanted)
+                            is_exact = end - start == len(wanted)
+                            yield doc_id, item_id, item_start, start, end, is_exact
                             break
 
 
@@ -53,9 +54,13 @@ def test_search_finds_what_a_scan_finds(spark, slop):
 
 
 def test_hits_count_each_word_once_and_never_cross_documents(spark):
-    docs = [(1, "x a b c d y A-B-C"), (2, "q a"), (3, "b c"), (1, "solo"), (None, "b c d"), (4, None)]
+    docs = [
+        (1, "x a b c d y A-B-C"), (2, "q a"), (3, "b c"), (1, "solo"), (None, "b c d"), (4, None)
+    ]
     items = items_of(spark, [("k", "a b c d"), ("j", "b c d"), (None, "Solo!")], "string")
-    index = build_index(documents(spark, docs + docs[:1]).coalesce(1).sortWithinPartitions("doc_id"))
+    index = build_index(
+        documents(spark, docs + docs[:1]).coalesce(1).sortWithinPartitions("doc_id")
+    )
     assert records(contamination(index, items, window=3)) == [
         (None, 3, 3, ["j", "k"], True),
         (1, 1, 1, [], True),

@@ -39,7 +39,9 @@ def test_a_stage_takes_odd_rows_and_keeps_their_columns(request, spark, corpus,
         assert records(result, "doc_id") == records(docs, "doc_id")
     else:
         assert result.dtypes == docs.dtypes
-        assert set(records(result.drop("text", "n_chars"))) <= set(records(docs.drop("text", "n_chars")))
+        assert set(records(result.drop("text", "n_chars"))) <= set(
+            records(docs.drop("text", "n_chars"))
+        )
 
 
 def test_shortened_texts_get_their_new_length(spark, medium_data):

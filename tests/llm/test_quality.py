@@ -75,5 +75,5 @@ def test_other_columns_pass_through_and_a_filter_on_the_result_stays_fast(spark)
 def test_the_verdict_agrees_with_the_quality_labels(spark, medium_data):
     labels = queries.read_table(spark, medium_data, "labels")
     judged = queries.line_quality(spark, medium_data).where("n_words >= 50").join(labels, "doc_id")
-    kept = dict(judged.selectExpr("quality", "int(kept) AS k").groupBy("quality").avg("k").collect())
+    kept = judged.toPandas().groupby("quality").kept.mean()
     assert kept[1] > 0.98 and kept[0] < 0.05

@@ -6,6 +6,7 @@ import pytest
 
 from railgauge.definitions import has_sql_definition
 from railgauge.llm import queries
+from railgauge.llm.__main__ import main
 from tests.compare import assert_same_rows, by_definition, plan_of, records
 
 COLUMNS = {
@@ -56,3 +57,9 @@ def test_row_wise_queries_shuffle_nothing_and_call_python_at_most_once(spark, od
 )
 def test_rule_based_queries_stay_in_the_jvm(spark, odd_corpus, query):
     assert not re.search("Python|Arrow|Pandas|NestedLoop", plan_of(query(spark, odd_corpus)))
+
+
+def test_the_command_line_stores_a_result(spark, odd_corpus, tmp_path):
+    main(["token_lengths", odd_corpus, str(tmp_path / "lengths")])
+    stored = spark.read.parquet(str(tmp_path / "lengths"))
+    assert_same_rows(stored, queries.token_lengths(spark, odd_corpus))

@@ -38,10 +38,8 @@ def by_comparing_all_pairs(rows):
     hashed = [(doc_id, simhash(text)) for doc_id, text in rows]
     prints = [fingerprint for _, fingerprint in hashed]
     group = groups_of(prints, close_pairs(prints))
-    return in_order(
-        (doc_id, own, min((n for n, f in hashed if f in group[own] and n is not None), default=None))
-        for doc_id, own in hashed
-    )
+    ids = {own: [n for n, f in hashed if f in group[own] and n is not None] for own in prints}
+    return in_order((doc_id, own, min(ids[own], default=None)) for doc_id, own in hashed)
 
 
 def test_the_code_corrects_three_errors_and_has_4096_words():
@@ -53,7 +51,9 @@ def test_the_code_corrects_three_errors_and_has_4096_words():
 @pytest.mark.parametrize("seed", range(6))
 def test_every_change_of_up_to_three_bits_shares_a_key(seed):
     code = GolayKeys()
-    flips = [sum(1 << bit for bit in bits) for n in (1, 2, 3) for bits in combinations(range(64), n)]
+    flips = [
+        sum(1 << bit for bit in bits) for n in (1, 2, 3) for bits in combinations(range(64), n)
+    ]
     firsts = np.random.default_rng(seed).integers(-(2**63), 2**63, len(flips))
     seconds = firsts ^ np.array(flips, np.uint64).view(np.int64)
     is_met = np.zeros(len(flips), bool)
@@ -70,10 +70,14 @@ def test_edges_connect_a_dense_crowd_as_all_its_pairs_would(spark, distance, blo
     rng = random.Random(12)
     centres = [rng.getrandbits(64) for _ in range(3)]
     weak_bits = rng.sample(range(64), 14)
-    crowd = {c ^ sum(1 << b for b in rng.sample(weak_bits, rng.randrange(6))) for c in centres * 500}
+    crowd = {
+        c ^ sum(1 << b for b in rng.sample(weak_bits, rng.randrange(6))) for c in centres * 500
+    }
     signed = [value - 2**63 for value in crowd | {rng.getrandbits(64) for _ in range(200)}]
     frame = small_frame(spark, zip(signed), "fingerprint bigint")
-    edges, links = records(linking_edges(frame, distance, block_size)), close_pairs(signed, distance)
+    edges, links = records(linking_edges(frame, distance, block_size)), close_pairs(
+        signed, distance
+    )
     assert groups_of(signed, edges) == groups_of(signed, links)
     assert len(edges) < len(links)
 

@@ -29,7 +29,8 @@ def by_listing_all_windows(rows, window):
 
 
 @pytest.mark.parametrize(
-    ("window", "layout"), [(13, Layout()), (4, Layout(block_bytes=9000, shard_windows=2000, fan_in=4))]
+    ("window", "layout"),
+    [(13, Layout()), (4, Layout(block_bytes=9000, shard_windows=2000, fan_in=4))],
 )
 def test_the_result_is_that_of_listing_all_windows(spark, many_tasks, window, layout):
     rng = random.Random(14)
@@ -66,7 +67,9 @@ def test_the_merged_sketch_misses_no_repeat_and_passes_few_single_hashes():
     sketches = pa.concat_tables(count_min.block_sketch(n, *b, 3) for n, b in enumerate(blocks))
     shards = (sketches.filter(pc.field("shard") == shard) for shard in (2, 0, 1))
     estimates = pa.concat_tables(map(count_min.merge_and_estimate, shards))
-    seen, in_blocks = np.unique(np.concatenate([hashes for hashes, _ in blocks]), return_counts=True)
+    seen, in_blocks = np.unique(
+        np.concatenate([hashes for hashes, _ in blocks]), return_counts=True
+    )
     for number, (hashes, counts) in enumerate(blocks):
         flags = count_min.seems_repeated(estimates.filter(pc.field("block") == number), counts)
         is_repeated = (counts > 1) | np.isin(hashes, seen[in_blocks > 1])

@@ -42,7 +42,9 @@ def test_scores_are_per_word_and_cover_the_end_of_a_long_text(spark, model):
     rng = random.Random(9)
     calm = prose(rng, 400, 300)
     texts = [calm, " ".join([calm] * 50), " ".join([calm] * 50 + ["blarg"] * 2000), None, "", "?!"]
-    scores = [s for _, s in records(model.score(documents(spark, enumerate(texts))), "doc_id", "score")]
+    scores = [
+        s for _, s in records(model.score(documents(spark, enumerate(texts))), "doc_id", "score")
+    ]
     assert scores[0] == pytest.approx(scores[1], abs=0.05) and scores[1] > 1e-6
     assert scores[2] > 0.5 and scores[3:] == [0, 0, 0]
 
@@ -66,7 +68,9 @@ def test_without_both_classes_nothing_is_toxic(spark, labels):
 
 
 def test_the_limits_bound_the_model(spark, medium_data):
-    docs, labels = (queries.read_table(spark, medium_data, name) for name in ("documents", "labels"))
+    docs, labels = (
+        queries.read_table(spark, medium_data, name) for name in ("documents", "labels")
+    )
     small = train(docs, labels, TrainingLimits(max_labelled=100, max_words=50, max_pairs=70))
     assert (len(small.vocabulary), len(small.ratio.pairs)) == (50, 70)
 
@@ -106,9 +110,13 @@ def test_without_evidence_both_classes_have_the_textbook_model_of_the_pooled_cou
 
 
 def test_held_out_documents_are_classified_without_their_labels(spark, medium_data):
-    docs, labels = (queries.read_table(spark, medium_data, name) for name in ("documents", "labels"))
+    docs, labels = (
+        queries.read_table(spark, medium_data, name) for name in ("documents", "labels")
+    )
     scores = queries.toxicity_scores(spark, medium_data).toArrow()
-    held_out = {doc_id for doc_id, is_held_out in records(scores, "doc_id", "held_out") if is_held_out}
+    held_out = {
+        doc_id for doc_id, is_held_out in records(scores, "doc_id", "held_out") if is_held_out
+    }
     assert held_out == {n for (n,) in records(scores, "doc_id") if zlib.crc32(b"%d" % n) % 5 == 0}
 
     predicted = dict(records(scores, "doc_id", "predicted"))

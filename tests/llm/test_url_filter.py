@@ -54,14 +54,18 @@ def test_the_longest_fitting_entry_decides(spark):
 
 
 def test_of_two_equal_entries_the_one_that_blocks_wins(spark):
-    entries = [("org", "/", "allow"), ("org", "/", "block"), ("org", "/", "block"), (None, "", "allow")]
+    entries = [
+        ("org", "/", "allow"), ("org", "/", "block"), ("org", "/", "block"), (None, "", "allow")
+    ]
     rows = judged(spark, ["http://a.org/", "http://a.org/"], entries)
     assert [row.verdict for row in rows] == ["block", "block"]
 
 
 def test_a_learned_combination_blocks_unlisted_urls_but_not_listed_ones(spark):
     names = {"free-bets": "block", "free-maps": "allow", "bets-history": "allow"}
-    labels = [(f"http://{name}.org/{n}", verdict) for name, verdict in names.items() for n in range(9)]
+    labels = [
+        (f"http://{name}.org/{n}", verdict) for name, verdict in names.items() for n in range(9)
+    ]
     urls = ["http://bets.free.io/", "http://free.io/", "http://bets.io/", "http://free-bets.com/"]
     rows = judged(spark, urls, labels=[*labels, (None, None)])
     assert [row.verdict for row in rows] == ["block", "allow", "allow", "allow"]
@@ -78,15 +82,19 @@ def test_rules_and_verdicts_equal_those_of_counting_all_token_sets(spark):
     rng = random.Random(10)
 
     def url(number):
-        return f"http://{rng.choice('abc')}.{rng.choice('xy')}/{'/'.join(rng.sample('pqrs', 2))}/{number}"
+        host, path = f"{rng.choice('abc')}.{rng.choice('xy')}", "/".join(rng.sample("pqrs", 2))
+        return f"http://{host}/{path}/{number}"
 
     def tokens(text):
         host, path = re.fullmatch("http://(.*?)(/.*)", text).groups()
         parts = {"host": host, "path": path}.items()
-        return sorted(f"{kind}:{token}" for kind, part in parts for token in re.findall("[a-z]", part))
+        return sorted(
+            f"{kind}:{token}" for kind, part in parts for token in re.findall("[a-z]", part)
+        )
 
     def verdict(text):
-        return "block" if bool(re.search("//a.*/p|y/.*s/", text)) != (rng.random() < 0.05) else "allow"
+        is_spam, is_mislabelled = bool(re.search("//a.*/p|y/.*s/", text)), rng.random() < 0.05
+        return "block" if is_spam != is_mislabelled else "allow"
 
     labels = [(text, verdict(text)) for text in map(url, range(300))]
     counts = Counter(
@@ -104,7 +112,10 @@ def test_rules_and_verdicts_equal_those_of_counting_all_token_sets(spark):
     rules = [
         (list(subset), label, confidence, counts[subset, label])
         for (subset, label), confidence in confident.items()
-        if all(confident.get((less, label), 0) < confidence for less in combinations(subset, len(subset) - 1))
+        if all(
+            confident.get((less, label), 0) < confidence
+            for less in combinations(subset, len(subset) - 1)
+        )
     ]
     examples = small_frame(spark, labels, "url string, verdict string")
     options = {"min_support": 0.03, "min_confidence": 0.8}
@@ -117,4 +128,6 @@ def test_rules_and_verdicts_equal_those_of_counting_all_token_sets(spark):
         return ranked[-1][1] if ranked else "allow"
 
     urls = [url(number) for number in range(100)]
-    assert [row.verdict for row in judged(spark, urls, [], labels, **options)] == list(map(best, urls))
+    assert [row.verdict for row in judged(spark, urls, [], labels, **options)] == list(
+        map(best, urls)
+    )

@@ -7,6 +7,8 @@ and every stage turns no rows into no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from railgauge.llm.documents import WORD
 from railgauge.llm.line_templates import drop_recurring_lines
 from railgauge.llm.simhash import drop_near_duplicates
 from railgauge.llm.toxicity import drop_toxic
+from railgauge.session import get_session
 from railgauge.storage.scratch import materialize
 
 
@@ -91,3 +94,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and tokenise a corpus.")
+    parser.add_argument("data", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("out", help="new folder for the token table")
+    options = parser.parse_args()
+    run(get_session("corpus pipeline"), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()

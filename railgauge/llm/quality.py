@@ -6,11 +6,13 @@ Everything here is a column expression, so a corpus is cleaned in its scan, with
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railgauge.functions.lambdas import computed_once
 from railgauge.llm.documents import WORD, unused_name, whole_text, words_of
 from railgauge.operators.rows import with_costly_column
 
@@ -33,6 +35,7 @@ _MENU_SEPARATOR = r" [|>»›•·/](?= |$)"
 # Read backwards: closing quotes or brackets at the end of a word, then a mark that ends a sentence.
 _SENTENCE_END_REVERSED = r"""(?<!\S)["')\]»“”’]*+[.!?…؟।]|[。！？]"""
 _REPEAT_WINDOW = 3
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -112,44 +115,59 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     * `n_dup_lines`: the lines with a word that equal an earlier line;
     * `n_repeat_words`: the words inside any three-word window that occurs more than once.
     """
-    words, windows = unused_name(docs, "words"), unused_name(docs, "windows")
+    words = unused_name(docs, "words")
     rows = with_costly_column(docs, words, words_of(whole_text()))
-    rows = with_costly_column(rows, windows, _sorted_windows(F.col(words)))
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(whole_text(), F.lit(_SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _words_in_repeats(F.col(windows)),
+        "n_repeat_words": _words_in_repeats(F.col(words)),
     }
     as_longs = {name: count.cast("long") for name, count in counts.items()}
-    return rows.withColumns(as_longs).drop(words, windows)
+    return rows.withColumns(as_longs).drop(words)
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Sorting puts equal windows side by side, so a long text costs n log n and not n squared."""
+def _words_in_repeats(words: Column) -> Column:
+    """Sorting puts equal windows side by side, so a long text costs n log n and not n squared.
 
-    def window(_: Column, start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(F.get(words, start + step) for step in range(_REPEAT_WINDOW)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    Integers sort far faster than phrases. So each window is first a hash above its start, and only
+    those whose hash recurs are spelt out and compared.
+    """
+    steps = range(_REPEAT_WINDOW)
 
-    count = F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0))
-    return F.sort_array(F.transform(F.slice(words, 1, count), window))
+    def window_at(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in steps]
 
+    def hashed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window_at(start)), _START_BITS) + start
 
-def _words_in_repeats(windows: Column) -> Column:
-    def has_twin(window: Column, place: Column) -> Column:
-        before, after = (F.get(windows, place + step)["phrase"] for step in (-1, 1))
-        return (window["phrase"] == before) | (window["phrase"] == after)
+    def spelt_out(key: Column) -> Column:
+        start = key.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window_at(start)).alias("phrase"), start.alias("start"))
 
-    covered = F.transform(
-        F.filter(windows, has_twin)["start"],
-        lambda start: F.array(*(start + step for step in range(_REPEAT_WINDOW))),
-    )
+    count = F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0))
+    keys = F.transform(F.slice(words, 1, count), hashed)
+    suspects = _with_twins(keys, lambda key: F.shiftright(key, _START_BITS))
+    repeats = _with_twins(F.transform(suspects, spelt_out), lambda window: window["phrase"])
+    covered = F.transform(repeats["start"], lambda start: F.array(*(start + n for n in steps)))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
+def _with_twins(values: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The values whose leading part, by which they sort, is also that of another."""
+
+    def of_sorted(ordered: Column) -> Column:
+        def has_twin(value: Column, place: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, place + step)) for step in (-1, 1))
+            return (leading_part(value) == before) | (leading_part(value) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return computed_once(F.sort_array(values), of_sorted)
+
+
 def _is_dense(line: Column, pattern: str, chars_each: int) -> Column:
     return F.regexp_count(line, F.lit(pattern)) >= F.greatest(F.length(line) / chars_each, F.lit(2))
 

@@ -137,7 +137,7 @@ def train(
         .select(F.make_valid_utf8("text").alias("text"), "toxic")
     )
     vocabulary = _frequent_words(examples, limits)
-    pairs = materialize(_pair_table(examples, vocabulary), "word-pairs")
+    pairs = materialize(_pair_table(examples, vocabulary, limits.min_count), "word-pairs")
     words = _word_counts(pairs, FIRST_WORD + len(vocabulary))
     ratio = LikelihoodRatio.estimate(words, _frequent_pairs(pairs, limits), smoothing)
     return ToxicityModel(vocabulary, ratio)
@@ -156,35 +156,30 @@ def _frequent_words(examples: DataFrame, limits: TrainingLimits) -> pa.Array:
     return ranked.limit(limits.max_words).toArrow()["word"].combine_chunks()
 
 
-def _pair_table(examples: DataFrame, vocabulary: pa.Array) -> DataFrame:
+def _pair_table(examples: DataFrame, vocabulary: pa.Array, min_count: int) -> DataFrame:
+    """Counts by second `word` and `pair`. The many rare pairs are summed up under a null pair."""
+    totals = [F.sum(name).alias(name) for name in ("total", "toxic")]
+    totals.append(F.bit_or("contexts").alias("contexts"))
     schema = "pair bigint, total bigint, toxic bigint, contexts bigint"
-    return (
-        examples.mapInArrow(partial(_count_pairs, vocabulary), schema)
-        .groupBy("pair")
-        .agg(
-            F.sum("total").alias("total"),
-            F.sum("toxic").alias("toxic"),
-            F.bit_or("contexts").alias("contexts"),
-        )
-    )
-
+    counted = examples.mapInArrow(partial(_count_pairs, vocabulary), schema)
+    pairs = counted.groupBy("pair").agg(*totals)
 
-def _word_counts(pairs: DataFrame, size: int) -> WordCounts:
+    word, listed = F.col("pair") % PAIR_BASE, F.when(F.col("total") >= min_count, F.col("pair"))
     # Decimals add up to the same total in any order.
     toxic_part = (F.col("toxic") / F.col("total")).cast("decimal(7, 6)")
-    counts = pairs.groupBy((F.col("pair") % PAIR_BASE).alias("word")).agg(
-        F.sum("total").alias("total"),
-        F.sum("toxic").alias("toxic"),
-        F.count("*").alias("continuations"),
-        F.sum(toxic_part).cast("double").alias("toxic_continuations"),
+    return pairs.groupBy(word.alias("word"), listed.alias("pair")).agg(
+        F.count("*").alias("continuations"), F.sum(toxic_part).alias("toxic_continuations"), *totals
     )
-    table = counts.toArrow()
-    columns = (table[field.name].to_numpy() for field in fields(WordCounts))
-    return WordCounts(*(np.bincount(table["word"].to_numpy(), column, size) for column in columns))
+
+
+def _word_counts(pairs: DataFrame, size: int) -> WordCounts:
+    sums = (F.sum(field.name).cast("double").alias(field.name) for field in fields(WordCounts))
+    words, *counts = (each.to_numpy() for each in pairs.groupBy("word").agg(*sums).toArrow())
+    return WordCounts(*(np.bincount(words, count, size) for count in counts))
 
 
 def _frequent_pairs(pairs: DataFrame, limits: TrainingLimits) -> PairCounts:
-    ranked = pairs.where(F.col("total") >= limits.min_count).orderBy(F.desc("total"), "pair")
+    ranked = pairs.where("pair IS NOT NULL").orderBy(F.desc("total"), "pair")
     contexts = {
         "toxic_contexts": F.bit_count(F.shiftrightunsigned("contexts", _CONTEXT_BITS)),
         "ordinary_contexts": F.bit_count(F.shiftleft("contexts", _CONTEXT_BITS)),

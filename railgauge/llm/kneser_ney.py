@@ -7,7 +7,8 @@ both classes together.
 Estimated apart, the two would differ by chance on every rare word and by topic on every common one,
 and that noise would drown the few words that matter. So the counts are pooled, discounted once and
 then dealt out. An expression is dealt as it was observed only if its counts show that it is several
-times likelier in one class. Otherwise both classes share it and it favours neither.
+times likelier in one class. Otherwise a pair is dealt as its words are, a word as the words with its
+stem are, and a stem as all words are, which favours neither class.
 """
 
 from __future__ import annotations
@@ -27,12 +28,14 @@ class WordCounts:
     """By word id: its occurrences, its continuation count, and the toxic part of each.
 
     A pair adds one to the continuation count of its second word, split as its occurrences are.
+    Words with the same stem have the same number in `family`.
     """
 
     total: np.ndarray
     toxic: np.ndarray
     continuations: np.ndarray
     toxic_continuations: np.ndarray
+    family: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -115,8 +118,12 @@ def class_models(
     first, second = np.divmod(pairs.pair, PAIR_BASE)
 
     background = (words.toxic_continuations.sum() + 0.5) / (words.continuations.sum() + 1)
-    observed = words.toxic_continuations / np.maximum(words.continuations, 1)
-    word_share = smoothing.toxic_share(observed, background, words.continuations)
+    word_share = background
+    for group in (words.family, np.arange(size)):
+        toxic_contexts = np.bincount(group, words.toxic_continuations)[group]
+        contexts = np.bincount(group, words.continuations)[group]
+        observed = toxic_contexts / np.maximum(contexts, 1)
+        word_share = smoothing.toxic_share(observed, word_share, contexts)
 
     expected = sigmoid(_logit(word_share[first]) + _logit(word_share[second]) - _logit(background))
     observed = pairs.toxic / pairs.total

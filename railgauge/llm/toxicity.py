@@ -42,6 +42,8 @@ from railgauge.storage.scratch import materialize
 NOMINAL_WORDS = 100
 
 _OUTER_MARKS = "“”„‘’«»‹›¡¿…–—"
+# A rare word counts as its stem, which is its first letters and a mark that no word has.
+_STEM_LETTERS, _STEM_MARK = 5, "*"
 # Each class notes the words before a pair in one half of a 64-bit map, which merges by OR.
 _CONTEXT_BITS = 32
 
@@ -50,8 +52,8 @@ _CONTEXT_BITS = 32
 class TrainingLimits:
     """Bounds on the training sample and the model, and so on all that is collected or broadcast.
 
-    Of more than `max_labelled` labelled ids, those of least hash are used. The most frequent words
-    and pairs are kept; other words count as one unknown word, and other pairs back off.
+    Of more than `max_labelled` labelled ids, those of least hash are used. The most frequent words,
+    stems and pairs are kept; other words count as one unknown word, and other pairs back off.
     """
 
     max_labelled: int = 200_000
@@ -138,7 +140,7 @@ def train(
     )
     vocabulary = _frequent_words(examples, limits)
     pairs = materialize(_pair_table(examples, vocabulary, limits.min_count), "word-pairs")
-    words = _word_counts(pairs, FIRST_WORD + len(vocabulary))
+    words = _word_counts(pairs, vocabulary)
     ratio = LikelihoodRatio.estimate(words, _frequent_pairs(pairs, limits), smoothing)
     return ToxicityModel(vocabulary, ratio)
 
@@ -151,7 +153,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _frequent_words(examples: DataFrame, limits: TrainingLimits) -> pa.Array:
     counts = examples.mapInArrow(_count_words, "word string, total bigint")
-    frequent = counts.groupBy("word").agg(F.sum("total").alias("total"))
+    total = F.sum("total").alias("total")
+    stem = F.concat(F.substring("word", 1, _STEM_LETTERS), F.lit(_STEM_MARK))
+    entry = F.when(F.col("total") >= limits.min_count, F.col("word")).otherwise(stem)
+    frequent = counts.groupBy("word").agg(total).groupBy(entry.alias("word")).agg(total)
     ranked = frequent.where(F.col("total") >= limits.min_count).orderBy(F.desc("total"), "word")
     return ranked.limit(limits.max_words).toArrow()["word"].combine_chunks()
 
@@ -172,10 +177,13 @@ def _pair_table(examples: DataFrame, vocabulary: pa.Array, min_count: int) -> Da
     )
 
 
-def _word_counts(pairs: DataFrame, size: int) -> WordCounts:
-    sums = (F.sum(field.name).cast("double").alias(field.name) for field in fields(WordCounts))
+def _word_counts(pairs: DataFrame, vocabulary: pa.Array) -> WordCounts:
+    names = ("total", "toxic", "continuations", "toxic_continuations")
+    sums = (F.sum(name).cast("double").alias(name) for name in names)
     words, *counts = (each.to_numpy() for each in pairs.groupBy("word").agg(*sums).toArrow())
-    return WordCounts(*(np.bincount(words, count, size) for count in counts))
+    stems = _stems(pc.utf8_rtrim(vocabulary, _STEM_MARK)).dictionary_encode().indices.to_numpy()
+    family = np.concatenate([np.arange(FIRST_WORD), FIRST_WORD + stems])
+    return WordCounts(*(np.bincount(words, count, len(family)) for count in counts), family)
 
 
 def _frequent_pairs(pairs: DataFrame, limits: TrainingLimits) -> PairCounts:
@@ -219,9 +227,15 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.utf8_trim(pc.utf8_lower(words.terms), _OUTER_MARKS), words.codes, words.starts)
 
 
+def _stems(words: pa.Array) -> pa.Array:
+    firsts = pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS)
+    return pc.utf8_replace_slice(firsts, _STEM_LETTERS, _STEM_LETTERS, _STEM_MARK)
+
+
 def _word_ids(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' word ids, with a boundary before, between and after; and each text's length."""
     words = _words(texts)
-    places = pc.index_in(words.terms, vocabulary).cast(pa.int64())
+    found = pc.index_in(pa.concat_arrays([words.terms, _stems(words.terms)]), vocabulary)
+    places = pc.coalesce(found[: len(words.terms)], found[len(words.terms) :]).cast(pa.int64())
     ids = pc.add(places, FIRST_WORD).fill_null(UNKNOWN).to_numpy()
     return np.insert(ids[words.codes], words.starts, BOUNDARY), words.lengths

@@ -38,6 +38,15 @@ def test_words_and_word_pairs_decide(spark, model):
     assert records(model.score(docs), "doc_id", "predicted") == list(enumerate(phrases.values()))
 
 
+def test_unseen_forms_of_a_toxic_stem_are_toxic(spark):
+    rng = random.Random(18)
+    texts = [talk(rng, f"grumb{n}" if n % 4 == 0 else f"happy{n}")[:120] for n in range(200)]
+    labels = labels_of(spark, [(n, int(n % 4 == 0)) for n in range(200)])
+    stemmed = train(documents(spark, enumerate(texts)), labels)
+    docs = documents(spark, [(0, talk(rng, "happyish")), (1, talk(rng, "grumbler"))])
+    assert records(stemmed.score(docs), "doc_id", "predicted") == [(0, 0), (1, 1)]
+
+
 def test_scores_are_per_word_and_cover_the_end_of_a_long_text(spark, model):
     rng = random.Random(9)
     calm = prose(rng, 400, 300)
@@ -80,7 +89,9 @@ def counts_of(toxic: np.ndarray, ordinary: np.ndarray) -> tuple[WordCounts, Pair
     first, second = np.nonzero(total)
     shares = (toxic / np.maximum(total, 1)).sum(0)
     listed = (table[first, second] for table in (total, toxic, toxic, ordinary))
-    words = WordCounts(total.sum(1), toxic.sum(1), (total > 0).sum(0), shares)
+    words = WordCounts(
+        total.sum(1), toxic.sum(1), (total > 0).sum(0), shares, np.arange(len(total))
+    )
     return words, PairCounts(first * PAIR_BASE + second, *listed)
 
 

@@ -6,10 +6,9 @@ import json
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railgauge.operators.ranks import with_weight_below
 from railgauge.storage.folder import Folder
 
 log = logging.getLogger(__name__)
@@ -30,23 +29,36 @@ def classification_quality(
 ) -> dict[str, float | None]:
     """The `rows`, exact `auc` and `log_loss` of a score from 0 to 1 against the boolean `label`.
 
-    Equal scores count half. Figures that the rows cannot give, such as an AUC without both labels,
-    are None.
+    The distinct scores are cut into ordered slices, each of which counts its own pairs, so only a
+    row per slice is collected. Equal scores count half. Figures that the rows cannot give, such as
+    an AUC without both labels, are None.
     """
     value = F.col(score).cast("double")
-    by_score = scored.groupBy(F.lit(0).alias("everything"), value.alias("score")).agg(
+    by_score = scored.groupBy(value.alias("score")).agg(
         F.count_if("label").alias("positives"),
         F.count_if(~F.col("label")).alias("negatives"),
         F.sum(_loss(value)).alias("loss"),
     )
-    ranked = with_weight_below(by_score, "everything", "score", "negatives")
-    ordered_pairs = "sum(positives * (weight_below + negatives / 2))"
-    figures = ranked.selectExpr(
-        "coalesce(sum(positives + negatives), 0) AS rows",
-        f"try_divide({ordered_pairs}, double(sum(positives)) * sum(negatives)) AS auc",
-        "sum(loss) / sum(positives + negatives) AS log_loss",
+    negatives_so_far = F.sum("negatives").over(Window.partitionBy("slice").orderBy("score"))
+    slices = (
+        by_score.repartitionByRange("score")
+        .withColumn("slice", F.spark_partition_id())
+        .withColumn("pairs", F.col("positives") * (negatives_so_far - F.col("negatives") / 2))
+        .groupBy("slice")
+        .sum("positives", "negatives", "pairs", "loss")
     )
-    return figures.first().asDict()
+    positives = negatives = ordered_pairs = loss = 0
+    for _, own_positives, own_negatives, own_pairs, own_loss in sorted(slices.collect()):
+        ordered_pairs += own_pairs + own_positives * negatives
+        positives += own_positives
+        negatives += own_negatives
+        loss += own_loss
+    rows = positives + negatives
+    return {
+        "rows": rows,
+        "auc": ordered_pairs / (positives * negatives) if positives and negatives else None,
+        "log_loss": loss / rows if rows else None,
+    }
 
 
 def calibration(scored: DataFrame, bands: int = 20) -> DataFrame:

@@ -46,8 +46,11 @@ class RiskModel:
         _line_records(status_weather).write.parquet(f"{path}/lines")
         records = _stored_records(spark, path)
         joined = status_weather.join(records, LINE).withColumnRenamed("is_disrupted", "label")
-        train = materialize(joined.drop(*LINE_HOUR, "mode_name", "severity"), "training-rows")
-        classifier = fit_classifier(train, features, PENALTY)
+        train = joined.drop(*LINE_HOUR, "mode_name", "severity").persist()
+        try:
+            classifier = fit_classifier(train, features, PENALTY)
+        finally:
+            train.unpersist()
         classifier.save(spark, path)
         return cls(classifier, records)
 

@@ -13,10 +13,10 @@ _NOTICE_SCHEMA = "id variant, category variant, description variant, affectedLin
 
 
 def notice_rows(envelopes: DataFrame) -> DataFrame:
-    """One row per element of `records`, with its `position` and `raw_text`.
+    """One row per element of `records`, with its `position`.
 
-    An element `is_valid` if it is one JSON object whose id is a string. The typed columns of any
-    other element are null.
+    An element `is_valid` if it is one JSON object whose id is a string. Any other element has
+    its `raw_text` instead of the typed columns.
     """
     elements = envelopes.select("*", F.posexplode("records").alias("position", "raw_text"))
     notice = parse_json_object(F.col("raw_text"), _NOTICE_SCHEMA)
@@ -26,6 +26,7 @@ def notice_rows(envelopes: DataFrame) -> DataFrame:
     return named.withColumns(
         {
             "is_valid": is_valid,
+            "raw_text": F.when(~is_valid, F.col("raw_text")),
             "category": F.when(is_valid, variant_string(F.col("notice.category"))),
             "description": F.when(is_valid, variant_string(F.col("notice.description"))),
             "affected_lines": F.when(is_valid, _distinct_strings(F.col("notice.affectedLines"))),
@@ -33,11 +34,6 @@ def notice_rows(envelopes: DataFrame) -> DataFrame:
     ).drop("notice")
 
 
-def with_text_of_invalid(notices: DataFrame) -> DataFrame:
-    """Keep `raw_text` only where the typed columns do not replace it."""
-    return notices.withColumn("raw_text", F.when(~F.col("is_valid"), F.col("raw_text")))
-
-
 def _distinct_strings(values: Column) -> Column:
     strings = F.array_compact(F.transform(values, variant_string))
     return F.coalesce(F.sort_array(F.array_distinct(strings)), F.array())

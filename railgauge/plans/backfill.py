@@ -16,13 +16,11 @@ from railgauge.dataset import HISTORY_AS_OF, Dataset
 from railgauge.days import ALL_DAYS, Days
 from railgauge.functions.times import instant_literal
 from railgauge.operators.envelopes import filed_on, without_redeliveries
-from railgauge.operators.notices import notice_rows, with_text_of_invalid
+from railgauge.operators.notices import notice_rows
 from railgauge.operators.status import status_rows
 from railgauge.operators.weather import weather_rows
 from railgauge.rules import DEFAULT_RULES, Rules
-from railgauge.session import run_side_by_side
 from railgauge.sources.feeds import DISRUPTIONS, FORECAST, LINE_STATUS
-from railgauge.storage.scratch import materialize
 from railgauge.storage.silver import SilverZone
 from railgauge.storage.tables import DailyTable
 
@@ -56,21 +54,12 @@ def backfill_weather(
 def backfill_notices(snapshots: DataFrame, silver_root: str, days: Days) -> dict[date, int]:
     """Replace `days` of the silver notice table and of its quarantine of unusable raw text."""
     silver = SilverZone(snapshots.sparkSession, silver_root)
-    store_notices(silver, days, without_redeliveries(filed_on(snapshots, days)))
+    envelopes = silver.notices.cluster_days(without_redeliveries(filed_on(snapshots, days)), days)
+    silver.notices.replace_days(days, notice_rows(envelopes))
+    silver.quarantine_notices(days)
     return _report(silver.notices, days)
 
 
-def store_notices(silver: SilverZone, days: Days, envelopes: DataFrame) -> None:
-    """Parse the notices of opened envelopes once, and replace `days` of both tables from that."""
-    table, quarantine = silver.notices, silver.notice_quarantine
-    rows = materialize(with_text_of_invalid(notice_rows(envelopes)), "notices")
-    run_side_by_side(
-        silver.spark,
-        lambda: table.replace_days(days, table.cluster_days(rows, days)),
-        lambda: quarantine.replace_days(days, quarantine.cluster(rows.where("NOT is_valid"))),
-    )
-
-
 def status_silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver status table that results from backfilling every day of `status_snapshots`."""
     silver = SilverZone.in_scratch(spark)
@@ -92,7 +81,7 @@ def disruptions_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver notice table that results from backfilling every day of `disruption_snapshots`."""
     silver = SilverZone.in_scratch(spark)
     backfill_notices(Dataset(spark, data_dir).snapshots(DISRUPTIONS), silver.root, ALL_DAYS)
-    return silver.notices.read()
+    return silver.notices.read().drop("raw_text")
 
 
 def _report(table: DailyTable, days: Days) -> dict[date, int]:

@@ -18,9 +18,9 @@ from railgauge.dataset import Dataset
 from railgauge.days import ALL_DAYS, Days
 from railgauge.functions.times import instant_literal
 from railgauge.operators.envelopes import open_documents
+from railgauge.operators.notices import notice_rows
 from railgauge.operators.status import STATUS_DROP_OUTCOMES, kept_statuses, status_items
 from railgauge.operators.weather import WEATHER_DROP_OUTCOMES, kept_weather, weather_items
-from railgauge.plans.backfill import store_notices
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.sources.bronze import read_bronze
 from railgauge.sources.feeds import DISRUPTIONS, FORECAST, LINE_STATUS, Feed
@@ -88,9 +88,10 @@ def load_notices(
 ) -> LoadReport:
     """Replace `days` of the silver notice table from bronze, and quarantine unusable notices."""
     silver, observation = SilverZone(spark, silver_root), Observation()
-    envelopes = open_documents(read_bronze(spark, bronze_root, [feed], days), feed)
+    envelopes = _envelopes(silver.notices, bronze_root, feed, days)
     counted = envelopes.observe(observation, F.count_if("is_corrupt").alias("corrupt_files"))
-    store_notices(silver, days, counted)
+    silver.notices.replace_days(days, notice_rows(counted))
+    silver.quarantine_notices(days)
     corrupt_files = observation.get.get("corrupt_files", 0)
     return LoadReport(silver.notices.rows_per_day(days), corrupt_files, dropped={})
 

@@ -21,7 +21,7 @@ from railgauge.days import ALL_DAYS, Days
 from railgauge.functions.object_keys import key_hour
 from railgauge.functions.times import hours_of_day, instant_literal
 from railgauge.operators.envelopes import open_documents
-from railgauge.operators.notices import notice_rows, with_text_of_invalid
+from railgauge.operators.notices import notice_rows
 from railgauge.operators.rows import with_costly_column
 from railgauge.operators.status import CITY_DAY, CITY_HOUR, status_rows
 from railgauge.operators.weather import weather_rows
@@ -29,7 +29,6 @@ from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.session import run_side_by_side
 from railgauge.sources.bronze import read_bronze
 from railgauge.sources.feeds import FEEDS, Feed, Feeds
-from railgauge.storage.scratch import materialize
 from railgauge.storage.silver import SilverZone
 from railgauge.storage.tables import DailyTable
 
@@ -97,10 +96,9 @@ def run_gated_transforms(
         _replace_city_days(silver.weather, days, due, landed_in_time(feeds.forecast), flatten)
 
     def load_notices() -> None:
-        parsed = with_text_of_invalid(notice_rows(landed_in_time(feeds.disruptions)))
-        rows = materialize(parsed, "notices")
-        _replace_city_days(silver.notices, days, due, rows)
-        _replace_city_days(silver.notice_quarantine, days, due, rows.where("NOT is_valid"))
+        envelopes = landed_in_time(feeds.disruptions)
+        _replace_city_days(silver.notices, days, due, envelopes, notice_rows)
+        silver.quarantine_notices(days)
 
     run_side_by_side(spark, load_status, load_weather, *([load_notices] if with_notices else []))
     log.info("skipped hours and their missing feeds are in %s", silver.gate_log.folder.path)
@@ -151,8 +149,8 @@ def _replace_city_days(
     table: DailyTable,
     days: Days,
     city_days: DataFrame,
-    source: DataFrame,
-    flatten: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    envelopes: DataFrame,
+    flatten: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Once ready, a city-day stays so. Usually, then, no stored row is kept and none is staged."""
 
@@ -160,9 +158,9 @@ def _replace_city_days(
         return stored.join(city_days, CITY_DAY, "left_anti")
 
     def with_new_rows(stored: DataFrame) -> DataFrame:
-        return untouched(stored).unionByName(flatten(source).select(*stored.columns))
+        return untouched(stored).unionByName(flatten(envelopes).select(*stored.columns))
 
     if untouched(table.read_days(days).select(*CITY_DAY).distinct()).isEmpty():
-        table.replace_days(days, flatten(table.cluster_days(source, days)))
+        table.replace_days(days, flatten(table.cluster_days(envelopes, days)))
     else:
         table.rewrite_days(days, with_new_rows)

@@ -6,6 +6,7 @@ under today. Only the weather archive is partitioned by the day that its rows de
 
 from __future__ import annotations
 
+from railgauge.days import Days
 from railgauge.storage.tables import DailyTable
 from railgauge.storage.zone import Zone
 
@@ -34,7 +35,7 @@ WEATHER_ARCHIVE_SCHEMA = """
 NOTICES_SCHEMA = """
     snapshot_id bigint, position int, city_id bigint, is_valid boolean, notice_id string,
     category string, description string, affected_lines array<string>, ingested_at timestamp,
-    partition_date date
+    raw_text string, partition_date date
 """
 NOTICE_QUARANTINE_SCHEMA = """
     snapshot_id bigint, position int, city_id bigint, raw_text string, partition_date date
@@ -82,6 +83,11 @@ class SilverZone(Zone):
         """The raw text of the notices that could not be used."""
         return self._table("quarantine/notices", NOTICE_QUARANTINE_SCHEMA)
 
+    def quarantine_notices(self, days: Days) -> None:
+        """Copy the unusable notices of some stored days, so that no notice is parsed twice."""
+        unusable = self.notices.read_days(days).where("NOT is_valid")
+        self.notice_quarantine.replace_days(days, self.notice_quarantine.cluster(unusable))
+
     @property
     def arrivals(self) -> DailyTable:
         """Per city and hour, when each feed's first good reply came."""

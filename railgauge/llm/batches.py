@@ -10,9 +10,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Text worked on at once. A task needs some thirty times this in memory, whatever its batch size.
 SLICE_BYTES = 3 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Byte translations that turn every separator into a space.
 AT_WHITE_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
@@ -86,6 +88,15 @@ def bounded_runs(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(first, end) for first, end in pairwise([*firsts, len(sizes)])]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have it send Python about one slice at a time.
+
+    Spark's default batches are twenty times that, and the JVM and the worker each hold a copy.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def in_slices[B: (pa.Array, pa.RecordBatch)](batches: Iterable[B]) -> Iterator[B]:
     """Cut arrays of texts, or batches with a `text` column, to about `SLICE_BYTES` each."""
     for batch in batches:

@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.llm.batches import SLICE_BYTES, bounded_runs, in_slices, offsets_of, utf8_of
+from railgauge.llm.batches import (
+    SLICE_BYTES,
+    bounded_runs,
+    in_slices,
+    offsets_of,
+    use_small_batches,
+    utf8_of,
+)
 from railgauge.llm.documents import unused_name
 from railgauge.llm.merge_tree import TreeMerger
 from railgauge.llm.vocabulary import Vocabulary, substitute
@@ -49,6 +56,7 @@ def encode(
                 columns.append(_decode(ids, spellings))
             yield pa.StructArray.from_arrays(columns, list(fields))
 
+    use_small_batches(docs.sparkSession)
     name = unused_name(docs, "encoded")
     encoded = with_costly_column(docs, name, encode_texts(F.make_valid_utf8("text")))
     return encoded.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
@@ -70,6 +78,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for run in bounded_runs(sizes, SLICE_BYTES // _PACKED_ID.itemsize):
                 yield _decode(ids[run], spellings)
 
+    use_small_batches(rows.sparkSession)
     return rows.withColumn("decoded_text", decode_ids("token_ids"))
 
 

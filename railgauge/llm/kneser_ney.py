@@ -7,8 +7,8 @@ both classes together.
 Estimated apart, the two would differ by chance on every rare word and by topic on every common one,
 and that noise would drown the few words that matter. So the counts are pooled, discounted once and
 then dealt out. An expression is dealt as it was observed only if its counts show that it is several
-times likelier in one class. Otherwise a pair is dealt as its words are, a word as the words with its
-stem are, and a stem as all words are, which favours neither class.
+times likelier in one class. Otherwise a pair is dealt as its words are, a word as the words with
+its stem are, and a stem as all words are, which favours neither class.
 """
 
 from __future__ import annotations

@@ -27,6 +27,7 @@ from railgauge.llm.batches import (
     offsets_of,
     ranges,
     split_words,
+    use_small_batches,
 )
 from railgauge.llm.documents import DOCUMENT_KEY_TYPE, document_key
 from railgauge.storage.scratch import scratch_path
@@ -52,6 +53,7 @@ _NO_WORD = -1
 def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Store the postings of every word of `docs` at `path`, or in scratch space, and read them."""
     spark = docs.sparkSession
+    use_small_batches(spark)
     path = path or scratch_path(spark, "phrase-index")
     keyed = docs.select(document_key().alias("document"), "text")
     keyed.mapInArrow(_segments, SEGMENT_SCHEMA).write.options(**_PARQUET_OPTIONS).parquet(path)
@@ -88,6 +90,7 @@ def search(
     Items are sent to the segments in blocks of about `block_chars`, one block at a time.
     """
     spark = index.sparkSession
+    use_small_batches(spark)
     schema = (
         f"document {DOCUMENT_KEY_TYPE}, item_id {items.schema['item_id'].dataType.simpleString()}, "
         "item_start bigint, start bigint, end bigint, exact boolean"

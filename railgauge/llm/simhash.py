@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.llm.batches import in_slices, utf8_of
+from railgauge.llm.batches import in_slices, use_small_batches, utf8_of
 from railgauge.llm.documents import document_key, earliest_document, unused_name
 from railgauge.llm.golay import MAX_DISTANCE, GolayKeys
 from railgauge.llm.joins import salted_lookup
@@ -109,6 +109,7 @@ def linking_edges(
 
 def _with_keepers(docs: DataFrame, shingle: int, max_distance: int, block_size: int) -> DataFrame:
     """Each row's `document` key and `fingerprint`, and the key of its group's `keeper`."""
+    use_small_batches(docs.sparkSession)
     hashed = docs.select(
         document_key().alias("document"), fingerprint_of("text", shingle).alias("fingerprint")
     )

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.llm.batches import in_slices, offsets_of
+from railgauge.llm.batches import in_slices, offsets_of, use_small_batches
 from railgauge.llm.vocabulary import Vocabulary
 from railgauge.operators.rows import with_costly_column
 
@@ -41,6 +41,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             bounds = pieces_of_text.offsets.to_numpy()
             yield pa.array(running[bounds[1:]] - running[bounds[:-1]])
 
+    use_small_batches(docs.sparkSession)
     return with_costly_column(docs, "n_tokens", count_in_texts(F.make_valid_utf8("text")))
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.llm.batches import (
@@ -23,6 +23,7 @@ from railgauge.llm.batches import (
     in_slices,
     run_starts,
     split_words,
+    use_small_batches,
 )
 from railgauge.llm.kneser_ney import (
     BOUNDARY,
@@ -40,6 +41,7 @@ from railgauge.storage.scratch import materialize
 
 # A score is the posterior of a text of this many words with the same evidence per word.
 NOMINAL_WORDS = 100
+THRESHOLD = 0.5
 
 _OUTER_MARKS = "“”„‘’«»‹›¡¿…–—"
 # A rare word counts as its stem, which is its first letters and a mark that no word has.
@@ -73,6 +75,11 @@ class ToxicityModel:
         The score rises with the toxic less the ordinary log-likelihood, prior included, per word.
         A text without words, or a null one, scores 0. Only `text` is read.
         """
+        use_small_batches(docs.sparkSession)
+        scored = with_costly_column(docs, "score", self.score_of("text"))
+        return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+    def score_of(self, text: Column | str) -> Column:
         vocabulary, ratio = self.vocabulary, self.ratio
 
         @F.arrow_udf("double")
@@ -87,8 +94,7 @@ class ToxicityModel:
                 per_word = (totals + ratio.prior) / (lengths + 1)
                 yield pa.array(np.where(lengths > 0, sigmoid(NOMINAL_WORDS * per_word), 0.0))
 
-        scored = with_costly_column(docs, "score", score_texts(F.make_valid_utf8("text")))
-        return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+        return score_texts(F.make_valid_utf8(text))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as one Parquet row to a path that does not exist yet."""
@@ -126,6 +132,7 @@ def train(
     """
     if limits.max_words > PAIR_BASE - FIRST_WORD:
         raise ValueError(f"max_words must not exceed {PAIR_BASE - FIRST_WORD}")
+    use_small_batches(docs.sparkSession)
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     sample = (
         known.groupBy("doc_id")
@@ -147,8 +154,8 @@ def train(
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that the model does not predict to be toxic, with their columns unchanged."""
-    scored = model.score(docs.select("text", F.struct("*").alias("row")))
-    return scored.where(F.col("predicted") == 0).select("row.*")
+    use_small_batches(docs.sparkSession)
+    return docs.where(model.score_of("text") < THRESHOLD)
 
 
 def _frequent_words(examples: DataFrame, limits: TrainingLimits) -> pa.Array:

@@ -103,3 +103,5 @@ def in_slices[B: (pa.Array, pa.RecordBatch)](batches: Iterable[B]) -> Iterator[B
         texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
         sizes = pc.binary_length(texts).fill_null(0).to_numpy()
         yield from (batch[run] for run in bounded_runs(sizes, SLICE_BYTES))
+    # The worker outlives its task, and should not sit on memory that the next stage needs.
+    pa.default_memory_pool().release_unused()

@@ -11,6 +11,11 @@ SALTS = 1024
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, before Spark merges the small ones."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:

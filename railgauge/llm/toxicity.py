@@ -25,6 +25,7 @@ from railgauge.llm.batches import (
     split_words,
     use_small_batches,
 )
+from railgauge.llm.joins import shuffle_tasks
 from railgauge.llm.kneser_ney import (
     BOUNDARY,
     FIRST_WORD,
@@ -48,6 +49,8 @@ _OUTER_MARKS = "“”„‘’«»‹›¡¿…–—"
 _STEM_LETTERS, _STEM_MARK = 5, "*"
 # Each class notes the words before a pair in one half of a 64-bit map, which merges by OR.
 _CONTEXT_BITS = 32
+_PAIR_LISTS = ("pair", "total", "toxic", "contexts")
+_BUCKET_SCHEMA = "bucket int, " + ", ".join(f"{name} array<bigint>" for name in _PAIR_LISTS)
 
 
 @dataclass(frozen=True)
@@ -169,17 +172,25 @@ def _frequent_words(examples: DataFrame, limits: TrainingLimits) -> pa.Array:
 
 
 def _pair_table(examples: DataFrame, vocabulary: pa.Array, min_count: int) -> DataFrame:
-    """Counts by second `word` and `pair`. The many rare pairs are summed up under a null pair."""
+    """Counts by second `word` and `pair`. The many rare pairs are summed up under a null pair.
+
+    Counts are shuffled once, as lists, which compress far better than a row for each pair.
+    """
+    buckets = shuffle_tasks(examples)
+    lists = examples.mapInArrow(partial(_count_pairs, vocabulary, buckets), _BUCKET_SCHEMA)
     totals = [F.sum(name).alias(name) for name in ("total", "toxic")]
     totals.append(F.bit_or("contexts").alias("contexts"))
-    schema = "pair bigint, total bigint, toxic bigint, contexts bigint"
-    counted = examples.mapInArrow(partial(_count_pairs, vocabulary), schema)
-    pairs = counted.groupBy("pair").agg(*totals)
+    pairs = (
+        lists.repartitionById(buckets, "bucket")
+        .select("bucket", F.inline(F.arrays_zip(*_PAIR_LISTS)))
+        .groupBy("bucket", "pair")
+        .agg(*totals)
+    )
 
     word, listed = F.col("pair") % PAIR_BASE, F.when(F.col("total") >= min_count, F.col("pair"))
     # Decimals add up to the same total in any order.
     toxic_part = (F.col("toxic") / F.col("total")).cast("decimal(7, 6)")
-    return pairs.groupBy(word.alias("word"), listed.alias("pair")).agg(
+    return pairs.groupBy("bucket", word.alias("word"), listed.alias("pair")).agg(
         F.count("*").alias("continuations"), F.sum(toxic_part).alias("toxic_continuations"), *totals
     )
 
@@ -210,7 +221,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_pairs(
-    vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]
+    vocabulary: pa.Array, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for examples in in_slices(batches):
         ids, lengths = _word_ids(examples["text"], vocabulary)
@@ -226,7 +237,21 @@ def _count_pairs(
             "toxic": np.add.reduceat(toxic[order], firsts),
             "contexts": np.bitwise_or.reduceat(contexts[order], firsts),
         }
-        yield pa.record_batch(counts)
+        yield _in_buckets(counts, buckets)
+
+
+def _in_buckets(counts: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
+    """A row of lists for each bucket. A word's pairs share one, unless they could overfill it.
+
+    Ids go by falling frequency, so only the first `buckets` of them can. Their pairs are spread.
+    """
+    first, second = np.divmod(counts["pair"], PAIR_BASE)
+    bucket = (np.where(second < buckets, first + second, second) % buckets).astype(np.int32)
+    order = np.argsort(bucket, stable=True)
+    firsts = run_starts(bucket[order])
+    bounds = np.append(firsts, len(order))
+    lists = {name: pa.ListArray.from_arrays(bounds, counts[name][order]) for name in _PAIR_LISTS}
+    return pa.record_batch({"bucket": bucket[order[firsts]], **lists})
 
 
 def _words(texts: pa.Array) -> Words:

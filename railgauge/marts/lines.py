@@ -18,6 +18,7 @@ from railgauge.functions.times import (
     week_start,
 )
 from railgauge.operators.envelopes import with_known_time
+from railgauge.operators.lookups import salted_lookup
 from railgauge.operators.status import LINE, disruption_counts
 from railgauge.storage.scratch import materialize
 
@@ -121,7 +122,7 @@ def service_spans(line_hours: DataFrame, absent_hours: int = 48) -> DataFrame:
         add_hours(F.min("first_hour"), absent_hours).alias("opened_from"),
         add_hours(F.max("last_hour"), -absent_hours).alias("retired_until"),
     )
-    return spans.join(cities, "city_id").selectExpr(
+    return salted_lookup(spans, cities, "city_id", "line_id").selectExpr(
         *lines.columns,
         "first_hour >= opened_from AS opened",
         "last_hour <= retired_until AS retired",

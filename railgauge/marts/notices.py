@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from railgauge.dataset import Dataset
 from railgauge.functions.times import add_hours, hour_number, utc_hour
 from railgauge.marts.episodes import find_episodes
+from railgauge.operators.lookups import salted_lookup
 from railgauge.operators.status import LINE, LINE_HOUR
 from railgauge.sources.feeds import DISRUPTIONS
+from railgauge.storage.scratch import materialize
 
 
 def lifecycles(notices: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -21,7 +23,9 @@ def lifecycles(notices: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.expr("max(struct(ingested_at, snapshot_id, position, category, description)) AS last"),
     )
     polls = snapshots.where("records IS NOT NULL").groupBy("city_id")
-    return lives.join(polls.agg(F.max("ingested_at").alias("last_poll")), "city_id").selectExpr(
+    last_polls = polls.agg(F.max("ingested_at").alias("last_poll"))
+    polled = salted_lookup(materialize(lives, "notice-lives"), last_polls, "city_id", "notice_id")
+    return polled.selectExpr(
         "city_id",
         "notice_id",
         "first_seen",

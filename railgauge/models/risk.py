@@ -13,6 +13,7 @@ from railgauge.functions.times import SECONDS_PER_HOUR, add_hours, instant_liter
 from railgauge.models.evaluation import calibration, classification_quality, report_metrics
 from railgauge.models.features import WEATHER_FACTORS, features_of
 from railgauge.models.linear import LinearModel, fit_classifier
+from railgauge.operators.lookups import salted_lookup
 from railgauge.operators.status import LINE, LINE_HOUR, disruption_counts
 from railgauge.operators.weather import latest_weather
 from railgauge.rules import DEFAULT_RULES, Rules
@@ -116,7 +117,8 @@ def score_forecast(
         .withColumns(rules.calendar(rules.local_time("hour_utc")))
         .withColumn("lead_hours", (seconds_between(now, "hour_utc") / SECONDS_PER_HOUR).cast("int"))
     )
-    upcoming = active.select(*LINE).distinct().join(hours_ahead, "city_id")
+    lines = materialize(active.select(*LINE).distinct(), "active-lines")
+    upcoming = salted_lookup(lines, hours_ahead, "city_id", "line_id")
     scored = RiskModel.load(spark, model_path).score(upcoming)
     scores = scored.select(*LINE_HOUR, "lead_hours", "precipitation_mm", "probability")
     path = f"{scores_path}/clock={clock.astimezone(UTC):%Y%m%dT%H%M%SZ}"

@@ -37,6 +37,14 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def stack_by_name(
     rows: DataFrame, keep: Sequence[str], label: str, groups: Mapping[object, Mapping[str, Column]]
 ) -> DataFrame:

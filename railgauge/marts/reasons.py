@@ -21,6 +21,7 @@ SKETCH_LOG_BUCKETS = 14
 
 # Stands for "any case" among the terms. No real term is empty.
 _EVERY_CASE = ""
+_REASON_BUCKETS = 1 << 14
 
 
 def explained_disruptions(statuses: DataFrame) -> DataFrame:
@@ -37,14 +38,21 @@ def terms_of(text: Column | str) -> Column:
 def common_reasons(statuses: DataFrame, min_percent: float = 1) -> DataFrame:
     """The reasons on at least `min_percent` of the explained disruptions.
 
-    The counts come out exact: tasks count their own rows first, so a common reason crosses the
-    shuffle once per task, and no sketch has to be merged in one place.
+    A first pass counts rows by hash bucket of their reason. A common reason makes its bucket
+    common, and at most 100 / `min_percent` buckets can be. Only their texts are then shuffled and
+    counted, exactly.
     """
-    counted = explained_disruptions(statuses).groupBy("reason")
-    counts = materialize(counted.agg(F.count("*").alias("estimated_rows")), "reason-counts")
-    total = counts.select(F.sum("estimated_rows")).scalar()
-    return counts.withColumn("total_rows", total).where(
-        F.col("estimated_rows") * 100 >= F.col("total_rows") * min_percent
+    reasons = explained_disruptions(statuses).select(
+        "reason", F.pmod(F.xxhash64("reason"), F.lit(_REASON_BUCKETS)).alias("bucket")
+    )
+    sizes = dict(reasons.groupBy("bucket").count().collect())
+    total = sum(sizes.values())
+    common = [bucket for bucket, size in sizes.items() if size * 100 >= total * min_percent]
+    return (
+        reasons.where(F.col("bucket").isin(common))
+        .groupBy("reason")
+        .agg(F.count("*").alias("estimated_rows"), F.lit(total).cast("long").alias("total_rows"))
+        .where(F.col("estimated_rows") * 100 >= total * min_percent)
     )
 
 

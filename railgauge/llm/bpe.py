@@ -22,10 +22,9 @@ from railgauge.llm.batches import (
     use_small_batches,
     utf8_of,
 )
-from railgauge.llm.documents import unused_name
 from railgauge.llm.merge_tree import TreeMerger
 from railgauge.llm.vocabulary import Vocabulary, substitute
-from railgauge.operators.rows import with_costly_column
+from railgauge.operators.rows import unused_name, with_costly_column
 
 _PACKED_ID = np.dtype("<u4")
 

@@ -1,13 +1,12 @@
-"""Look-ups that stay balanced when one key holds a large share of the rows."""
+"""Choosing how to join and shuffle by the size of a table and of the cluster."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.llm.documents import unused_name
+from railgauge.operators.lookups import salted_lookup
 
-SALTS = 1024
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -16,22 +15,10 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def salted_lookup(
+def lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a `table` with few rows per `key`, dealing each key's rows over many tasks.
-
-    A table row is copied only for the salts that its key's rows have, so rare keys cost no copies.
-    `rows` is read twice and should be cheap to read.
-    """
-    salt = unused_name(rows, "salt")
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(key, salt).distinct().join(table, key)
-    return salted.join(copies, [key, salt], how).drop(salt)
-
-
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
-    """Inner join to a stored table of fixed-width rows: broadcast if it is short, else salted."""
+    """Join to a stored table of rows of bounded width: broadcast if it is short, else salted."""
     if table.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), key)
-    return salted_lookup(rows, table, key, spread_by)
+        return rows.join(F.broadcast(table), key, how)
+    return salted_lookup(rows, table, key, spread_by, how)

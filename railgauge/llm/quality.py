@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.functions.lambdas import computed_once
-from railgauge.llm.documents import WORD, unused_name, whole_text, words_of
-from railgauge.operators.rows import with_costly_column
+from railgauge.llm.documents import WORD, whole_text, words_of
+from railgauge.operators.rows import unused_name, with_costly_column
 
 # Link captions that make a line of their own in menus and pagers.
 NAVIGATION_CAPTIONS = (

@@ -1,15 +1,16 @@
 """Near-duplicate groups: documents whose SimHash fingerprints are linked by few differing bits.
 
 Equal fingerprints are searched once, however many documents have them. Golay keys bring close ones
-together, the distance is verified, and each task passes on a spanning forest of its links rather
-than the links, so that a large group of near copies is never written out pair by pair.
+together and the distance is verified. Where near copies crowd a key, finer keys take its place, so
+a fingerprint meets a bounded number of others. Each task passes on a spanning forest of its links,
+so a large group is neither compared nor written out pair by pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.llm.batches import in_slices, use_small_batches, utf8_of
-from railgauge.llm.documents import document_key, earliest_document, unused_name
+from railgauge.llm.documents import document_key, earliest_document
 from railgauge.llm.golay import MAX_DISTANCE, GolayKeys
-from railgauge.llm.joins import salted_lookup
+from railgauge.llm.joins import lookup, shuffle_tasks
 from railgauge.operators.components import connected_components
-from railgauge.operators.rows import latest_per_key
+from railgauge.operators.lookups import salted_lookup
+from railgauge.operators.rows import latest_per_key, unused_name
 from railgauge.storage.scratch import materialize
 
-# A key with more fingerprints than this is cut into blocks, which different tasks search.
-BLOCK_SIZE = 256
+# A Golay key that more fingerprints than this look under is crowded.
+CROWD = 1024
 _SHINGLES_AT_ONCE = 1 << 16
 
 
@@ -46,16 +48,14 @@ def fingerprint_of(text: Column | str, shingle: int = 3) -> Column:
     return fingerprint_texts(text)
 
 
-def near_duplicate_groups(
-    docs: DataFrame, shingle: int = 3, max_distance: int = 3, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
     """Each row's `doc_id`, `fingerprint` and `component_id`: the least id in its group.
 
     Fingerprints link at `max_distance` differing bits or fewer, and a group is all that links
     reach. Texts without words form a group like any other. A null id joins its group but does not
     name it, so `component_id` is null only where a group has no id at all.
     """
-    grouped = _with_keepers(docs, shingle, max_distance, block_size)
+    grouped = _with_keepers(docs, shingle, max_distance)
     return grouped.selectExpr("document.doc_id", "fingerprint", "keeper.doc_id AS component_id")
 
 
@@ -64,7 +64,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int =
 
     Null ids come last. Among rows with the same id, a hash of their content decides.
     """
-    grouped = _with_keepers(docs, shingle, max_distance, BLOCK_SIZE)
+    grouped = _with_keepers(docs, shingle, max_distance)
     key, content = unused_name(docs, "document"), unused_name(docs, "content")
     keepers = grouped.where("document = keeper").select(F.col("document").alias(key)).distinct()
     others = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
@@ -72,33 +72,14 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int =
     return latest_per_key(keyed, [key], [content]).join(keepers, key, "semi").drop(key, content)
 
 
-def linking_edges(
-    fingerprints: DataFrame, max_distance: int = 3, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+def linking_edges(fingerprints: DataFrame, max_distance: int = 3, crowd: int = CROWD) -> DataFrame:
     """Edges (`a`, `b`) that connect the same stored, distinct fingerprints as all links would."""
-    if not 0 <= max_distance <= MAX_DISTANCE:
-        raise ValueError(f"the keys find distances from 0 to {MAX_DISTANCE} bits")
-    schema = "key bigint, fingerprint bigint"
-    homes = fingerprints.mapInArrow(partial(_keyed, GolayKeys.homes), schema)
-    probes = fingerprints.mapInArrow(partial(_keyed, GolayKeys.probes), schema)
-
-    sizes = homes.groupBy("key").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    crowded = materialize(sizes.where("blocks > 1"), "crowded-keys")
-    blocks = F.coalesce("blocks", F.lit(1))
-    filed = (
-        homes.join(crowded, "key", "left")
-        .groupBy("key", F.pmod(F.xxhash64("fingerprint"), blocks).alias("block"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
-    looking = probes.join(crowded, "key", "left").select(
-        "key", "fingerprint", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    )
 
     def is_linked(member: Column) -> Column:
         return F.bit_count(member.bitwiseXOR(F.col("fingerprint"))).between(1, max_distance)
 
     verified = (
-        looking.join(filed, ["key", "block"])
+        candidates(fingerprints, max_distance, crowd)
         .where(F.exists("members", is_linked))
         .select("fingerprint", F.filter("members", is_linked).alias("linked"))
     )
@@ -107,7 +88,51 @@ def linking_edges(
     return materialize(forests, "forests").distinct()
 
 
-def _with_keepers(docs: DataFrame, shingle: int, max_distance: int, block_size: int) -> DataFrame:
+def candidates(fingerprints: DataFrame, max_distance: int = 3, crowd: int = CROWD) -> DataFrame:
+    """Each `fingerprint` with the `members` of each key that it looks under.
+
+    Of any two within `max_distance`, one finds the other. If their Golay key is crowded, both go on
+    to the finer keys and meet there, so `crowd` changes the work but no link.
+    """
+    if not 0 <= max_distance <= MAX_DISTANCE:
+        raise ValueError(f"the keys find distances from 0 to {MAX_DISTANCE} bits")
+    schema = "key bigint, fingerprint bigint"
+    homes = fingerprints.mapInArrow(partial(_keyed, GolayKeys.homes), schema)
+    probes = fingerprints.mapInArrow(partial(_keyed, GolayKeys.probes), schema)
+    sizes = probes.groupBy("key").count()
+    crowded = materialize(sizes.where(F.col("count") > crowd).select("key"), "crowded-keys")
+    by_crowding = partial(lookup, table=crowded, key="key", spread_by="fingerprint")
+
+    members = F.collect_list("fingerprint").alias("members")
+    filed = by_crowding(homes, how="anti").groupBy("key").agg(members)
+    sparse = by_crowding(probes, how="anti").join(filed, "key").select("fingerprint", "members")
+    dense = (
+        _under_fine_keys(by_crowding(probes, how="semi").select("fingerprint"), max_distance)
+        .groupBy("mask", "key")
+        .agg(members)
+        .where(F.size("members") > 1)
+        .select(F.explode("members").alias("fingerprint"), "members")
+    )
+    return sparse.union(dense)
+
+
+def _under_fine_keys(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """A `key` for each way to `mask` as many of the 16 hexadecimal digits as bits may differ.
+
+    For three bits that is 560 keys. Each leaves twelve bits open, so that no more than 4096
+    fingerprints can share it, whatever the corpus.
+    """
+    choices = combinations(range(16), max_distance)
+    masks = np.array([sum(0xF << 4 * digit for digit in digits) for digits in choices], np.uint64)
+    return (
+        fingerprints.repartition(shuffle_tasks(fingerprints), "fingerprint")
+        .distinct()
+        .withColumn("mask", F.explode(F.lit(masks.view(np.int64))))
+        .withColumn("key", F.col("fingerprint").bitwiseOR(F.col("mask")))
+    )
+
+
+def _with_keepers(docs: DataFrame, shingle: int, max_distance: int) -> DataFrame:
     """Each row's `document` key and `fingerprint`, and the key of its group's `keeper`."""
     use_small_batches(docs.sparkSession)
     hashed = docs.select(
@@ -116,7 +141,7 @@ def _with_keepers(docs: DataFrame, shingle: int, max_distance: int, block_size:
     rows = materialize(hashed, "fingerprints")
     firsts = rows.groupBy("fingerprint").agg(earliest_document(F.col("document")).alias("first"))
     distinct = materialize(firsts, "distinct-fingerprints")
-    edges = linking_edges(distinct.select("fingerprint"), max_distance, block_size)
+    edges = linking_edges(distinct.select("fingerprint"), max_distance)
     components = connected_components(edges).withColumnRenamed("node", "fingerprint")
     linked = materialize(distinct.join(components, "fingerprint"), "linked-fingerprints")
     leaders = linked.groupBy("component").agg(earliest_document(F.col("first")).alias("leader"))

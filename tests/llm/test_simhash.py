@@ -5,9 +5,14 @@ import numpy as np
 import pytest
 import xxhash
 
-from railgauge.llm import queries
+from railgauge.llm import joins, queries
 from railgauge.llm.golay import GolayKeys
-from railgauge.llm.simhash import drop_near_duplicates, linking_edges, near_duplicate_groups
+from railgauge.llm.simhash import (
+    candidates,
+    drop_near_duplicates,
+    linking_edges,
+    near_duplicate_groups,
+)
 from railgauge.session import small_frame
 from tests.compare import in_order, records
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns
@@ -65,8 +70,8 @@ def test_every_change_of_up_to_three_bits_shares_a_key(seed):
     assert is_met.all()
 
 
-@pytest.mark.parametrize(("distance", "block_size"), [(3, 256), (3, 8), (1, 256)])
-def test_edges_connect_a_dense_crowd_as_all_its_pairs_would(spark, distance, block_size):
+@pytest.mark.parametrize(("distance", "limit"), [(3, 256), (3, 8), (1, 256), (2, 8)])
+def test_edges_connect_a_dense_crowd_as_all_its_pairs_would(spark, distance, limit):
     rng = random.Random(12)
     centres = [rng.getrandbits(64) for _ in range(3)]
     weak_bits = rng.sample(range(64), 14)
@@ -75,13 +80,19 @@ def test_edges_connect_a_dense_crowd_as_all_its_pairs_would(spark, distance, blo
     }
     signed = [value - 2**63 for value in crowd | {rng.getrandbits(64) for _ in range(200)}]
     frame = small_frame(spark, zip(signed), "fingerprint bigint")
-    edges, links = records(linking_edges(frame, distance, block_size)), close_pairs(
-        signed, distance
-    )
+    edges, links = records(linking_edges(frame, distance, limit)), close_pairs(signed, distance)
     assert groups_of(signed, edges) == groups_of(signed, links)
     assert len(edges) < len(links)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_fingerprints_that_crowd_a_key_are_not_all_compared(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    alike = random.Random(18).sample(range(1 << 23), 2000)
+    found = candidates(small_frame(spark, zip(alike), "fingerprint bigint"))
+    assert found.selectExpr("sum(size(members))").first()[0] < len(alike) ** 2 / 20
+
+
 def test_groups_of_odd_rows_and_chains_equal_those_of_all_pairs(spark, many_tasks):
     rng = random.Random(13)
     rows, drifting = odd_documents(), prose(rng, 400).split()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from railgauge.llm import count_min
 from railgauge.llm.batches import AT_WHITE_SPACE, offsets_of, ranges, run_starts, split_words
 from railgauge.llm.documents import whole_text
-from railgauge.llm.joins import MAX_BROADCAST_ROWS
+from railgauge.llm.joins import MAX_BROADCAST_ROWS, shuffle_tasks
 from railgauge.operators.rows import union_all
 from railgauge.storage.scratch import materialize
 
@@ -71,7 +71,7 @@ def remove_repeated_passages(
     )
     sizes = materialize(sizes, "text-sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(docs)
     n_blocks = max(total // layout.block_bytes, tasks)
     shards = max(total // _BYTES_PER_WORD // layout.shard_windows, tasks)
     dealt = _dealt_into_blocks(texts, sizes, n_blocks, total // n_blocks + 1)
@@ -104,11 +104,14 @@ def _dealt_into_blocks(
     # There are at most two heavy texts to a block. Were that too many, the lightest go unspread.
     heaviest_first = spreads.where("spread > 1").orderBy(F.desc("spread"), "text_hash")
     heavy = materialize(heaviest_first.limit(min(2 * n_blocks, MAX_BROADCAST_ROWS)), "heavy-texts")
-    salt = F.pmod(F.xxhash64("doc_id"), F.coalesce("spread", F.lit(1)))
-    block = F.pmod(F.xxhash64("text_hash", salt), F.lit(n_blocks))
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    spread = hashed.join(F.broadcast(heavy), "text_hash", "left")
-    return spread.select(block.alias("block"), "doc_id", "text")
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "spread").alias("salt")
+    spread = hashed.join(F.broadcast(heavy), "text_hash").select(*hashed.columns, salt)
+    light = hashed.join(F.broadcast(heavy), "text_hash", "anti")
+    # Ids may be null or repeated, so rows are salted by their place, and stored so that it holds.
+    salted = union_all([light, materialize(spread, "spread-copies")])
+    block = F.pmod(F.xxhash64("text_hash", "salt"), F.lit(n_blocks))
+    return salted.select(block.alias("block"), "doc_id", "text")
 
 
 def _repeats(candidates: DataFrame, n_blocks: int, fan_in: int) -> DataFrame:

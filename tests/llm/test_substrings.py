@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from railgauge.llm import count_min
 from railgauge.llm.substrings import Layout, remove_repeated_passages
@@ -50,6 +51,17 @@ def test_windows_are_judged_on_the_input_and_reported_as_spans(spark):
     assert spans == [[], [(1, 4), (6, 9)], [(0, 3)], []]
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_very_many_equal_rows_are_spread_over_tasks(spark, many_tasks, doc_id):
+    text = prose(random.Random(19), 40)
+    rows = [(doc_id, text)] * 600 + [(3, text[:90]), (9, text)]
+    layout = Layout(block_bytes=4000, fan_in=4)
+    result = remove_repeated_passages(documents(spark, rows), 13, layout).drop("removed_spans")
+    placed = result.withColumn("task", F.spark_partition_id()).toArrow()
+    assert records(placed.drop_columns("task")) == in_order(by_listing_all_windows(rows, 13))
+    assert np.bincount(placed["task"]).max() < len(rows) / 2
+
+
 def test_the_texts_are_shuffled_once(spark, odd_corpus):
     result = remove_repeated_passages(spark.read.parquet(f"{odd_corpus}/documents.parquet"))
     result.collect()

@@ -5,16 +5,19 @@ All steps work on distinct addresses, which are pairs of `host` and `path`, and
 
 from __future__ import annotations
 
+import math
 import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.llm.documents import unused_name
-from railgauge.llm.joins import salted_lookup
-from railgauge.operators.rows import latest_per_key
+from railgauge.llm.joins import lookup, shuffle_tasks
+from railgauge.operators.lookups import salted_lookup
+from railgauge.operators.rows import latest_per_key, union_all, unused_name
 from railgauge.storage.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -28,15 +31,17 @@ _MAX_DOMAIN_LABELS = 127
 class Mining:
     """Which association rules are kept.
 
-    A rule must hold for `min_support` of the labelled addresses, for `min_addresses` at least, and
-    for `min_confidence` of those that have its tokens. Each address enters mining with its
-    `max_tokens` most telling tokens, so there are at most 2 ** max_tokens / min_support rules.
+    A rule has at most `max_tokens` tokens. It must hold for `min_support` of the labelled
+    addresses, for `min_addresses` at least, and for `min_confidence` of those that have its tokens.
+    All tokens of all addresses count. `tree_tokens` says which addresses are short enough for
+    FP-growth, and changes no result.
     """
 
     min_support: float = 0.002
     min_addresses: int = 5
     min_confidence: float = 0.9
-    max_tokens: int = 8
+    max_tokens: int = 4
+    tree_tokens: int = 10
 
 
 def address_of(url: Column) -> Column:
@@ -104,34 +109,32 @@ def match_site_list(addresses: DataFrame, site_list: DataFrame) -> DataFrame:
 def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Rules (`tokens`, `verdict`, `confidence`, `support`, `anchor`) from labelled addresses.
 
-    FP-growth finds the frequent sets among the tokens and verdicts. A rule is dropped if one with
-    a token less is as confident. Its `anchor` is its rarest token.
+    FP-growth finds the frequent sets among the tokens and verdicts. It lists every subset of what
+    addresses share, so the sets of very long ones are grown apart from it. A frequent set has half
+    the support it needs among the short or among the long addresses; all such sets are then counted
+    over both. A rule is dropped if one with a token less is as confident. Its `anchor` is its
+    rarest token.
     """
     labelled = examples.select("address", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK))
     labelled = materialize(labelled.distinct(), "labelled-addresses")
-    total = max(labelled.count(), 1)
-    min_count = max(mining.min_support * total, mining.min_addresses)
+    min_count = max(mining.min_support * labelled.count(), mining.min_addresses, 1)
     token_counts = materialize(_token_counts(labelled, min_count), "url-tokens")
-    baskets = materialize(_baskets(labelled, token_counts, mining.max_tokens), "url-baskets")
-    miner = FPGrowth(
-        minSupport=min((min_count - 0.5) / total, 1.0),
-        numPartitions=int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-    )
-    verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
-    found = miner.fit(baskets).freqItemsets.select(
-        F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
-        F.get(F.array_intersect("items", verdicts), 0).alias("verdict"),
-        F.col("freq").alias("support"),
-    )
-    sets = materialize(found.where(F.size("tokens") > 0), "token-sets")
-    covered = sets.where("verdict IS NULL").select("tokens", F.col("support").alias("covered"))
+    baskets = materialize(_baskets(labelled, token_counts), "url-baskets")
+    by_verdict = [F.count_if(F.col("verdict") == each).alias(each) for each in (ALLOW, BLOCK)]
+    tallies = materialize(baskets.groupBy("items").agg(*by_verdict), "basket-tallies")
+    counted = partial(_counted, tallies, token_counts)
+
+    is_short = F.size("items") <= mining.tree_tokens
+    from_short = counted(_frequent_sets(baskets.where(is_short), min_count / 2, mining.max_tokens))
+    from_long = _grown_sets(tallies.where(~is_short), counted, min_count, mining.max_tokens)
     confident = (
-        sets.where(F.col("verdict").isNotNull() & (F.col("support") >= min_count))
-        .join(covered, "tokens")
-        .withColumn("confidence", F.col("support") / F.col("covered"))
-        .where(F.col("confidence") >= mining.min_confidence)
+        union_all([from_short, *from_long])
+        .distinct()
+        .unpivot(["tokens", "anchor", "covered"], [ALLOW, BLOCK], "verdict", "support")
+        .selectExpr("tokens", "verdict", "support / covered AS confidence", "support", "anchor")
+        .where((F.col("support") >= min_count) & (F.col("confidence") >= mining.min_confidence))
     )
-    return materialize(_with_anchor(_without_redundant(confident), token_counts), "url-rules")
+    return materialize(_without_redundant(confident), "url-rules")
 
 
 def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
@@ -139,12 +142,9 @@ def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
     Best is the most confident; then one that allows; then the best supported. The rules are
     indexed under their anchors, so an address meets only those that have a chance of matching.
-    `Mining` bounds their number.
     """
-    probes = addresses.withColumn("present", _tokens()).withColumn("anchor", F.explode("present"))
     matching = (
-        probes.join(F.broadcast(rules), "anchor")
-        .where(F.forall("tokens", lambda token: F.array_contains("present", token)))
+        _with_their_sets(addresses.withColumn("items", _tokens()), rules, "address")
         .select("address", "tokens", "verdict", "confidence", "support")
         .withColumn("allows", F.col("verdict") == ALLOW)
     )
@@ -166,29 +166,97 @@ def _tokens() -> Column:
 
 
 def _token_counts(labelled: DataFrame, min_count: float) -> DataFrame:
-    """For each frequent `token`, its `addresses` and its `purity`: its commoner verdict's share."""
-    blocked = F.count_if(F.col("verdict") == BLOCK) / F.count("*")
+    """Each frequent `token` and the number of its `addresses`."""
     return (
         labelled.withColumn("token", F.explode(_tokens()))
         .groupBy("token")
-        .agg(F.count("*").alias("addresses"), F.greatest(blocked, 1 - blocked).alias("purity"))
+        .agg(F.count("*").alias("addresses"))
         .where(F.col("addresses") >= min_count)
     )
 
 
-def _baskets(labelled: DataFrame, token_counts: DataFrame, max_tokens: int) -> DataFrame:
+def _baskets(labelled: DataFrame, token_counts: DataFrame) -> DataFrame:
+    """Each address's `verdict` and, as ascending `items`, its frequent tokens."""
     tokens = labelled.select(
         F.xxhash64("address").alias("example"), "verdict", F.explode(_tokens()).alias("token")
     )
-    telling_first = F.sort_array(F.collect_list(F.struct("purity", "addresses", "token")), False)
-    items = F.array_append(F.slice(telling_first["token"], 1, max_tokens), F.col("verdict"))
     return (
-        salted_lookup(tokens, token_counts, "token", "example")
+        lookup(tokens, token_counts, "token", "example")
         .groupBy("example", "verdict")
-        .agg(F.array_distinct(items).alias("items"))
+        .agg(F.sort_array(F.collect_set("token")).alias("items"))
+    )
+
+
+def _frequent_sets(baskets: DataFrame, min_count: float, max_tokens: int) -> DataFrame:
+    """By FP-growth, the sets of `tokens` that `min_count` baskets of one verdict have."""
+    miner = FPGrowth(
+        minSupport=min((math.ceil(min_count) - 0.5) / max(baskets.count(), 1), 1.0),
+        numPartitions=shuffle_tasks(baskets),
+    )
+    verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
+    labelled = baskets.select(F.array_append("items", F.col("verdict")).alias("items"))
+    return (
+        miner.fit(labelled)
+        .freqItemsets.where(F.arrays_overlap("items", verdicts))
+        .select(F.sort_array(F.array_except("items", verdicts)).alias("tokens"))
+        .where(F.size("tokens").between(1, max_tokens))
     )
 
 
+def _grown_sets(
+    tallies: DataFrame, counted: Callable[[DataFrame], DataFrame], min_count: float, max_tokens: int
+) -> Iterator[DataFrame]:
+    """The `counted` sets with half of `min_count` in these baskets, by one token more each time.
+
+    A set stops growing once it is rare, has one verdict only, or lost no address by its last token.
+    Every rule that contains it would be rare or redundant, so a long shared path costs only pairs.
+    """
+    holders = tallies.withColumns({"tokens": F.array(), "before": F.lit(math.inf)})
+    for _ in range(max_tokens):
+        last = F.coalesce(F.try_element_at("tokens", F.lit(-1)), F.lit(""))
+        proposed = (
+            holders.withColumn("token", F.explode("items"))
+            .where(F.col("token") > last)
+            .groupBy(F.concat("tokens", F.array("token")).alias("tokens"), "before")
+            .agg(F.greatest(F.sum(ALLOW), F.sum(BLOCK)).alias("support"))
+        )
+        proposed = materialize(proposed.where(2 * F.col("support") >= min_count), "proposed-sets")
+        if proposed.isEmpty():
+            return
+        sets = counted(proposed)
+        yield sets
+        growing = sets.join(proposed, "tokens").where(
+            (F.greatest(ALLOW, BLOCK) >= min_count)
+            & (F.least(ALLOW, BLOCK) > 0)
+            & (F.col("covered") < F.col("before"))
+        )
+        growing = growing.selectExpr("tokens", "anchor", "covered AS before")
+        holders = _with_their_sets(tallies, materialize(growing, "growing-sets"), "items")
+
+
+def _counted(tallies: DataFrame, token_counts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each distinct set with its `anchor` and its addresses: by verdict, and all as `covered`."""
+    anchored = (
+        sets.withColumn("token", F.explode("tokens"))
+        .join(token_counts, "token")
+        .groupBy("tokens")
+        .agg(F.min(F.struct("addresses", "token"))["token"].alias("anchor"))
+    )
+    counts = (
+        _with_their_sets(tallies, materialize(anchored, "token-sets"), "items")
+        .groupBy("tokens", "anchor")
+        .agg(*(F.sum(each).alias(each) for each in (ALLOW, BLOCK)))
+    )
+    return materialize(counts.withColumn("covered", F.col(ALLOW) + F.col(BLOCK)), "set-counts")
+
+
+def _with_their_sets(rows: DataFrame, sets: DataFrame, spread_by: str) -> DataFrame:
+    """Join rows to the stored sets of `tokens` among their `items`, through the sets' anchors."""
+    probes = rows.withColumn("anchor", F.explode("items"))
+    has_all = F.forall("tokens", lambda token: F.array_contains("items", token))
+    return lookup(probes, sets, "anchor", spread_by).where(has_all)
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
     parents = F.transform("tokens", lambda token: F.array_except("tokens", F.array(token)))
     simpler = rules.selectExpr("tokens AS parent", "verdict", "confidence AS parent_confidence")
@@ -198,12 +266,3 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
         .where("parent_confidence >= confidence")
     )
     return rules.join(redundant, ["tokens", "verdict"], "left_anti")
-
-
-def _with_anchor(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
-    return (
-        rules.withColumn("token", F.explode("tokens"))
-        .join(token_counts, "token")
-        .groupBy("tokens", "verdict", "confidence", "support")
-        .agg(F.min(F.struct("addresses", "token"))["token"].alias("anchor"))
-    )

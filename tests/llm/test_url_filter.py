@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from railgauge.llm.queries import SITE_LIST
@@ -78,11 +79,27 @@ def test_a_long_path_that_many_urls_share_does_not_multiply_the_rules(spark):
     assert judged(spark, [*urls, f"http://b.org/{shared}"])[-1].verdict == "block"
 
 
-def test_rules_and_verdicts_equal_those_of_counting_all_token_sets(spark):
+def test_a_combination_is_learned_however_many_other_tokens_its_urls_have(spark):
+    shared = "/".join(a + b for a in "stuvw" for b in "stuvw")
+    names = {"free-bets": "block", "free": "allow", "bets": "allow"}
+    labels = [
+        (f"http://{name}.org/{shared}/{n}", verdict)
+        for name, verdict in names.items()
+        for n in range(9)
+    ]
+    rows = judged(spark, ["http://bets.free.io/", f"http://free.org/{shared}"], labels=labels)
+    assert [row.learned_rule for row in rows] == ["host:bets host:free", None]
+
+
+@pytest.mark.parametrize(("path_lengths", "tree_tokens"), [((2,), 10), ((1, 2, 3, 4), 4)])
+def test_rules_and_verdicts_equal_those_of_counting_all_token_sets(
+    spark, path_lengths, tree_tokens
+):
     rng = random.Random(10)
 
     def url(number):
-        host, path = f"{rng.choice('abc')}.{rng.choice('xy')}", "/".join(rng.sample("pqrs", 2))
+        host = f"{rng.choice('abc')}.{rng.choice('xy')}"
+        path = "/".join(rng.sample("pqrs", path_lengths[number % len(path_lengths)]))
         return f"http://{host}/{path}/{number}"
 
     def tokens(text):
@@ -118,7 +135,7 @@ def test_rules_and_verdicts_equal_those_of_counting_all_token_sets(spark):
         )
     ]
     examples = small_frame(spark, labels, "url string, verdict string")
-    options = {"min_support": 0.03, "min_confidence": 0.8}
+    options = {"min_support": 0.03, "min_confidence": 0.8, "tree_tokens": tree_tokens}
     mined = mine_rules(examples.withColumn("address", address_of(F.col("url"))), Mining(**options))
     assert records(mined.drop("anchor")) == in_order(rules) and len(rules) > 10
 

@@ -1,21 +1,29 @@
 """A count-min sketch of any size, cut by hash range into shards that single tasks merge and read.
 
 A hash's address is a shard and a code within it, and the code picks a counter in each row of that
-shard. A block's own sketch is sparse, so it travels as the gaps between its ascending codes, about
-two bytes each. Only "once" and "more" matter, so a block lists a code at most twice, and no hash,
-however common, weighs on its shard. Counters are only ever too high: no repeat is missed.
+shard. A block's own sketch is sparse, so it travels as the gaps between its ascending addresses,
+a few bytes each. Only "once" and "more" matter, so a block lists an address at most twice, and no
+hash, however common, weighs on its shard. Counters are only ever too high: no repeat is missed.
+
+Among millions of shards a block would have hardly one address for each, and lists of one save
+nothing. So where shards are many, blocks write to a few wide ranges of them instead. A relay merges
+some blocks' lists for one range, sends them on to narrower ones, and passes the answers back.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from railgauge.llm.batches import offsets_of, run_starts
 
-# The halves of the gaps are kept apart, as the upper ones are mostly zero and compress away.
-SKETCH_SCHEMA = "block bigint, shard bigint, upper array<smallint>, lower array<smallint>"
-ESTIMATE_SCHEMA = "block bigint, shard bigint, repeated array<boolean>"
+_ESTIMATE_SCHEMA = "block bigint, shard bigint, repeated array<boolean>"
 
 _CODE_BITS = 28
 _COUNT_LIMIT = 2
@@ -24,33 +32,91 @@ _ROW_MULTIPLIERS = (0x9E3779B1, 0x85EBCA77)
 _COUNTERS_PER_ENTRY = 4
 
 
-def block_sketch(block: int, hashes: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
-    """A block's ascending 64-bit hashes and their counts, as one row for each shard it touches."""
-    step = np.uint64((1 << 64) // (shards << _CODE_BITS) + 1)
-    addresses = np.repeat(hashes // step, np.minimum(counts, _COUNT_LIMIT)).astype(np.int64)
-    shard, codes = addresses >> _CODE_BITS, addresses & ((1 << _CODE_BITS) - 1)
-    firsts = run_starts(shard)
-    gaps = np.diff(codes, prepend=0)
-    gaps[firsts] = codes[firsts]
-    bounds = np.append(firsts, len(gaps))
-    columns = {
-        "block": np.full(len(firsts), block),
-        "shard": shard[firsts],
-        "upper": pa.ListArray.from_arrays(bounds, (gaps >> 16).astype(np.int16)),
-        "lower": pa.ListArray.from_arrays(bounds, gaps.astype(np.int16)),
-    }
-    return pa.table(columns)
-
-
-def merge_and_estimate(sketches: pa.Table) -> pa.Table:
-    """Add up one shard's block sketches, and tell each block which of its entries are repeated."""
-    upper, lower = (sketches[half].combine_chunks() for half in ("upper", "lower"))
-    lengths = lower.value_lengths().to_numpy()
-    bounds = offsets_of(lengths)
-    gaps = upper.flatten().to_numpy().astype(np.int32) << 16
-    running = offsets_of(gaps | lower.flatten().to_numpy().view(np.uint16))
-    codes = (running[1:] - np.repeat(running[bounds[:-1]], lengths)).astype(np.uint32)
+@dataclass(frozen=True)
+class ShardedSketch:
+    """`fan_out ** hops` shards. On each hop, a sender splits its addresses into `fan_out` lists."""
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def of_at_least(cls, shards: int, max_fan_out: int) -> ShardedSketch:
+        """With as few hops as `max_fan_out` allows."""
+        if max_fan_out < 2:
+            raise ValueError("max_fan_out must be at least 2")
+        hops = next(hops for hops in count(1) if max_fan_out**hops >= shards)
+        return cls(next(fan_out for fan_out in count(1) if fan_out**hops >= shards), hops)
+
+    @property
+    def schema(self) -> str:
+        """The parts of the gaps are kept apart, as the upper ones are small and compress away."""
+        upper = from_arrow_type(pa.from_numpy_dtype(self._upper_type)).simpleString()
+        return f"block bigint, shard bigint, upper array<{upper}>, lower array<smallint>"
+
+    def of_block(self, block: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """A block's ascending 64-bit hashes and their counts, as at most `fan_out` rows."""
+        step = np.uint64((1 << 64) // (self.fan_out * self._span) + 1)
+        return self._lists(block, (hashes // step).astype(np.int64), counts)
+
+    def estimates(self, sketches: DataFrame) -> DataFrame:
+        """For each row of all blocks' sketches, which of its entries seem `repeated`."""
+        if self.hops == 1:
+            return sketches.groupBy("shard").applyInArrow(_merge_and_estimate, _ESTIMATE_SCHEMA)
+        onward = replace(self, hops=self.hops - 1)
 
+        def relays():
+            """A relay has one list from each of `fan_out` senders, which is about one's load."""
+            relay = F.expr(f"block DIV {self.fan_out} AS relay")
+            return sketches.toDF(*sketches.columns).select("*", relay).groupBy("relay", "shard")
+
+        def send_on(lists: pa.Table) -> pa.Table:
+            codes, counts = np.unique(_codes(lists), return_counts=True)
+            addresses = lists["shard"][0].as_py() * self._span + codes
+            return onward._lists(lists["relay"][0].as_py(), addresses, counts)
+
+        def pass_back(lists: pa.Table, estimates: pa.Table) -> pa.Table:
+            _, places, counts = np.unique(_codes(lists), return_inverse=True, return_counts=True)
+            return _answers(lists, seems_repeated(estimates, counts)[places])
+
+        estimates = onward.estimates(relays().applyInArrow(send_on, onward.schema))
+        wider = estimates.withColumn("wide_shard", F.expr(f"shard DIV {self.fan_out}"))
+        answered = relays().cogroup(wider.groupBy("block", "wide_shard"))
+        return answered.applyInArrow(pass_back, _ESTIMATE_SCHEMA)
+
+    @property
+    def _span(self) -> int:
+        """The number of addresses that one list covers."""
+        return self.fan_out ** (self.hops - 1) << _CODE_BITS
+
+    @property
+    def _upper_type(self) -> np.dtype:
+        return np.min_scalar_type(-(self._span >> 16))
+
+    def _lists(self, sender: int, addresses: np.ndarray, counts: np.ndarray) -> pa.Table:
+        shard, codes = np.divmod(np.repeat(addresses, np.minimum(counts, _COUNT_LIMIT)), self._span)
+        firsts = run_starts(shard)
+        gaps = np.diff(codes, prepend=0)
+        gaps[firsts] = codes[firsts]
+        bounds = np.append(firsts, len(gaps))
+        columns = {
+            "block": np.full(len(firsts), sender),
+            "shard": shard[firsts],
+            "upper": pa.ListArray.from_arrays(bounds, (gaps >> 16).astype(self._upper_type)),
+            "lower": pa.ListArray.from_arrays(bounds, gaps.astype(np.int16)),
+        }
+        return pa.table(columns)
+
+
+def seems_repeated(estimates: pa.Table, counts: np.ndarray) -> np.ndarray:
+    """From the estimates that a block got back, one flag for each of the hashes it sent."""
+    flags = estimates.sort_by("shard")["repeated"].combine_chunks().flatten()
+    firsts = offsets_of(np.minimum(counts, _COUNT_LIMIT))[:-1]
+    return flags.to_numpy(zero_copy_only=False)[firsts]
+
+
+def _merge_and_estimate(lists: pa.Table) -> pa.Table:
+    """Add up one shard's sketches, and tell each sender which of its entries are repeated."""
+    codes = _codes(lists).astype(np.uint32)
     width = min(_COUNTERS_PER_ENTRY * len(codes), 1 << _CODE_BITS) + 1
     repeated = np.ones(len(codes), bool)
     for multiplier in _ROW_MULTIPLIERS:
@@ -59,12 +125,19 @@ def merge_and_estimate(sketches: pa.Table) -> pa.Table:
         counters = np.zeros(width, np.uint32)
         np.add.at(counters, cells, np.uint32(1))
         repeated &= counters[cells] >= _COUNT_LIMIT
-    answers = pa.ListArray.from_arrays(bounds, repeated)
-    return sketches.select(["block", "shard"]).append_column("repeated", answers)
+    return _answers(lists, repeated)
 
 
-def seems_repeated(estimates: pa.Table, counts: np.ndarray) -> np.ndarray:
-    """From the estimates that a block got back, one flag for each of the hashes it sent."""
-    flags = estimates.sort_by("shard")["repeated"].combine_chunks().flatten()
-    firsts = offsets_of(np.minimum(counts, _COUNT_LIMIT))[:-1]
-    return flags.to_numpy(zero_copy_only=False)[firsts]
+def _codes(lists: pa.Table) -> np.ndarray:
+    """The addresses of all lists, end to end, counted from the start of their shard."""
+    upper, lower = (lists[part].combine_chunks() for part in ("upper", "lower"))
+    lengths = lower.value_lengths().to_numpy()
+    gaps = upper.flatten().to_numpy().astype(np.int64) << 16
+    running = offsets_of(gaps | lower.flatten().to_numpy().view(np.uint16))
+    return running[1:] - np.repeat(running[offsets_of(lengths)[:-1]], lengths)
+
+
+def _answers(lists: pa.Table, repeated: np.ndarray) -> pa.Table:
+    bounds = offsets_of(lists["lower"].combine_chunks().value_lengths().to_numpy())
+    answers = pa.ListArray.from_arrays(bounds, repeated)
+    return lists.select(["block", "shard"]).append_column("repeated", answers)

@@ -6,7 +6,7 @@ The texts are shuffled once, into blocks of a few megabytes, and each block is r
 2. It sends only those, each once, to be grouped exactly and learn their earliest document.
 3. It removes the words of the windows that an earlier document has.
 
-Most windows occur once, and those cost two bytes of shuffle rather than thirty.
+Most windows occur once, and those cost a few bytes of shuffle rather than thirty.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railgauge.llm import count_min
 from railgauge.llm.batches import AT_WHITE_SPACE, offsets_of, ranges, run_starts, split_words
+from railgauge.llm.count_min import ShardedSketch, seems_repeated
 from railgauge.llm.documents import whole_text
 from railgauge.llm.joins import MAX_BROADCAST_ROWS, shuffle_tasks
 from railgauge.operators.rows import union_all
@@ -45,12 +45,14 @@ class Layout:
     """How the work is cut up, which changes no result.
 
     A block has about `block_bytes` of text and a sketch shard about `shard_windows` windows. A
-    window that many blocks have is settled in groups of `fan_in` blocks, level by level.
+    block's sketch leaves in at most `fan_out` lists, and reaches more shards than that by relays.
+    A window that many blocks have is settled in groups of `fan_in` blocks, level by level.
     """
 
     block_bytes: int = 4 << 20
     shard_windows: int = 2 << 20
     fan_in: int = 4096
+    fan_out: int = 4096
 
 
 def remove_repeated_passages(
@@ -74,6 +76,7 @@ def remove_repeated_passages(
     tasks = shuffle_tasks(docs)
     n_blocks = max(total // layout.block_bytes, tasks)
     shards = max(total // _BYTES_PER_WORD // layout.shard_windows, tasks)
+    merged = ShardedSketch.of_at_least(shards, layout.fan_out)
     dealt = _dealt_into_blocks(texts, sizes, n_blocks, total // n_blocks + 1)
 
     def blocks():
@@ -81,7 +84,7 @@ def remove_repeated_passages(
         return dealt.toDF(*dealt.columns).groupBy("block")
 
     def sketch(rows: pa.Table) -> pa.Table:
-        return _Block(rows, window).sketch(shards)
+        return _Block(rows, window).sketch(merged)
 
     def candidates(rows: pa.Table, estimates: pa.Table) -> pa.Table:
         return _Block(rows, window).candidates(estimates)
@@ -89,8 +92,7 @@ def remove_repeated_passages(
     def without_repeats(rows: pa.Table, repeats: pa.Table) -> pa.Table:
         return _Block(rows, window).without(repeats)
 
-    sketches = blocks().applyInArrow(sketch, count_min.SKETCH_SCHEMA).groupBy("shard")
-    estimates = sketches.applyInArrow(count_min.merge_and_estimate, count_min.ESTIMATE_SCHEMA)
+    estimates = merged.estimates(blocks().applyInArrow(sketch, merged.schema))
     sent = blocks().cogroup(estimates.groupBy("block")).applyInArrow(candidates, _CANDIDATE_SCHEMA)
     repeats = _repeats(sent, n_blocks, layout.fan_in)
     return blocks().cogroup(repeats.groupBy("block")).applyInArrow(without_repeats, _RESULT_SCHEMA)
@@ -151,8 +153,8 @@ class _Block:
         self.counts = np.diff(self.firsts, append=len(starts))
         self.high, self.low = high[starts[self.firsts]], low[starts[self.firsts]]
 
-    def sketch(self, shards: int) -> pa.Table:
-        return count_min.block_sketch(self.number, self.high, self.counts, shards)
+    def sketch(self, merged: ShardedSketch) -> pa.Table:
+        return merged.of_block(self.number, self.high, self.counts)
 
     def candidates(self, estimates: pa.Table) -> pa.Table:
         """The windows that seem repeated, with their least id here and whether there are more."""
@@ -166,7 +168,7 @@ class _Block:
             "window": np.arange(len(earliest), dtype=np.int32),
             "later": np.maximum.reduceat(owners, self.firsts) > earliest,
         }
-        return pa.table(columns).filter(count_min.seems_repeated(estimates, self.counts))
+        return pa.table(columns).filter(seems_repeated(estimates, self.counts))
 
     def without(self, repeats: pa.Table) -> pa.Table:
         """The result rows, given the earliest document of each repeated window."""

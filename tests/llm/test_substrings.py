@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from railgauge.llm import count_min
+from railgauge.llm.count_min import ShardedSketch, seems_repeated
 from railgauge.llm.substrings import Layout, remove_repeated_passages
 from tests.compare import in_order, plan_of, records
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns, words
@@ -31,7 +31,11 @@ def by_listing_all_windows(rows, window):
 
 @pytest.mark.parametrize(
     ("window", "layout"),
-    [(13, Layout()), (4, Layout(block_bytes=9000, shard_windows=2000, fan_in=4))],
+    [
+        (13, Layout()),
+        (4, Layout(block_bytes=9000, shard_windows=2000, fan_in=4)),
+        (5, Layout(block_bytes=9000, shard_windows=2000, fan_out=4)),
+    ],
 )
 def test_the_result_is_that_of_listing_all_windows(spark, many_tasks, window, layout):
     rng = random.Random(14)
@@ -68,7 +72,24 @@ def test_the_texts_are_shuffled_once(spark, odd_corpus):
     assert len(re.findall(r"\(\d+\) ReusedExchange .*\n.*text#", plan_of(result))) == 2
 
 
-def test_the_merged_sketch_misses_no_repeat_and_passes_few_single_hashes():
+def test_relays_neither_shuffle_nor_sketch_the_texts_again(spark, odd_corpus):
+    docs = spark.read.parquet(f"{odd_corpus}/documents.parquet")
+    result = remove_repeated_passages(docs, layout=Layout(fan_out=3))
+    result.collect()
+    reused = re.findall(r"\(\d+\) ReusedExchange .*\n.*(text|upper)#", plan_of(result))
+    assert sorted(reused) == ["text", "text", "upper"]
+
+
+def test_a_block_sends_few_long_lists_however_many_shards_there_are():
+    sketch = ShardedSketch.of_at_least(8_000_000, max_fan_out=4096)
+    hashes = np.unique(np.random.default_rng(20).integers(0, 2**64, 700_000, np.uint64))
+    lists = sketch.of_block(0, hashes, np.ones(len(hashes), int))
+    assert (sketch.hops, len(lists)) == (2, 2829)
+    assert lists.nbytes < 7 * len(hashes)
+
+
+@pytest.mark.parametrize(("fan_out", "hops"), [(3, 1), (2, 3), (9, 2)])
+def test_the_merged_sketch_misses_no_repeat_and_passes_few_single_hashes(spark, fan_out, hops):
     rng = np.random.default_rng(15)
     shared = rng.integers(0, 2**64, 2000, np.uint64)
     blocks = []
@@ -76,13 +97,13 @@ def test_the_merged_sketch_misses_no_repeat_and_passes_few_single_hashes():
         own = rng.integers(0, 2**64, 20_000, np.uint64)
         hashes = np.unique([*own, *rng.choice(shared, 1000), np.uint64(0), np.uint64(2**64 - 1)])
         blocks.append((hashes, rng.choice([1, 70_000], len(hashes), p=[0.99, 0.01])))
-    sketches = pa.concat_tables(count_min.block_sketch(n, *b, 3) for n, b in enumerate(blocks))
-    shards = (sketches.filter(pc.field("shard") == shard) for shard in (2, 0, 1))
-    estimates = pa.concat_tables(map(count_min.merge_and_estimate, shards))
+    sketch = ShardedSketch(fan_out, hops)
+    lists = pa.concat_tables(sketch.of_block(number, *block) for number, block in enumerate(blocks))
+    estimates = sketch.estimates(spark.createDataFrame(lists, sketch.schema)).toArrow()
     seen, in_blocks = np.unique(
         np.concatenate([hashes for hashes, _ in blocks]), return_counts=True
     )
     for number, (hashes, counts) in enumerate(blocks):
-        flags = count_min.seems_repeated(estimates.filter(pc.field("block") == number), counts)
+        flags = seems_repeated(estimates.filter(pc.field("block") == number), counts)
         is_repeated = (counts > 1) | np.isin(hashes, seen[in_blocks > 1])
         assert flags[is_repeated].all() and flags[~is_repeated].mean() < 0.08

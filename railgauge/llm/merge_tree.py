@@ -66,15 +66,7 @@ class TreeMerger:
         """Many trees of one width side by side. Each step makes one merge in every tree."""
         places = np.arange(len(symbols))
         following, preceding = np.roll(places, -1), np.roll(places, 1)
-
-        def leaves(at: np.ndarray) -> np.ndarray:
-            pairs = symbols[at] << _PLACE_BITS | symbols[following[at]]
-            ranks = self.pairs_by_rank.get_indexer(pairs)
-            return np.where(ranks < 0, _NO_MERGE, ranks << _PLACE_BITS | at)
-
-        levels = [leaves(places)]
-        while len(levels) < width.bit_length():
-            levels.append(np.minimum(levels[-1][::2], levels[-1][1::2]))
+        levels = _levels(self._leaves(symbols, following, places), width)
         while len(roots := levels[-1][levels[-1] < _NO_MERGE]):
             left = roots & _PLACE_MASK
             right = following[left]
@@ -82,7 +74,8 @@ class TreeMerger:
             following[left] = following[right]
             preceding[following[left]] = left
             renewed = np.concatenate([preceding[left], left])
-            levels[0][renewed], levels[0][right] = leaves(renewed), _NO_MERGE
+            levels[0][renewed] = self._leaves(symbols, following, renewed)
+            levels[0][right] = _NO_MERGE
             nodes = np.concatenate([renewed, right])
             for lower, upper in pairwise(levels):
                 least = np.minimum(lower[nodes], lower[nodes ^ 1])
@@ -91,17 +84,21 @@ class TreeMerger:
         return symbols
 
     def _merge_one(self, padded: np.ndarray) -> np.ndarray:
-        """One wide tree in a list: node 1 is the root, and node n has the children 2n, 2n + 1."""
-        symbols, width, ranks = padded.tolist(), len(padded), self._ranks
-        following, preceding = [*range(1, width), 0], [width - 1, *range(width - 1)]
+        """One wide tree in an array: node 1 is the root, and node n has the children 2n, 2n + 1.
+
+        It is updated through memory views, so a piece of megabytes needs no object per symbol.
+        """
+        width, ranks = len(padded), self._ranks
+        places = np.arange(width, dtype=np.int32)
+        following, preceding = np.roll(places, -1), np.roll(places, 1)
+        levels = _levels(self._leaves(padded, following, places), width)
+        tree = np.hstack([_NO_MERGE, *reversed(levels)])
+        symbols, following, preceding, tree = map(memoryview, (padded, following, preceding, tree))
 
         def leaf(at: int) -> int:
             rank = ranks.get(symbols[at] << _PLACE_BITS | symbols[following[at]])
             return _NO_MERGE if rank is None else rank << _PLACE_BITS | at
 
-        tree = [_NO_MERGE] * width + [leaf(at) for at in range(width)]
-        for node in range(width - 1, 0, -1):
-            tree[node] = min(tree[2 * node], tree[2 * node + 1])
         while tree[1] < _NO_MERGE:
             left = tree[1] & _PLACE_MASK
             right = following[left]
@@ -114,8 +111,20 @@ class TreeMerger:
                     tree[node] = least
                     least = min(least, tree[node ^ 1])
                     node >>= 1
-        return np.array(symbols)
+        return padded
+
+    def _leaves(self, symbols: np.ndarray, following: np.ndarray, at: np.ndarray) -> np.ndarray:
+        ranks = self.pairs_by_rank.get_indexer(symbols[at] << _PLACE_BITS | symbols[following[at]])
+        return np.where(ranks < 0, _NO_MERGE, ranks << _PLACE_BITS | at)
 
     @cached_property
     def _ranks(self) -> dict[int, int]:
         return {pair: rank for rank, pair in enumerate(self.pairs_by_rank.tolist())}
+
+
+def _levels(leaves: np.ndarray, width: int) -> list[np.ndarray]:
+    """The nodes of trees of `width` leaves each, level by level from the leaves to the roots."""
+    levels = [leaves]
+    while len(levels) < width.bit_length():
+        levels.append(np.minimum(levels[-1][::2], levels[-1][1::2]))
+    return levels

@@ -30,7 +30,7 @@ FRAGMENTS = [
 def hard_texts() -> list[str | None]:
     rng = random.Random(4)
     mixed = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(40))) for _ in range(500)]
-    lengths = (2, 3, 255, 256, 511, 512, 513, 5000)
+    lengths = (2, 3, 255, 256, 511, 512, 513, 5000, 70_000)
     runs = ["".join(rng.choices(set_, k=n)) for set_ in ("a", "=-", "thein", " ") for n in lengths]
     return [*mixed, *runs, *(text for _, text in odd_documents())]
 

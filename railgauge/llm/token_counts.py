@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -18,6 +19,8 @@ from railgauge.operators.rows import with_costly_column
 # Together these keep a task's memory of counted pieces below about 100 MB.
 _REMEMBERED_PIECES = 300_000
 _MAX_REMEMBERED_BYTES = 64
+# Up to here links are kept in lists, which are faster. Packed ones take a tenth of the memory.
+_MAX_LISTED_BYTES = 1 << 16
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -55,6 +58,7 @@ def _piece_counter(vocabulary: Vocabulary) -> Callable[[bytes], int]:
     rank_of = {pair: rank for rank, pair in enumerate(zip(lefts, rights, strict=True))}.get
     byte_symbols = vocabulary.byte_ids.tolist()
     special = {text.encode() for text in vocabulary.special_ids}
+    packed = partial(array, "i")
 
     def count(piece: bytes) -> int:
         if piece in special:
@@ -62,7 +66,8 @@ def _piece_counter(vocabulary: Vocabulary) -> Callable[[bytes], int]:
         size = len(piece)
         # The last entry stands for both ends, as it is also the one at index -1.
         symbols = [*map(byte_symbols.__getitem__, piece), None]
-        following, preceding = list(range(1, size + 2)), list(range(-1, size))
+        links = list if size <= _MAX_LISTED_BYTES else packed
+        following, preceding = links(range(1, size + 2)), links(range(-1, size))
         ranks = map(rank_of, pairwise(symbols))
         heap = [rank * size + place for place, rank in enumerate(ranks) if rank is not None]
         heapify(heap)

@@ -84,25 +84,33 @@ def daily_reliability(statuses: DataFrame, hold_seconds: int = 3600) -> DataFram
 
 
 def worst_lines(line_hours: DataFrame, places: int = 3) -> DataFrame:
-    """Each city's most disrupted lines per UTC week, with their place in the week before."""
+    """Each city's most disrupted lines per UTC week, with their place in the week before.
+
+    No task ranks all lines of a city: each passes on only its own worst, and their earlier places
+    are found by counting the lines that were not behind them.
+    """
     week = week_start(utc_date("hour_utc")).alias("week_start")
     weekly = line_hours.groupBy(*LINE, week).agg(*disruption_counts()).where("disrupted_hours > 0")
-    league = Window.partitionBy("city_id", "week_start").orderBy(
-        F.desc("disrupted_hours"), "line_id"
+    weekly = materialize(weekly, "line-weeks")
+    league = ["city_id", "week_start"]
+    worst_first = Window.partitionBy(*league).orderBy(F.desc("disrupted_hours"), "line_id")
+    ranked = weekly.withColumn("place", F.row_number().over(worst_first))
+    worst = ranked.where(F.col("place") <= places).withColumn("league", F.struct(*league))
+
+    week_before = weekly.select(
+        F.struct("city_id", F.date_add("week_start", 7).alias("week_start")).alias("league"),
+        "line_id",
+        F.struct(-F.col("disrupted_hours"), "line_id").alias("standing"),
+    )
+    returning = worst.select("league", "line_id").join(week_before, ["league", "line_id"])
+    rivals = week_before.selectExpr("league", "standing AS rival")
+    earlier_places = (
+        salted_lookup(rivals, returning, "league", "rival")
+        .groupBy("league", "line_id")
+        .agg(F.expr("int(count_if(rival <= standing)) AS previous_place"))
     )
-    week_before = Window.partitionBy(*LINE).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    return (
-        weekly.withColumn("place", F.row_number().over(league))
-        .select(
-            "city_id",
-            "week_start",
-            "place",
-            "line_id",
-            "line_hours",
-            "disrupted_hours",
-            F.max("place").over(week_before).alias("previous_place"),
-        )
-        .where(F.col("place") <= places)
+    return worst.join(earlier_places, ["league", "line_id"], "left").select(
+        *league, "place", "line_id", "line_hours", "disrupted_hours", "previous_place"
     )
 
 

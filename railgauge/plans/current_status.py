@@ -28,14 +28,15 @@ def current_status_table(spark: SparkSession, path: str) -> CityBucketTable:
 def line_states(statuses: DataFrame) -> DataFrame:
     """Per line: when it was first seen, and its worst severity and reasons when last seen.
 
-    The rank filter runs ahead of the shuffle too, so a task passes on only the rows of the newest
-    snapshot it has seen, and reasons are gathered from a single snapshot.
+    Each task first reduces its own rows to the distinct statuses of the newest snapshot that it has
+    of a line. So however often that snapshot was delivered, its copies are never gathered.
     """
-    timed = with_known_time(statuses)
-    newest_first = Window.partitionBy(*LINE).orderBy(F.desc("ingested_at"), F.desc("snapshot_id"))
+    timed = with_known_time(statuses).select(
+        *LINE, "ingested_at", "snapshot_id", "severity", "is_disrupted", "reason"
+    )
+    in_tasks = _of_newest_snapshot(timed.withColumn("task", F.spark_partition_id()), "task")
     latest = (
-        timed.withColumn("recency", F.rank().over(newest_first))
-        .where("recency = 1")
+        _of_newest_snapshot(in_tasks.distinct())
         .groupBy(*LINE, F.col("ingested_at").alias("last_seen"), "snapshot_id")
         .agg(
             F.min("severity").alias("severity"),
@@ -68,6 +69,13 @@ def current_line_status_merge(
     return current_status_table(spark, path).read().drop("city_bucket")
 
 
+def _of_newest_snapshot(statuses: DataFrame, *within: str) -> DataFrame:
+    """Spark runs this rank filter ahead of the shuffle too."""
+    line = Window.partitionBy(*LINE, *within)
+    recency = F.rank().over(line.orderBy(F.desc("ingested_at"), F.desc("snapshot_id")))
+    return statuses.withColumn("recency", recency).where("recency = 1").drop("recency")
+
+
 def _combine_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     combined = (
         stored.unionByName(incoming)

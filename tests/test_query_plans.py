@@ -8,7 +8,9 @@ import pytest
 from railgauge.catalog import all_queries
 from railgauge.dataset import Dataset
 from railgauge.days import DateRange
+from railgauge.marts.lines import worst_lines
 from railgauge.operators.envelopes import filed_on
+from railgauge.plans.current_status import line_states
 from railgauge.sources.bronze import read_bronze
 from railgauge.sources.feeds import LINE_STATUS
 from tests.compare import plan_of
@@ -51,6 +53,17 @@ def test_the_latest_weather_is_thinned_before_each_shuffle(dataset):
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == len(re.findall(", 1, Partial", plan)) == 2
 
 
+def test_the_worst_lines_are_ranked_only_after_each_task_has_thinned_its_own(dataset):
+    plan = plan_of(worst_lines(dataset.line_hours()))
+    assert len(re.findall(r"\(\d+\) Window\n", plan)) == len(re.findall(", 3, Partial", plan)) > 0
+
+
+def test_copies_of_a_newest_snapshot_are_reduced_before_their_line_is_gathered(dataset):
+    plan = plan_of(line_states(dataset.status_rows(["reason"])))
+    shuffle = r"hashpartitioning\(city_id#\w+, line_id#\w+, "
+    assert re.search(rf"(?s), 1, Partial.*{shuffle}task#.*HashAggregate.*{shuffle}\d", plan)
+
+
 def test_removing_redeliveries_shuffles_only_the_arrays_in_use(dataset):
     plan = plan_of(dataset.distinct_weather_rows().select("hour_utc", "temperature_c"))
     assert set(re.findall(r"partial_first\(([a-z_]+)", plan)) == {"time_text", "temperature_c"}

@@ -66,6 +66,14 @@ def many_tasks(spark: SparkSession):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def shuffled_joins(spark: SparkSession):
+    """Join small tables by shuffling them, as large ones are."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def bronze(tmp_path: Path) -> str:
     return str(tmp_path / "bronze")

@@ -8,6 +8,8 @@ from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
+from pyspark.sql import DataFrame, Row
+
 from railgauge.storage.tables import PartitionedTable
 from railgauge.streaming.job import StreamJob
 
@@ -42,3 +44,23 @@ def forget_last_commit(job: StreamJob) -> None:
         last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
         (commits / str(last)).unlink()
         (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def collect_and_lose_shuffles(rows: DataFrame) -> list[Row]:
+    """Collect, then forget every other task's shuffle output, as the loss of an executor does.
+
+    Collecting the same DataFrame again repeats those tasks and mixes their output with the rest.
+    """
+    context = rows.sparkSession.sparkContext._jsc.sc()
+    first_shuffle = context.newShuffleId()
+    collected = rows.collect()
+    tracker = context.env().mapOutputTracker()
+    lost = [
+        (shuffle, task)
+        for shuffle in range(first_shuffle, context.newShuffleId())
+        for task in range(0, tracker.getNumAvailableOutputs(shuffle), 2)
+    ]
+    assert lost, "the plan has no shuffle"
+    for shuffle, task in lost:
+        tracker.unregisterMapOutput(shuffle, task, context.env().blockManager().blockManagerId())
+    return collected

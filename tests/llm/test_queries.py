@@ -1,6 +1,7 @@
 """The whole-corpus queries on sample, odd and empty tables."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -8,6 +9,7 @@ from railgauge.definitions import has_sql_definition
 from railgauge.llm import queries
 from railgauge.llm.__main__ import main
 from tests.compare import assert_same_rows, by_definition, plan_of, records
+from tests.faults import collect_and_lose_shuffles
 
 COLUMNS = {
     queries.line_quality: "doc_id:bigint n_words:bigint word_chars:bigint n_symbols:bigint "
@@ -59,6 +61,23 @@ def test_rule_based_queries_stay_in_the_jvm(spark, odd_corpus, query):
     assert not re.search("Python|Arrow|Pandas|NestedLoop", plan_of(query(spark, odd_corpus)))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.benchmark_overlap,
+        queries.url_verdicts,
+        queries.shard_manifest,
+        queries.simhash_groups,
+        queries.repeated_passages,
+        queries.boilerplate_free_texts,
+    ],
+)
+def test_lost_shuffle_output_changes_no_row(spark, odd_corpus, many_tasks, shuffled_joins, query):
+    rows = query(spark, odd_corpus)
+    undisturbed = collect_and_lose_shuffles(rows)
+    assert Counter(rows.collect()) == Counter(undisturbed)
+
+
 def test_the_command_line_stores_a_result(spark, odd_corpus, tmp_path):
     main(["token_lengths", odd_corpus, str(tmp_path / "lengths")])
     stored = spark.read.parquet(str(tmp_path / "lengths"))

@@ -1,8 +1,8 @@
 """From raw documents to training tokens: five stages, each working on what the one before kept.
 
-A stage is a function of `(spark, docs, data_dir)`, where `data_dir` holds the `labels` and the
-`benchmark`. All stages but the last return the columns that they were given, whatever their names,
-and every stage turns no rows into no rows.
+A stage is a function of `(spark, docs, data_dir)`, where `data_dir` holds the `labels`, the
+`documents` that they are for, and the `benchmark`; `docs` may be any batch. All stages but the last
+return the columns that they were given, whatever their names, and each turns no rows into no rows.
 """
 
 from __future__ import annotations
@@ -23,12 +23,12 @@ from railgauge.storage.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the labelled ones calls toxic.
+    """Drop the documents that a model trained on the folder's labelled ones calls toxic.
 
     Null and empty texts stay. So does everything if the labels lack either class.
     """
-    labels = queries.read_table(spark, data_dir, "labels")
-    return drop_toxic(docs, queries.fit_toxicity(docs, labels))
+    corpus, labels = (queries.read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, queries.fit_toxicity(corpus, labels))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import corpus_pipeline
 from railgauge.llm import bpe, queries
 from railgauge.storage.scratch import materialize
 from tests.compare import records
-from tests.llm.corpus import prose, with_clashing_columns, write_corpus
+from tests.llm.corpus import documents, prose, with_clashing_columns, write_corpus
 
 
 def test_each_planted_fault_is_removed_and_the_rest_is_encoded(spark, tmp_path, vocabulary):
@@ -28,6 +28,22 @@ def test_each_planted_fault_is_removed_and_the_rest_is_encoded(spark, tmp_path,
     assert dict(records(decoded, "doc_id", "decoded_text")) == clean | {10: footed[10]}
 
 
+def test_a_batch_without_labels_is_judged_by_the_labelled_documents_of_the_folder(spark, tmp_path):
+    """The texts and the abusive word are made up."""
+    rng = random.Random(21)
+
+    def text(is_toxic):
+        return (" blarg " if is_toxic else " ").join(prose(rng, 20) for _ in range(9))
+
+    data_dir = write_corpus(
+        tmp_path,
+        documents=[(number, text(number < 15)) for number in range(90)],
+        labels=[(number, 1, int(number < 15)) for number in range(90)],
+    )
+    batch = documents(spark, [(1000, text(True)), (1001, text(False))])
+    assert records(corpus_pipeline.remove_toxic(spark, batch, data_dir), "doc_id") == [(1001,)]
+
+
 @pytest.mark.parametrize("corpus", ["odd_corpus", "empty_corpus"])
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_keeps_their_columns(request, spark, corpus, name, stage):

@@ -2,8 +2,9 @@
 
 Lines are parsed as log messages are, by a tree of fixed depth (He et al., ICWS 2017): the number of
 tokens and then the leading tokens lead to a leaf. A log parser then merges a leaf's lines one by
-one. Here a token is a variable field if it is rare at its place in its leaf, which depends on no
-order and takes only counts, so a leaf of any size is spread over all tasks. All of it is JVM code.
+one. Here a token is a variable field if it is rare at its place in its leaf, outright or beside the
+rest of its line. That depends on no order and takes only counts, so a leaf of any size is spread
+over all tasks. All of it is JVM code.
 
 Leaves, lines and templates are told apart by 64-bit hashes.
 """
@@ -38,15 +39,22 @@ class TemplateTree:
 
     A leaf has the lines with the same number of tokens and the same `depth` leading ones. Tokens
     with a digit, `@` or `://` all read as one value, unless they are more than `max_value_share`
-    of their line, as in a table. A token is constant if `min_documents` lines of the leaf have it
-    in that place. A line has a template if at least `similarity` of its tokens are constant, and a
-    template recurs if `min_documents` documents have it.
+    of their line, as in a table.
+
+    A token's count is how many lines of the leaf have it in that place, and a line's support is the
+    highest count that `similarity` of its tokens reach. A line has a template if its support is at
+    least `min_documents`. A token is constant in it if its count is that high too, and more than
+    `constant_share` of the support. So a name stays a variable field however large the leaf grows,
+    and a small template is not measured against a large one in the same leaf.
+
+    A template recurs if `min_documents` documents have it.
     """
 
     depth: int = 2
     max_value_share: float = 0.6
     similarity: float = 0.7
     min_documents: int = 5
+    constant_share: float = 0.5
 
 
 def drop_recurring_lines(
@@ -138,18 +146,31 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         .withColumnsRenamed({"pos": "place", "col": "token"})
         .withColumn("cell", F.xxhash64("leaf", "place", "token"))
     )
-    cells = tokens.groupBy("cell").agg(F.sum("n_lines").alias("n_lines"))
-    constant = cells.where(F.col("n_lines") >= tree.min_documents).select("cell")
+    cells = tokens.groupBy("cell").agg(F.sum("n_lines").alias("count"))
+    frequent = cells.where(F.col("count") >= tree.min_documents)
     generalised = (
-        lookup(tokens, materialize(constant, "constant-tokens"), "cell", "wording_id")
+        lookup(tokens, materialize(frequent, "frequent-tokens"), "cell", "wording_id")
         .groupBy("wording_id", "length")
-        .agg(F.collect_list(F.struct("place", "token")).alias("constants"))
-        .where(F.size("constants") / F.col("length") >= tree.similarity)
+        .agg(F.collect_list(F.struct("count", "place", "token")).alias("frequent"))
+        .where(F.size("frequent") / F.col("length") >= tree.similarity)
+        .withColumn("constants", _constants(tree))
     )
     templates = generalised.select("wording_id", _spelt_out().alias("template"))
     return templates.withColumn("template_id", F.xxhash64("template"))
 
 
+def _constants(tree: TemplateTree) -> Column:
+    """The `place` and `token` of those `frequent` tokens that hold their share of the support."""
+    counts = F.sort_array(F.col("frequent")["count"], asc=False)
+    reached = F.filter(counts, lambda _, rank: (rank + 1) / F.col("length") >= tree.similarity)
+
+    def above(bar: Column) -> Column:
+        kept = F.filter("frequent", lambda cell: cell["count"] > bar)
+        return F.transform(kept, lambda cell: cell.dropFields("count"))
+
+    return computed_once(tree.constant_share * F.get(reached, 0), above)
+
+
 def _spelt_out() -> Column:
     """The `constants` in their places, and wildcards in the other places up to `length`."""
     variable = F.array_except(F.sequence(F.lit(0), F.col("length") - 1), F.col("constants.place"))

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -25,8 +26,11 @@ def by_parsing_in_memory(rows, tree):
     counts = Counter(cell for line in cells.values() for cell in line)
     templates, owners = {}, defaultdict(set)
     for (doc_id, number), line in cells.items():
-        template = tuple(cell[2] if counts[cell] >= tree.min_documents else None for cell in line)
-        if (len(line) - template.count(None)) / len(line) >= tree.similarity:
+        ranked = enumerate(sorted((counts[cell] for cell in line), reverse=True), 1)
+        support = next(count for rank, count in ranked if rank / len(line) >= tree.similarity)
+        if support >= tree.min_documents:
+            bar = max(tree.min_documents - 1, tree.constant_share * support)
+            template = tuple(cell[2] if counts[cell] > bar else None for cell in line)
             templates[doc_id, number] = template
             owners[template].add(doc_id)
     for doc_id, text in rows:
@@ -51,6 +55,33 @@ def test_names_and_dates_are_generalised_but_prose_and_tables_are_not(posts):
     assert records(recurring_templates(posts)) == [("Posted by <*> on <#>", 5, 0)]
 
 
+def bylines(count):
+    """Made-up lines, each with one of 1,000 first and one of 1,000 last names."""
+    rng = random.Random(22)
+    names = ["".join(letters) for letters in product("abcdefghij", repeat=3)]
+    return [
+        f"Posted by F{rng.choice(names)} L{rng.choice(names)} in the general forum on 3/{n % 28}"
+        for n in range(count)
+    ]
+
+
+@pytest.mark.parametrize("count", [500, 20_000])
+def test_a_template_with_two_word_fields_is_removed_alike_at_any_size(spark, count):
+    cleaned = drop_recurring_lines(documents(spark, enumerate(bylines(count))))
+    assert records(cleaned.where("clean_text != ''"), "doc_id") == [(0,)]
+
+
+def test_small_templates_and_exact_repeats_recur_beside_a_large_template_of_their_leaf(spark):
+    small = [f"Posted by {name} as a guest of our own desk" for name in "ABCDE"]
+    exact = ["Posted by mail and lost for good along the way"] * 5
+    docs = documents(spark, enumerate(small + exact + bylines(5000)))
+    assert records(recurring_templates(docs)) == [
+        ("Posted by <*> <*> in the general forum on <#>", 5000, 10),
+        ("Posted by <*> as a guest of our own desk", 5, 0),
+        (exact[0], 5, 5),
+    ]
+
+
 def test_the_first_document_keeps_a_template_unless_told_otherwise(posts):
     dropped = records(drop_recurring_lines(posts), "doc_id", "dropped_lines")
     assert dropped == [(0, []), (1, [0]), (2, [0]), (3, [0]), (4, [0])]

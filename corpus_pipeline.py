@@ -35,9 +35,10 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     """Take recurring lines out of the texts and update `n_chars`.
 
     A document goes only if that takes its last word. Rows that lose no line, such as those with a
-    null or empty text, stay as they are.
+    null or empty text, stay as they are. A few exact copies are left for the next stage to drop.
     """
-    rows = drop_recurring_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    rows = drop_recurring_lines(packed, spare_copies=True)
     is_untouched = F.size("dropped_lines") == 0
     cleaned = F.col("row").withField("text", F.col("clean_text"))
     if "n_chars" in docs.columns:

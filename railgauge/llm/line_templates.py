@@ -47,7 +47,8 @@ class TemplateTree:
     `constant_share` of the support. So a name stays a variable field however large the leaf grows,
     and a small template is not measured against a large one in the same leaf.
 
-    A template recurs if `min_documents` documents have it.
+    A template recurs if `min_documents` documents have it. A line of `long_tokens` or more is not
+    written twice by chance, so it also recurs if two documents have it token for token.
     """
 
     depth: int = 2
@@ -55,19 +56,26 @@ class TemplateTree:
     similarity: float = 0.7
     min_documents: int = 5
     constant_share: float = 0.5
+    long_tokens: int = 13
 
 
 def drop_recurring_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    keep_first: bool = True,
+    spare_copies: bool = False,
 ) -> DataFrame:
-    """Add `clean_text`, without the lines of recurring templates, and their `dropped_lines`.
+    """Add `clean_text`, without the lines that recur, and their `dropped_lines`.
 
     Lines are split at newlines and numbered from 0. With `keep_first` the document of least id
     keeps its lines of a template, so that the corpus loses no template altogether; null ids come
     last, and a hash of the text breaks ties. Blank lines stay, and a null text stays null. Rows
     with the same id and text count as one document and get the same result.
+
+    With `spare_copies`, exact copies of the first document with a long line count as first too.
+    That leaves them whole for a later step that drops copies, which would not know their remains.
     """
-    lines = recurring_lines(docs, tree)
+    lines = recurring_lines(docs, tree, spare_copies)
     dropped = lines.where("NOT is_first") if keep_first else lines
     numbers = F.sort_array(F.collect_set("line_no")).alias("numbers")
     rows, finding = attach_findings(docs, dropped.groupBy("document").agg(numbers))
@@ -81,30 +89,55 @@ def drop_recurring_lines(
     return rows.withColumns(results).drop(finding)
 
 
-def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """The `document` key, `line_no`, `template_id` and `is_first` of each boilerplate line."""
-    lines, _ = _parse(docs, tree)
-    recurring = materialize(_recurring(lines, tree), "recurring-templates")
+def recurring_lines(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), spare_copies: bool = False
+) -> DataFrame:
+    """The `document` key, `line_no`, `template_id` and `is_first` of each boilerplate line.
+
+    A repeated long line that has no recurring template is a template of its own.
+    """
+    outlines = _outlines(docs, tree)
+    lines, _ = _parse(docs, outlines, tree)
+    recurring = materialize(_recurring(lines, tree.min_documents), "recurring-templates")
     found = lookup(lines, recurring, "template_id", "document")
-    return found.selectExpr("document", "line_no", "template_id", "document = first AS is_first")
+    found = found.selectExpr("document", "line_no", "template_id", "document = first AS is_first")
+    found = materialize(found, "template-lines")
+    repeated = _repeated_long_lines(outlines, spare_copies)
+    return found.unionByName(repeated.join(found, ["document", "line_no"], "left_anti"))
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each recurring `template` as text, with its `n_documents` and `first_doc_id`."""
-    lines, templates = _parse(docs, tree)
+    lines, templates = _parse(docs, _outlines(docs, tree), tree)
     wordings = templates.select("template_id", "template").distinct()
-    recurring = _recurring(lines, tree).join(wordings, "template_id")
+    recurring = _recurring(lines, tree.min_documents).join(wordings, "template_id")
     return recurring.selectExpr("template", "n_documents", "first.doc_id AS first_doc_id")
 
 
-def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
+def _outlines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each line's `leaf` and, if it is long, the hash of its tokens as `literal_id`."""
+    literal_id = F.when(F.size("tokens") >= tree.long_tokens, F.xxhash64("tokens"))
+    lines = _lines_in_leaves(docs, tree).withColumn("literal_id", literal_id)
+    return materialize(lines.drop("tokens"), "outlines")
+
+
+def _repeated_long_lines(outlines: DataFrame, spare_copies: bool) -> DataFrame:
+    lines = outlines.selectExpr("document", "line_no", "literal_id AS template_id")
+    lines = lines.where("template_id IS NOT NULL")
+    repeated = materialize(_recurring(lines, 2).drop("n_documents"), "repeated-lines")
+    is_first = "document.text_hash = first.text_hash" if spare_copies else "document = first"
+    found = lookup(lines, repeated, "template_id", "document")
+    return found.selectExpr("document", "line_no", "template_id", f"{is_first} AS is_first")
+
+
+def _parse(docs: DataFrame, outlines: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     """The lines that have a `template_id`, and the `template` of each `wording_id`.
 
     Most lines of prose have a leaf almost to themselves and are left at that. Of the others, each
     distinct wording is cut into tokens once.
     """
     lines = _lines_in_leaves(docs, tree)
-    leaves = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
+    leaves = outlines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
     crowded = lookup(lines, materialize(leaves.select("leaf"), "leaves"), "leaf", "document")
     worded = crowded.select("document", "line_no", "leaf", _wording(tree).alias("wording"))
     worded = materialize(worded.withColumn("wording_id", F.xxhash64("wording")), "lines")
@@ -180,13 +213,13 @@ def _spelt_out() -> Column:
     return F.concat_ws(" ", F.sort_array(F.concat("constants", wildcards))["token"])
 
 
-def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+def _recurring(lines: DataFrame, min_documents: int) -> DataFrame:
     return (
         lines.select("template_id", "document")
         .distinct()
         .groupBy("template_id")
         .agg(F.count("*").alias("n_documents"), earliest_document(F.col("document")).alias("first"))
-        .where(F.col("n_documents") >= tree.min_documents)
+        .where(F.col("n_documents") >= min_documents)
     )
 
 

@@ -15,7 +15,7 @@ def by_parsing_in_memory(rows, tree):
     def masked(tokens):
         return ["<#>" if re.search("[0-9@]|://", token) else token for token in tokens]
 
-    cells = {}
+    cells, literal_owners = {}, defaultdict(set)
     for doc_id, text in rows:
         for number, line in enumerate(text.split("\n")):
             if tokens := words(line):
@@ -23,6 +23,8 @@ def by_parsing_in_memory(rows, tree):
                 is_table = masked(tokens).count("<#>") > tree.max_value_share * len(tokens)
                 read = tokens if is_table else masked(tokens)
                 cells[doc_id, number] = [(leaf, *placed) for placed in enumerate(read)]
+                if len(tokens) >= tree.long_tokens:
+                    literal_owners[tuple(tokens)].add(doc_id)
     counts = Counter(cell for line in cells.values() for cell in line)
     templates, owners = {}, defaultdict(set)
     for (doc_id, number), line in cells.items():
@@ -35,7 +37,11 @@ def by_parsing_in_memory(rows, tree):
             owners[template].add(doc_id)
     for doc_id, text in rows:
         having = [owners[templates.get((doc_id, n))] for n in range(text.count("\n") + 1)]
-        stays = [len(ids) < tree.min_documents or min(ids) == doc_id for ids in having]
+        having = [
+            ids if len(ids) >= tree.min_documents else literal_owners[tuple(words(line))]
+            for ids, line in zip(having, text.split("\n"), strict=True)
+        ]
+        stays = [min(ids, default=doc_id) == doc_id for ids in having]
         yield doc_id, "\n".join(line for n, line in enumerate(text.split("\n")) if stays[n])
 
 
@@ -94,6 +100,16 @@ def test_repeats_within_a_document_or_of_a_row_do_not_make_a_template_recur(spar
     assert drop_recurring_lines(docs).where("clean_text != text").isEmpty()
 
 
+def test_long_equal_lines_recur_from_two_documents_but_short_or_varied_ones_do_not(spark):
+    rng = random.Random(23)
+    long, short, dated, own = (prose(rng, length) for length in (60, 12, 30, 40))
+    first = f"{long}\n{short}\n{dated} 2023"
+    rows = [(1, first), (2, f"{short}\n{long}\n{dated} 2024\n{own}\n{own}"), (3, first)]
+    for spare_copies, of_copy in ((False, [0, 2]), (True, [])):
+        result = drop_recurring_lines(documents(spark, rows), spare_copies=spare_copies)
+        assert records(result, "doc_id", "dropped_lines") == [(1, []), (2, [1]), (3, of_copy)]
+
+
 def test_odd_rows_get_their_own_result(spark):
     rows = [(None, "ad\nx"), (2, "y\nad"), (2, "y\nad"), (3, " ad\r"), (3, "z"), (4, None), (5, "")]
     docs = with_clashing_columns(documents(spark, rows))

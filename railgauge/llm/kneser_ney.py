@@ -109,26 +109,45 @@ class LikelihoodRatio:
             float(np.log(prior_odds)),
         )
 
+    def of_words(self, kept: np.ndarray) -> LikelihoodRatio:
+        """The tables for the marked word ids, numbered anew. They must cover all listed pairs."""
+        first, second = (np.cumsum(kept) - 1)[np.array(np.divmod(self.pairs, PAIR_BASE))]
+        tables = self.of_pair, self.of_context[kept], self.of_word[kept]
+        return LikelihoodRatio(first * PAIR_BASE + second, *tables, self.prior)
 
-def class_models(
-    words: WordCounts, pairs: PairCounts, smoothing: Smoothing
-) -> tuple[BigramModel, BigramModel]:
-    """The toxic and the ordinary model. The mass of pairs that are not listed goes to backoff."""
-    size, discount = len(words.total), smoothing.discount
-    first, second = np.divmod(pairs.pair, PAIR_BASE)
 
+def word_shares(words: WordCounts, smoothing: Smoothing) -> tuple[float, np.ndarray]:
+    """The toxic share of all words, and of each: the very same unless it favours a class."""
     background = (words.toxic_continuations.sum() + 0.5) / (words.continuations.sum() + 1)
     word_share = background
-    for group in (words.family, np.arange(size)):
+    for group in (words.family, np.arange(len(words.total))):
         toxic_contexts = np.bincount(group, words.toxic_continuations)[group]
         contexts = np.bincount(group, words.continuations)[group]
         observed = toxic_contexts / np.maximum(contexts, 1)
         word_share = smoothing.toxic_share(observed, word_share, contexts)
+    return background, word_share
+
 
+def pair_shares(
+    pairs: PairCounts, background: float, word_share: np.ndarray, smoothing: Smoothing
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair's toxic share by its words, and as dealt: the very same without own evidence."""
+    first, second = np.divmod(pairs.pair, PAIR_BASE)
     expected = sigmoid(_logit(word_share[first]) + _logit(word_share[second]) - _logit(background))
     observed = pairs.toxic / pairs.total
     contexts = np.where(observed > expected, pairs.toxic_contexts, pairs.ordinary_contexts)
-    pair_share = smoothing.toxic_share(observed, expected, contexts)
+    return expected, smoothing.toxic_share(observed, expected, contexts)
+
+
+def class_models(
+    words: WordCounts, pairs: PairCounts, smoothing: Smoothing
+) -> tuple[BigramModel, BigramModel]:
+    """The toxic and the ordinary model. The mass of pairs that are not listed goes to backoff."""
+    size, discount = len(words.total), smoothing.discount
+    first, second = np.divmod(pairs.pair, PAIR_BASE)
+
+    background, word_share = word_shares(words, smoothing)
+    _, pair_share = pair_shares(pairs, background, word_share, smoothing)
 
     shared = (words.continuations + 1) / (words.continuations.sum() + size)
     word_mass = np.maximum(words.continuations - discount, 0)

@@ -1,12 +1,12 @@
 """Toxicity scores from class-conditional Kneser-Ney models, trained on labelled documents.
 
-Spark counts words and word pairs, `kneser_ney` turns the counts into a model of bounded size, and
+Spark counts words and word pairs, `kneser_ney` turns the counts into a model, and
 scoring runs in the scan, without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields
 from functools import partial
 
@@ -35,7 +35,9 @@ from railgauge.llm.kneser_ney import (
     PairCounts,
     Smoothing,
     WordCounts,
+    pair_shares,
     sigmoid,
+    word_shares,
 )
 from railgauge.operators.rows import with_costly_column
 from railgauge.storage.scratch import materialize
@@ -55,10 +57,12 @@ _BUCKET_SCHEMA = "bucket int, " + ", ".join(f"{name} array<bigint>" for name in
 
 @dataclass(frozen=True)
 class TrainingLimits:
-    """Bounds on the training sample and the model, and so on all that is collected or broadcast.
+    """Bounds on the training sample, and on the part of the model that favours neither class.
 
-    Of more than `max_labelled` labelled ids, those of least hash are used. The most frequent words,
-    stems and pairs are kept; other words count as one unknown word, and other pairs back off.
+    Of more than `max_labelled` labelled ids, those of least hash are used. All words, stems and
+    pairs seen `min_count` times are tested, and all that favour a class are kept, however many. The
+    most frequent others fill the model up to `max_words` and `max_pairs`; the remaining words count
+    as their stem or as one unknown word, and the remaining pairs back off.
     """
 
     max_labelled: int = 200_000
@@ -133,8 +137,6 @@ def train(
     Null ids and null labels are ignored, and an id with both labels is toxic. Unless both classes
     have a document, the model calls nothing toxic.
     """
-    if limits.max_words > PAIR_BASE - FIRST_WORD:
-        raise ValueError(f"max_words must not exceed {PAIR_BASE - FIRST_WORD}")
     use_small_batches(docs.sparkSession)
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     sample = (
@@ -148,11 +150,11 @@ def train(
         .join(F.broadcast(materialize(sample, "labels")), "doc_id")
         .select(F.make_valid_utf8("text").alias("text"), "toxic")
     )
-    vocabulary = _frequent_words(examples, limits)
+    vocabulary = _all_words(examples, limits.min_count)
+    if len(vocabulary) > PAIR_BASE - FIRST_WORD:
+        raise ValueError(f"over {PAIR_BASE - FIRST_WORD} different words: lower max_labelled")
     pairs = materialize(_pair_table(examples, vocabulary, limits.min_count), "word-pairs")
-    words = _word_counts(pairs, vocabulary)
-    ratio = LikelihoodRatio.estimate(words, _frequent_pairs(pairs, limits), smoothing)
-    return ToxicityModel(vocabulary, ratio)
+    return _fitted(vocabulary, pairs, limits, smoothing)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -161,14 +163,48 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score_of("text") < THRESHOLD)
 
 
-def _frequent_words(examples: DataFrame, limits: TrainingLimits) -> pa.Array:
+def _fitted(
+    vocabulary: pa.Array, pairs: DataFrame, limits: TrainingLimits, smoothing: Smoothing
+) -> ToxicityModel:
+    """The model of all expressions that favour a class, filled up with the most frequent others."""
+    words = _word_counts(pairs, vocabulary)
+    background, word_share = word_shares(words, smoothing)
+
+    def is_telling(counts: PairCounts) -> np.ndarray:
+        return np.not_equal(*pair_shares(counts, background, word_share, smoothing))
+
+    telling = _pairs_where(pairs, is_telling).toArrow()
+    kept = (word_share != background) | (word_share != word_share[_stand_ins(vocabulary)])
+    kept[:FIRST_WORD] = True
+    kept[np.concatenate(np.divmod(telling["pair"].to_numpy(), PAIR_BASE))] = True
+    kept[np.flatnonzero(~kept)[: max(FIRST_WORD + limits.max_words - kept.sum(), 0)]] = True
+
+    def is_filler(counts: PairCounts) -> np.ndarray:
+        first, second = np.divmod(counts.pair, PAIR_BASE)
+        return kept[first] & kept[second] & ~is_telling(counts)
+
+    ranked = _pairs_where(pairs, is_filler).orderBy(F.desc("total"), "pair")
+    fillers = ranked.limit(max(limits.max_pairs - len(telling), 0)).toArrow()
+    listed = _pair_counts(pa.concat_tables([telling, fillers]).sort_by("pair"))
+    ratio = LikelihoodRatio.estimate(words, listed, smoothing)
+    return ToxicityModel(vocabulary.filter(kept[FIRST_WORD:]), ratio.of_words(kept))
+
+
+def _stand_ins(vocabulary: pa.Array) -> np.ndarray:
+    """By word id, the id that it would be read as if the vocabulary lacked it."""
+    stems = pc.index_in(_stems(vocabulary), vocabulary).fill_null(UNKNOWN - FIRST_WORD).to_numpy()
+    is_stem = pc.ends_with(vocabulary, _STEM_MARK).to_numpy(zero_copy_only=False)
+    return np.concatenate([np.arange(FIRST_WORD), np.where(is_stem, UNKNOWN, FIRST_WORD + stems)])
+
+
+def _all_words(examples: DataFrame, min_count: int) -> pa.Array:
     counts = examples.mapInArrow(_count_words, "word string, total bigint")
     total = F.sum("total").alias("total")
     stem = F.concat(F.substring("word", 1, _STEM_LETTERS), F.lit(_STEM_MARK))
-    entry = F.when(F.col("total") >= limits.min_count, F.col("word")).otherwise(stem)
+    entry = F.when(F.col("total") >= min_count, F.col("word")).otherwise(stem)
     frequent = counts.groupBy("word").agg(total).groupBy(entry.alias("word")).agg(total)
-    ranked = frequent.where(F.col("total") >= limits.min_count).orderBy(F.desc("total"), "word")
-    return ranked.limit(limits.max_words).toArrow()["word"].combine_chunks()
+    ranked = frequent.where(F.col("total") >= min_count).orderBy(F.desc("total"), "word")
+    return ranked.toArrow()["word"].combine_chunks()
 
 
 def _pair_table(examples: DataFrame, vocabulary: pa.Array, min_count: int) -> DataFrame:
@@ -204,13 +240,21 @@ def _word_counts(pairs: DataFrame, vocabulary: pa.Array) -> WordCounts:
     return WordCounts(*(np.bincount(words, count, len(family)) for count in counts), family)
 
 
-def _frequent_pairs(pairs: DataFrame, limits: TrainingLimits) -> PairCounts:
-    ranked = pairs.where("pair IS NOT NULL").orderBy(F.desc("total"), "pair")
+def _pairs_where(pairs: DataFrame, holds: Callable[[PairCounts], np.ndarray]) -> DataFrame:
     contexts = {
         "toxic_contexts": F.bit_count(F.shiftrightunsigned("contexts", _CONTEXT_BITS)),
         "ordinary_contexts": F.bit_count(F.shiftleft("contexts", _CONTEXT_BITS)),
     }
-    table = ranked.limit(limits.max_pairs).withColumns(contexts).toArrow().sort_by("pair")
+    listed = pairs.where("pair IS NOT NULL").withColumns(contexts)
+    listed = listed.select(*(field.name for field in fields(PairCounts)))
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.filter(holds(_pair_counts(batch))) for batch in batches)
+
+    return listed.mapInArrow(chosen, listed.schema)
+
+
+def _pair_counts(table: pa.Table | pa.RecordBatch) -> PairCounts:
     return PairCounts(*(table[field.name].to_numpy() for field in fields(PairCounts)))
 
 

@@ -84,6 +84,20 @@ def test_the_limits_bound_the_model(spark, medium_data):
     assert (len(small.vocabulary), len(small.ratio.pairs)) == (50, 70)
 
 
+def test_rare_words_and_pairs_that_favour_a_class_outlast_the_limits(spark):
+    """Made-up abuse: `blarg` is toxic anywhere, `hot` and `air` only as a pair."""
+    rng = random.Random(24)
+    phrases = {"blarg": 1, "hot air": 1, "hot tea": 0, "fresh air": 0, "air hot": 0, "hello": 0}
+    examples = [(talk(rng, phrase), toxic) for phrase, toxic in phrases.items() for _ in range(60)]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(examples)])
+    labels = labels_of(spark, [(n, toxic) for n, (_, toxic) in enumerate(examples)])
+    small = train(docs, labels, TrainingLimits(max_words=3, max_pairs=3))
+    assert {"blarg", "hot", "air"} <= set(small.vocabulary.to_pylist())
+    assert len(small.vocabulary) < 30
+    unseen = documents(spark, enumerate(talk(rng, phrase) for phrase in phrases))
+    assert records(small.score(unseen), "doc_id", "predicted") == list(enumerate(phrases.values()))
+
+
 def counts_of(toxic: np.ndarray, ordinary: np.ndarray) -> tuple[WordCounts, PairCounts]:
     total = toxic + ordinary
     first, second = np.nonzero(total)

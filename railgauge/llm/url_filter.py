@@ -31,7 +31,7 @@ _MAX_DOMAIN_LABELS = 127
 class Mining:
     """Which association rules are kept.
 
-    A rule has at most `max_tokens` tokens. It must hold for `min_support` of the labelled
+    A rule may have any number of tokens. It must hold for `min_support` of the labelled
     addresses, for `min_addresses` at least, and for `min_confidence` of those that have its tokens.
     All tokens of all addresses count. `tree_tokens` says which addresses are short enough for
     FP-growth, and changes no result.
@@ -40,7 +40,6 @@ class Mining:
     min_support: float = 0.002
     min_addresses: int = 5
     min_confidence: float = 0.9
-    max_tokens: int = 4
     tree_tokens: int = 10
 
 
@@ -125,8 +124,8 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     counted = partial(_counted, tallies, token_counts)
 
     is_short = F.size("items") <= mining.tree_tokens
-    from_short = counted(_frequent_sets(baskets.where(is_short), min_count / 2, mining.max_tokens))
-    from_long = _grown_sets(tallies.where(~is_short), counted, min_count, mining.max_tokens)
+    from_short = counted(_frequent_sets(baskets.where(is_short), min_count / 2))
+    from_long = _grown_sets(tallies.where(~is_short), counted, min_count)
     confident = (
         union_all([from_short, *from_long])
         .distinct()
@@ -187,7 +186,7 @@ def _baskets(labelled: DataFrame, token_counts: DataFrame) -> DataFrame:
     )
 
 
-def _frequent_sets(baskets: DataFrame, min_count: float, max_tokens: int) -> DataFrame:
+def _frequent_sets(baskets: DataFrame, min_count: float) -> DataFrame:
     """By FP-growth, the sets of `tokens` that `min_count` baskets of one verdict have."""
     miner = FPGrowth(
         minSupport=min((math.ceil(min_count) - 0.5) / max(baskets.count(), 1), 1.0),
@@ -199,25 +198,25 @@ def _frequent_sets(baskets: DataFrame, min_count: float, max_tokens: int) -> Dat
         miner.fit(labelled)
         .freqItemsets.where(F.arrays_overlap("items", verdicts))
         .select(F.sort_array(F.array_except("items", verdicts)).alias("tokens"))
-        .where(F.size("tokens").between(1, max_tokens))
+        .where(F.size("tokens") > 0)
     )
 
 
 def _grown_sets(
-    tallies: DataFrame, counted: Callable[[DataFrame], DataFrame], min_count: float, max_tokens: int
+    tallies: DataFrame, counted: Callable[[DataFrame], DataFrame], min_count: float
 ) -> Iterator[DataFrame]:
     """The `counted` sets with half of `min_count` in these baskets, by one token more each time.
 
-    A set stops growing once it is rare, has one verdict only, or lost no address by its last token.
+    A set stops growing once it is rare, has one verdict only, or has a token that excludes nothing.
     Every rule that contains it would be rare or redundant, so a long shared path costs only pairs.
     """
-    holders = tallies.withColumns({"tokens": F.array(), "before": F.lit(math.inf)})
-    for _ in range(max_tokens):
+    holders, growing = tallies.withColumn("tokens", F.array()), None
+    while True:
         last = F.coalesce(F.try_element_at("tokens", F.lit(-1)), F.lit(""))
         proposed = (
             holders.withColumn("token", F.explode("items"))
             .where(F.col("token") > last)
-            .groupBy(F.concat("tokens", F.array("token")).alias("tokens"), "before")
+            .groupBy(F.concat("tokens", F.array("token")).alias("tokens"))
             .agg(F.greatest(F.sum(ALLOW), F.sum(BLOCK)).alias("support"))
         )
         proposed = materialize(proposed.where(2 * F.col("support") >= min_count), "proposed-sets")
@@ -225,13 +224,13 @@ def _grown_sets(
             return
         sets = counted(proposed)
         yield sets
-        growing = sets.join(proposed, "tokens").where(
-            (F.greatest(ALLOW, BLOCK) >= min_count)
-            & (F.least(ALLOW, BLOCK) > 0)
-            & (F.col("covered") < F.col("before"))
-        )
-        growing = growing.selectExpr("tokens", "anchor", "covered AS before")
-        holders = _with_their_sets(tallies, materialize(growing, "growing-sets"), "items")
+        mixed = sets.where((F.greatest(ALLOW, BLOCK) >= min_count) & (F.least(ALLOW, BLOCK) > 0))
+        if growing is not None:
+            simpler = growing.selectExpr("tokens AS parent", "covered")
+            padded = _with_parents(mixed).join(simpler, ["parent", "covered"])
+            mixed = mixed.join(padded, "tokens", "left_anti")
+        growing = materialize(mixed.select("tokens", "anchor", "covered"), "growing-sets")
+        holders = _with_their_sets(tallies, growing, "items")
 
 
 def _counted(tallies: DataFrame, token_counts: DataFrame, sets: DataFrame) -> DataFrame:
@@ -257,11 +256,16 @@ def _with_their_sets(rows: DataFrame, sets: DataFrame, spread_by: str) -> DataFr
     return lookup(probes, sets, "anchor", spread_by).where(has_all)
 
 
-def _without_redundant(rules: DataFrame) -> DataFrame:
+def _with_parents(sets: DataFrame) -> DataFrame:
+    """A row for each `parent` of a set, which is its `tokens` but one."""
     parents = F.transform("tokens", lambda token: F.array_except("tokens", F.array(token)))
+    return sets.withColumn("parent", F.explode(parents))
+
+
+def _without_redundant(rules: DataFrame) -> DataFrame:
     simpler = rules.selectExpr("tokens AS parent", "verdict", "confidence AS parent_confidence")
     redundant = (
-        rules.withColumn("parent", F.explode(parents))
+        _with_parents(rules)
         .join(simpler, ["parent", "verdict"])
         .where("parent_confidence >= confidence")
     )

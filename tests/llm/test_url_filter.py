@@ -91,6 +91,16 @@ def test_a_combination_is_learned_however_many_other_tokens_its_urls_have(spark)
     assert [row.learned_rule for row in rows] == ["host:bets host:free", None]
 
 
+@pytest.mark.parametrize("tree_tokens", [10, 3])
+def test_a_rule_that_needs_five_tokens_is_learned(spark, tree_tokens):
+    paths = {"/".join(four): "allow" for four in combinations("abcde", 4)} | {"a/b/c/d/e": "block"}
+    labels = [(f"http://1/{path}/{n}", label) for path, label in paths.items() for n in range(9)]
+    examples = small_frame(spark, labels, "url string, verdict string")
+    examples = examples.withColumn("address", address_of(F.col("url")))
+    blocking = mine_rules(examples, Mining(tree_tokens=tree_tokens)).where("verdict = 'block'")
+    assert records(blocking, "tokens", "support") == [([f"path:{each}" for each in "abcde"], 9)]
+
+
 @pytest.mark.parametrize(("path_lengths", "tree_tokens"), [((2,), 10), ((1, 2, 3, 4), 4)])
 def test_rules_and_verdicts_equal_those_of_counting_all_token_sets(
     spark, path_lengths, tree_tokens
@@ -117,7 +127,7 @@ def test_rules_and_verdicts_equal_those_of_counting_all_token_sets(
     counts = Counter(
         (subset, key)
         for text, label in labels
-        for size in range(1, 5)
+        for size in range(1, len(tokens(text)) + 1)
         for subset in combinations(tokens(text), size)
         for key in (label, None)
     )

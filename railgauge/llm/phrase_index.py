@@ -18,7 +18,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from railgauge.llm.batches import (
     LOWER_CASED_AT_PUNCTUATION,
@@ -30,7 +29,7 @@ from railgauge.llm.batches import (
     use_small_batches,
 )
 from railgauge.llm.documents import DOCUMENT_KEY_TYPE, document_key
-from railgauge.storage.scratch import scratch_path
+from railgauge.storage.scratch import materialize, scratch_path
 
 # Positions count through the segment; `starts` has each document's first and ends with their total.
 # `positions` holds the ascending list of each term in turn, and `counts` the lengths of the lists.
@@ -87,19 +86,20 @@ def search(
     place in the item), the document's words from `start` to before the earliest `end`, and
     `exact`: whether nothing lies between.
 
-    Items are sent to the segments in blocks of about `block_chars`, one block at a time.
+    The executors cut the items into windows and store them in blocks of about `block_chars`. One
+    job then searches every segment for every block, and its tasks read the blocks themselves.
     """
-    spark = index.sparkSession
-    use_small_batches(spark)
+    use_small_batches(index.sparkSession)
+    id_type = items.schema["item_id"].dataType.simpleString()
     schema = (
-        f"document {DOCUMENT_KEY_TYPE}, item_id {items.schema['item_id'].dataType.simpleString()}, "
+        f"document {DOCUMENT_KEY_TYPE}, item_id {id_type}, "
         "item_start bigint, start bigint, end bigint, exact boolean"
     )
-    path = scratch_path(spark, "phrase-matches")
-    for block in _item_blocks(items, block_chars):
-        in_segments = partial(_search_segments, _Windows.of(block, window), slop)
-        index.mapInArrow(in_segments, schema).write.parquet(path, mode="append")
-    return spark.read.schema(schema).parquet(path)
+    blocks = _window_blocks(items, id_type, window, block_chars)
+    # A broadcast would gather all blocks in one process.
+    paired = index.crossJoin(blocks.hint("shuffle_replicate_nl"))
+    matches = paired.mapInArrow(partial(_search_segments, window, slop), schema)
+    return materialize(matches, "phrase-matches")
 
 
 @dataclass(frozen=True)
@@ -112,16 +112,13 @@ class _Windows:
     item_starts: np.ndarray
 
     @classmethod
-    def of(cls, items: pa.RecordBatch, window: int) -> _Windows:
-        words = split_words(items["text"], LOWER_CASED_AT_PUNCTUATION)
-        counts = np.maximum(words.lengths - window + 1, words.lengths > 0)
-        item = np.repeat(np.arange(len(items)), counts)
-        starts = ranges(np.zeros_like(counts), counts)
-        places = (words.starts[item] + starts)[:, None] + np.arange(window)
-        is_inside = places < words.starts[item + 1][:, None]
-        codes = np.where(is_inside, words.codes.take(places, mode="clip"), _NO_WORD)
-        _, first = np.unique(np.column_stack([item, codes]), axis=0, return_index=True)
-        return cls(words.terms, codes[first], items["item_id"].take(item[first]), starts[first])
+    def of(cls, block: dict[str, pa.Array], window: int) -> _Windows:
+        codes, bounds, firsts = (
+            block[name].to_numpy() for name in ("item_words", "item_bounds", "window_firsts")
+        )
+        item = np.searchsorted(bounds, firsts, side="right") - 1
+        words = _window_words(codes, firsts, bounds[item + 1], window)
+        return cls(block["item_terms"], words, block["item_ids"].take(item), firsts - bounds[item])
 
 
 class _Postings:
@@ -155,32 +152,65 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "counts": pa.array(np.bincount(words.codes), pa.int32()),
             "positions": pa.array(np.argsort(words.codes, stable=True), pa.int32()),
         }
-        yield pa.record_batch(
-            {name: pa.ListArray.from_arrays([0, len(row)], row) for name, row in columns.items()}
-        )
+        yield _as_row(columns)
+
 
+def _as_row(lists: dict[str, pa.Array]) -> pa.RecordBatch:
+    return pa.record_batch(
+        {name: pa.ListArray.from_arrays([0, len(row)], row) for name, row in lists.items()}
+    )
+
+
+def _window_blocks(items: DataFrame, id_type: str, window: int, block_chars: int) -> DataFrame:
+    """A stored row for each block: its items' words end to end, and where their windows begin."""
+    items = materialize(items.select("item_id", "text").where(F.length("text") > 0), "items")
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    schema = (
+        f"item_ids array<{id_type}>, item_terms array<string>, item_words array<int>, "
+        "item_bounds array<bigint>, window_firsts array<bigint>"
+    )
+    tasks = chars // block_chars + 1
+    dealt = items.withColumn("text", F.make_valid_utf8("text")).repartition(tasks)
+    return materialize(dealt.mapInArrow(partial(_blocks, window, block_chars), schema), "windows")
 
-def _item_blocks(items: DataFrame, block_chars: int) -> Iterator[pa.RecordBatch]:
-    """At least one block. Only one, and the partition it comes from, is in memory at a time."""
-    items = items.select("item_id", "text").where(F.length("text") > 0)
-    as_batch = partial(pa.RecordBatch.from_pylist, schema=to_arrow_schema(items.schema))
-    block, size = [], 0
-    for item in items.toLocalIterator():
-        if size >= block_chars:
-            yield as_batch(block)
-            block, size = [], 0
-        block.append(item.asDict())
-        size += len(item.text)
-    yield as_batch(block)
+
+def _blocks(
+    window: int, block_chars: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    if not (parts := list(batches)):
+        return
+    items = pa.concat_batches(parts)
+    for run in bounded_runs(pc.utf8_length(items["text"]).to_numpy(), block_chars):
+        words = split_words(items["text"][run], LOWER_CASED_AT_PUNCTUATION)
+        counts = np.maximum(words.lengths - window + 1, words.lengths > 0)
+        item = np.repeat(np.arange(len(counts)), counts)
+        firsts = ranges(words.starts[:-1], counts)
+        codes = _window_words(words.codes, firsts, words.starts[item + 1], window)
+        _, distinct = np.unique(np.column_stack([item, codes]), axis=0, return_index=True)
+        columns = {
+            "item_ids": items["item_id"][run],
+            "item_terms": words.terms,
+            "item_words": pa.array(words.codes, pa.int32()),
+            "item_bounds": pa.array(words.starts, pa.int64()),
+            "window_firsts": pa.array(firsts[distinct], pa.int64()),
+        }
+        yield _as_row(columns)
+
+
+def _window_words(
+    codes: np.ndarray, firsts: np.ndarray, item_ends: np.ndarray, window: int
+) -> np.ndarray:
+    places = firsts[:, None] + np.arange(window)
+    return np.where(places < item_ends[:, None], codes.take(places, mode="clip"), _NO_WORD)
 
 
 def _search_segments(
-    windows: _Windows, slop: int, batches: Iterator[pa.RecordBatch]
+    window: int, slop: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
-            segment = {name: batch[name][row].values for name in batch.schema.names}
-            yield from _search_segment(segment, windows, slop)
+            lists = {name: batch[name][row].values for name in batch.schema.names}
+            yield from _search_segment(lists, _Windows.of(lists, window), slop)
 
 
 def _search_segment(

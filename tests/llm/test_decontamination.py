@@ -83,3 +83,19 @@ def test_a_stored_index_serves_a_later_search(spark, tmp_path):
     build_index(documents(spark, [(1, "to be or not to be")]), str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
     assert records(search(index, items_of(spark, [(7, "TO BE")])), "start") == [(0,), (4,)]
+
+
+def test_items_stay_on_the_executors_and_more_blocks_take_no_more_jobs(spark, monkeypatch):
+    rows = [(n, f"a{n} b{n} c{n}") for n in range(12)]
+    index, items = build_index(documents(spark, rows)), items_of(spark, [*rows, (12, "?!" * 20)])
+    context, jobs = spark.sparkContext, []
+    for block_chars in (100, 10):
+        with monkeypatch.context() as patched:
+            for gathering in ("toLocalIterator", "toArrow", "toPandas"):
+                patched.setattr(type(items), gathering, None)
+            context.setLocalProperty("spark.jobGroup.id", f"search-{block_chars}")
+            found = search(index, items, block_chars=block_chars)
+            context.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"search-{block_chars}")))
+        assert records(found.select("document.doc_id", "item_id")) == [(n, n) for n in range(12)]
+    assert jobs[0] == jobs[1]

@@ -23,7 +23,7 @@ from railgauge.llm.documents import document_key, earliest_document
 from railgauge.llm.golay import MAX_DISTANCE, GolayKeys
 from railgauge.llm.joins import lookup, shuffle_tasks
 from railgauge.operators.components import connected_components
-from railgauge.operators.lookups import salted_lookup
+from railgauge.operators.lookups import never_broadcast, salted_lookup
 from railgauge.operators.rows import latest_per_key, unused_name
 from railgauge.storage.scratch import materialize
 
@@ -69,7 +69,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int =
     keepers = grouped.where("document = keeper").select(F.col("document").alias(key)).distinct()
     others = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
     keyed = docs.select("*", document_key().alias(key), others.alias(content))
-    return latest_per_key(keyed, [key], [content]).join(keepers, key, "semi").drop(key, content)
+    unique = latest_per_key(keyed, [key], [content])
+    return unique.join(never_broadcast(keepers), key, "semi").drop(key, content)
 
 
 def linking_edges(fingerprints: DataFrame, max_distance: int = 3, crowd: int = CROWD) -> DataFrame:
@@ -104,7 +105,7 @@ def candidates(fingerprints: DataFrame, max_distance: int = 3, crowd: int = CROW
     by_crowding = partial(lookup, table=crowded, key="key", spread_by="fingerprint")
 
     members = F.collect_list("fingerprint").alias("members")
-    filed = by_crowding(homes, how="anti").groupBy("key").agg(members)
+    filed = never_broadcast(by_crowding(homes, how="anti").groupBy("key").agg(members))
     sparse = by_crowding(probes, how="anti").join(filed, "key").select("fingerprint", "members")
     dense = (
         _under_fine_keys(by_crowding(probes, how="semi").select("fingerprint"), max_distance)

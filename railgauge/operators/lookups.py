@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Joins for tables that are larger than Spark takes them to be, or that have a hot key."""
 
 from __future__ import annotations
 
@@ -10,6 +10,15 @@ from railgauge.operators.rows import unused_name
 SALTS = 1024
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of `rows` shuffle both its sides, however small Spark expects them to be.
+
+    Spark judges a side by its compressed files and does not count the rows that exploding or a
+    Python step adds, so it may send gigabytes through the driver in place of a few megabytes.
+    """
+    return rows.hint("merge")
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:

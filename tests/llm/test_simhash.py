@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -14,7 +15,8 @@ from railgauge.llm.simhash import (
     near_duplicate_groups,
 )
 from railgauge.session import small_frame
-from tests.compare import in_order, records
+from railgauge.storage.scratch import materialize
+from tests.compare import in_order, plan_of, records
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns
 
 
@@ -116,3 +118,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert records(kept, "doc_id", "text") == [(None, "z"), (5, "A b  C"), (5, "other"), (8, None)]
+
+
+def test_the_many_keys_of_a_small_file_of_fingerprints_are_not_broadcast(spark):
+    stored = materialize(spark.range(500).selectExpr("xxhash64(id) AS fingerprint"), "fingerprints")
+    plan = plan_of(candidates(stored))
+    assert set(re.findall(r"BroadcastHashJoin (\w+) Build", plan)) == {"LeftAnti", "LeftSemi"}

@@ -144,13 +144,14 @@ def _with_keepers(docs: DataFrame, shingle: int, max_distance: int) -> DataFrame
     distinct = materialize(firsts, "distinct-fingerprints")
     edges = linking_edges(distinct.select("fingerprint"), max_distance)
     components = connected_components(edges).withColumnRenamed("node", "fingerprint")
-    linked = materialize(distinct.join(components, "fingerprint"), "linked-fingerprints")
+    linked = distinct.join(never_broadcast(components), "fingerprint")
+    linked = materialize(linked, "linked-fingerprints")
     leaders = linked.groupBy("component").agg(earliest_document(F.col("first")).alias("leader"))
-    led = salted_lookup(linked.drop("first"), leaders, "component", "fingerprint")
-    keepers = distinct.join(led, "fingerprint", "left").select(
+    led = salted_lookup(never_broadcast(linked.drop("first")), leaders, "component", "fingerprint")
+    keepers = distinct.join(never_broadcast(led), "fingerprint", "left").select(
         "fingerprint", F.coalesce("leader", "first").alias("keeper")
     )
-    return salted_lookup(rows, keepers, "fingerprint", "document")
+    return salted_lookup(never_broadcast(rows), keepers, "fingerprint", "document")
 
 
 def _simhash(text: bytes, shingle: int) -> int:

@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railgauge.operators.lookups import never_broadcast
 from railgauge.storage.scratch import materialize
 
 
@@ -40,6 +41,6 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    targets = merges.toDF(column, "target")
+    targets = never_broadcast(merges.toDF(column, "target"))
     moved = rows.join(targets, column, "left").withColumn(column, F.coalesce("target", column))
     return moved.select(*rows.columns)

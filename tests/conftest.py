@@ -4,10 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from railgauge.session import RECOMMENDED_SETTINGS
 from tests.awkward import write_awkward_dataset
+from tests.compare import plan_of
 from tests.samples import TABLE_SCHEMAS, add_file
 
 
@@ -74,6 +75,19 @@ def shuffled_joins(spark: SparkSession):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def stored_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of the steps that are written to scratch tables during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture
 def bronze(tmp_path: Path) -> str:
     return str(tmp_path / "bronze")

@@ -124,3 +124,11 @@ def test_the_many_keys_of_a_small_file_of_fingerprints_are_not_broadcast(spark):
     stored = materialize(spark.range(500).selectExpr("xxhash64(id) AS fingerprint"), "fingerprints")
     plan = plan_of(candidates(stored))
     assert set(re.findall(r"BroadcastHashJoin (\w+) Build", plan)) == {"LeftAnti", "LeftSemi"}
+
+
+def test_grouping_broadcasts_nothing_but_the_crowded_keys(spark, stored_plans):
+    """The texts are made up."""
+    text = prose(random.Random(5), 600)
+    groups = near_duplicate_groups(documents(spark, [(1, text), (2, f"{text} Amen."), (3, "x")]))
+    plans = "".join([*stored_plans, plan_of(groups)])
+    assert set(re.findall(r"BroadcastHashJoin (\w+) Build", plans)) == {"LeftAnti", "LeftSemi"}

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from railgauge.dataset import Dataset
 from railgauge.functions.times import hour_number
 from railgauge.operators.components import connected_components
+from railgauge.operators.lookups import never_broadcast
 from railgauge.operators.status import LINE
 from railgauge.storage.scratch import materialize
 
@@ -53,7 +54,8 @@ def group_lines(
     groups = labelled.groupBy("label").agg(
         F.min("pattern.line_id").alias("group_id"), F.sum("lines").alias("group_size")
     )
-    return lines.join(labelled.join(groups, "label"), ["city_id", "hours"], "left").selectExpr(
+    members = labelled.join(never_broadcast(groups), "label")
+    return lines.join(never_broadcast(members), ["city_id", "hours"], "left").selectExpr(
         *LINE, "coalesce(group_id, line_id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )
 
@@ -68,7 +70,7 @@ def _rarest_hours(patterns: DataFrame, min_shared_hours: int, min_jaccard: float
     hours = patterns.select("city_id", "pattern", F.explode("hours").alias("hour"))
     crowds = hours.groupBy(*_SLOT).agg(F.count("*").alias("crowd"))
     ranked = (
-        hours.join(crowds, _SLOT)
+        hours.join(never_broadcast(crowds), _SLOT)
         .groupBy("city_id", "pattern")
         .agg(F.sort_array(F.collect_list(F.struct("crowd", "hour")))["hour"].alias("hours"))
         .withColumn("size", F.size("hours"))
@@ -81,7 +83,7 @@ def _rarest_hours(patterns: DataFrame, min_shared_hours: int, min_jaccard: float
 def _pairs_with_pivots(rare: DataFrame) -> DataFrame:
     pivots = rare.groupBy(*_SLOT).agg(F.min(F.struct("size", "pattern")).alias("least"))
     return (
-        rare.join(pivots, _SLOT)
+        rare.join(never_broadcast(pivots), _SLOT)
         .selectExpr("pattern AS a", "size AS size_a", "least.pattern AS b", "least.size AS size_b")
         .where("a != b")
     )
@@ -93,8 +95,9 @@ def _pairs_across_labels(rare: DataFrame) -> DataFrame:
         rare.selectExpr(*_SLOT, f"pattern AS {end}", f"size AS size_{end}", f"label AS label_{end}")
         for end in "ab"
     )
-    wanted = left.join(right.select(*_SLOT, "label_b").distinct(), _SLOT).where("label_a < label_b")
-    return wanted.join(right, [*_SLOT, "label_b"]).drop(*_SLOT)
+    labels = right.select(*_SLOT, "label_b").distinct()
+    wanted = left.join(never_broadcast(labels), _SLOT).where("label_a < label_b")
+    return wanted.join(never_broadcast(right), [*_SLOT, "label_b"]).drop(*_SLOT)
 
 
 def _linked(
@@ -103,12 +106,14 @@ def _linked(
     pairs = pairs.where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard)
     pairs = pairs.distinct()
     for end in "ab":
-        pairs = pairs.join(patterns.selectExpr(f"pattern AS {end}", f"hours AS hours_{end}"), end)
+        hours = patterns.selectExpr(f"pattern AS {end}", f"hours AS hours_{end}")
+        pairs = pairs.join(never_broadcast(hours), end)
     shared = F.size(F.array_intersect("hours_a", "hours_b"))
     jaccard = shared / (F.col("size_a") + F.col("size_b") - shared)
     return pairs.where((shared >= min_shared_hours) & (jaccard >= min_jaccard))
 
 
 def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components.withColumnRenamed("node", "label"), "label", "left")
+    targets = never_broadcast(components.withColumnRenamed("node", "label"))
+    joined = rows.join(targets, "label", "left")
     return joined.withColumn("label", F.coalesce("component", "label")).drop("component")

@@ -21,7 +21,7 @@ from railgauge.operators.ranks import with_weight_below
 from railgauge.operators.series import fill_missing_hours, interpolate, trailing_sum
 from railgauge.session import small_frame
 from railgauge.sources.schemas import CONTINUOUS_MEASURES
-from tests.compare import records
+from tests.compare import plan_of, records
 from tests.samples import clock, utc
 
 LINE_HOURS = """
@@ -120,6 +120,13 @@ def test_lines_that_all_fail_together_are_not_listed_in_pairs(spark, monkeypatch
     assert records(groups) == [("0", 20_000, 20_000)] and sum(edges) <= 3 * 20_000
 
 
+def test_no_step_of_grouping_lines_is_broadcast(spark, stored_plans):
+    rows = [(1, str(n), hour(n + h), None, 5, True) for n in range(4) for h in range(4)]
+    groups = line_groups.group_lines(small_frame(spark, rows, LINE_HOURS))
+    assert "Broadcast" not in "".join([*stored_plans, plan_of(groups)])
+    assert records(groups) == [(1, str(n), "0", 4) for n in range(4)]
+
+
 def test_missing_hours_are_filled_across_gaps_of_any_length(spark):
     rows = [(1, hour(0), 5), (1, hour(3000), 6), (2, hour(7), None)]
     series = small_frame(spark, rows, "city_id int, hour_utc timestamp, value int")

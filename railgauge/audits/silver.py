@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.dataset import HISTORY_AS_OF, Dataset
+from railgauge.operators.spreading import spread
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,8 @@ class Expectations:
     # Name of the uniqueness test, which each row beyond the first per `unique_key` fails.
     unique_test: str
     unique_key: Sequence[str]
+    # A many-valued part of that key whose rows are stored together, and cheaper to shuffle so.
+    stored_by: Sequence[str] = ()
 
 
 STATUS_EXPECTATIONS = Expectations(
@@ -44,6 +47,7 @@ STATUS_EXPECTATIONS = Expectations(
         "severity_description",
         "reason",
     ),
+    stored_by=("snapshot_id",),
 )
 WEATHER_EXPECTATIONS = Expectations(
     table_name="weather",
@@ -55,15 +59,18 @@ WEATHER_EXPECTATIONS = Expectations(
     },
     unique_test="unique_hours",
     unique_key=("snapshot_id", "hour_utc"),
+    stored_by=("snapshot_id",),
 )
 
 
 def check_expectations(rows: DataFrame, expected: Expectations) -> DataFrame:
     """One row per test with the number of failing rows. All tests share one pass over the table."""
-    conditions = expected.conditions
-    per_key = rows.groupBy(*expected.unique_key).agg(
+    conditions, key = expected.conditions, expected.unique_key
+    failures = (F.expr(f"NOT ({sql}) AS fails_{test}") for test, sql in conditions.items())
+    judged = spread(rows.select(*key, *failures), *(expected.stored_by or key))
+    per_key = judged.groupBy(*key).agg(
         F.expr("count(*) AS copies"),
-        *(F.expr(f"count_if(NOT ({sql})) AS {test}") for test, sql in conditions.items()),
+        *(F.expr(f"count_if(fails_{test}) AS {test}") for test in conditions),
     )
     totals = per_key.selectExpr(
         "sum(copies) AS tested_rows",

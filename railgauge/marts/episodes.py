@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from railgauge.dataset import Dataset
 from railgauge.operators.series import at_adjacent_hour, run_bounds, with_run_id
+from railgauge.operators.spreading import spread
 from railgauge.operators.status import LINE
 
 
 def find_episodes(line_hours: DataFrame) -> DataFrame:
     """One row per episode. A good hour ends it as `recovered`; an absent one ends it unseen."""
-    followed = line_hours.withColumn("next_severity", at_adjacent_hour("severity", LINE, 1))
+    series = spread(line_hours, *LINE)
+    followed = series.withColumn("next_severity", at_adjacent_hour("severity", LINE, 1))
     runs = with_run_id(followed.where("is_disrupted"), LINE).groupBy(*LINE, "run_id")
     return runs.agg(
         *run_bounds(),

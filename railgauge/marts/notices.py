@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railgauge.dataset import Dataset
 from railgauge.functions.times import add_hours, hour_number, utc_hour
 from railgauge.marts.episodes import find_episodes
-from railgauge.operators.lookups import salted_lookup
+from railgauge.operators.lookups import never_broadcast, salted_lookup
 from railgauge.operators.status import LINE, LINE_HOUR
 from railgauge.sources.feeds import DISRUPTIONS
 from railgauge.storage.scratch import materialize
@@ -82,7 +82,7 @@ def lead_times(episodes: DataFrame, notices: DataFrame) -> DataFrame:
     matched = (
         episodes.withColumn("offset", episode_hours)
         .withColumn("hour_utc", add_hours("start_hour", F.col("offset")))
-        .join(in_force, LINE_HOUR, "left")
+        .join(never_broadcast(in_force), LINE_HOUR, "left")
     )
     episode = [*LINE, "start_hour", "duration_hours"]
     oldest = matched.groupBy(*episode).agg(F.min("notice").alias("notice"))

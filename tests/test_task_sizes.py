@@ -5,6 +5,7 @@ import re
 import pytest
 
 from railgauge.audits.silver import silver_quality_tests
+from railgauge.marts.notices import notice_lead_times
 from railgauge.operators import spreading
 from tests.compare import assert_same_rows, by_definition, plan_of
 
@@ -36,3 +37,10 @@ def test_uniqueness_is_tested_a_few_snapshots_at_a_time(spark, small_data, large
     results = silver_quality_tests(spark, small_data)
     assert spread_keys(results) == ["snapshot_id", "snapshot_id"]
     assert_same_rows(results, by_definition("silver_quality_tests", small_data))
+
+
+def test_lead_times_sort_in_small_tasks_and_broadcast_no_notices(spark, small_data, large_inputs):
+    leads = notice_lead_times(spark, small_data)
+    assert spread_keys(leads) == ["city_id hour_utc", "city_id line_id"]
+    assert "Broadcast" not in plan_of(leads)
+    assert_same_rows(leads, by_definition("notice_lead_times", small_data))

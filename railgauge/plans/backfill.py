@@ -32,7 +32,7 @@ def backfill_status(
 ) -> dict[date, int]:
     """Replace `days` of the silver status table and return the rows stored per day."""
     table = SilverZone(snapshots.sparkSession, silver_root).status
-    envelopes = table.cluster_days(filed_on(snapshots, days), days)
+    envelopes = table.cluster_envelopes(filed_on(snapshots, days), days)
     table.replace_days(days, status_rows(envelopes, rules))
     return _report(table, days)
 
@@ -46,7 +46,7 @@ def backfill_weather(
 ) -> dict[date, int]:
     """Replace `days` of the silver weather table and return the rows stored per day."""
     table = SilverZone(snapshots.sparkSession, silver_root).weather
-    envelopes = table.cluster_days(filed_on(snapshots, days), days)
+    envelopes = table.cluster_envelopes(filed_on(snapshots, days), days)
     table.replace_days(days, weather_rows(envelopes, as_of and instant_literal(as_of), rules))
     return _report(table, days)
 
@@ -54,7 +54,8 @@ def backfill_weather(
 def backfill_notices(snapshots: DataFrame, silver_root: str, days: Days) -> dict[date, int]:
     """Replace `days` of the silver notice table and of its quarantine of unusable raw text."""
     silver = SilverZone(snapshots.sparkSession, silver_root)
-    envelopes = silver.notices.cluster_days(without_redeliveries(filed_on(snapshots, days)), days)
+    distinct = without_redeliveries(filed_on(snapshots, days))
+    envelopes = silver.notices.cluster_envelopes(distinct, days)
     silver.notices.replace_days(days, notice_rows(envelopes))
     silver.quarantine_notices(days)
     return _report(silver.notices, days)

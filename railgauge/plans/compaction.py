@@ -16,6 +16,10 @@ from railgauge.sources.feeds import FORECAST
 from railgauge.storage.scratch import materialize
 from railgauge.storage.silver import SilverZone
 
+_KEY = ["city_id", "hour_utc", "partition_date"]
+# The most 64-bit words in the bitmap of snapshots that hold some hour's latest row.
+BITMAP_WORDS = 1 << 19
+
 
 def compact_weather(spark: SparkSession, silver_root: str, days: Days) -> None:
     """Keep one row per day, city and hour, the latest, and rewrite each day in few files.
@@ -23,9 +27,8 @@ def compact_weather(spark: SparkSession, silver_root: str, days: Days) -> None:
     Rows never move between days. A stop during the rewrite loses nothing, and compacting again
     changes nothing.
     """
-    key = ["city_id", "hour_utc", "partition_date"]
     table = SilverZone(spark, silver_root).weather
-    table.rewrite_days(days, lambda rows: latest_per_key(rows, key, FORECAST_ORDER))
+    table.rewrite_days(days, lambda rows: latest_per_key(_contenders(rows), _KEY, FORECAST_ORDER))
 
 
 def silver_dedup_compaction(
@@ -48,3 +51,18 @@ def silver_dedup_compaction(
         F.sum("precipitation_mm").alias("precipitation_mm"),
     )
     return before.join(after, key)
+
+
+def _contenders(rows: DataFrame) -> DataFrame:
+    """All rows that may be the latest of their key, so that most others need not be sorted.
+
+    A pass over the keys and times marks the newest snapshots in a bitmap of bounded size. Snapshots
+    that share a bit only let more rows through, so its size changes the work but no result.
+    """
+    snapshot = F.xxhash64("city_id", "partition_date", "ingested_at")
+    word = F.pmod(F.shiftright(snapshot, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), snapshot.bitwiseAND(63).cast("int"))
+    newest = rows.groupBy(*_KEY).agg(F.max("ingested_at").alias("ingested_at"))
+    bitmap = newest.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_marked = (F.col("word") == word) & (F.col("bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(materialize(bitmap, "newest-snapshots")), is_marked, "semi")

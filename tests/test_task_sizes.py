@@ -7,6 +7,8 @@ import pytest
 from railgauge.audits.silver import silver_quality_tests
 from railgauge.marts.notices import notice_lead_times
 from railgauge.operators import spreading
+from railgauge.plans import compaction
+from railgauge.storage import tables
 from tests.compare import assert_same_rows, by_definition, plan_of
 
 
@@ -44,3 +46,30 @@ def test_lead_times_sort_in_small_tasks_and_broadcast_no_notices(spark, small_da
     assert spread_keys(leads) == ["city_id hour_utc", "city_id line_id"]
     assert "Broadcast" not in plan_of(leads)
     assert_same_rows(leads, by_definition("notice_lead_times", small_data))
+
+
+@pytest.fixture
+def large_days(monkeypatch):
+    """Have twenty envelopes fill a task."""
+    monkeypatch.setattr(tables, "MIN_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(tables, "MAX_ENVELOPES_PER_TASK", 20)
+
+
+def test_superseded_snapshots_are_dropped_before_compaction_sorts(spark):
+    rows = spark.range(300).selectExpr(
+        "nullif(id % 3, 2) AS city_id",
+        "timestamp_seconds(0) AS hour_utc",
+        "date'2024-03-01' AS partition_date",
+        "if(id % 3 = 1, NULL, timestamp_seconds(id)) AS ingested_at",
+    )
+    left = compaction._contenders(rows).groupBy("city_id").count()
+    assert dict(left.collect()) == {0: 1, 1: 100, None: 1}
+
+
+@pytest.mark.parametrize("words", [1, compaction.BITMAP_WORDS])
+def test_large_days_compact_alike_with_any_bitmap(
+    spark, awkward_data, large_days, monkeypatch, words
+):
+    monkeypatch.setattr(compaction, "BITMAP_WORDS", words)
+    compacted = compaction.silver_dedup_compaction(spark, awkward_data)
+    assert_same_rows(compacted, by_definition("silver_dedup_compaction", awkward_data))

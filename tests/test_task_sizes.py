@@ -8,7 +8,11 @@ from railgauge.audits.silver import silver_quality_tests
 from railgauge.marts.notices import notice_lead_times
 from railgauge.operators import spreading
 from railgauge.plans import compaction
+from railgauge.plans.end_to_end import ingest_responses
+from railgauge.sources.feeds import FORECAST
 from railgauge.storage import tables
+from railgauge.storage.silver import SilverZone
+from tests import samples
 from tests.compare import assert_same_rows, by_definition, plan_of
 
 
@@ -73,3 +77,19 @@ def test_large_days_compact_alike_with_any_bitmap(
     monkeypatch.setattr(compaction, "BITMAP_WORDS", words)
     compacted = compaction.silver_dedup_compaction(spark, awkward_data)
     assert_same_rows(compacted, by_definition("silver_dedup_compaction", awkward_data))
+
+
+def rows_per_file(stored) -> list[int]:
+    files = stored.selectExpr("input_file_name() AS file").groupBy("file").count()
+    return [rows for _, rows in files.collect()]
+
+
+def test_large_days_of_replies_are_flattened_in_small_tasks(spark, bronze, silver, large_days):
+    forecast = samples.hourly("2024-03-01", 2)
+    replies = [
+        samples.response(n, FORECAST, f"2024-03-0{1 + n % 2}", forecast, city_id=n)
+        for n in range(200)
+    ]
+    ingest_responses(samples.frame(spark, "api_responses", *replies), bronze, silver)
+    sizes = rows_per_file(SilverZone(spark, silver).weather.read())
+    assert sum(sizes) == 400 and max(sizes) <= 80

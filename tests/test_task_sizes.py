@@ -6,6 +6,7 @@ import pytest
 
 from railgauge.audits.silver import silver_quality_tests
 from railgauge.marts.notices import notice_lead_times
+from railgauge.marts.weather_impact import rain_attributable_disruption
 from railgauge.operators import spreading
 from railgauge.plans import compaction
 from railgauge.plans.end_to_end import ingest_responses
@@ -93,3 +94,9 @@ def test_large_days_of_replies_are_flattened_in_small_tasks(spark, bronze, silve
     ingest_responses(samples.frame(spark, "api_responses", *replies), bronze, silver)
     sizes = rows_per_file(SilverZone(spark, silver).weather.read())
     assert sum(sizes) == 400 and max(sizes) <= 80
+
+
+def test_superseded_forecasts_are_dropped_in_small_tasks(spark, small_data, large_inputs):
+    excess = rain_attributable_disruption(spark, small_data)
+    assert any(key.endswith("horizon") for key in spread_keys(excess))
+    assert_same_rows(excess, by_definition("rain_attributable_disruption", small_data))

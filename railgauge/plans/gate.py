@@ -82,22 +82,21 @@ def run_gated_transforms(
     hours = silver.gate_log.read_days(days)
     due = hours.where("last_run_at IS NOT NULL")
 
-    def landed_in_time(feed: Feed) -> DataFrame:
-        deadlines = due.select(*CITY_HOUR, "last_run_at")
-        envelopes = open_documents(hourly_files(feed), feed).join(deadlines, CITY_HOUR)
-        return envelopes.where("landed_at <= last_run_at").drop("hour_utc")
+    def load(table: DailyTable, feed: Feed, flatten: Callable[[DataFrame], DataFrame]) -> None:
+        files, deadlines = hourly_files(feed), due.select(*CITY_HOUR, "last_run_at")
+        envelopes = open_documents(files, feed).join(deadlines, CITY_HOUR)
+        in_time = envelopes.where("landed_at <= last_run_at").drop("hour_utc")
+        _replace_city_days(table, days, due, files, in_time, flatten)
 
     def load_status() -> None:
-        flatten = partial(status_rows, rules=rules)
-        _replace_city_days(silver.status, days, due, landed_in_time(feeds.line_status), flatten)
+        load(silver.status, feeds.line_status, partial(status_rows, rules=rules))
 
     def load_weather() -> None:
         flatten = partial(weather_rows, as_of=F.col("last_run_at"), rules=rules)
-        _replace_city_days(silver.weather, days, due, landed_in_time(feeds.forecast), flatten)
+        load(silver.weather, feeds.forecast, flatten)
 
     def load_notices() -> None:
-        envelopes = landed_in_time(feeds.disruptions)
-        _replace_city_days(silver.notices, days, due, envelopes, notice_rows)
+        load(silver.notices, feeds.disruptions, notice_rows)
         silver.quarantine_notices(days)
 
     run_side_by_side(spark, load_status, load_weather, *([load_notices] if with_notices else []))
@@ -149,6 +148,7 @@ def _replace_city_days(
     table: DailyTable,
     days: Days,
     city_days: DataFrame,
+    files: DataFrame,
     envelopes: DataFrame,
     flatten: Callable[[DataFrame], DataFrame],
 ) -> None:
@@ -161,6 +161,6 @@ def _replace_city_days(
         return untouched(stored).unionByName(flatten(envelopes).select(*stored.columns))
 
     if untouched(table.read_days(days).select(*CITY_DAY).distinct()).isEmpty():
-        table.replace_days(days, flatten(table.cluster_days(envelopes, days)))
+        table.replace_days(days, flatten(table.cluster_envelopes(envelopes, days, files)))
     else:
         table.rewrite_days(days, with_new_rows)

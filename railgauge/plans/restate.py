@@ -42,7 +42,7 @@ def restate_late_days(
     if days:
         table = SilverZone(snapshots.sparkSession, silver_root).status
         versions = current_versions(filed_on(snapshots, days))
-        table.replace_days(days, status_rows(table.cluster_days(versions, days), rules))
+        table.replace_days(days, status_rows(table.cluster_envelopes(versions, days), rules))
     log.info("restated %d days in %s", len(days), silver_root)
     return days
 

@@ -9,6 +9,7 @@ from railgauge.marts.notices import notice_lead_times
 from railgauge.marts.weather_impact import rain_attributable_disruption
 from railgauge.operators import spreading
 from railgauge.plans import compaction
+from railgauge.plans.bronze_to_silver import weather_bronze_to_silver
 from railgauge.plans.end_to_end import ingest_responses
 from railgauge.sources.feeds import FORECAST
 from railgauge.storage import tables
@@ -100,3 +101,12 @@ def test_superseded_forecasts_are_dropped_in_small_tasks(spark, small_data, larg
     excess = rain_attributable_disruption(spark, small_data)
     assert any(key.endswith("horizon") for key in spread_keys(excess))
     assert_same_rows(excess, by_definition("rain_attributable_disruption", small_data))
+
+
+def test_large_days_of_bronze_files_are_flattened_in_small_tasks(spark, tmp_path, large_days):
+    forecast = samples.hourly("2024-03-01", 2)
+    times = (f"2024-03-0{day}T00:{minute:02d}" for day in (1, 2) for minute in range(60))
+    files = [samples.bronze_file(FORECAST, time, forecast) for time in times]
+    samples.add_file(tmp_path, "bronze_files", files)
+    sizes = rows_per_file(weather_bronze_to_silver(spark, str(tmp_path)))
+    assert sum(sizes) == 240 and max(sizes) <= 80

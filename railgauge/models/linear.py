@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Estimator
@@ -18,10 +19,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.operators.status import disruption_rate
+from railgauge.operators.status import CITY_HOUR, disruption_rate
 from railgauge.storage.folder import Folder
 
 _MODEL_FILE = "coefficients.json"
+# MLlib caches a task's feature values, eight bytes each, and reads them again in every iteration.
+VALUES_PER_TASK = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -106,7 +109,27 @@ def _fit_centred(
     if least == greatest:
         no_weights = dict.fromkeys(features, 0.0)
         return LinearModel(dict(features), centres, no_weights, constant(least or 0.0, rows))
-    return _fit(examples, dict(features), centres, estimator)
+    with _in_bounded_tasks(examples, rows * len(features)) as dealt:
+        return _fit(dealt, dict(features), centres, estimator)
+
+
+@contextmanager
+def _in_bounded_tasks(examples: DataFrame, values: int) -> Iterator[DataFrame]:
+    """Size the tasks of a large fit by its feature values, not by its well-compressed files.
+
+    Rows of a city and hour share their weather, so they are cheapest to shuffle together. MLlib
+    plans its input several times, and would repeat the shuffle if its result were not cached.
+    """
+    tasks = math.ceil(values / VALUES_PER_TASK)
+    if tasks <= examples.sparkSession.sparkContext.defaultParallelism:
+        yield examples
+        return
+    key = CITY_HOUR if set(CITY_HOUR) <= set(examples.columns) else examples.columns
+    dealt = examples.repartition(tasks, *key).persist()
+    try:
+        yield dealt
+    finally:
+        dealt.unpersist()
 
 
 def _fit(

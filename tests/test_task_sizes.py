@@ -7,6 +7,7 @@ import pytest
 from railgauge.audits.silver import silver_quality_tests
 from railgauge.marts.notices import notice_lead_times
 from railgauge.marts.weather_impact import rain_attributable_disruption
+from railgauge.models import linear
 from railgauge.operators import spreading
 from railgauge.plans import compaction
 from railgauge.plans.bronze_to_silver import weather_bronze_to_silver
@@ -110,3 +111,22 @@ def test_large_days_of_bronze_files_are_flattened_in_small_tasks(spark, tmp_path
     samples.add_file(tmp_path, "bronze_files", files)
     sizes = rows_per_file(weather_bronze_to_silver(spark, str(tmp_path)))
     assert sum(sizes) == 240 and max(sizes) <= 80
+
+
+def test_a_large_fit_is_dealt_to_small_tasks_and_gives_the_same_model(spark, monkeypatch):
+    rows = 1000 * (spark.sparkContext.defaultParallelism + 1)
+    train = spark.range(rows, numPartitions=1).selectExpr("id", "id % 7 > id % 5 AS label")
+    features = {"a": "id % 7", "b": "id % 3"}
+    expected = linear.fit_classifier(train, features, 0.01)
+    sizes, fit = [], linear._fit
+
+    def counting(examples, *settings):
+        tasks = examples.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes.extend(size for _, size in tasks.collect())
+        return fit(examples, *settings)
+
+    monkeypatch.setattr(linear, "_fit", counting)
+    monkeypatch.setattr(linear, "VALUES_PER_TASK", 2000)
+    model = linear.fit_classifier(train, features, 0.01)
+    assert sum(sizes) == rows and max(sizes) < 1200
+    assert model.weights == pytest.approx(expected.weights, abs=1e-9)

@@ -84,9 +84,9 @@ def linking_edges(fingerprints: DataFrame, max_distance: int = 3, crowd: int = C
         .where(F.exists("members", is_linked))
         .select("fingerprint", F.filter("members", is_linked).alias("linked"))
     )
-    # A repeated task may pick other edges, so each task's forests are stored before any shuffle.
-    forests = verified.mapInArrow(_spanning_forests, "a bigint, b bigint")
-    return materialize(forests, "forests").distinct()
+    # A fingerprint's keys lie in many tasks, so its edges are gathered and thinned once more.
+    by_source = _stored_forests(verified).groupBy(F.col("a").alias("fingerprint"))
+    return _stored_forests(by_source.agg(F.collect_set("b").alias("linked"))).distinct()
 
 
 def candidates(fingerprints: DataFrame, max_distance: int = 3, crowd: int = CROWD) -> DataFrame:
@@ -117,6 +117,11 @@ def candidates(fingerprints: DataFrame, max_distance: int = 3, crowd: int = CROW
     return sparse.union(dense)
 
 
+def _stored_forests(links: DataFrame) -> DataFrame:
+    """A repeated task may pick other edges, so its forests are stored before any shuffle."""
+    return materialize(links.mapInArrow(_spanning_forests, "a bigint, b bigint"), "forests")
+
+
 def _under_fine_keys(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """A `key` for each way to `mask` as many of the 16 hexadecimal digits as bits may differ.
 

stream_status_changes: derive alerts and state from one pass over a batch

Symptom: Each batch cached all its readings, scanned them three times and worked out the daily leaders twice, once for the alerts and once for the line states.
Evidence: On 359,714 snapshots two identical stages each shuffled 1,512,888 rows (38 MB); the job wrote 208 MB of shuffle, read 638,343 rows and took 2,526 CPU seconds a GB, with 168 MB in its largest task.
Fix: Shuffle the readings once by line and day for both the leaders and the comparison, and cache only the changes and each day's last reading for the two writes. Removing redeliveries is written as a plain aggregate so that Spark can share that shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 800 -> 503 s, shuffle 4.26 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 0.96 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 740 -> 419 MB; at 6 GB of input CPU 3041 -> 1906 s, shuffle 25.48 -> 12.20 GB, spill 1.95 -> 1.46 GB, read 36.13 -> 5.78 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 1275 -> 906 MB; with hot keys, at 1 GB of input CPU 786 -> 453 s, shuffle 4.26 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 7.91 -> 0.96 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 740 -> 419 MB.

@@ -118,8 +118,13 @@ def filed_on(snapshots: DataFrame, days: Days) -> DataFrame:
 
 
 def without_redeliveries(snapshots: DataFrame) -> DataFrame:
-    """One copy of each snapshot. Done before flattening, it shuffles one row per envelope."""
-    return snapshots.dropDuplicates(["snapshot_id"])
+    """One copy of each snapshot. Done before flattening, it shuffles one row per envelope.
+
+    This is `dropDuplicates` written out. Spark expands that anew for each branch of a plan that
+    reads it, and then repeats the steps that the branches have in common.
+    """
+    values = [F.first(name).alias(name) for name in snapshots.columns if name != "snapshot_id"]
+    return snapshots.groupBy("snapshot_id").agg(*values).select(*snapshots.columns)
 
 
 def poll_series() -> Column:

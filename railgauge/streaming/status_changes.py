@@ -9,7 +9,7 @@ running minimum that Spark can compute in pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,6 +34,7 @@ _LEADERS_SCHEMA = """
     >,
     turn int
 """
+_LINE_DAY = [*LINE, "day"]
 
 
 def status_alerts(job: StreamJob) -> BatchLog:
@@ -54,14 +55,19 @@ def start_status_alerts(
     def store(batch: DataFrame, batch_id: int) -> None:
         turn = batch_id % 2
         earlier = leaders.read().where(F.col("turn") != turn).drop("turn")
-        readings = _readings(without_redeliveries(batch), batch_id).persist()
-        daily = _leaders(readings, *LINE, "day")
+        # One shuffle serves both the daily leaders and the comparison.
+        readings = _readings(without_redeliveries(batch), batch_id).repartition(*_LINE_DAY)
+        compared = _with_previous(readings, _leaders(readings, *_LINE_DAY), earlier)
+        # The two tables need only the changes and where each day ended.
+        outcome = compared.where(_is_change(rules) | F.col("ends_day")).persist()
         try:
-            alerts.append(_changes(_with_previous(readings, daily, earlier), rules), batch_id)
-            current = _leaders(union_all([earlier, daily]), *LINE)
+            # Spark does not merge cached partitions, so each would make a file of its own.
+            alerts.append(_changes(outcome, rules).hint("rebalance"), batch_id)
+            latest = outcome.select(*LINE, F.least("reading", "previous").alias("reading"))
+            current = _leaders(union_all([earlier, latest]), *LINE)
             leaders.overwrite_partitions(current.withColumn("turn", F.lit(turn)))
         finally:
-            readings.unpersist()
+            outcome.unpersist()
 
     return job.start_batches(snapshots, alerts.name, store)
 
@@ -85,7 +91,7 @@ def _readings(snapshots: DataFrame, batch_id: int) -> DataFrame:
             severity
         ) AS reading
     """
-    statuses = status_rows(with_known_time(snapshots))
+    statuses = status_rows(with_known_time(snapshots)).where(F.isnotnull("city_id"))
     return statuses.select(*LINE, utc_date("landed_at").alias("day"), F.expr(reading))
 
 
@@ -97,26 +103,36 @@ def _with_previous(readings: DataFrame, daily: DataFrame, earlier: DataFrame) ->
     """Add the leader that stood when each reading arrived, as `previous`.
 
     Days of arrival are scanned apart, so no task sees more than a day of a line. Each starts from
-    the leader of the `earlier` batches and of the days before it.
+    the leader of the `earlier` batches and of the days before it. `ends_day` marks the last
+    reading of each.
     """
 
-    def leader_before(key: list[str], *order: str):
-        window = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.min("reading").over(window)
+    def leader_before(order: WindowSpec) -> Column:
+        return F.min("reading").over(order.rowsBetween(Window.unboundedPreceding, -1))
 
-    carried = union_all([earlier, daily]).select(
-        *LINE, "day", leader_before(LINE, "day").alias("carried")
+    by_day = Window.partitionBy(*LINE).orderBy("day")
+    by_arrival = Window.partitionBy(*_LINE_DAY).orderBy("landed_at", "snapshot_id", "severity")
+    carried = union_all([earlier, daily]).select(*_LINE_DAY, leader_before(by_day).alias("carried"))
+    scanned = readings.select("*", "reading.*").select(
+        *readings.columns,
+        leader_before(by_arrival).alias("same_day"),
+        F.isnull(F.lead("age").over(by_arrival)).alias("ends_day"),
+    )
+    return scanned.join(carried, _LINE_DAY, "left").select(
+        *readings.columns, F.least("carried", "same_day").alias("previous"), "ends_day"
     )
-    arrival = ["reading.landed_at", "reading.snapshot_id", "reading.severity"]
-    previous = F.least("carried", leader_before([*LINE, "day"], *arrival))
-    return readings.join(carried, [*LINE, "day"]).withColumn("previous", previous)
 
 
-def _changes(compared: DataFrame, rules: Rules) -> DataFrame:
+def _is_change(rules: Rules) -> Column:
     is_disrupted = rules.is_disrupted(F.col("reading.severity"))
     was_disrupted = rules.is_disrupted(F.col("previous.severity"))
-    accepted = compared.where("previous IS NULL OR reading.age < previous.age")
-    return accepted.where(is_disrupted != was_disrupted).select(
+    is_accepted = F.expr("day IS NOT NULL AND (previous IS NULL OR reading.age < previous.age)")
+    return is_accepted & (is_disrupted != was_disrupted)
+
+
+def _changes(compared: DataFrame, rules: Rules) -> DataFrame:
+    is_disrupted = rules.is_disrupted(F.col("reading.severity"))
+    return compared.where(_is_change(rules)).select(
         *LINE,
         F.expr("timestamp_micros(-reading.age) AS ingested_at"),
         "reading.snapshot_id",

@@ -13,6 +13,7 @@ from railgauge.days import ALL_DAYS
 from railgauge.functions.times import add_hours, instant_literal, utc_date
 from railgauge.operators.joins import with_forecast
 from railgauge.operators.series import at_adjacent_hour, trailing_sum
+from railgauge.operators.spreading import small_scans
 from railgauge.operators.status import CITY_HOUR, LINE, LINE_HOUR, city_hours, disruption_rate
 from railgauge.operators.weather import forecasts_before_hour
 from railgauge.rules import DEFAULT_RULES, Rules
@@ -86,7 +87,9 @@ def build_feature_table(
     """Replace the stored feature table and return it. `line_hours` are read twice."""
     table = GoldZone(line_hours.sparkSession, gold_root).features
     rows = point_in_time_features(line_hours, weather_rows, cut, rules)
-    table.replace_days(ALL_DAYS, table.cluster(rows))
+    # The task that reads forecasts sorts all their hours to keep the latest of each.
+    with small_scans(table.spark):
+        table.replace_days(ALL_DAYS, table.cluster(rows))
     return table.read().drop("partition_date")
 
 
@@ -96,5 +99,6 @@ def disruption_feature_table(
     """The labelled line-hour table for predicting disruptions, built over all snapshots."""
     dataset, gold_root = Dataset(spark, data_dir, as_of=as_of), scratch_path(spark, "gold")
     labelled = dataset.line_hours().select(*LINE_HOUR, "severity", "is_disrupted")
-    hours = materialize(labelled, "line-hours")
+    with small_scans(spark):
+        hours = materialize(labelled, "line-hours")
     return build_feature_table(hours, dataset.weather_rows(), gold_root, HISTORY_CUT)

@@ -1,22 +1,25 @@
 """Large inputs get more tasks rather than larger ones, and the same results."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from railgauge.audits.silver import silver_quality_tests
+from railgauge.dataset import Dataset
 from railgauge.marts.notices import notice_lead_times
 from railgauge.marts.weather_impact import rain_attributable_disruption
-from railgauge.models import linear
+from railgauge.models import features, linear
 from railgauge.operators import spreading
 from railgauge.plans import compaction
 from railgauge.plans.bronze_to_silver import weather_bronze_to_silver
 from railgauge.plans.end_to_end import ingest_responses
-from railgauge.sources.feeds import FORECAST
+from railgauge.sources.feeds import FORECAST, LINE_STATUS
 from railgauge.storage import tables
 from railgauge.storage.silver import SilverZone
 from tests import samples
-from tests.compare import assert_same_rows, by_definition, plan_of
+from tests.compare import assert_same_rows, by_definition, plan_of, records
+from tests.faults import Stop
 
 
 @pytest.fixture
@@ -130,3 +133,67 @@ def test_a_large_fit_is_dealt_to_small_tasks_and_gives_the_same_model(spark, mon
     model = linear.fit_classifier(train, features, 0.01)
     assert sum(sizes) == rows and max(sizes) < 1200
     assert model.weights == pytest.approx(expected.weights, abs=1e-9)
+
+
+def test_features_sort_few_forecasts_per_task_and_shuffle_only_the_latest(
+    spark, tmp_path, monkeypatch
+):
+    files = 4 * spark.sparkContext.defaultParallelism
+    for number in range(files):
+        forecast = samples.snapshot(number, "2024-03-01T00:00", samples.hourly("2024-03-01", 48))
+        folder = samples.add_file(tmp_path, FORECAST.snapshot_table, [forecast])
+    status = samples.snapshot(1, "2024-03-01T05:00", [samples.line("a", "3")])
+    samples.add_file(tmp_path, LINE_STATUS.snapshot_table, [status])
+    file_bytes = max(file.stat().st_size for file in Path(folder).iterdir())
+    monkeypatch.setattr(spreading, "STORED_BYTES_PER_TASK", file_bytes)
+    seen, write = [], tables.DailyTable.replace_days
+
+    def recording(table, days, rows) -> None:
+        forecasts = Dataset(spark, str(tmp_path)).weather_rows()
+        seen.append((forecasts.rdd.getNumPartitions(), plan_of(rows)))
+        write(table, days, rows)
+
+    monkeypatch.setattr(tables.DailyTable, "replace_days", recording)
+    assert features.disruption_feature_table(spark, str(tmp_path)).count() == 1
+    [(tasks, plan)] = seen
+    assert tasks == files
+    assert ", 1, Partial" in plan and "REPARTITION_BY_NUM" not in plan
+
+
+def test_features_pick_the_same_forecast_across_small_tasks(spark, tmp_path, large_inputs):
+    def forecast(snapshot_id, hour: int, rain: list, **fields) -> dict:
+        reply = samples.hourly("2024-03-01", len(rain), precipitation=rain)
+        return samples.snapshot(snapshot_id, f"2024-03-01T0{hour}:00", reply, **fields)
+
+    # Made-up snapshots, some of them deliberately incomplete.
+    forecasts = [
+        forecast(2, 0, [2, 2, 2, 2]),
+        forecast(1, 0, [1, 1, 1, 1]),
+        forecast(None, 1, [3, 3, None, 3]),
+        forecast(4, 2, []),
+        forecast(5, 2, [5, 5, 5, 5], ingested_at=None),
+        forecast(6, 2, [6, 6, 6, 6], city_id=None),
+    ]
+    for delivered in forecasts * 2:
+        samples.add_file(tmp_path, FORECAST.snapshot_table, [delivered])
+    lines = [samples.line("a", "3"), samples.line(None, "3")]
+    polls = [samples.snapshot(hour, f"2024-03-01T0{hour}:00", lines) for hour in (1, 2, 3)]
+    cityless = samples.snapshot(4, "2024-03-01T03:00", lines, city_id=None)
+    samples.add_file(tmp_path, LINE_STATUS.snapshot_table, [*polls, cityless] * 2)
+    table = features.disruption_feature_table(spark, str(tmp_path))
+    assert records(table, "city_id", "hour_of_day", "precipitation_mm") == [
+        (None, 3, None),
+        (1, 1, 2),
+        (1, 2, None),
+        (1, 3, 3),
+    ]
+
+
+@pytest.mark.parametrize("usual, inside", [("64m", "1024"), ("512b", "512b")])
+def test_small_scans_only_lower_the_setting_and_restore_it(spark, large_inputs, usual, inside):
+    session, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    session.conf.set(setting, usual)
+    with pytest.raises(Stop), spreading.small_scans(session):
+        assert session.conf.get(setting) == inside
+        raise Stop
+    assert session.conf.get(setting) == usual

weather_known_at_fetch: cut off future hours before removing redeliveries

Symptom: Whole two-day forecasts were sorted, shuffled and sorted again to drop redelivered copies, and only then were the hours still ahead thrown away. Those sorts spill on larger inputs.
Evidence: On 359,521 snapshots (0.04 GB) the job shuffled 313 MB, and a task held 373 MB before the shuffle and 135 MB after it, to return about twelve hours of each snapshot.
Fix: distinct_weather_rows takes known_at_fetch, which ends each array at the last time that may have begun before the copies are compared. Positions stay as they were, the exact time filter still follows, and copies are still thinned in the task that reads them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 577 -> 454 s, shuffle 3.89 -> 1.38 GB, spill 1.52 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 914 -> 453 MB; at 6 GB of input CPU 2315 -> 1684 s, shuffle 23.45 -> 8.29 GB, spill 9.16 -> 0.00 GB, read 2.46 -> 2.46 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 1325 -> 1040 MB; with hot keys, at 1 GB of input CPU 554 -> 474 s, shuffle 3.89 -> 1.38 GB, spill 1.52 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 914 -> 453 MB.

@@ -86,10 +86,12 @@ class Dataset:
         """Silver weather rows, those of redelivered snapshots included."""
         return self._weather_rows(self.snapshots(FORECAST))
 
-    def distinct_weather_rows(self) -> DataFrame:
+    def distinct_weather_rows(self, known_at_fetch: bool = False) -> DataFrame:
         """Silver weather rows, one per snapshot and position."""
         as_of = self.as_of and instant_literal(self.as_of)
-        return weather.distinct_weather_rows(self.snapshots(FORECAST), as_of, self.rules)
+        return weather.distinct_weather_rows(
+            self.snapshots(FORECAST), as_of, self.rules, known_at_fetch
+        )
 
     def unsuperseded_weather_rows(self) -> DataFrame:
         """Silver weather rows of only the forecasts that may hold some hour's latest value."""

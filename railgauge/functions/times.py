@@ -60,6 +60,18 @@ def to_wall_clock(instant: Column | str, zone: str) -> Column:
     return _utc_wall_clock(F.from_utc_timestamp(instant, zone))
 
 
+def wall_clock_limit(instant: Column | str, zone: str) -> Column:
+    """ISO text that sorts after every wall clock which `zone` has shown by an instant.
+
+    Just after a clock is set back it has shown later times than it does now, so for a day the limit
+    runs on as if it had not been. It stops at the year 9999, as longer years sort out of order.
+    """
+    if_not_set_back = to_wall_clock(add_hours(instant, -24), zone) + F.expr("INTERVAL 24 HOURS")
+    latest = F.greatest(to_wall_clock(instant, zone), if_not_set_back)
+    sortable = F.least(latest, F.expr("TIMESTAMP_NTZ '9999-12-31 23:59:59'"))
+    return F.when(F.isnotnull(instant), F.translate(sortable.cast("string"), " ", "T"))
+
+
 def hour_number(instant: Column | str) -> Column:
     """Whole hours since the epoch; consecutive hours get consecutive numbers."""
     return F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)

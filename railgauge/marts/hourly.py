@@ -60,7 +60,7 @@ def weather_known_at_fetch(
     next week does not let in what was only a forecast.
     """
     dataset = Dataset(spark, data_dir, as_of=as_of)
-    rows = dataset.distinct_weather_rows().where("observed_at <= ingested_at")
+    rows = dataset.distinct_weather_rows(known_at_fetch=True)
     return rows.select(
         "snapshot_id",
         "position",

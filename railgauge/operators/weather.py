@@ -8,7 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.functions.times import parse_wall_clock, to_instant, utc_date, utc_hour
+from railgauge.functions.times import (
+    parse_wall_clock,
+    to_instant,
+    utc_date,
+    utc_hour,
+    wall_clock_limit,
+)
 from railgauge.operators.envelopes import poll_series, with_known_time, without_redeliveries
 from railgauge.operators.rows import latest_per_key, with_costly_column
 from railgauge.operators.spreading import spread
@@ -88,11 +94,21 @@ def weather_rows(
 
 
 def distinct_weather_rows(
-    envelopes: DataFrame, as_of: Column | None, rules: Rules = DEFAULT_RULES
+    envelopes: DataFrame,
+    as_of: Column | None,
+    rules: Rules = DEFAULT_RULES,
+    known_at_fetch: bool = False,
 ) -> DataFrame:
-    """`weather_rows` of one copy of each snapshot. Only the arrays in use are shuffled for that."""
+    """`weather_rows` of one copy of each snapshot. Only the arrays in use are shuffled for that.
+
+    With `known_at_fetch`, an hour must also have begun by its snapshot's own time. Most hours of a
+    forecast have not, so they are cut off before the snapshots are sorted and shuffled.
+    """
     arrays = with_arrays_as_columns(envelopes.where(has_all_arrays()))
-    return _due_hours(without_redeliveries(arrays), as_of, rules)
+    if known_at_fetch:
+        arrays = _without_hours_ahead(arrays, rules.local_zone)
+    rows = _due_hours(without_redeliveries(arrays), as_of, rules)
+    return rows.where("observed_at <= ingested_at") if known_at_fetch else rows
 
 
 def without_superseded_forecasts(envelopes: DataFrame) -> DataFrame:
@@ -135,6 +151,20 @@ def latest_archive(entries: DataFrame) -> DataFrame:
     return latest_per_key(entries, CITY_HOUR, ARCHIVE_ORDER)
 
 
+def _without_hours_ahead(arrays: DataFrame, zone: str) -> DataFrame:
+    """End the arrays at the last listed time that may have begun by `ingested_at`.
+
+    Everything before it stays, so positions do not move and the times may come in any order.
+    """
+    limited = with_costly_column(arrays, "time_limit", wall_clock_limit("ingested_at", zone))
+    lengths = F.transform(
+        TIME_FIELD.column, lambda time, position: F.when(time < F.col("time_limit"), position + 1)
+    )
+    begun = {field.column: F.slice(field.column, 1, F.col("length")) for field in HOURLY_FIELDS}
+    measured = limited.withColumn("length", F.array_max(lengths))
+    return measured.withColumns(begun).select(*arrays.columns)
+
+
 def _due_hours(arrays: DataFrame, as_of: Column | None, rules: Rules) -> DataFrame:
     is_due = F.isnotnull("observed_at") if as_of is None else F.col("observed_at") <= as_of
     return _with_features(hourly_entries(arrays, rules.local_zone).where(is_due), rules)

@@ -1,5 +1,8 @@
 """The row rules of the three feeds, on hand-written snapshots."""
 
+from datetime import timedelta
+
+import pytest
 from pyspark.sql import functions as F
 
 from railgauge.dataset import Dataset
@@ -134,6 +137,58 @@ def test_dropping_superseded_forecasts_leaves_the_latest_weather_as_it_is(spark,
     assert_same_rows(dataset.weather_hours(), weather.latest_weather(dataset.weather_rows()))
 
 
+def assert_cutting_loses_no_known_hour(spark, snapshots: list[dict], rules: Rules) -> None:
+    envelopes = opened(spark, FORECAST, *snapshots)
+    whole = weather.distinct_weather_rows(envelopes, None, rules)
+    expected = whole.where("observed_at <= ingested_at").toArrow()
+    assert expected.num_rows
+    known = weather.distinct_weather_rows(envelopes, None, rules, known_at_fetch=True)
+    assert_same_rows(known, expected)
+
+
+@pytest.mark.parametrize(
+    "zone, eves",
+    [
+        ("Europe/London", ["2024-03-30", "2024-10-26"]),
+        ("America/New_York", ["2024-03-09", "2024-11-02"]),
+        ("Australia/Lord_Howe", ["2024-04-06", "2024-10-05"]),
+    ],
+)
+def test_hours_ahead_are_cut_off_exactly_around_clock_changes(spark, zone, eves):
+    snapshots = []
+    for eve in eves:
+        times = [f"{clock(eve) + timedelta(minutes=20 * n):%Y-%m-%dT%H:%M}" for n in range(108)]
+        for time in times:
+            snapshots.append(snapshot(len(snapshots), time, hourly(eve, 108, time=times)))
+    assert_cutting_loses_no_known_hour(spark, snapshots, Rules(local_zone=zone))
+
+
+@pytest.mark.parametrize("zone", ["Europe/London", "Europe/Paris"])
+def test_hours_ahead_are_cut_off_exactly_in_odd_and_repeated_snapshots(spark, zone):
+    nine, day = "2024-06-15T09:00", hourly("2024-06-15", 24)
+    # Made-up replies, deliberately out of order, malformed or incomplete.
+    jumbled = ["2024-06-16T00:00", None, "noon", "2024-06-15T10:00", "", "2024-06-15T10:01"]
+    replies = [
+        RAGGED_FORECAST,
+        hourly("2024-06-15", 6, time=jumbled, precipitation=[0, 1, 2, 3]),
+        hourly("2024-06-15", 24, relative_humidity_2m=None, cloud_cover=[]),
+        hourly("2024-06-15", 24, visibility=None),
+        hourly("2024-06-15", 0),
+        hourly("2024-06-16", 2),
+        None,
+    ]
+    snapshots = [
+        *(snapshot(number, nine, reply) for number, reply in enumerate(replies)),
+        snapshot(None, nine, day),
+        snapshot(10, nine, day, city_id=None),
+        snapshot(11, nine, day, ingested_at=None),
+        # In Paris this is already the year 10000.
+        snapshot(12, nine, day, ingested_at="9999-12-31T23:59:59Z"),
+        snapshot(13, nine, day, ingested_at="0001-01-01T00:00:00Z"),
+    ]
+    assert_cutting_loses_no_known_hour(spark, snapshots * 2, Rules(local_zone=zone))
+
+
 def test_only_objects_with_a_string_id_are_notices(spark):
     texts = [
         '{"id": "n", "category": 1, "description": "a\\tb", "affectedLines": ["z", 2, "é", "z"]}',

@@ -8,11 +8,13 @@ import pytest
 from railgauge.catalog import all_queries
 from railgauge.dataset import Dataset
 from railgauge.days import DateRange
+from railgauge.marts.hourly import weather_known_at_fetch
 from railgauge.marts.lines import worst_lines
 from railgauge.operators.envelopes import filed_on
 from railgauge.plans.current_status import line_states
 from railgauge.sources.bronze import read_bronze
 from railgauge.sources.feeds import LINE_STATUS
+from railgauge.sources.schemas import HOURLY_FIELDS
 from tests.compare import plan_of
 
 ANALYSES = [
@@ -69,6 +71,13 @@ def test_removing_redeliveries_shuffles_only_the_arrays_in_use(dataset):
     assert set(re.findall(r"partial_first\(([a-z_]+)", plan)) == {"time_text", "temperature_c"}
 
 
+def test_hours_ahead_are_cut_off_before_anything_is_sorted(spark, awkward_data):
+    plan = plan_of(weather_known_at_fetch(spark, awkward_data))
+    before_sorting = re.split(r"\(\d+\) Sort\b", plan)[0]
+    assert before_sorting.count("slice(") == len(HOURLY_FIELDS)
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == len(re.findall(r"\d\) Scan", plan)) == 1
+
+
 def test_ranges_of_days_reach_the_scans(spark, dataset):
     days = DateRange.of_day(date(2024, 3, 31))
     snapshots = filed_on(dataset.snapshots(LINE_STATUS), days)

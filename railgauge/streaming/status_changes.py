stream_status_changes: give a backlog more tasks rather than larger ones

Symptom: A batch's readings were sorted in the session's fixed number of partitions, so each task grew with the backlog until it spilled.
Evidence: On 359,714 snapshots, 4,249,424 readings went to 12 tasks holding up to 84 MB, and that task count did not follow the batch.
Fix: Size the shared shuffle by line and day with spread, one task for every few megabytes of input. Small batches keep their plan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 800 -> 503 s, shuffle 4.26 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 0.96 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 740 -> 419 MB; at 6 GB of input CPU 3041 -> 1906 s, shuffle 25.48 -> 12.20 GB, spill 1.95 -> 1.46 GB, read 36.13 -> 5.78 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 1275 -> 906 MB; with hot keys, at 1 GB of input CPU 786 -> 453 s, shuffle 4.26 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 7.91 -> 0.96 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 740 -> 419 MB.

@@ -17,6 +17,7 @@ from railgauge.dataset import Dataset
 from railgauge.functions.times import utc_date
 from railgauge.operators.envelopes import with_known_time, without_redeliveries
 from railgauge.operators.rows import union_all
+from railgauge.operators.spreading import spread
 from railgauge.operators.status import LINE, status_rows
 from railgauge.rules import DEFAULT_RULES, Rules
 from railgauge.sources.feeds import SEVERITIES
@@ -55,8 +56,9 @@ def start_status_alerts(
     def store(batch: DataFrame, batch_id: int) -> None:
         turn = batch_id % 2
         earlier = leaders.read().where(F.col("turn") != turn).drop("turn")
-        # One shuffle serves both the daily leaders and the comparison.
+        # One shuffle serves the daily leaders and the comparison. A backlog gets more tasks for it.
         readings = _readings(without_redeliveries(batch), batch_id).repartition(*_LINE_DAY)
+        readings = spread(readings, *_LINE_DAY)
         compared = _with_previous(readings, _leaders(readings, *_LINE_DAY), earlier)
         # The two tables need only the changes and where each day ended.
         outcome = compared.where(_is_change(rules) | F.col("ends_day")).persist()

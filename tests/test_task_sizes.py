@@ -17,6 +17,7 @@ from railgauge.plans.end_to_end import ingest_responses
 from railgauge.sources.feeds import FORECAST, LINE_STATUS
 from railgauge.storage import tables
 from railgauge.storage.silver import SilverZone
+from railgauge.streaming import status_changes
 from tests import samples
 from tests.compare import assert_same_rows, by_definition, plan_of, records
 from tests.faults import Stop
@@ -197,3 +198,18 @@ def test_small_scans_only_lower_the_setting_and_restore_it(spark, large_inputs,
         assert session.conf.get(setting) == inside
         raise Stop
     assert session.conf.get(setting) == usual
+
+
+def test_a_backlog_of_statuses_is_compared_in_small_tasks(
+    spark, small_data, large_inputs, monkeypatch
+):
+    keys, with_previous = [], status_changes._with_previous
+
+    def recording(readings, daily, earlier):
+        keys.extend(spread_keys(readings))
+        return with_previous(readings, daily, earlier)
+
+    monkeypatch.setattr(status_changes, "_with_previous", recording)
+    alerts = status_changes.stream_status_changes(spark, small_data)
+    assert keys == ["city_id line_id day"]
+    assert_same_rows(alerts, by_definition("stream_status_changes", small_data))
